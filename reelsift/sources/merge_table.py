@@ -1,0 +1,34 @@
+"""Upserts into a stored table at the cost of the changes, not of the table."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from reelsift.sources.store import Version
+
+
+@dataclass(frozen=True)
+class MergeTable:
+    """A table whose changes are appended when written and folded in when read.
+
+    `combine` reduces all stored rows of a key to the row that counts, for example the newest one or
+    their sum; by default all rows count. It keeps the columns and can be applied to its own output.
+    Once the table has `max_folders` folders, the next merge stores it folded, so reads stay cheap.
+    """
+
+    name: str
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    max_folders: int = 32
+
+    def read(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of `keys`; other rows are dropped before the fold."""
+        rows = version.read(self.name)
+        return self.combine(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+
+    def merge(self, version: Version, changes: DataFrame) -> DataFrame:
+        """Add `changes` to the version being published and return them as read back."""
+        written = version.append(self.name, changes)
+        if len(version.folders(self.name)) > self.max_folders:
+            version.write(self.name, self.read(version))
+        return written
