@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM."""
+"""Column expressions."""

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelsift.defaults import MAX_POOL, POOL_FACTOR
-from reelsift.functions.scores import rescale, round_score
+from reelsift.kernels.blending import BLEND_TYPE, blend_pools
 
 
 def pool_length(list_length: Column) -> Column:
@@ -15,36 +15,18 @@ def pool_length(list_length: Column) -> Column:
     return F.least(list_length.cast("bigint") * POOL_FACTOR, F.lit(MAX_POOL))
 
 
-def merge_pools(collaborative: Column, content: Column) -> Column:
-    """The union of two pools as `(movie_id, cf_norm, cb_norm)`; a movie missing from one has 0 there."""
-
-    def candidate(movie_id: Column, cf_norm: Column, cb_norm: Column) -> Column:
-        return F.struct(
-            movie_id.alias("movie_id"),
-            F.coalesce(cf_norm, F.lit(0.0)).alias("cf_norm"),
-            F.coalesce(cb_norm, F.lit(0.0)).alias("cb_norm"),
-        )
-
-    return F.map_values(F.map_zip_with(_rescaled_by_movie(collaborative), _rescaled_by_movie(content), candidate))
-
-
-def best_blended(candidates: Column, length: int | Column, cf_weight: float | Column, cb_weight: float | Column) -> Column:
-    """The `length` best of `merge_pools`' candidates by weighted `score`, ties to the lower id."""
-
-    def sortable(candidate: Column) -> Column:
-        score = round_score(candidate["cf_norm"] * cf_weight + candidate["cb_norm"] * cb_weight)
-        return F.struct((-score).alias("negated"), candidate.alias("candidate"))
-
-    best = F.slice(F.sort_array(F.transform(candidates, sortable)), 1, length)
-    return F.transform(best, lambda entry: entry["candidate"].withField("score", -entry["negated"]))
-
-
-def _rescaled_by_movie(pool: Column) -> Column:
-    scores = pool["score"]
-    extremes = F.struct(F.array_min(scores).alias("lowest"), F.array_max(scores).alias("highest"))
-
-    def rescale_all(bounds: Column) -> Column:
-        return F.transform(scores, lambda score: rescale(score, bounds["lowest"], bounds["highest"]))
-
-    # Passing the extremes through a one-element array computes them once per pool, not once per movie.
-    return F.map_from_arrays(pool["movie_id"], F.transform(F.array(extremes), rescale_all)[0])
+def blend(
+    collaborative: str | Column,
+    content: str | Column,
+    length: int | Column,
+    cf_weight: float | Column,
+    cb_weight: float | Column,
+) -> Column:
+    """The `length` best of two pools as `(movie_id, cf_norm, cb_norm, score)`, ties to the lower id.
+
+    Each pool's scores are rescaled to 0..1, a movie missing from a pool has 0 there, and `score` is
+    the weighted sum. This is a vectorised UDF because Spark interprets array lambdas element by
+    element, which takes over ten times as long.
+    """
+    weights = (F.lit(weight).cast("double") for weight in (cf_weight, cb_weight))
+    return F.arrow_udf(blend_pools, BLEND_TYPE)(collaborative, content, F.lit(length), *weights)

@@ -3,11 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores are compared at nine decimals, so that float noise never decides between equal movies.
-SCORE_SCALE = 1e9
-
-# Added to the spread of a list's scores, so that an all-equal list scales to 0.
-_SPREAD_MARGIN = 1e-6
+from reelsift.kernels.scores import SCORE_SCALE
 
 # A written-out sum is compiled with its stage, but a longer one makes a method too big for the JIT.
 _MAX_WRITTEN_OUT_TERMS = 24
@@ -23,11 +19,6 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def rescale(score: Column, lowest: Column, highest: Column) -> Column:
-    """Map the scores of one list to 0..1, with 0 for its lowest."""
-    return (score - lowest) / (highest - lowest + _SPREAD_MARGIN)
-
-
 def dot_product(left: str, right: str, length: int) -> Column:
     """The dot product of two array columns in double precision; null if either is null."""
     if length > _MAX_WRITTEN_OUT_TERMS:

@@ -1,6 +1,5 @@
 """Exact best-movie lists for a batch of users, from one matrix product per chunk of them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,29 +7,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelsift.kernels.arrays import chunks, places_in_runs, run_starts, to_lists, to_matrix
-
-Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+from reelsift.kernels.scores import Scorer
 
 # Scores held at a time; few enough to stay in the processor's cache.
 _SCORES_PER_CHUNK = 1 << 17
-
-
-def clipped_products(askers: np.ndarray, movies: np.ndarray, low: float, high: float) -> np.ndarray:
-    scores = askers @ movies.T
-    return np.clip(scores, low, high, out=scores)
-
-
-def rounded_cosines(askers: np.ndarray, movies: np.ndarray, scale: float) -> np.ndarray:
-    """Cosines of whole-number vectors, rounded to multiples of `1 / scale`; 0 for a zero vector."""
-    scores = askers @ movies.T
-    scores *= _inverse_norms(movies)
-    scores *= _inverse_norms(askers)[:, None] * scale
-    scores += 0.5
-    return np.divide(np.floor(scores, out=scores), scale, out=scores)
-
-
-def _inverse_norms(vectors: np.ndarray) -> np.ndarray:
-    return 1 / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1))
+_MIN_ASKERS_PER_CHUNK = 32
 
 
 class MovieIndex:
@@ -70,8 +51,10 @@ class MovieIndex:
         starts = run_starts(wanted)
         movie_ids, scores = np.empty(wanted.sum(), np.int64), np.empty(wanted.sum())
         barred = np.append(barred, np.iinfo(np.int64).max)
+        # A chunk is searched as deep as its deepest asker needs, so similar depths go together.
         by_depth = np.argsort(depths, kind="stable")
-        for chunk in chunks(by_depth[wanted[by_depth] > 0], _SCORES_PER_CHUNK // max(len(self._sizes), 1)):
+        chunk_size = max(_SCORES_PER_CHUNK // max(len(self._sizes), 1), _MIN_ASKERS_PER_CHUNK)
+        for chunk in chunks(by_depth[wanted[by_depth] > 0], chunk_size):
             rows, places, values = self._leading_movies(askers[chunk], depths[chunk])
             codes = chunk[rows] * n_movies + places
             allowed = np.flatnonzero(barred[np.searchsorted(barred, codes)] != codes)

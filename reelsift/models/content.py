@@ -1,21 +1,19 @@
 """The content model: movies and users' tastes as genre vectors, compared by cosine."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.defaults import LIKE_THRESHOLD, MAX_RATING
 from reelsift.functions import genres
-from reelsift.functions.scores import SCORE_SCALE, round_score
-from reelsift.kernels.ranking import rounded_cosines
+from reelsift.functions.scores import round_score
+from reelsift.kernels.scores import rounded_cosines
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import number_rows, unnest_lists
 from reelsift.operators.profiles import fit_profiles
 from reelsift.operators.statistics import popularity
 from reelsift.operators.top_movies import Scoring
-from reelsift.sources.store import Version
 
 NO_PROFILE = "User profile not found"
 NO_MOVIE = "Movie not found"
@@ -26,7 +24,7 @@ MAX_TOP_K = 10_000
 
 def cosine_scoring(asker_vector: Column) -> Scoring:
     """Compare a vector of counts per genre with each movie's `genre_set`."""
-    return Scoring(asker_vector, genres.genre_vector(), len(genres.GENRES), partial(rounded_cosines, scale=SCORE_SCALE))
+    return Scoring(asker_vector, genres.genre_vector(), len(genres.GENRES), rounded_cosines)
 
 
 @dataclass(frozen=True)
@@ -71,13 +69,5 @@ class ContentModel:
         entry = F.struct(F.col("rank").alias("place"), "movie_id", "score", "rating_count")
         return placed.join(self.catalogue, "movie_id").agg(F.sort_array(F.collect_list(entry)).alias("shelf"))
 
-    def save(self, version: Version) -> "ContentModel":
-        """Write the model into a version being published and return the saved copy."""
-        return ContentModel(*version.write_all(catalogue=self.catalogue, profiles=self.profiles, popularity=self.popularity))
-
-    @classmethod
-    def load(cls, version: Version) -> "ContentModel":
-        return cls(version.read("catalogue"), version.read("profiles"), version.read("popularity"))
-
     def _joined(self, pairs: DataFrame) -> DataFrame:
         return lookup(lookup(pairs, self.profiles, "user_id"), self.catalogue, "movie_id")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from reelsift.defaults import MAX_RATING, MIN_RATING
 from reelsift.functions.ratings import PAIR
 from reelsift.functions.scores import clip, dot_product
-from reelsift.kernels.ranking import clipped_products
 from reelsift.kernels.ridge import Ridge
+from reelsift.kernels.scores import clipped_products
 from reelsift.operators.joins import lookup
 from reelsift.operators.least_squares import fit_side
 from reelsift.operators.top_movies import Scoring
@@ -87,8 +87,7 @@ class FactorModel:
 
     def save(self, version: Version) -> "FactorModel":
         """Write the model into a version being published and return the saved copy."""
-        version.write("user_factors", self.users)
-        version.write("movie_factors", self.movies)
+        version.write_all(user_factors=self.users, movie_factors=self.movies)
         version.notes["factor_model"] = {"mean": self.mean, "n_factors": self.n_factors}
         return FactorModel.load(version)
 

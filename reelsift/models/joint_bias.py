@@ -6,6 +6,7 @@ refitting each side in turn takes fifty or more. All vectors are tables with one
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,18 +48,27 @@ def fit_joint_biases(
             (F.count("*") + damping - F.sum("share")).alias("diagonal"),
             (damping * (1 + F.sum("share"))).alias("row_sum"),
         )
-        movies = _conjugate_gradients(system, lambda state: _multiply(edges, state, damping), tolerance, max_steps)
+        users_are_whole = edges.agg(F.max("piece")).first()[0] == 0
+        multiply = partial(_multiply, edges, damping=damping, users_are_whole=users_are_whole)
+        movies = _conjugate_gradients(system, multiply, tolerance, max_steps)
     return model_of_movie_biases(ratings, totals.mean, movies.select("movie_id", "n_ratings", "bias"), damping)
 
 
-def _multiply(edges: DataFrame, state: DataFrame, damping: float) -> DataFrame:
-    """Add `product`, which is `S` times the `direction` column."""
-    piece = ["user_id", "piece"]
+def _multiply(edges: DataFrame, state: DataFrame, damping: float, users_are_whole: bool) -> DataFrame:
+    """Add `product`, which is `S` times the `direction` column.
+
+    Each user's bias absorbs a share of the step along their movies and hands it back to each of them.
+    """
+    piece, absorbed = ["user_id", "piece"], F.sum("absorbed")
     along_edges = lookup(edges, state.select("movie_id", "direction"), "movie_id", "inner")
-    per_piece = along_edges.groupBy(piece).agg(F.sum(F.col("direction") * F.col("share")).alias("absorbed"))
-    per_user = per_piece.withColumn("absorbed", F.sum("absorbed").over(Window.partitionBy("user_id")))
-    returned = edges.join(per_user.hint("shuffle_hash"), piece)
-    per_movie = returned.groupBy("movie_id").agg(F.sum("absorbed").alias("absorbed"))
+    shares = along_edges.withColumn("absorbed", F.col("direction") * F.col("share"))
+    if users_are_whole:
+        returned = shares.withColumn("absorbed", absorbed.over(Window.partitionBy(piece)))
+    else:
+        per_piece = shares.groupBy(piece).agg(absorbed.alias("absorbed"))
+        per_user = per_piece.withColumn("absorbed", absorbed.over(Window.partitionBy("user_id")))
+        returned = edges.join(per_user.hint("merge"), piece)
+    per_movie = returned.groupBy("movie_id").agg(absorbed.alias("absorbed"))
     product = (F.col("n_ratings") + damping) * F.col("direction") - F.col("absorbed")
     return per_movie.join(state, "movie_id").withColumn("product", product).drop("absorbed")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.defaults import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, LIST_LENGTH, MAX_POOL, METHODS
-from reelsift.functions.pools import best_blended, merge_pools, pool_length
+from reelsift.functions.pools import blend, pool_length
 from reelsift.functions.ratings import PAIR
 from reelsift.models.content import ContentModel, cosine_scoring
 from reelsift.models.factors import FactorModel
@@ -42,11 +42,12 @@ class Recommender:
         return cls(ContentModel.fit(ratings, catalogue), ratings.select(PAIR), factors)
 
     @classmethod
-    def fit(
-        cls, ratings: DataFrame, catalogue: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING
+    def train(
+        cls, ratings: DataFrame, catalogue: DataFrame, version: Version, settings: TrainingSettings = DEFAULT_TRAINING
     ) -> "Recommender":
-        """Fit both models to stored clean `ratings`."""
-        return cls.of(ratings, catalogue, fit_factors(ratings, settings))
+        """Fit both models to stored clean `ratings` and save them in a version being published."""
+        fit_factors(ratings, settings, version)
+        return cls.of(ratings, catalogue).save(version)
 
     def recommend(
         self, users: DataFrame, n: int = LIST_LENGTH, method: str = "hybrid", exclude_rated: bool = True
@@ -99,13 +100,12 @@ class Recommender:
             popular = F.filter("shelf", lambda entry: entry["place"] <= length)
             return F.coalesce(plain_list(popular), best)
 
-        def blend(length: Column) -> Column:
-            candidates = merge_pools(F.col("cf_pool"), F.col("cb_pool"))
-            return best_blended(candidates, F.least(length, F.lit(2 * MAX_POOL)), self.cf_weight, self.cb_weight)
+        def final_list(method: str, length: Column) -> Column:
+            if method != "hybrid":
+                return first(method, length)
+            return blend(first("collaborative", pool), first("content", pool), length, self.cf_weight, self.cb_weight)
 
-        if "hybrid" in lengths:
-            ranked = ranked.withColumns({"cf_pool": first("collaborative", pool), "cb_pool": first("content", pool)})
-        columns = [(blend(n) if name == "hybrid" else first(name, n)).alias(name) for name, n in lengths.items()]
+        columns = [final_list(method, length).alias(method) for method, length in lengths.items()]
         return ranked.select(*askers.columns, *(["source"] if "content" in models else []), *columns)
 
     def _rank(self, askers: DataFrame, depths: dict[str, Column], exclude_rated: bool) -> DataFrame:
@@ -120,7 +120,7 @@ class Recommender:
             wanted["collaborative"] = (self.factors.scoring(), depths["collaborative"])
         if "content" in depths:
             profile_key = [name for name in self.content.profiles.columns if name in keep]
-            askers = askers.join(self.content.profiles, profile_key, "left")
+            askers = askers.join(self.content.profiles.hint("merge"), profile_key, "left")
             askers = askers.withColumn("source", F.when(F.col("n_liked").isNull(), "popular").otherwise("profile"))
             keep = [*keep, "source"]
             wanted["content"] = (cosine_scoring(F.col("liked_counts")), depths["content"])
@@ -154,21 +154,21 @@ class Recommender:
 
     def save(self, version: Version) -> "Recommender":
         """Write everything that lists depend on into a version being published; return the saved copy."""
-        self.content.save(version)
         if self.factors:
             self.factors.save(version)
-        version.write("rated", self.rated)
-        version.notes["recommender"] = {
-            "has_factors": self.factors is not None,
-            "weights": [self.cf_weight, self.cb_weight],
-        }
+        content = self.content
+        version.write_all(
+            catalogue=content.catalogue, profiles=content.profiles, popularity=content.popularity, rated=self.rated
+        )
+        version.notes["blend_weights"] = [self.cf_weight, self.cb_weight]
         return Recommender.load(version)
 
     @classmethod
     def load(cls, version: Version) -> "Recommender":
-        notes = version.notes["recommender"]
-        factors = FactorModel.load(version) if notes["has_factors"] else None
-        return cls(ContentModel.load(version), version.read("rated"), factors, *notes["weights"])
+        """The saved recommender, with the version's factor model if it has one."""
+        content = ContentModel(version.read("catalogue"), version.read("profiles"), version.read("popularity"))
+        factors = FactorModel.load(version) if "factor_model" in version.notes else None
+        return cls(content, version.read("rated"), factors, *version.notes["blend_weights"])
 
 
 def check_list_arguments(n: int, methods: Sequence[str]) -> None:

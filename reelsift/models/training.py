@@ -9,7 +9,7 @@ to one task.
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,15 @@ from reelsift.kernels.ridge import TERM_SCHEMA, Ridge, block_movie_terms, solve_
 from reelsift.models.bias import MovieTotals
 from reelsift.models.factors import FactorModel, deviations_from
 from reelsift.operators.least_squares import fit_side, solution_schema, solve_by_id
-from reelsift.sources.store import Store, Version
+from reelsift.sources.store import Store, Version, scratch_version
 from reelsift.sources.workspace import cached, materialize
 
 # Movie factors within this size are broadcast; it also bounds the ratings of any one user.
 MAX_BROADCAST_BYTES = 128 << 20
 
 # A task holds one block of ratings in memory. Larger blocks condense more before the shuffle.
-_MIN_BLOCK_RATINGS = 10_000
-_MAX_BLOCK_RATINGS = 2_000_000
+MIN_BLOCK_RATINGS = 10_000
+MAX_BLOCK_RATINGS = 2_000_000
 
 _INITIAL_FACTOR_RANGE = 0.17
 
@@ -64,9 +64,10 @@ class Trainer:
         self.deviations = deviations
         self.totals = totals
 
-    def fit(self, settings: TrainingSettings) -> FactorModel:
-        model = self.model(self.run_passes(self.initial_movies(settings), settings.passes, settings), settings)
-        return replace(model, users=materialize(model.users), movies=materialize(model.movies))
+    def fit(self, settings: TrainingSettings, version: Version | None = None) -> FactorModel:
+        """Fit a model and save it in a version being published or, without one, in scratch tables."""
+        movies = self.run_passes(self.initial_movies(settings), settings.passes, settings)
+        return self.save_model(movies, settings, version or scratch_version(movies.sparkSession))
 
     def initial_movies(self, settings: TrainingSettings) -> DataFrame:
         """Damped mean deviations as biases, and small factors that depend only on the seed and the id."""
@@ -88,9 +89,10 @@ class Trainer:
     def fit_users(self, movies: DataFrame, form: Ridge) -> DataFrame:
         return fit_side(self.deviations, "user_id", movies, form)
 
-    def model(self, movies: DataFrame, settings: TrainingSettings) -> FactorModel:
-        """The model of a movie table. Its users are not computed yet, so store them before use."""
-        return FactorModel(self.totals.mean, settings.n_factors, self.fit_users(movies, settings.form), movies)
+    def save_model(self, movies: DataFrame, settings: TrainingSettings, version: Version) -> FactorModel:
+        """Complete a movie table with the users that suit it best."""
+        users = self.fit_users(movies, settings.form)
+        return FactorModel(self.totals.mean, settings.n_factors, users, movies).save(version)
 
 
 class BlockTrainer(Trainer):
@@ -129,16 +131,18 @@ def trainer_for(ratings: DataFrame, max_factors: int) -> Iterator[Trainer]:
     if totals.n_movies * (4 * max_factors + 24) > MAX_BROADCAST_BYTES:
         yield Trainer(materialize(deviations), totals)
         return
-    to_use_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, totals.n_ratings / _MIN_BLOCK_RATINGS)
-    n_blocks = math.ceil(max(1, to_use_cores, totals.n_ratings / _MAX_BLOCK_RATINGS))
+    to_use_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, totals.n_ratings / MIN_BLOCK_RATINGS)
+    n_blocks = math.ceil(max(1, to_use_cores, totals.n_ratings / MAX_BLOCK_RATINGS))
     with cached(deviations.repartition(n_blocks, "user_id").sortWithinPartitions("user_id", "movie_id")) as blocks:
         yield BlockTrainer(blocks, totals, n_blocks)
 
 
-def fit_factors(ratings: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING) -> FactorModel:
-    """Fit the factor model to clean ratings."""
+def fit_factors(
+    ratings: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING, version: Version | None = None
+) -> FactorModel:
+    """Fit the factor model to stored clean ratings, and save it in `version` if one is given."""
     with trainer_for(ratings, settings.n_factors) as trainer:
-        return trainer.fit(settings)
+        return trainer.fit(settings, version)
 
 
 def fit_in_stages(
@@ -164,7 +168,7 @@ def fit_in_stages(
             movies, done = trainer.run_passes(movies, passes, settings), done + passes
             with store.publish() as version:
                 version.notes |= {"training": run, "passes_done": done}
-                model = trainer.model(movies, settings).save(version)
+                model = trainer.save_model(movies, settings, version)
                 if on_save:
                     on_save(model, done, version)
     return FactorModel.load(store.latest())

@@ -1,12 +1,13 @@
 """Tidying, cutting, rescaling and blending the scored candidates that outside recommenders send."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.defaults import LIST_LENGTH, MAX_POOL, POOL_FACTOR
-from reelsift.functions.pools import merge_pools
 from reelsift.functions.ratings import PAIR
-from reelsift.functions.scores import rescale
+from reelsift.kernels.scores import rescale
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import number_within_groups, rank_within, top_per_group
 from reelsift.operators.sizing import fits_broadcast
@@ -51,13 +52,12 @@ def rescaled_entries(lists: DataFrame) -> DataFrame:
     return lookup(keyed, extremes, "list").select(*lists.columns, score_norm.alias("score_norm"))
 
 
-def pooled(lists: DataFrame, n: int = LIST_LENGTH, models: tuple[str, str] = ("collaborative", "content")) -> DataFrame:
-    """Per user, the `candidates` for a blend of `n` movies: the merged pools of the two `models`."""
-    pools = leading(lists.where(F.col("model_name").isin(*models)), min(POOL_FACTOR * n, MAX_POOL))
+def pooled(lists: DataFrame, models: Sequence[str], n: int = LIST_LENGTH) -> DataFrame:
+    """Per user, a column for each of `models` with the pool that it contributes to a blend of `n` movies."""
+    entries = leading(lists.where(F.col("model_name").isin(*models)), min(POOL_FACTOR * n, MAX_POOL))
     entry = F.struct("movie_id", "score")
-    first, second = (F.collect_list(F.when(F.col("model_name") == model, entry)) for model in models)
-    per_user = pools.groupBy("user_id").agg(first.alias("first"), second.alias("second"))
-    return per_user.select("user_id", merge_pools(F.col("first"), F.col("second")).alias("candidates"))
+    pools = (F.collect_list(F.when(F.col("model_name") == model, entry)).alias(model) for model in models)
+    return entries.groupBy("user_id").agg(*pools)
 
 
 def _best_first() -> list[Column]:

@@ -34,7 +34,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         marked = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("hot_key")), "left")
         return marked.withColumn("salt", salt).drop("hot_key", "n_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    spread = salted(rows, F.when(n_salts > 1, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
     copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copies, [key, "salt"], how).drop("salt")
 

@@ -60,16 +60,16 @@ def mark_hits(entries: DataFrame, relevant: DataFrame) -> DataFrame:
 
 
 def quality_per_list(entries: DataFrame, relevant: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Precision and recall at `k` of each user's list. Recall is 0 if nothing is relevant."""
-    marked = mark_hits(entries.where(F.col("rank") <= k), relevant)
-    hits = marked.groupBy(*by, "user_id").agg(F.sum("hit").alias("n_hits"))
+    """Precision and recall at `k` of each user's list. Either is 0 where it would divide by 0."""
+    is_hit = (F.col("hit") == 1) & (F.col("rank") <= k)
+    hits = mark_hits(entries, relevant).groupBy(*by, "user_id").agg(F.count_if(is_hit).alias("n_hits"))
     return hits.join(relevant_counts(relevant), "user_id", "left").select(
         *by,
         "user_id",
         F.coalesce("n_relevant", F.lit(0)).alias("n_relevant"),
         "n_hits",
-        (F.col("n_hits") / k).alias("precision_at_k"),
-        F.coalesce(F.col("n_hits") / F.col("n_relevant"), F.lit(0.0)).alias("recall_at_k"),
+        _ratio_or_zero(F.col("n_hits"), F.lit(k)).alias("precision_at_k"),
+        _ratio_or_zero(F.col("n_hits"), F.col("n_relevant")).alias("recall_at_k"),
     )
 
 

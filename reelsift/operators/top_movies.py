@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from reelsift.kernels.ranking import ListMaker, Scorer
+from reelsift.functions.ratings import PAIR
+from reelsift.kernels.ranking import ListMaker
+from reelsift.kernels.scores import Scorer
 from reelsift.operators.joins import lookup
 from reelsift.sources.workspace import materialize
 
@@ -55,8 +57,8 @@ def rank_movies(
     maker = ListMaker([*keep, *lengths], {name: (scoring.width, scoring.score) for name, (scoring, _) in lists.items()})
     schema = StructType([*askers.select(maker.keep).schema, *(StructField(name, _LIST_TYPE) for name in lists)])
 
-    bytes_per_movie = 8 * sum(scoring.width + 2 for scoring, _ in lists.values())
-    n_shards = math.ceil(movies.count() * bytes_per_movie / MAX_SHARD_BYTES)
+    shard_size = MAX_SHARD_BYTES // (8 * sum(scoring.width + 2 for scoring, _ in lists.values()))
+    n_shards = math.ceil(movies.count() / shard_size)
     if n_shards <= 1:
         return _rank_by_broadcast(askers, movies, rated, maker, schema).drop(*lengths)
     return _rank_by_shard(askers, movies, rated, maker, schema, n_shards).drop(*lengths)
@@ -66,7 +68,9 @@ def _rank_by_broadcast(
     askers: DataFrame, movies: DataFrame, rated: DataFrame | None, maker: ListMaker, schema: StructType
 ) -> DataFrame:
     indexes = askers.sparkSession.sparkContext.broadcast(maker.index(movies.toArrow()))
-    askers = _with_excluded(askers, rated, movies.select("movie_id"), ["user_id"])
+    if rated is not None:
+        rated = rated.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
+    askers = _with_excluded(askers, rated, ["user_id"])
     return askers.mapInArrow(lambda batches: (maker.lists(batch, indexes.value) for batch in batches), schema)
 
 
@@ -86,7 +90,9 @@ def _rank_by_shard(
 
     movies = movies.withColumn("shard", one_of(n_shards, "movie_id"))
     askers = askers.withColumn("block", one_of(n_blocks, *maker.keep)).withColumn("shard", each_of(n_shards))
-    askers = _with_excluded(askers, rated, movies.select("movie_id", "shard"), ["user_id", "shard"])
+    if rated is not None:
+        rated = lookup(rated.select(PAIR), movies.select("movie_id", "shard"), "movie_id", "inner")
+    askers = _with_excluded(askers, rated, ["user_id", "shard"])
     movie_copies = movies.withColumn("block", each_of(n_blocks))
     cells = askers.groupBy("block", "shard").cogroup(movie_copies.groupBy("block", "shard"))
     per_shard = cells.applyInArrow(lambda block, shard: maker.lists_for_block(block, shard), schema)
@@ -95,12 +101,12 @@ def _rank_by_shard(
     return gathered.withColumns({name: _best_entries(name, F.col(f"{name}_length")) for name in maker.scorers})
 
 
-def _with_excluded(askers: DataFrame, rated: DataFrame | None, movies: DataFrame, key: list[str]) -> DataFrame:
-    """Add the movies of one shard that each user rated. The shard's size bounds the array."""
+def _with_excluded(askers: DataFrame, rated: DataFrame | None, key: list[str]) -> DataFrame:
+    """Add the movies that each user rated within one shard, whose size bounds the array."""
     if rated is None:
         return askers.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-    in_shards = lookup(rated.select("user_id", "movie_id"), movies, "movie_id", "inner")
-    return askers.join(in_shards.groupBy(key).agg(F.collect_list("movie_id").alias("excluded")), key, "left")
+    excluded = rated.groupBy(key).agg(F.collect_list("movie_id").alias("excluded"))
+    return askers.join(excluded.hint("merge"), key, "left")
 
 
 def _best_entries(entries: str, length: Column) -> Column:

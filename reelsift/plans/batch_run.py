@@ -41,7 +41,7 @@ def train_evaluate_recommend(
         delivery_in(spark, data_dir).load(version)
         catalogue = materialize(latest_movies(version.read("movies"), "position"))
         train, test = hold_out(clean_ratings(version.read("ratings"), "position"))
-        recommender = Recommender.fit(train, catalogue, settings).save(version)
+        recommender = Recommender.train(train, catalogue, version, settings)
         write_report(recommender, test, version)
 
         if users is None:

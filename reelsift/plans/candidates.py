@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.defaults import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, LIST_LENGTH
-from reelsift.functions.pools import best_blended
+from reelsift.functions.pools import blend
 from reelsift.functions.ratings import PAIR
 from reelsift.models.content import ContentModel
 from reelsift.operators import candidates, metrics
@@ -15,6 +15,7 @@ from reelsift.plans.inputs import Inputs
 from reelsift.sources.workspace import materialize
 
 _BY_MODEL = ["model_name"]
+_BLENDED_MODELS = ("collaborative", "content")
 
 
 def rank_candidates(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
@@ -44,8 +45,8 @@ def score_candidates_by_content(spark: SparkSession, data_dir: str) -> DataFrame
 def blend_candidate_lists(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Merge the outside collaborative and content lists into one weighted list per user."""
     inputs = Inputs(spark, data_dir)
-    best = best_blended(F.col("candidates"), n, COLLABORATIVE_WEIGHT, CONTENT_WEIGHT)
-    lists = candidates.pooled(inputs.candidate_lists(), n).select("user_id", best.alias("best"))
+    best = blend(*_BLENDED_MODELS, n, COLLABORATIVE_WEIGHT, CONTENT_WEIGHT)
+    lists = candidates.pooled(inputs.candidate_lists(), _BLENDED_MODELS, n).select("user_id", best.alias("best"))
     titled = lookup(unnest_lists(lists, "best"), inputs.table("movies").select("movie_id", "title"), "movie_id")
     return titled.selectExpr("user_id", "rank", "movie_id", "title", "cf_norm", "cb_norm", "score AS hybrid_score")
 
@@ -55,9 +56,9 @@ def blend_weight_sweep(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
     inputs = Inputs(spark, data_dir)
     relevant = _relevant_to_listed_users(inputs)
     percents = list(range(0, 101, 10))
-    pools = candidates.pooled(inputs.candidate_lists(), k).join(metrics.relevant_counts(relevant), "user_id")
+    pools = candidates.pooled(inputs.candidate_lists(), _BLENDED_MODELS, k).join(metrics.relevant_counts(relevant), "user_id")
     mixes = pools.withColumn("cf_percent", F.explode(F.lit(percents).cast("array<bigint>")))
-    best = best_blended(F.col("candidates"), k, F.col("cf_percent") / 100, (100 - F.col("cf_percent")) / 100)
+    best = blend(*_BLENDED_MODELS, k, F.col("cf_percent") / 100, (100 - F.col("cf_percent")) / 100)
     entries = unnest_lists(mixes.select("cf_percent", "user_id", "n_relevant", best.alias("best")), "best")
     return row_for_each(metrics.mean_quality(entries, relevant, k, ["cf_percent"]), "cf_percent", percents)
 

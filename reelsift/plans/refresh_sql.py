@@ -3,7 +3,7 @@
 from reelsift.plans import inputs_sql as shared
 from reelsift.plans.inputs_sql import ALL_HISTORY, CLEAN, EVERY_USER, PREFERENCES, content_lists
 
-_MERGED_HISTORY = f"""{CLEAN},
+MERGED_HISTORY = f"""{CLEAN},
     latest AS ({shared.last_rows("rating_updates")}),
     history AS (
         SELECT user_id, movie_id, rating, ts, 'kept' AS origin FROM clean ANTI JOIN latest USING (user_id, movie_id)
@@ -20,7 +20,7 @@ _MERGED_MOVIES = f"""
                QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY seq DESC) = 1))
         WHERE title IS NOT NULL)"""
 
-MERGED_RATINGS = f"WITH {_MERGED_HISTORY} SELECT * FROM history"
+MERGED_RATINGS = f"WITH {MERGED_HISTORY} SELECT * FROM history"
 
 MERGED_MOVIES = f"""
     WITH {_MERGED_MOVIES} SELECT movie_id, title, release_date, {shared.GENRE_NAMES} AS genres, origin FROM merged"""
@@ -31,7 +31,7 @@ MERGED_NEIGHBOURS = f"""
 
 CHANGED_PREFERENCES = f"""
     WITH earlier AS (WITH {ALL_HISTORY}, {PREFERENCES} SELECT * FROM preferences),
-    later AS (WITH {_MERGED_HISTORY}, {PREFERENCES} SELECT * FROM preferences)
+    later AS (WITH {MERGED_HISTORY}, {PREFERENCES} SELECT * FROM preferences)
     SELECT user_id, genre, coalesce(earlier.preference, 0) AS old_preference,
            coalesce(later.preference, 0) AS new_preference
     FROM earlier FULL JOIN later USING (user_id, genre)
@@ -39,6 +39,6 @@ CHANGED_PREFERENCES = f"""
 
 CHANGED_PLACES = f"""
     WITH earlier AS (WITH {ALL_HISTORY}, {EVERY_USER}, {content_lists()} SELECT * FROM content),
-    later AS (WITH {_MERGED_HISTORY}, {EVERY_USER}, {content_lists()} SELECT * FROM content)
+    later AS (WITH {MERGED_HISTORY}, {EVERY_USER}, {content_lists()} SELECT * FROM content)
     SELECT user_id, rank, earlier.movie_id AS old_movie_id, later.movie_id AS new_movie_id
     FROM earlier FULL JOIN later USING (user_id, rank) WHERE earlier.movie_id IS DISTINCT FROM later.movie_id"""

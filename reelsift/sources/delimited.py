@@ -5,6 +5,7 @@ because it drops blank lines unseen and accepts numbers such as `+1` and `1e3`,
 has to be accounted for. Nothing is trimmed, quotes are plain text, and empty or missing fields are null.
 """
 
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -14,11 +15,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from reelsift.functions.genres import FLAG_COLUMNS
 from reelsift.operators.ordering import number_runs
-from reelsift.sources.workspace import materialize
 
 CHARSET = "ISO-8859-1"
 
 LOADED, SKIPPED = "loaded", "skipped"
+VERDICT_COLUMNS = ["dataset", "file", "line", "verdict"]
 
 # What a non-empty field of each numeric type must look like.
 _NUMBER_PATTERNS = {"int": "-?[0-9]{1,9}", "bigint": "-?[0-9]{1,18}", "double": r"-?[0-9]{1,18}(?:\.[0-9]+)?"}
@@ -38,10 +39,7 @@ class FileFormat:
     has_layouts: bool = False
 
     def read_lines(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        """Every `line` of a file or folder, with its `file`, its split's `offset` and its `verdict`.
-
-        The verdict is "loaded", "skipped" or the reason why the line is bad.
-        """
+        """Every `line` of a file or folder, with its `file` and the `offset` of the split it was read from."""
         raw = reader.text(path)
         columns = {
             "file": F.col("_metadata.file_path"),
@@ -51,26 +49,31 @@ class FileFormat:
         if self.has_layouts:
             named = F.coalesce(F.col("layout").cast("string"), F.lit(""))
             columns["layout"] = named if "layout" in raw.columns else F.lit("pipe")
-        lines = raw.select(*(column.alias(name) for name, column in columns.items()))
-        return lines.withColumn("verdict", self._by_layout(self._verdict))
+        return raw.select(*(column.alias(name) for name, column in columns.items()))
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """The good lines as typed rows. `file`, `offset` and `row_id` together give their order."""
-        cells = self._by_layout(lambda separator: F.split("line", f"[{separator}]"))
-        kept = ["file", "offset", *(["layout"] if self.has_layouts else [])]
-        good = lines.where(F.col("verdict") == LOADED)
-        split = good.select(*kept, F.monotonically_increasing_id().alias("row_id"), cells.alias("cells"))
-        typed = (f"cast(nullif(get(cells, {i}), '') AS {kind}) AS {name}" for i, (name, kind) in enumerate(self.fields.items()))
-        return split.selectExpr(*kept, "row_id", *typed)
-
-    def numbered(self, lines: DataFrame) -> DataFrame:
-        """The good lines as typed rows with their `position` from 1, in order of file name and line."""
-        rows = number_runs(materialize(self.parse(lines)), ["file", "offset"], "position")
-        return rows.select("position", *rows.drop("position").columns)
-
-    def verdicts(self, lines: DataFrame) -> DataFrame:
-        """Lines in the form that all data sets share: `dataset`, `file`, `line` and `verdict`."""
-        return lines.select(F.lit(self.dataset).alias("dataset"), "file", "line", "verdict")
+        """Give each line its `verdict`: "loaded", "skipped" or the reason why it is bad.
+
+        A loaded line gets its typed fields and a `row_id` that counts up within its split. Any other
+        line keeps only its text.
+        """
+        loaded = F.col("verdict") == LOADED
+        judged = lines.withColumn("verdict", self._by_layout(self._verdict)).select(
+            F.lit(self.dataset).alias("dataset"),
+            *lines.drop("line").columns,
+            "verdict",
+            F.when(~loaded, F.col("line")).alias("line"),
+            # The counter moves on only when its branch is taken, so loaded lines get consecutive ids.
+            F.when(loaded, F.monotonically_increasing_id()).alias("row_id"),
+            F.when(loaded, self._by_layout(_split)).alias("cells"),
+        )
+        typed = (f"{kind}(nullif(get(cells, {i}), '')) AS {name}" for i, (name, kind) in enumerate(self.fields.items()))
+        return judged.selectExpr("* EXCEPT (cells)", *typed)
+
+    def typed_rows(self, lines: DataFrame) -> DataFrame:
+        """The loaded ones of the stored `lines`, with their `position` from 1 by file name and line."""
+        numbered = number_runs(lines.where(F.col("verdict") == LOADED), ["file", "offset"], "position")
+        return numbered.select("position", *(["layout"] if self.has_layouts else []), *self.fields)
 
     def _by_layout(self, build: Callable[[str], Column]) -> Column:
         if not self.has_layouts:
@@ -85,7 +88,7 @@ class FileFormat:
         return (
             F.when(line.isin("", *headers), SKIPPED)
             .when(line.rlike(well_formed), LOADED)
-            .when(F.size(F.split(line, f"[{separator}]")) > len(self.fields), "too_many_fields")
+            .when(F.size(_split(separator)) > len(self.fields), "too_many_fields")
             .otherwise("malformed_number")
         )
 
@@ -107,6 +110,11 @@ USER_FILES = FileFormat(
 FORMATS = (RATING_FILES, MOVIE_FILES, USER_FILES)
 
 
-def bad_lines(verdicts: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame) -> DataFrame:
     """The rows of a quarantine: `dataset`, `file`, `line` and `reason`."""
-    return verdicts.where(~F.col("verdict").isin(LOADED, SKIPPED)).withColumnRenamed("verdict", "reason")
+    bad = lines.where(~F.col("verdict").isin(LOADED, SKIPPED))
+    return bad.select(VERDICT_COLUMNS).withColumnRenamed("verdict", "reason")
+
+
+def _split(separator: str) -> Column:
+    return F.split("line", re.escape(separator))

@@ -25,8 +25,12 @@ def write_files(lines: DataFrame, folder: str, min_files: int = 1) -> None:
 
 def unwritable_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """The verdicts on the lines that `write_files` leaves out because no such file can hold them."""
-    columns = {"file": F.lit(None).cast("string"), "verdict": F.lit("line_break_or_not_latin_1")}
-    return file_format.verdicts(lines.where(_unwritable()).withColumns(columns))
+    return lines.where(_unwritable()).select(
+        F.lit(file_format.dataset).alias("dataset"),
+        F.lit(None).cast("string").alias("file"),
+        "line",
+        F.lit("line_break_or_not_latin_1").alias("verdict"),
+    )
 
 
 def _unwritable() -> Column:

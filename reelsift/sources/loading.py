@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.reports import stack
 from reelsift.session import map_concurrently
-from reelsift.sources.delimited import FORMATS, LOADED, SKIPPED, FileFormat, bad_lines
+from reelsift.sources.delimited import FORMATS, LOADED, SKIPPED, VERDICT_COLUMNS, FileFormat, bad_lines
 from reelsift.sources.store import Version
+from reelsift.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -25,11 +26,14 @@ class Delivery:
 
     def load(self, version: Version) -> DataFrame:
         """Write one typed table per data set and a `quarantine` of bad lines; return every line's verdict."""
-        spark = version.spark
-        lines = {form.dataset: form.read_lines(spark.read, f"{self.folder}/{form.dataset}") for form in self.formats}
-        verdicts = stack([*(form.verdicts(lines[form.dataset]) for form in self.formats), *self.refused])
-        typed = map_concurrently(spark, lambda form: form.numbered(lines[form.dataset]), self.formats)
-        version.write_all(quarantine=bad_lines(verdicts), **dict(zip(lines, typed)))
+
+        def load_dataset(form: FileFormat) -> DataFrame:
+            lines = materialize(form.parse(form.read_lines(version.spark.read, f"{self.folder}/{form.dataset}")))
+            version.write(form.dataset, form.typed_rows(lines))
+            return lines.select(VERDICT_COLUMNS)
+
+        verdicts = stack([*map_concurrently(version.spark, load_dataset, self.formats), *self.refused])
+        version.write("quarantine", bad_lines(verdicts))
         return verdicts
 
 

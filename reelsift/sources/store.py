@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from reelsift.session import map_concurrently
 from reelsift.sources.files import SharedPath
-from reelsift.sources.workspace import fresh_folder
+from reelsift.sources.workspace import fresh_folder, scratch_folder
 
 
 @dataclass
@@ -96,6 +96,11 @@ class Store:
         return SharedPath(self.spark, f"{self.root}/_versions")
 
 
+def scratch_version(spark: SparkSession) -> Version:
+    """A version that is never published and lasts until the application ends."""
+    return Version(spark, scratch_folder(spark))
+
+
 def output_store(spark: SparkSession, output_dir: str | None, label: str) -> Store:
     """The store in `output_dir` or, without one, a new store in the cluster's shared folder."""
     return Store(spark, str(output_dir) if output_dir else fresh_folder(spark, label))

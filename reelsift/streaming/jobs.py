@@ -40,7 +40,7 @@ def stream_recommendation_requests(spark: SparkSession, data_dir: str, output_di
     The models are published to the store first, so every batch, also after a restart, uses the same ones.
     """
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "streamed-answers")
-    if "recommender" not in store.latest().notes:
+    if store.latest().number == 0:
         with store.publish() as version:
             inputs.recommender().save(version)
     answers = sinks.Answers(Recommender.load(store.latest()))

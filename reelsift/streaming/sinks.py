@@ -68,9 +68,10 @@ class CleanRatings(Sink):
     """Each pair's last rating, from the lines of rating files. Later file names win."""
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        _QUARANTINE.merge(version, bad_lines(RATING_FILES.verdicts(batch)))
         place = F.struct("file", "offset", "row_id").alias("place")
-        _LAST_LINES.merge(version, RATING_FILES.parse(batch).where(has_ids()).select(*PAIR, "rating", "ts", place))
+        with cached(RATING_FILES.parse(batch)) as lines:
+            _QUARANTINE.merge(version, bad_lines(lines))
+            _LAST_LINES.merge(version, lines.where(has_ids()).select(*PAIR, "rating", "ts", place))
 
     def result(self, version: Version) -> DataFrame:
         return _LAST_LINES.read(version).where(is_valid()).drop("place")
