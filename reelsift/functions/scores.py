@@ -10,7 +10,7 @@ _MAX_WRITTEN_OUT_TERMS = 24
 
 
 def round_score(score: Column) -> Column:
-    """Round a non-negative score to nine decimals, without the cost of decimal arithmetic."""
+    """Round to nine decimals, halves up, without the cost of decimal arithmetic."""
     return F.floor(score * SCORE_SCALE + 0.5) / SCORE_SCALE
 
 

@@ -1,9 +1,27 @@
 """Moving between Arrow columns and NumPy arrays, and working with rows that are grouped in runs."""
 
+from collections import deque
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_READ_AHEAD_BYTES = 256 << 20
+
+
+def read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, each handed on only once the input has ended or is far ahead."""
+    held, held_bytes = deque(), 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        while held_bytes > _READ_AHEAD_BYTES:
+            held_bytes -= held[0].nbytes
+            yield held.popleft()
+    while held:
+        yield held.popleft()
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
     """The non-null lists of a column as the rows of a matrix."""

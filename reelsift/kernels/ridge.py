@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelsift.kernels.arrays import chunks, run_starts, to_lists, to_matrix
 
@@ -200,26 +201,20 @@ def solve_terms(batches: Iterable[pa.RecordBatch], form: Ridge) -> Iterator[pa.R
         yield solutions(Regressions.of_terms(form, pa.Table.from_batches(carried)))
 
 
-def solve_block_users(batches: Iterable[pa.RecordBatch], movies: pa.Table, form: Ridge) -> Iterator[pa.RecordBatch]:
-    """Solutions for the users of a block that holds all their ratings. `movies` are sorted by id."""
-    if ratings := _columns(batches):
-        yield solutions(_user_regressions(ratings, movies, form))
+def solve_block_users(ratings: pa.Table, movies: pa.Table, form: Ridge) -> pa.Table:
+    """Solutions for the users of a block that holds all their ratings, given the `movies` they rated."""
+    return pa.table(solutions(_user_regressions(ratings, movies, form)))
 
 
-def block_movie_terms(batches: Iterable[pa.RecordBatch], movies: pa.Table, form: Ridge) -> Iterator[pa.RecordBatch]:
-    """Solve a block's users as `solve_block_users` does, and emit only what they say about each movie."""
-    if ratings := _columns(batches):
-        users = _user_regressions(ratings, movies, form)
-        raters = np.searchsorted(users.ids, ratings["user_id"])
-        yield from Regressions.of_ratings(form, ratings["movie_id"], ratings["deviation"], raters, users.solve()).terms()
+def block_movie_terms(ratings: pa.Table, movies: pa.Table, form: Ridge) -> pa.Table:
+    """Solve a block's users as `solve_block_users` does, and return only what they say about each movie."""
+    users = _user_regressions(ratings, movies, form)
+    raters = np.searchsorted(users.ids, ratings["user_id"].to_numpy())
+    movie_ids, deviations = ratings["movie_id"].to_numpy(), ratings["deviation"].to_numpy()
+    return pa.Table.from_batches(Regressions.of_ratings(form, movie_ids, deviations, raters, users.solve()).terms())
 
 
-def _user_regressions(ratings: dict[str, np.ndarray], movies: pa.Table, form: Ridge) -> Regressions:
-    rated = np.searchsorted(movies["movie_id"].to_numpy(), ratings["movie_id"])
-    return Regressions.of_ratings(form, ratings["user_id"], ratings["deviation"], rated, weights_of(movies, form))
-
-
-def _columns(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
-    filled = list(filter(len, batches))
-    names = filled[0].column_names if filled else []
-    return {name: np.concatenate([batch[name].to_numpy() for batch in filled]) for name in names}
+def _user_regressions(ratings: pa.Table, movies: pa.Table, form: Ridge) -> Regressions:
+    rated = pc.index_in(ratings["movie_id"], movies["movie_id"]).to_numpy()
+    user_ids, deviations = ratings["user_id"].to_numpy(), ratings["deviation"].to_numpy()
+    return Regressions.of_ratings(form, user_ids, deviations, rated, weights_of(movies, form))

@@ -11,23 +11,26 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.kernels.ridge import TERM_SCHEMA, Ridge, block_movie_terms, solve_block_users
 from reelsift.models.bias import MovieTotals
 from reelsift.models.factors import FactorModel, deviations_from
-from reelsift.operators.least_squares import fit_side, solution_schema, solve_by_id
+from reelsift.operators.joins import lookup
+from reelsift.operators.least_squares import fit_side, solution_schema, solve_by_id, terms_by_join
 from reelsift.sources.store import Store, Version, scratch_version
-from reelsift.sources.workspace import cached, materialize
-
-# Movie factors within this size are broadcast; it also bounds the ratings of any one user.
-MAX_BROADCAST_BYTES = 128 << 20
+from reelsift.sources.workspace import cached, checkpoint, materialize
 
 # A task holds one block of ratings in memory. Larger blocks condense more before the shuffle.
 MIN_BLOCK_RATINGS = 10_000
-MAX_BLOCK_RATINGS = 2_000_000
+MAX_BLOCK_RATINGS = 1_000_000
+
+# A user with more ratings than this would unbalance a block, and is fitted by many tasks instead.
+MAX_USER_RATINGS = 100_000
 
+_PASSES_PER_CHECKPOINT = 5
 _INITIAL_FACTOR_RANGE = 0.17
 
 
@@ -53,16 +56,22 @@ class TrainingSettings:
 DEFAULT_TRAINING = TrainingSettings()
 
 
+@dataclass(frozen=True)
 class Trainer:
-    """Fits models to one set of clean ratings, with both sides of any size.
+    """Fits models to one set of clean ratings.
 
     A pass fits every user to the movies and then every movie to the users, so the movie table is
-    the whole state between passes.
+    the whole state between passes. The ratings are cut into cached `blocks` by user and never move
+    again, and neither do user factors: each block is sent the movies that it `needs`, fits its
+    users, and answers with one bounded term per movie. Only the `busy_ratings`, of users too large
+    for a block, are joined and shuffled.
     """
 
-    def __init__(self, deviations: DataFrame, totals: MovieTotals):
-        self.deviations = deviations
-        self.totals = totals
+    totals: MovieTotals
+    blocks: DataFrame
+    n_blocks: int
+    needs: DataFrame
+    busy_ratings: DataFrame | None
 
     def fit(self, settings: TrainingSettings, version: Version | None = None) -> FactorModel:
         """Fit a model and save it in a version being published or, without one, in scratch tables."""
@@ -77,71 +86,66 @@ class Trainer:
             return (uniform * _INITIAL_FACTOR_RANGE).cast("float")
 
         factors = F.transform(F.sequence(F.lit(1), F.lit(settings.n_factors)), draw)
-        return self.totals.biases(settings.bias_damping).withColumn("factors", factors)
+        return materialize(self.totals.biases(settings.bias_damping).withColumn("factors", factors))
 
     def run_passes(self, movies: DataFrame, passes: int, settings: TrainingSettings) -> DataFrame:
         """The movie table after `passes` more passes."""
-        for _ in range(passes):
-            users = materialize(self.fit_users(movies, settings.form))
-            movies = materialize(fit_side(self.deviations, "movie_id", users, settings.form))
+        form = settings.form
+        for number in range(1, passes + 1):
+            terms = self._per_block(movies, block_movie_terms, form, TERM_SCHEMA)
+            if self.busy_ratings is not None:
+                busy_users = materialize(fit_side(self.busy_ratings, "user_id", movies, form))
+                terms = terms.unionByName(terms_by_join(self.busy_ratings, "movie_id", busy_users, form))
+            movies = solve_by_id(terms, "movie_id", form, self.n_blocks)
+            if number % _PASSES_PER_CHECKPOINT == 0 or number == passes or self.busy_ratings is not None:
+                movies = checkpoint(movies)
         return movies
 
-    def fit_users(self, movies: DataFrame, form: Ridge) -> DataFrame:
-        return fit_side(self.deviations, "user_id", movies, form)
-
     def save_model(self, movies: DataFrame, settings: TrainingSettings, version: Version) -> FactorModel:
         """Complete a movie table with the users that suit it best."""
-        users = self.fit_users(movies, settings.form)
+        form = settings.form
+        users = self._per_block(movies, solve_block_users, form, solution_schema(form))
+        users = users.withColumnRenamed("id", "user_id")
+        if self.busy_ratings is not None:
+            users = users.unionByName(fit_side(self.busy_ratings, "user_id", movies, form))
         return FactorModel(self.totals.mean, settings.n_factors, users, movies).save(version)
 
-
-class BlockTrainer(Trainer):
-    """The same passes for a catalogue that can be broadcast, over ratings that are partitioned by user.
-
-    Ratings and user factors then never move: a task fits its users and at once condenses them into
-    one bounded term per movie, and only those terms are shuffled.
-    """
-
-    def __init__(self, blocks: DataFrame, totals: MovieTotals, n_blocks: int):
-        super().__init__(blocks, totals)
-        self._spark = blocks.sparkSession
-        self._n_blocks = n_blocks
-
-    def run_passes(self, movies: DataFrame, passes: int, settings: TrainingSettings) -> DataFrame:
-        form, state = settings.form, movies.toArrow()
-        for _ in range(passes):
-            shared = self._spark.sparkContext.broadcast(state.sort_by("movie_id"))
-            terms = self.deviations.mapInArrow(lambda block: block_movie_terms(block, shared.value, form), TERM_SCHEMA)
-            state = solve_by_id(terms, "movie_id", form, self._n_blocks).toArrow()
-            shared.destroy()
-        return self._spark.createDataFrame(state)
-
-    def fit_users(self, movies: DataFrame, form: Ridge) -> DataFrame:
-        shared = self._spark.sparkContext.broadcast(movies.toArrow().sort_by("movie_id"))
-        schema = solution_schema(form)
-        users = self.deviations.mapInArrow(lambda block: solve_block_users(block, shared.value, form), schema)
-        return users.withColumnRenamed("id", "user_id")
+    def _per_block(
+        self, movies: DataFrame, step: Callable[[pa.Table, pa.Table, Ridge], pa.Table], form: Ridge, schema: str
+    ) -> DataFrame:
+        """Run `step` on each block's ratings and movies."""
+        sent = movies.join(self.needs, "movie_id").repartitionById(self.n_blocks, "block")
+        # Fresh column names, since `movies` descend from the same blocks.
+        blocks = self.blocks.toDF(*self.blocks.columns)
+        paired = blocks.groupBy("block").cogroup(sent.groupBy("block"))
+        return paired.applyInArrow(lambda ratings, rated: step(ratings, rated, form), schema)
 
 
 @contextmanager
-def trainer_for(ratings: DataFrame, max_factors: int) -> Iterator[Trainer]:
-    """The trainer that suits the size of the catalogue. `ratings` are read twice, so pass a stored table."""
+def trainer_for(ratings: DataFrame) -> Iterator[Trainer]:
+    """Lay stored clean `ratings` out for training, to fit any number of models to them."""
     totals = MovieTotals.of(ratings)
-    deviations = deviations_from(ratings, totals.mean)
-    if totals.n_movies * (4 * max_factors + 24) > MAX_BROADCAST_BYTES:
-        yield Trainer(materialize(deviations), totals)
-        return
+    deviations, busy_ratings = deviations_from(ratings, totals.mean), None
+    # A user has at most one rating per movie, so a small catalogue has no busy users.
+    if totals.n_movies > MAX_USER_RATINGS:
+        busy_users = materialize(ratings.groupBy("user_id").count().where(F.col("count") > MAX_USER_RATINGS))
+        if not busy_users.isEmpty():
+            busy_ratings = materialize(lookup(deviations, busy_users, "user_id", "left_semi"))
+            deviations = lookup(deviations, busy_users, "user_id", "left_anti")
+
     to_use_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, totals.n_ratings / MIN_BLOCK_RATINGS)
     n_blocks = math.ceil(max(1, to_use_cores, totals.n_ratings / MAX_BLOCK_RATINGS))
-    with cached(deviations.repartition(n_blocks, "user_id").sortWithinPartitions("user_id", "movie_id")) as blocks:
-        yield BlockTrainer(blocks, totals, n_blocks)
+    blocks = deviations.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
+    blocks = blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block", "user_id", "movie_id")
+    with cached(blocks):
+        yield Trainer(totals, blocks, n_blocks, materialize(blocks.select("block", "movie_id").distinct()), busy_ratings)
 
 
 def fit_factors(
     ratings: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING, version: Version | None = None
 ) -> FactorModel:
     """Fit the factor model to stored clean ratings, and save it in `version` if one is given."""
-    with trainer_for(ratings, settings.n_factors) as trainer:
+    with trainer_for(ratings) as trainer:
         return trainer.fit(settings, version)
 
 
@@ -156,7 +160,7 @@ def fit_in_stages(
 
     `on_save(model, passes_done, version)` may add tables that are published together with the model.
     """
-    with trainer_for(ratings, settings.n_factors) as trainer:
+    with trainer_for(ratings) as trainer:
         run = asdict(settings) | {"passes": None, "n_ratings": trainer.totals.n_ratings}
         saved = store.latest()
         done = saved.notes.get("passes_done", 0)

@@ -7,6 +7,7 @@ from reelsift.functions.genres import genre_set_from_flags
 from reelsift.functions.ratings import PAIR, has_ids, is_valid
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import latest_per_key
+from reelsift.sources.workspace import materialize
 
 
 def last_per_pair(log: DataFrame, order: str = "seq") -> DataFrame:
@@ -48,7 +49,7 @@ def latest_movies(feed: DataFrame, order: str = "seq") -> DataFrame:
 
 def rating_problems(log: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Every log row that has a problem, with its first `problem` and whether cleaning `dropped` it."""
-    deciding = last_per_pair(log.select("seq", *PAIR, "rating"))
+    deciding = materialize(last_per_pair(log.select("seq", *PAIR, "rating")))
 
     # `seq` is unique, so this join is balanced however often a pair repeats.
     passed_over = log.join(deciding.select("seq"), "seq", "left_anti").withColumns(

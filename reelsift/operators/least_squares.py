@@ -1,4 +1,9 @@
-"""Fitting a bias and factors for every id on one side of the ratings while the other side stands still."""
+"""Fitting a bias and factors for every id on one side of the ratings while the other side stands still.
+
+*Deviations* are pairs with their rating's `deviation` from the mean, and *partners* are the other
+side's `bias` and `factors`. An id's ratings are condensed into terms where they lie, so no task
+receives all the ratings of a hot id.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -6,22 +11,18 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.ratings import PAIR
 from reelsift.kernels.ridge import TERM_SCHEMA, Ridge, solve_terms, terms_of_joined
+from reelsift.operators.batches import map_batches
 from reelsift.operators.joins import lookup
 from reelsift.operators.sizing import task_count
 
 
-def solution_schema(form: Ridge) -> str:
-    number = "double" if form.dtype == np.float64 else "float"
-    return f"id bigint, n_ratings bigint, bias double, factors array<{number}>"
-
-
 def fit_side(deviations: DataFrame, key: str, partners: DataFrame, form: Ridge) -> DataFrame:
-    """`n_ratings`, `bias` and `factors` for each `key`, which is `user_id` or `movie_id`.
+    """`n_ratings`, `bias` and `factors` for each `key`, which is `user_id` or `movie_id`."""
+    return solve_by_id(terms_by_join(deviations, key, partners, form), key, form, task_count(deviations))
 
-    `deviations` holds pairs with their rating's `deviation` from the mean. `partners` holds the
-    other side's bias and factors; an absent partner counts as all zeros. Either side may be of any
-    size, and an id's ratings are condensed where they lie before they are brought together.
-    """
+
+def terms_by_join(deviations: DataFrame, key: str, partners: DataFrame, form: Ridge) -> DataFrame:
+    """The terms of each `key`, from a join of every rating to its partner. An absent partner counts as zeros."""
     (partner_key,) = set(PAIR) - {key}
     joined = lookup(deviations, partners.select(partner_key, "bias", "factors"), partner_key).select(
         F.col(key).alias("id"),
@@ -29,12 +30,16 @@ def fit_side(deviations: DataFrame, key: str, partners: DataFrame, form: Ridge)
         F.coalesce("bias", F.lit(0.0)).alias("bias"),
         F.coalesce("factors", F.array_repeat(F.lit(0).cast("float"), form.n_factors)).alias("factors"),
     )
-    terms = joined.mapInArrow(lambda batches: terms_of_joined(batches, form), TERM_SCHEMA)
-    return solve_by_id(terms, key, form, task_count(deviations))
+    return map_batches(joined, lambda batches: terms_of_joined(batches, form), TERM_SCHEMA)
 
 
 def solve_by_id(terms: DataFrame, key: str, form: Ridge, n_tasks: int) -> DataFrame:
     """Bring each id's terms together and solve its regression."""
     grouped = terms.repartition(n_tasks, "id").sortWithinPartitions("id")
-    solved = grouped.mapInArrow(lambda batches: solve_terms(batches, form), solution_schema(form))
+    solved = map_batches(grouped, lambda batches: solve_terms(batches, form), solution_schema(form))
     return solved.withColumnRenamed("id", key)
+
+
+def solution_schema(form: Ridge) -> str:
+    number = "double" if form.dtype == np.float64 else "float"
+    return f"id bigint, n_ratings bigint, bias double, factors array<{number}>"

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from reelsift.functions.ratings import PAIR
 from reelsift.kernels.ranking import ListMaker
 from reelsift.kernels.scores import Scorer
+from reelsift.operators.batches import map_batches
 from reelsift.operators.joins import lookup
 from reelsift.sources.workspace import materialize
 
@@ -71,7 +72,7 @@ def _rank_by_broadcast(
     if rated is not None:
         rated = rated.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
     askers = _with_excluded(askers, rated, ["user_id"])
-    return askers.mapInArrow(lambda batches: (maker.lists(batch, indexes.value) for batch in batches), schema)
+    return map_batches(askers, lambda batches: (maker.lists(batch, indexes.value) for batch in batches), schema)
 
 
 def _rank_by_shard(

@@ -19,14 +19,21 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g -Xmn2g -XX:MetaspaceSize=512m "
+    "-XX:ReservedCodeCacheSize=512m"
+)
+
 # On one machine inputs are small, so splits and memory pages must be small too to use every core.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Xmn1g",
+    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -46,9 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, keeping their partitions and their order."""
+    """Compute `rows` once, keeping their partitions and their order, and free the shuffles that led to them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 @contextmanager

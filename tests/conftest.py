@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from reelsift.models import content, joint_bias, training
 from reelsift.operators import joins, splitting, top_movies
-from reelsift.session import build_session
+from reelsift.session import LOCAL_JVM_OPTIONS, build_session
 from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
+        # Tests are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
         # Far from UTC, so that any result that depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -69,7 +71,7 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     configure("spark.sql.optimizer.windowGroupLimitThreshold", "2")
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 8)
     monkeypatch.setattr(top_movies, "MAX_SHARD_BYTES", 6_000)
-    monkeypatch.setattr(training, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(training, "MAX_USER_RATINGS", 20)
     monkeypatch.setattr(joint_bias, "RATINGS_PER_PIECE", 8)
     monkeypatch.setattr(content, "MAX_TOP_K", 2)
     monkeypatch.setattr(splitting, "MAX_BOUNDARY_ROWS", 1)

@@ -67,7 +67,7 @@ def test_the_published_default_model_clearly_beats_the_bias_model(spark, medium_
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_catalogue_too_large_to_broadcast_gives_the_same_model(odd_ratings, odd_model):
+def test_fitting_busy_users_apart_gives_the_same_model(odd_ratings, odd_model):
     assert_same_model(fit_factors(odd_ratings, QUICK), odd_model)
 
 
