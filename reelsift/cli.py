@@ -59,14 +59,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables or files")
         command.add_argument("--cores", type=int, help="run on this many local cores and not on a cluster")
         command.add_argument("--save", help="write the result to this new Parquet folder in place of showing it")
-        for parameter in inspect.signature(job).parameters.keys() & _OPTIONS.keys():
-            flag, details = _OPTIONS[parameter]
-            command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
+        for parameter, (flag, details) in _OPTIONS.items():
+            if parameter in inspect.signature(job).parameters:
+                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
     return parser
 
 

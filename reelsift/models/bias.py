@@ -65,23 +65,28 @@ def out_of_fold_estimates(ratings: DataFrame, folds: int = FOLDS, damping: float
     """
     cells = materialize(ratings.groupBy("movie_id", "fold").agg(*_count_and_total()))
 
-    def per_left_out_fold(aggregate: str) -> Column:
-        return F.expr("array(" + ", ".join(aggregate.format(fold=fold) for fold in range(folds)) + ")")
-
-    others = "FILTER (WHERE fold <> {fold})"
-    mean = f"coalesce(sum(total) {others} / sum(n_ratings) {others}, {MID_RATING}d)"
-    means = F.lit(cells.agg(per_left_out_fold(mean)).first()[0])
-
-    movie_bias = f"coalesce(sum(total - n_ratings * means[{{fold}}]) {others} / (sum(n_ratings) {others} + {damping}d), 0)"
-    movies = cells.withColumn("means", means).groupBy("movie_id").agg(per_left_out_fold(movie_bias).alias("movie_biases"))
+    def sum_outside(fold: int, value: str) -> str:
+        return f"sum(if(fold = {fold}, 0, {value}))"
+
+    def biases(deviation: str, count: str) -> Column:
+        """Aggregate: the damped mean `deviation` outside each fold, whose number fills in `{0}`."""
+        damped = (
+            f"{sum_outside(fold, deviation.format(fold))} / ({sum_outside(fold, count)} + {damping}d)"
+            for fold in range(folds)
+        )
+        return F.expr(f"array({', '.join(damped)})")
+
+    totals = (f"try_divide({sum_outside(fold, 'total')}, {sum_outside(fold, 'n_ratings')})" for fold in range(folds))
+    means = F.lit([mean or MID_RATING for mean in cells.selectExpr(*totals).first()])
+
+    movie_biases = biases("total - n_ratings * means[{0}]", "n_ratings").alias("movie_biases")
+    movies = cells.withColumn("means", means).groupBy("movie_id").agg(movie_biases)
     rows = lookup(ratings, movies, "movie_id", "inner").withColumn("means", means)
+    users = rows.groupBy("user_id").agg(biases("rating - means[{0}] - movie_biases[{0}]", "1").alias("user_biases"))
 
-    residual = "rating - means[{fold}] - movie_biases[{fold}]"
-    user_bias = f"coalesce(sum({residual}) {others} / (count(*) {others} + {damping}d), 0)"
-    users = rows.groupBy("user_id").agg(per_left_out_fold(user_bias).alias("user_biases"))
-
-    estimate = F.expr("means[int(fold)] + user_biases[int(fold)] + movie_biases[int(fold)]")
-    estimated = lookup(rows, users, "user_id", "inner")
+    own_fold = rows.selectExpr(*ratings.columns, "means[int(fold)] + movie_biases[int(fold)] AS without_user")
+    estimated = lookup(own_fold, users, "user_id", "inner")
+    estimate = F.expr("without_user + user_biases[int(fold)]")
     return estimated.select(*ratings.columns, clip(estimate, MIN_RATING, MAX_RATING).alias("predicted_rating"))
 
 

@@ -71,10 +71,14 @@ class FactorModel:
             score=partial(clipped_products, low=MIN_RATING, high=MAX_RATING),
         )
 
-    def fold_in(self, ratings: DataFrame, regularisation: float = FOLD_IN_REGULARISATION) -> DataFrame:
-        """A bias and double-precision factors for each rater the model lacks. Movies stay as they are."""
-        newcomers = lookup(deviations_from(ratings, self.mean), self.users.select("user_id"), "user_id", "left_anti")
-        return fit_side(newcomers, "user_id", self.movies, Ridge(self.n_factors, regularisation, dtype=np.float64))
+    def fold_in(self, ratings: DataFrame, key: str, regularisation: float = FOLD_IN_REGULARISATION) -> DataFrame:
+        """A bias and double-precision factors for each rated `user_id`, or `movie_id`, that the model lacks.
+
+        The other side stays as it is.
+        """
+        own, partners = (self.users, self.movies) if key == "user_id" else (self.movies, self.users)
+        unknown = lookup(deviations_from(ratings, self.mean), own.select(key), key, "left_anti")
+        return fit_side(unknown, key, partners, Ridge(self.n_factors, regularisation, dtype=np.float64))
 
     def parameters(self) -> DataFrame:
         """Both sides of a fitted model in one table: `side`, `id`, `n_ratings`, `global_mean`, `bias`, `factors`."""

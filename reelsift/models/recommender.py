@@ -19,8 +19,12 @@ from reelsift.operators.top_movies import rank_movies
 from reelsift.sources.store import Version
 from reelsift.sources.workspace import materialize
 
-# What each method calls its score.
-SCORE_NAMES = {"collaborative": "predicted_rating", "content": "content_score", "hybrid": "hybrid_score"}
+# What each method's recommendations show beside the movie.
+_DETAILS = {
+    "collaborative": ["score AS predicted_rating"],
+    "content": ["score AS content_score", "source"],
+    "hybrid": ["cf_norm", "cb_norm", "score AS hybrid_score"],
+}
 
 
 @dataclass(frozen=True)
@@ -57,11 +61,8 @@ class Recommender:
         Adds `rank`, `movie_id`, `title` and the method's score. Hybrid rows also show the two
         rescaled scores, and content rows their `source`: "profile", or "popular" without one.
         """
-        lists = self.lists(users, [method], n, exclude_rated)
-        entries = unnest_lists(lists, method).withColumnRenamed("score", SCORE_NAMES[method])
-        before, after = {"hybrid": (["cf_norm", "cb_norm"], []), "content": ([], ["source"])}.get(method, ([], []))
-        columns = [*users.columns, "rank", "movie_id", "title", *before, SCORE_NAMES[method], *after]
-        return self.with_catalogue(entries, "title").select(columns)
+        entries = self.with_catalogue(unnest_lists(self.lists(users, [method], n, exclude_rated), method), "title")
+        return entries.selectExpr(*users.columns, "rank", "movie_id", "title", *_DETAILS[method])
 
     def entries(
         self, users: DataFrame, methods: Sequence[str], n: int = LIST_LENGTH, exclude_rated: bool = True
@@ -91,19 +92,13 @@ class Recommender:
         ranked = self._rank(askers, depths, exclude_rated)
         if "content" in models:
             shelf = self.content.popular_shelf(max(max_length, MAX_POOL)).withColumn("source", F.lit("popular"))
-            ranked = ranked.join(shelf, "source", "left")
-
-        def first(model: str, length: Column) -> Column:
-            best = F.slice(model, 1, F.least(length, F.size(model)).cast("int"))
-            if model == "collaborative":
-                return best
-            popular = F.filter("shelf", lambda entry: entry["place"] <= length)
-            return F.coalesce(plain_list(popular), best)
+            # The shelf is a single row, no longer than the longest list.
+            ranked = ranked.join(F.broadcast(shelf), "source", "left")
 
         def final_list(method: str, length: Column) -> Column:
             if method != "hybrid":
-                return first(method, length)
-            return blend(first("collaborative", pool), first("content", pool), length, self.cf_weight, self.cb_weight)
+                return _head(method, length)
+            return blend(_head("collaborative", pool), _head("content", pool), length, self.cf_weight, self.cb_weight)
 
         columns = [final_list(method, length).alias(method) for method, length in lengths.items()]
         return ranked.select(*askers.columns, *(["source"] if "content" in models else []), *columns)
@@ -119,6 +114,7 @@ class Recommender:
             movies = movies.join(self.factors.side("movie"), "movie_id", "left")
             wanted["collaborative"] = (self.factors.scoring(), depths["collaborative"])
         if "content" in depths:
+            # Profiles may have a further key, such as the threshold of a sweep, that the askers share.
             profile_key = [name for name in self.content.profiles.columns if name in keep]
             askers = askers.join(self.content.profiles.hint("merge"), profile_key, "left")
             askers = askers.withColumn("source", F.when(F.col("n_liked").isNull(), "popular").otherwise("profile"))
@@ -178,6 +174,14 @@ def check_list_arguments(n: int, methods: Sequence[str]) -> None:
         raise ValueError(f"unknown method {sorted(unknown)}; choose from {METHODS}")
 
 
+def _head(model: str, length: Column) -> Column:
+    """The start of a model's ranked list or, for content where there is a `shelf`, of that."""
+    best = F.slice(model, 1, F.least(length, F.size(model)).cast("int"))
+    if model == "collaborative":
+        return best
+    return F.coalesce(plain_list(F.filter("shelf", lambda entry: entry["place"] <= length)), best)
+
+
 def plain_list(entries: str | Column) -> Column:
     """A list's entries reduced to `(movie_id, score)`."""
-    return F.transform(entries, lambda entry: F.struct(entry["movie_id"].alias("movie_id"), entry["score"].alias("score")))
+    return F.transform(entries, lambda entry: F.struct(*(entry[name].alias(name) for name in ("movie_id", "score"))))

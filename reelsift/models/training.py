@@ -138,7 +138,8 @@ def trainer_for(ratings: DataFrame) -> Iterator[Trainer]:
     blocks = deviations.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
     blocks = blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block", "user_id", "movie_id")
     with cached(blocks):
-        yield Trainer(totals, blocks, n_blocks, materialize(blocks.select("block", "movie_id").distinct()), busy_ratings)
+        needs = materialize(blocks.select("block", "movie_id").distinct())
+        yield Trainer(totals, blocks, n_blocks, needs, busy_ratings)
 
 
 def fit_factors(

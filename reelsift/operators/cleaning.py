@@ -44,7 +44,7 @@ def catalogue_of(movies: DataFrame) -> DataFrame:
 def latest_movies(feed: DataFrame, order: str = "seq") -> DataFrame:
     """The catalogue of a feed of whole movie records: each movie's last record, if it has a title."""
     records = feed.select("movie_id", "title", genre_set_from_flags().alias("genre_set"), order)
-    return titled_movies(latest_per_key(records, ["movie_id"], order)).drop(order)
+    return titled_movies(latest_per_key(records.dropna(subset="movie_id"), ["movie_id"], order)).drop(order)
 
 
 def rating_problems(log: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from reelsift.operators.sizing import fits_broadcast
+from reelsift.operators.sizing import estimated_bytes, fits_broadcast
 
 ROWS_PER_SALT = 100_000
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 0.01% of the rows.
 _MAX_HOT_KEYS = 10_000
 
+# Bounds the broadcast bitmap of key hashes to a million 64-bit words.
+_BITMAP_BITS = 1 << 26
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows`, which may be skewed on `key`, to a `table` with one row per key.
@@ -24,21 +28,41 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     hot_keys = (
         rows.groupBy(F.col(key).alias("hot_key"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
-        .where(F.col("n_salts") > 1)
+        .where("n_salts > 1")
         .orderBy(F.desc("n_salts"), "hot_key")
         .limit(_MAX_HOT_KEYS)
     )
-    n_salts = F.coalesce("n_salts", F.lit(1))
+    n_salts = F.expr("coalesce(n_salts, 1)")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.col(key).eqNullSafe(F.col("hot_key")), "left")
+        marked = side.join(F.broadcast(hot_keys), F.expr(f"`{key}` <=> hot_key"), "left")
         return marked.withColumn("salt", salt).drop("hot_key", "n_salts")
 
-    spread = salted(rows, F.when(n_salts > 1, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
+    spread = salted(rows, salt_of(rows, n_salts))
     copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copies, [key, "salt"], how).drop("salt")
 
 
+def salt_of(rows: DataFrame, n_salts: int | Column) -> Column:
+    """A number below `n_salts` that differs from row to row.
+
+    Floats play no part in it: their last bits can change when a lost task is recomputed, and a row
+    that moved to another salt would be lost or doubled.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
+    return F.pmod(F.xxhash64(F.lit(0), *exact), F.lit(n_salts))
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop the rows outside `keys` if that takes no shuffle. Only saves work; callers still join."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    """Drop most rows outside `keys` without shuffling them. This only saves work; callers still join.
+
+    Keys too many to broadcast are reduced to a bitmap of their hashes, which has a fixed size.
+    """
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if estimated_bytes(keys) >= estimated_bytes(rows):
+        return rows
+    slot = f"int(pmod(xxhash64({', '.join(keys.columns)}), {_BITMAP_BITS}))"
+    word, bit = f"{slot} DIV 64", f"shiftleft(1L, {slot} % 64)"
+    bitmap = keys.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bit})").alias("bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} <> 0"), "left_semi")

@@ -100,7 +100,9 @@ def quality_curve(entries: DataFrame, relevant: DataFrame, max_k: int, by: Seque
     """
     marked = mark_hits(entries.where(F.col("rank") <= max_k).join(relevant_counts(relevant), "user_id"), relevant)
     per_rank = marked.groupBy(*by, "rank").agg(
-        F.count("*").alias("lists"), F.sum("hit").alias("hits"), F.sum(F.col("hit") / F.col("n_relevant")).alias("recall")
+        F.count("*").alias("lists"),
+        F.sum("hit").alias("hits"),
+        F.sum(F.col("hit") / F.col("n_relevant")).alias("recall"),
     )
     users = F.max("lists")
     return per_rank.withColumn("k", F.explode(F.sequence("rank", F.lit(max_k)))).groupBy(*by, "k").agg(

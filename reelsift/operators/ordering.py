@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsift.operators.joins import lookup
+from reelsift.operators.joins import lookup, salt_of
 from reelsift.operators.sizing import task_count
 from reelsift.sources.workspace import checkpoint
 
@@ -36,7 +36,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int) -
         return frame.withColumn("rank", rank).where(F.col("rank") <= n)
 
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, [*group, F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows)))])
+        rows = cut(rows, [*group, salt_of(rows, task_count(rows))])
     return cut(rows, group).withColumn("rank", F.col("rank").cast("bigint"))
 
 
@@ -83,5 +83,5 @@ def unnest_lists(lists: DataFrame, column: str, keep_empty: bool = False) -> Dat
     # The inner form would add a size filter, for which Spark computes the array a second time.
     entries = lists.select(*others, F.posexplode_outer(column).alias("place", "entry"))
     if not keep_empty:
-        entries = entries.where(F.col("place").isNotNull())
-    return entries.select(*others, (F.col("place").cast("bigint") + 1).alias("rank"), "entry.*")
+        entries = entries.where("place IS NOT NULL")
+    return entries.select(*others, F.expr("place + 1L AS rank"), "entry.*")

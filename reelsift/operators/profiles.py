@@ -13,8 +13,10 @@ from reelsift.operators.joins import lookup
 
 def count_genres(likes: DataFrame, catalogue: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
     """A profile per `key`, from rows with a `movie_id` and the `weight` by which it counts."""
-    known = lookup(likes.select(*key, "movie_id", "weight"), catalogue.select("movie_id", "genre_set"), "movie_id", "inner")
-    return known.groupBy(*key).agg(F.sum("weight").alias("n_liked"), genres.sum_per_genre("weight").alias("liked_counts"))
+    genre_sets = catalogue.select("movie_id", "genre_set")
+    known = lookup(likes.select(*key, "movie_id", "weight"), genre_sets, "movie_id", "inner")
+    liked_counts = genres.sum_per_genre("weight").alias("liked_counts")
+    return known.groupBy(*key).agg(F.sum("weight").alias("n_liked"), liked_counts)
 
 
 def fit_profiles(ratings: DataFrame, catalogue: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:

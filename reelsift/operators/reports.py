@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of figures as a table that is part of the plan and needs no task to read."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table({name: [row[i] for row in rows] for i, name in enumerate(fields.names)}), fields)
+    columns = {name: [row[i] for row in rows] for i, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,10 @@ _BYTES_PER_TASK = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: file sizes for a stored table, and a generous guess for a derived one."""
+    """Spark's size estimate: file sizes for a stored table, and a generous guess for a derived one.
+
+    The guess takes an array for a single element, so store a table of long computed arrays first.
+    """
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

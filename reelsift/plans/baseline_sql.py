@@ -5,7 +5,8 @@ from reelsift.plans.inputs_sql import ALL_HISTORY, CLEAN, ERRORS, TRAINING_HISTO
 _BIASES = """
     centred AS (SELECT *, avg(rating) OVER () AS mean FROM history),
     movie_biases AS (
-        SELECT movie_id, count(*) AS n_ratings, sum(rating - mean) / (count(*) + 10) AS bias FROM centred GROUP BY movie_id),
+        SELECT movie_id, count(*) AS n_ratings, sum(rating - mean) / (count(*) + 10) AS bias
+        FROM centred GROUP BY movie_id),
     user_biases AS (
         SELECT user_id, count(*) AS n_ratings, sum(rating - mean - m.bias) / (count(*) + 10) AS bias
         FROM centred JOIN movie_biases m USING (movie_id) GROUP BY user_id)"""
@@ -14,7 +15,8 @@ _BIASES = """
 BIAS_ESTIMATES = f"""{_BIASES},
     estimates AS (
         SELECT rating, u.bias IS NOT NULL AS user_known, m.bias IS NOT NULL AS movie_known,
-               if(mean IS NULL, NULL, least(greatest(mean + coalesce(u.bias, 0) + coalesce(m.bias, 0), 1), 5)) AS estimate
+               if(mean IS NULL, NULL,
+                  least(greatest(mean + coalesce(u.bias, 0) + coalesce(m.bias, 0), 1), 5)) AS estimate
         FROM test LEFT JOIN user_biases u USING (user_id) LEFT JOIN movie_biases m USING (movie_id),
              (SELECT avg(rating) AS mean FROM history))"""
 
@@ -33,6 +35,7 @@ ERRORS_BY_FOLD = " UNION ALL ".join(
     WITH {CLEAN},
     history AS (SELECT * FROM clean WHERE {pair_number(43)} % 5 <> {fold}),
     test AS (SELECT * FROM clean WHERE {pair_number(43)} % 5 = {fold}), {BIAS_ESTIMATES}
-    SELECT {fold}::BIGINT AS fold, (SELECT count(*) FROM history) AS n_train, count(*) AS n_test, {ERRORS} FROM estimates)"""
+    SELECT {fold}::BIGINT AS fold, (SELECT count(*) FROM history) AS n_train, count(*) AS n_test, {ERRORS}
+    FROM estimates)"""
     for fold in range(5)
 )

@@ -56,8 +56,9 @@ def blend_weight_sweep(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
     inputs = Inputs(spark, data_dir)
     relevant = _relevant_to_listed_users(inputs)
     percents = list(range(0, 101, 10))
-    pools = candidates.pooled(inputs.candidate_lists(), _BLENDED_MODELS, k).join(metrics.relevant_counts(relevant), "user_id")
-    mixes = pools.withColumn("cf_percent", F.explode(F.lit(percents).cast("array<bigint>")))
+    pools = candidates.pooled(inputs.candidate_lists(), _BLENDED_MODELS, k)
+    judged = pools.join(metrics.relevant_counts(relevant), "user_id")
+    mixes = judged.withColumn("cf_percent", F.explode(F.lit(percents).cast("array<bigint>")))
     best = blend(*_BLENDED_MODELS, k, F.col("cf_percent") / 100, (100 - F.col("cf_percent")) / 100)
     entries = unnest_lists(mixes.select("cf_percent", "user_id", "n_relevant", best.alias("best")), "best")
     return row_for_each(metrics.mean_quality(entries, relevant, k, ["cf_percent"]), "cf_percent", percents)

@@ -79,7 +79,8 @@ QUALITY_BY_LENGTH = f"""
         SELECT model_name, k, user_id, n_relevant, count(hit) FILTER (rank <= k) AS hits
         FROM lists JOIN judges USING (user_id) LEFT JOIN relevant USING (user_id, movie_id), range(1, 31) AS lengths(k)
         GROUP BY ALL)
-    SELECT model_name, k, count(*) AS users_evaluated, avg(hits / k) AS precision_at_k, avg(hits / n_relevant) AS recall_at_k
+    SELECT model_name, k, count(*) AS users_evaluated, avg(hits / k) AS precision_at_k,
+           avg(hits / n_relevant) AS recall_at_k
     FROM per_user GROUP BY model_name, k"""
 
 CATALOGUE_COVERAGE = f"""
@@ -93,9 +94,11 @@ LIST_DIVERSITY = f"""
     WITH {_LISTS}, {CATALOGUE}, {GENRE_LIST},
     known AS (SELECT * FROM tops JOIN catalogue USING (movie_id)),
     sizes AS (
-        SELECT model_name, user_id, count(title) AS n_movies FROM tops LEFT JOIN catalogue USING (movie_id) GROUP BY ALL),
+        SELECT model_name, user_id, count(title) AS n_movies
+        FROM tops LEFT JOIN catalogue USING (movie_id) GROUP BY ALL),
     spans AS (
-        SELECT model_name, user_id, count(DISTINCT genre) AS n_genres FROM known JOIN genres ON vector[genre_no] = 1 GROUP BY ALL),
+        SELECT model_name, user_id, count(DISTINCT genre) AS n_genres
+        FROM known JOIN genres ON vector[genre_no] = 1 GROUP BY ALL),
     spreads AS (
         SELECT model_name, user_id, round(1 - avg({cosine("a.vector", "b.vector")}), 9) AS diversity
         FROM known a JOIN known b USING (model_name, user_id) WHERE a.movie_id < b.movie_id GROUP BY ALL)

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.defaults import LIST_LENGTH, METHODS
+from reelsift.defaults import LIST_LENGTH
 from reelsift.functions.ratings import is_liked
 from reelsift.models.content import ContentModel
-from reelsift.models.evaluation import lists_for_sample, metric_names
+from reelsift.models.evaluation import lists_for_sample, metric_names, quality_by_method
 from reelsift.models.recommender import Recommender
 from reelsift.operators import metrics
 from reelsift.operators.ordering import unnest_lists
@@ -36,7 +36,9 @@ def errors_by_user_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.errors_by_attribute(estimates, inputs.table("users"), attributes)
 
 
-def evaluate_sampled_users(spark: SparkSession, data_dir: str, sample_size: int = 100, k: int = LIST_LENGTH) -> DataFrame:
+def evaluate_sampled_users(
+    spark: SparkSession, data_dir: str, sample_size: int = 100, k: int = LIST_LENGTH
+) -> DataFrame:
     """Evaluate the content lists on held-out ratings for a repeatable sample of test users."""
     inputs = Inputs(spark, data_dir)
     train, test = inputs.split()
@@ -65,12 +67,7 @@ def compare_methods(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) ->
     """Compare collaborative, content and hybrid lists on held-out ratings: precision, recall and coverage."""
     inputs = Inputs(spark, data_dir)
     train, test = inputs.split()
-    relevant, catalogue = metrics.relevant_pairs(test), inputs.catalogue()
-    recommender = Recommender.of(train, catalogue, inputs.stored_model())
-    entries = recommender.entries(metrics.relevant_counts(relevant), METHODS, k)
-    quality = metrics.mean_quality(entries, relevant, k, ["method_name"], n_listed=F.count_distinct("movie_id"))
-    coverage = F.try_divide("n_listed", F.lit(catalogue.count()))
-    return row_for_each(quality, "method_name", METHODS).withColumn("coverage", coverage).drop("n_listed")
+    return quality_by_method(Recommender.of(train, inputs.catalogue(), inputs.stored_model()), test, k)
 
 
 def like_threshold_sweep(

@@ -44,7 +44,8 @@ QUALITY_BY_METHOD = f"WITH {_RELEVANT}, askers AS (SELECT * FROM judges), {ALL_L
 QUALITY_BY_THRESHOLD = " UNION ALL ".join(
     f"""(
     WITH {_RELEVANT}, askers AS (SELECT * FROM judges), {content_lists(threshold)}
-    SELECT {threshold}::DOUBLE AS threshold, count(*) AS users_evaluated, count(*) - count(n_liked) AS n_fallback, {_QUALITY}
+    SELECT {threshold}::DOUBLE AS threshold, count(*) AS users_evaluated,
+           count(*) - count(n_liked) AS n_fallback, {_QUALITY}
     FROM {_hits_per_asker("content")} LEFT JOIN profiles USING (user_id))"""
     for threshold in (3.0, 3.5, 4.0, 4.5)
 )

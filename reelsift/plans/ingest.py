@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.functions.genres import FLAG_COLUMNS, genre_names
-from reelsift.session import map_concurrently
 from reelsift.operators.reports import row_for_each
+from reelsift.session import map_concurrently
 from reelsift.sources.delimited import FORMATS, MOVIE_FILES, RATING_FILES, USER_FILES, FileFormat
+from reelsift.sources.files import SharedPath
 from reelsift.sources.line_tables import unwritable_lines, write_files
 from reelsift.sources.loading import Delivery, count_lines
-from reelsift.sources.files import SharedPath
 from reelsift.sources.store import output_store
-from reelsift.sources.tables import read_table
+from reelsift.sources.tables import read_table, table_path
 from reelsift.sources.workspace import scratch_folder
 
 LINE_TABLES = {"ratings": "rating_lines", "movies": "movie_lines", "users": "user_lines"}
@@ -20,7 +20,7 @@ LINE_TABLES = {"ratings": "rating_lines", "movies": "movie_lines", "users": "use
 
 def delivery_in(spark: SparkSession, data_dir: str, formats: Sequence[FileFormat] = FORMATS) -> Delivery:
     """The delimited files in `data_dir`. Where they are archived as line tables, they are restored first."""
-    if all(SharedPath(spark, f"{data_dir}/{form.dataset}").exists() for form in formats):
+    if not any(SharedPath(spark, table_path(data_dir, LINE_TABLES[form.dataset])).exists() for form in formats):
         return Delivery(data_dir, formats)
     folder = scratch_folder(spark)
 

@@ -10,23 +10,27 @@ def _parsed(form: FileFormat, table: str, separator: str, is_header: str = "fals
     """`<table>_judged` with each line's `verdict`, and `<table>_typed` with the good lines' fields."""
     fields = list(enumerate(form.fields.items(), start=1))
     malformed = " OR ".join(
-        f"NOT regexp_full_match(coalesce(cells[{i}], ''), '({_NUMBERS[kind]})?')" for i, (_, kind) in fields if kind in _NUMBERS
+        f"NOT regexp_full_match(coalesce(cells[{i}], ''), '({_NUMBERS[kind]})?')"
+        for i, (_, kind) in fields
+        if kind in _NUMBERS
     )
     typed = ", ".join(f"try_cast(nullif(cells[{i}], '') AS {kind}) AS {name}" for i, (name, kind) in fields)
     return rf"""
     {table}_judged AS (
         SELECT *, string_split(line, {separator}) AS cells,
                CASE WHEN line = '' OR {is_header} THEN 'skipped'
-                    WHEN regexp_matches(line, '[\n\r]|[^\x00-\xFF]') OR len(cells) > {len(fields)} OR {malformed} THEN 'bad'
+                    WHEN regexp_matches(line, '[\n\r]|[^\x00-\xFF]')
+                         OR len(cells) > {len(fields)} OR {malformed} THEN 'bad'
                     ELSE 'loaded' END AS verdict
         FROM {table}),
     {table}_typed AS (
-        SELECT *, row_number() OVER (ORDER BY line_no) AS position, {typed} FROM {table}_judged WHERE verdict = 'loaded')"""
+        SELECT *, row_number() OVER (ORDER BY line_no) AS position, {typed}
+        FROM {table}_judged WHERE verdict = 'loaded')"""
 
 
 PARSED_RATINGS = _parsed(RATING_FILES, "rating_lines", "chr(9)")
-_PARSED_MOVIES = _parsed(MOVIE_FILES, "movie_lines", "'|'")
-_PARSED_USERS = _parsed(
+PARSED_MOVIES = _parsed(MOVIE_FILES, "movie_lines", "'|'")
+PARSED_USERS = _parsed(
     USER_FILES,
     "user_lines",
     "if(layout = 'comma', ',', '|')",
@@ -36,17 +40,17 @@ _PARSED_USERS = _parsed(
 TYPED_RATINGS = f"WITH {PARSED_RATINGS} SELECT position, user_id, movie_id, rating, ts FROM rating_lines_typed"
 
 TYPED_MOVIES = f"""
-    WITH {_PARSED_MOVIES}
+    WITH {PARSED_MOVIES}
     SELECT position, movie_id, title, release_date, video_release_date, info_url, {GENRE_NAMES} AS genres
     FROM movie_lines_typed"""
 
-TYPED_USERS = f"WITH {_PARSED_USERS} SELECT layout, user_id, age, gender, occupation, zip_code FROM user_lines_typed"
+TYPED_USERS = f"WITH {PARSED_USERS} SELECT layout, user_id, age, gender, occupation, zip_code FROM user_lines_typed"
 
 _COUNTS = """count(*) AS n_lines, count(*) FILTER (verdict = 'skipped') AS n_skipped,
     count(*) FILTER (verdict = 'bad') AS n_quarantined, count(*) FILTER (verdict = 'loaded') AS n_loaded"""
 
 LINE_COUNTS = f"""
-    WITH {PARSED_RATINGS}, {_PARSED_MOVIES}, {_PARSED_USERS}
+    WITH {PARSED_RATINGS}, {PARSED_MOVIES}, {PARSED_USERS}
     SELECT 'ratings' AS dataset, {_COUNTS} FROM rating_lines_judged
     UNION ALL SELECT 'movies', {_COUNTS} FROM movie_lines_judged
     UNION ALL SELECT 'users', {_COUNTS} FROM user_lines_judged"""

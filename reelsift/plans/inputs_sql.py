@@ -69,7 +69,8 @@ EVERY_USER = """
 
 PREFERENCES = f"""{CATALOGUE}, {GENRE_LIST}, {profiles()},
     preferences AS (
-        SELECT user_id, genre, counts[genre_no]::BIGINT AS liked_count, n_liked, counts[genre_no] / n_liked AS preference
+        SELECT user_id, genre, counts[genre_no]::BIGINT AS liked_count, n_liked,
+               counts[genre_no] / n_liked AS preference
         FROM profiles JOIN genres ON counts[genre_no] > 0)"""
 
 # The three tables below need `history`, `catalogue`, and `askers` with a `user_id` and a length `n`.
@@ -110,13 +111,15 @@ CONTENT_LISTS = f"""{POPULAR},
 ALL_LISTS = f"""{CATALOGUE}, {profiles()}, {UNRATED}, {COLLABORATIVE_LISTS}, {CONTENT_LISTS},
     pools AS (
         SELECT model, user_id, n, movie_id, {RESCALED} AS norm
-        FROM (SELECT 'cf' AS model, * FROM collaborative_order UNION ALL BY NAME SELECT 'cb' AS model, * FROM content_order)
+        FROM (SELECT 'cf' AS model, * FROM collaborative_order
+              UNION ALL BY NAME SELECT 'cb' AS model, * FROM content_order)
         JOIN askers USING (user_id) WHERE place <= least(3 * n::BIGINT, 100)
         WINDOW pool AS (PARTITION BY model, user_id, n)),
     hybrid AS (
         SELECT *, round(0.7::DOUBLE * cf_norm + 0.3::DOUBLE * cb_norm, 9) AS score,
                row_number() OVER (PARTITION BY user_id, n ORDER BY score DESC, movie_id) AS rank
-        FROM (SELECT user_id, n, movie_id, max(if(model = 'cf', norm, 0)) AS cf_norm, max(if(model = 'cb', norm, 0)) AS cb_norm
+        FROM (SELECT user_id, n, movie_id, max(if(model = 'cf', norm, 0)) AS cf_norm,
+                     max(if(model = 'cb', norm, 0)) AS cb_norm
               FROM pools GROUP BY ALL)
         QUALIFY rank <= n),
     lists AS (
@@ -135,7 +138,8 @@ def explained(pairs: str) -> str:
     return f"""
     matches AS (
         SELECT user_id, movie_id, list(genre ORDER BY counts[genre_no] DESC, genre_no) AS names
-        FROM (SELECT DISTINCT user_id, movie_id FROM {pairs}) JOIN profiles USING (user_id) JOIN catalogue USING (movie_id)
+        FROM (SELECT DISTINCT user_id, movie_id FROM {pairs})
+        JOIN profiles USING (user_id) JOIN catalogue USING (movie_id)
         JOIN genres ON vector[genre_no] = 1 AND counts[genre_no] * 10 > n_liked * 3 GROUP BY ALL),
     explained AS (
         SELECT * EXCLUDE (names), coalesce(array_to_string(names[1:5], ', '), '') AS matching_genres,

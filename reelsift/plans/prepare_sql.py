@@ -27,7 +27,8 @@ CLEANING_COUNTS = f"""
     WITH {CLEAN}, pairs AS ({last_rows("ratings")})
     SELECT 'ratings' AS dataset, count(*) AS n_in, count(*) FILTER (user_id IS NULL OR movie_id IS NULL) AS n_missing,
            n_in - n_missing - (SELECT count(*) FROM pairs) AS n_superseded,
-           (SELECT count(*) FROM pairs) - (SELECT count(*) FROM clean) AS n_invalid, (SELECT count(*) FROM clean) AS n_out
+           (SELECT count(*) FROM pairs) - (SELECT count(*) FROM clean) AS n_invalid,
+           (SELECT count(*) FROM clean) AS n_out
     FROM ratings
     UNION ALL SELECT 'movies', count(*), count(*) - count(title), 0, 0, count(title) FROM movies
     UNION ALL SELECT 'users', count(*), 0, 0, 0, count(*) FROM users"""
@@ -39,8 +40,10 @@ SAMPLED_TEST_USERS = f"""
 
 TRAINING_TRIPLES = f"""
     WITH {CLEAN},
-    user_numbers AS (SELECT user_id, row_number() OVER (ORDER BY min(seq)) - 1 AS user_index FROM clean GROUP BY user_id),
-    movie_numbers AS (SELECT movie_id, row_number() OVER (ORDER BY min(seq)) - 1 AS movie_index FROM clean GROUP BY movie_id)
+    user_numbers AS (
+        SELECT user_id, row_number() OVER (ORDER BY min(seq)) - 1 AS user_index FROM clean GROUP BY user_id),
+    movie_numbers AS (
+        SELECT movie_id, row_number() OVER (ORDER BY min(seq)) - 1 AS movie_index FROM clean GROUP BY movie_id)
     SELECT user_id, movie_id, user_index, movie_index, rating
     FROM clean JOIN user_numbers USING (user_id) JOIN movie_numbers USING (movie_id)"""
 

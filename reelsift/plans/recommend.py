@@ -13,6 +13,7 @@ from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import unnest_lists
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import output_store
+from reelsift.sources.workspace import materialize
 
 
 def recommend_collaborative(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
@@ -80,3 +81,12 @@ def explain_content_recommendations(spark: SparkSession, data_dir: str, n: int =
     entries = unnest_lists(recommender.without_fallback().lists(users, ["content"], n), "content")
     explained = recommender.with_catalogue(entries, "genre_set").withColumns(genres.explanation_columns())
     return explained.select("user_id", "rank", "movie_id", "matching_genres", "explanation")
+
+
+def explain_hybrid_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+    """Deliver every blended recommendation with its estimated rating and, given a profile, the reason for it."""
+    inputs = Inputs(spark, data_dir)
+    recommender = inputs.recommender()
+    entries = unnest_lists(recommender.lists(inputs.user_ids(), ["hybrid"], n), "hybrid")
+    explained = recommender.explain(materialize(entries.select("user_id", "rank", "movie_id")))
+    return explained.select("user_id", "rank", "movie_id", "predicted_rating", "matching_genres", "explanation")

@@ -5,11 +5,13 @@ from reelsift.plans.inputs_sql import ALL_HISTORY, CATALOGUE, EVERY_USER, profil
 
 COLLABORATIVE_LISTS = f"""
     WITH {ALL_HISTORY}, {EVERY_USER}, {CATALOGUE}, {shared.UNRATED}, {shared.COLLABORATIVE_LISTS}
-    SELECT user_id, rank, movie_id, title, score AS predicted_rating FROM collaborative JOIN catalogue USING (movie_id)"""
+    SELECT user_id, rank, movie_id, title, score AS predicted_rating
+    FROM collaborative JOIN catalogue USING (movie_id)"""
 
 CONTENT_LISTS = f"""
     WITH {ALL_HISTORY}, {EVERY_USER}, {shared.content_lists()}
-    SELECT user_id, rank, movie_id, title, score AS content_score, source FROM content JOIN catalogue USING (movie_id)"""
+    SELECT user_id, rank, movie_id, title, score AS content_score, source
+    FROM content JOIN catalogue USING (movie_id)"""
 
 HYBRID_LISTS = f"""
     WITH {ALL_HISTORY}, {EVERY_USER}, {shared.ALL_LISTS}
@@ -46,3 +48,10 @@ NEW_MOVIE_LISTS = f"""
 EXPLAINED_CONTENT_LISTS = f"""
     WITH {ALL_HISTORY}, {EVERY_USER}, {shared.content_lists()}, {shared.GENRE_LIST}, {shared.explained("content")}
     SELECT user_id, rank, movie_id, matching_genres, explanation FROM explained WHERE source = 'profile'"""
+
+EXPLAINED_HYBRID_LISTS = f"""
+    WITH {ALL_HISTORY}, {EVERY_USER}, blended AS (WITH {shared.ALL_LISTS} SELECT user_id, rank, movie_id FROM hybrid),
+    {CATALOGUE}, {profiles()}, {shared.GENRE_LIST}, {shared.estimates("blended")}, {shared.explained("estimates")}
+    SELECT user_id, rank, movie_id, round_even(estimate, 2) AS predicted_rating,
+           if(n_liked > 0, matching_genres, NULL) AS matching_genres, if(n_liked > 0, explanation, NULL) AS explanation
+    FROM explained LEFT JOIN profiles USING (user_id)"""

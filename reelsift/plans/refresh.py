@@ -37,9 +37,11 @@ def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 
     feed = inputs.table("rating_updates").where(has_ids())
     for first, last in _delivery_ranges(feed):
+        delivered = feed.where(F.col("batch_no").between(first, last)).drop("batch_no")
         with store.publish() as version:
-            RATINGS.merge(version, updates.as_updates(feed.where(F.col("batch_no").between(first, last)).drop("batch_no")))
-    return RATINGS.read(store.latest()).where(is_valid()).select(*PAIR, "rating", "ts", updates.origin().alias("origin"))
+            RATINGS.merge(version, updates.as_updates(delivered))
+    merged = RATINGS.read(store.latest()).where(is_valid())
+    return merged.select(*PAIR, "rating", "ts", updates.origin().alias("origin"))
 
 
 def merge_movie_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +52,8 @@ def merge_movie_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     with store.publish() as version:
         MOVIES.merge(version, updates.as_updates(inputs.table("movie_updates")))
     merged = titled_movies(MOVIES.read(store.latest()))
-    return merged.select("movie_id", "title", "release_date", genre_names().alias("genres"), updates.origin().alias("origin"))
+    described = merged.withColumns({"genres": genre_names(), "origin": updates.origin()})
+    return described.select("movie_id", "title", "release_date", "genres", "origin")
 
 
 def refresh_similar_movies(
@@ -59,8 +62,8 @@ def refresh_similar_movies(
     """Rebuild and publish every movie's nearest `neighbours` over the catalogue with all announced titles."""
     inputs = Inputs(spark, data_dir)
     feed = inputs.table("movie_updates")
-    merged = inputs.catalogue().join(feed.select("movie_id").distinct(), "movie_id", "left_anti").unionByName(latest_movies(feed))
-    neighbours = nearest_movies(materialize(merged), n).drop("other_title")
+    unchanged = inputs.catalogue().join(feed.select("movie_id").distinct(), "movie_id", "left_anti")
+    neighbours = nearest_movies(materialize(unchanged.unionByName(latest_movies(feed))), n).drop("other_title")
     return output_store(spark, output_dir, "neighbours").write("neighbours", neighbours)
 
 
@@ -90,7 +93,8 @@ def refresh_content_recommendations(
         return recommender.lists(users, ["content"], n).withColumn("version", F.lit(number))
 
     with store.publish() as version:
-        old = version.write(CONTENT_LISTS.name, lists(Recommender.of(old_ratings, catalogue), inputs.user_ids(), version.number))
+        outdated = Recommender.of(old_ratings, catalogue)
+        old = version.write(CONTENT_LISTS.name, lists(outdated, inputs.user_ids(), version.number))
 
     latest = _last_updates(inputs)
     new_ratings = old_ratings.join(latest, PAIR, "left_anti").unionByName(latest.where(is_valid()))
@@ -107,8 +111,8 @@ def _changed_places(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.selectExpr("user_id", "content.movie_id AS old_movie_id").join(
         new.selectExpr("user_id", "content.movie_id AS new_movie_id"), "user_id"
     )
-    places = unnest_lists(both.select("user_id", F.arrays_zip("old_movie_id", "new_movie_id").alias("places")), "places")
-    return places.where(~F.col("old_movie_id").eqNullSafe(F.col("new_movie_id")))
+    side_by_side = both.select("user_id", F.arrays_zip("old_movie_id", "new_movie_id").alias("places"))
+    return unnest_lists(side_by_side, "places").where(~F.col("old_movie_id").eqNullSafe(F.col("new_movie_id")))
 
 
 def _last_updates(inputs: Inputs) -> DataFrame:

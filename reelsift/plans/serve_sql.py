@@ -7,7 +7,8 @@ from reelsift.plans.inputs_sql import ALL_HISTORY, CATALOGUE
 def _calls(kind: str) -> str:
     return f"""
     calls AS (
-        SELECT DISTINCT request_id, user_id, movie_id, coalesce(top_n, 10) AS n, coalesce(method_name, 'hybrid') AS method_name
+        SELECT DISTINCT request_id, user_id, movie_id, coalesce(top_n, 10) AS n,
+               coalesce(method_name, 'hybrid') AS method_name
         FROM requests WHERE kind = '{kind}')"""
 
 
@@ -36,7 +37,8 @@ PREDICTED_RATINGS = f"""
 EXPLANATIONS = f"""
     WITH {ALL_HISTORY}, {_calls("explain")}, {CATALOGUE}, {shared.GENRE_LIST}, {shared.profiles()},
     {shared.estimates("calls")}, {shared.explained("estimates")}
-    SELECT request_id, if(error IS NULL, title, NULL) AS title, if(error IS NULL, matching_genres, NULL) AS matching_genres,
+    SELECT request_id, if(error IS NULL, title, NULL) AS title,
+           if(error IS NULL, matching_genres, NULL) AS matching_genres,
            if(error IS NULL, explanation, NULL) AS explanation, round_even(estimate, 2) AS predicted_rating, error
     FROM (SELECT *, CASE WHEN n_liked IS NULL THEN 'User profile not found'
                          WHEN title IS NULL THEN 'Movie not found' END AS error

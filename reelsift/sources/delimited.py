@@ -93,7 +93,11 @@ class FileFormat:
         )
 
 
-RATING_FILES = FileFormat("ratings", {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "ts": "bigint"}, "\t")
+RATING_FILES = FileFormat(
+    "ratings",
+    {"user_id": "bigint", "movie_id": "bigint", "rating": "double", "ts": "bigint"},
+    "\t",
+)
 MOVIE_FILES = FileFormat(
     "movies",
     {"movie_id": "bigint"}

@@ -9,7 +9,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "SharedPath":
@@ -28,6 +28,11 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self) -> str | None:
+        """The highest name in this folder. Only that one leaves the JVM, since there may be very many."""
+        in_order = self._system.globStatus((self / "*")._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -45,6 +50,7 @@ class SharedPath:
 
     def rename(self, target: "SharedPath") -> None:
         """Give this file a name that is not taken yet."""
+        self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"cannot rename {self} to {target}")
 

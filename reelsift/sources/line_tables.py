@@ -17,7 +17,8 @@ def write_files(lines: DataFrame, folder: str, min_files: int = 1) -> None:
     """
     layout = ["layout"] if "layout" in lines.columns else []
     n_files = min(max(task_count(lines), min_files), _MAX_FILES)
-    in_order = lines.where(~_unwritable()).repartitionByRange(n_files, "line_no").sortWithinPartitions(*layout, "line_no")
+    ranges = lines.where(~_unwritable()).repartitionByRange(n_files, "line_no")
+    in_order = ranges.sortWithinPartitions(*layout, "line_no")
     # The text writer copies a string's bytes as they are, so this cast keeps them Latin-1.
     encoded = in_order.select(*layout, F.encode("line", CHARSET).cast("string"))
     encoded.write.partitionBy(*layout).text(folder)

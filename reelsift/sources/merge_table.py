@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from reelsift.operators.joins import prefilter
 from reelsift.sources.store import Version
 
 
@@ -22,9 +23,11 @@ class MergeTable:
     max_folders: int = 32
 
     def read(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of `keys`; other rows are dropped before the fold."""
+        """The current rows, or only those of `keys`; other rows are dropped as they are read."""
         rows = version.read(self.name)
-        return self.combine(rows if keys is None else rows.join(keys, keys.columns, "left_semi"))
+        if keys is not None:
+            rows = prefilter(rows, keys).join(keys, keys.columns, "left_semi")
+        return self.combine(rows)
 
     def merge(self, version: Version, changes: DataFrame) -> DataFrame:
         """Add `changes` to the version being published and return them as read back."""

@@ -71,9 +71,9 @@ class Store:
 
     def latest(self) -> Version:
         """The newest complete version; an empty one numbered 0 if nothing has been published."""
-        manifests = self._manifests()
-        names = manifests.names()
-        content = json.loads((manifests / names[-1]).read_text()) if names else {}
+        manifests = SharedPath(self.spark, f"{self.root}/_versions")
+        newest = manifests.last_name()
+        content = json.loads((manifests / newest).read_text()) if newest else {}
         return Version(self.spark, self.root, **content)
 
     @contextmanager
@@ -82,19 +82,15 @@ class Store:
         version = self.latest()
         version.number += 1
         yield version
-        manifests = self._manifests()
-        draft = manifests / f"_draft-{uuid.uuid4().hex}"
+        draft = SharedPath(self.spark, f"{self.root}/_draft-{uuid.uuid4().hex}")
         draft.write_text(json.dumps({"number": version.number, "tables": version.tables, "notes": version.notes}))
-        draft.rename(manifests / f"{version.number:010d}.json")
+        draft.rename(SharedPath(self.spark, f"{self.root}/_versions/{version.number:010d}.json"))
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Publish a single table and return it as read back."""
         with self.publish() as version:
             return version.write(name, rows, file_format)
 
-    def _manifests(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.root}/_versions")
-
 
 def scratch_version(spark: SparkSession) -> Version:
     """A version that is never published and lasts until the application ends."""

@@ -6,7 +6,8 @@ from reelsift.plans.inputs_sql import CLEAN, ERRORS, estimates, last_rows
 
 CLEAN_RATINGS_FROM_LINES = f"""
     WITH {PARSED_RATINGS}
-    SELECT user_id, movie_id, rating, ts FROM ({last_rows("rating_lines_typed", "line_no")}) WHERE rating BETWEEN 1 AND 5"""
+    SELECT user_id, movie_id, rating, ts FROM ({last_rows("rating_lines_typed", "line_no")})
+    WHERE rating BETWEEN 1 AND 5"""
 
 MOVIE_TOTALS = f"""
     WITH {CLEAN} SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating FROM clean GROUP BY movie_id"""

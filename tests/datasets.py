@@ -32,20 +32,22 @@ _BAD_STARS = [None, NAN, INF, -1.0, 0.0, 0.5, 5.5, 99.0]
 _TIMES = [None, 0, -5, 86_399, 86_400, 1_700_000_000, 1_700_000_000, 1_700_050_000, 4_102_444_799, 4_102_444_800]
 
 RATING_LINES = [
-    "1\t2\t3\t4", "", "\t\t\t", " ", "1\t2", "1\t2\t3\t4\t", "1\t2\t3\t4\t5", "+1\t2\t3\t4", "1\t2\t1e0\t4", "1\t2\t.5\t4",
-    "1\t2\t4.\t4", "1\t3\t04.50\t-7", "-0\t007\t5\t", "1\t2\t3\t4\x85", "1 \t2\t3\t4", "1\t2\tNaN\t4", '"1"\t2\t3\t4',
-    f"{'9' * 18}\t2\t3\t4", f"{'9' * 19}\t2\t3\t4", "1\t2\t3\t4\n5\t6\t3\t4", "1\t2\t3\t4\r", "١\t2\t3\t4", "1\t2\t3\t4.0",
+    "1\t2\t3\t4", "", "\t\t\t", " ", "1\t2", "1\t2\t3\t4\t", "1\t2\t3\t4\t5", "+1\t2\t3\t4", "1\t2\t1e0\t4",
+    "1\t2\t.5\t4", "1\t2\t4.\t4", "1\t3\t04.50\t-7", "-0\t007\t5\t", "1\t2\t3\t4\x85", "1 \t2\t3\t4", "1\t2\tNaN\t4",
+    '"1"\t2\t3\t4', f"{'9' * 18}\t2\t3\t4", f"{'9' * 19}\t2\t3\t4", "1\t2\t3\t4\n5\t6\t3\t4", "1\t2\t3\t4\r",
+    "١\t2\t3\t4", "1\t2\t3\t4.0",
 ]
 MOVIE_LINES = [
-    "1|Crème brûlée| 1999 |||0|1", "", "|", "2", '3|"Open quote, comma||||01|2|-1', "4|Flag||||x", "five|Id", "6|\\N|null",
-    "7|Too long" + "|0" * 23, "8|Just right" + "|1" * 22, "9|Not Latin-1 €", "10|Two\nlines", "11|Next\x85line\xff\x00",
+    "1|Crème brûlée| 1999 |||0|1", "", "|", "2", '3|"Open quote, comma||||01|2|-1', "4|Flag||||x", "five|Id", "|No id",
+    "6|\\N|null", "7|Too long" + "|0" * 23, "8|Just right" + "|1" * 22, "9|Not Latin-1 €", "10|Two\nlines",
+    "11|Next\x85line\xff\x00",
 ]
 USER_HEADER = "user_id,age,gender,occupation,zip_code"
 USER_LINES = [
     ("pipe", "1|33|F|café owner|00501"), ("pipe", "1|33|F|café owner|00501"), ("pipe", USER_HEADER), ("pipe", ""),
-    ("pipe", "2|-1|m|a, b |Q3X"), ("pipe", "3|1234567890|F"), ("pipe", "||||"), ("pipe", "|||||"), ("comma", USER_HEADER),
-    ("comma", "4,123456789,M,a|b,"), ("comma", USER_HEADER), ("comma", USER_HEADER + ","), ("comma", '5,1,F,"a,b",1'),
-    ("comma", "6,2,F,日本,1"), ("comma", "7"), ("Comma", "8|20|F|cook|1"), ("", "9|20|F|cook|1"),
+    ("pipe", "2|-1|m|a, b |Q3X"), ("pipe", "3|1234567890|F"), ("pipe", "||||"), ("pipe", "|||||"),
+    ("comma", USER_HEADER), ("comma", "4,123456789,M,a|b,"), ("comma", USER_HEADER), ("comma", USER_HEADER + ","),
+    ("comma", '5,1,F,"a,b",1'), ("comma", "6,2,F,日本,1"), ("comma", "7"), ("Comma", "8|20|F|cook|1"), ("", "9|20"),
 ]
 
 
@@ -70,19 +72,22 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     lines = [f"{draw.user() or 1}\t{draw.randint(1, 30)}\t{draw.choice([*_STARS, '', 9])}\t{i}" for i in range(300)]
     movie_lines = ["|".join(str(value or "") for value in draw.movie_row(draw.randint(1, 30))) for _ in range(50)]
     # The busy user has rated most announced titles of one genre, and user 1 has rated the whole catalogue.
-    saturated = [(BUSY_USER, movie_id, 4.0, 1) for movie_id in _ANNOUNCED_IDS[:24]] + [(1, m, 4.0, 1) for m in _MOVIE_IDS]
+    saturated = [(BUSY_USER, movie_id, 4.0, 1) for movie_id in _ANNOUNCED_IDS[:24]]
+    saturated += [(1, movie_id, 4.0, 1) for movie_id in _MOVIE_IDS]
+    deliveries = [(*draw.rating(), draw.choice([-1, 0, 1])) for _ in range(150)]
+    lone_candidates = [(900, "content", 1, NAN), (901, "content", 1, 2.0)]
     announced = [movie(movie_id, "Soon", "Drama") for movie_id in _ANNOUNCED_IDS[:32]]
     revised = [draw.movie_row(draw.choice(_MOVIE_IDS + _ANNOUNCED_IDS[30:] * 4)) for _ in range(50)]
     return {
         "movies": [draw.movie_row(movie_id) for movie_id in _MOVIE_IDS],
         "users": [draw.user_row(user_id) for user_id in [*_USER_IDS[:-3], 900, 901]],
         "ratings": draw.numbered([draw.rating() for _ in range(800)] + saturated),
-        "rating_updates": draw.with_retries(draw.numbered([(*draw.rating(), draw.choice([-1, 0, 1])) for _ in range(150)])),
+        "rating_updates": draw.with_retries(draw.numbered(deliveries)),
         "movie_updates": draw.with_retries(draw.numbered(announced + revised)),
         "requests": draw.with_retries(draw.numbered([draw.request() for _ in range(400)])),
         "user_factors": [draw.factors(user_id) for user_id in [*_USER_IDS[2:-6], 900]],
         "movie_factors": [draw.factors(movie_id) for movie_id in [*_MOVIE_IDS[:-8], 800]],
-        "candidate_scores": [draw.candidate() for _ in range(1500)] + [(900, "content", 1, NAN), (901, "content", 1, 2.0)],
+        "candidate_scores": [draw.candidate() for _ in range(1500)] + lone_candidates,
         "rating_lines": draw.numbered(lines[:150] + RATING_LINES + lines[150:]),
         "movie_lines": draw.numbered(MOVIE_LINES + movie_lines),
         "user_lines": draw.numbered(USER_LINES),
@@ -121,7 +126,8 @@ class _Draw(random.Random):
 
     def candidate(self) -> tuple:
         model = self.choice(["collaborative", "collaborative", "content", "content", "editorial", "Content"])
-        score = self.choice([None, NAN, INF, -INF, 0.0, -0.0, 1.0, 1.0, *(round(self.uniform(-5, 5), 2) for _ in range(9))])
+        odd_score = self.choice([None, NAN, INF, -INF, 0.0, -0.0, 1.0, 1.0])
+        score = self.choice([odd_score, round(self.uniform(-5, 5), 2)])
         return (self.user() or 0, model, self.movie() or 0, score)
 
     def order(self) -> tuple:

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from reelsift.models.factors import FactorModel
+
 # Scores are rounded to nine decimals, so two engines may differ by one in the last of them.
 TOLERANCE = 2e-9
 
@@ -21,6 +23,19 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def as_stored_model(connection: duckdb.DuckDBPyConnection, model: FactorModel) -> str:
+    """Table expressions that put a fitted model in the place of the stored one, whose mean is 3.5."""
+    connection.register("fitted_users", model.users.toArrow())
+    connection.register("fitted_movies", model.movies.toArrow())
+    return f"""
+        user_factors AS (SELECT user_id, bias + {model.mean}::DOUBLE - 3.5 AS bias, factors FROM fitted_users),
+        movie_factors AS (SELECT * FROM fitted_movies)"""
+
+
+def first_row(connection: duckdb.DuckDBPyConnection, sql: str) -> tuple:
+    return connection.sql(sql).fetchall()[0]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of a small DataFrame, as tuples."""
     chosen = frame.select(*columns) if columns else frame

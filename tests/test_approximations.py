@@ -1,5 +1,6 @@
 """Approximate jobs stay within their stated distance of the exact result."""
 
+from itertools import product
 from math import sqrt
 
 import pytest
@@ -7,16 +8,18 @@ import pytest
 from reelsift.models.shortlists import recommend_approximately
 from reelsift.plans import describe, describe_sql, evaluate, evaluate_sql, recommend, recommend_sql
 from reelsift.plans.inputs import Inputs
-from tests.support import assert_matches_sql, duck, rows_of
+from tests.support import assert_matches_sql, duck, first_row, rows_of
 
 
 @pytest.mark.parametrize("data", ["odd_data", "medium_data"])
 def test_sketched_counts_are_within_three_percent(spark, data, request):
     data_dir = request.getfixturevalue(data)
     sketch = describe.approx_dataset_statistics(spark, data_dir).first()
-    exact = duck(data_dir).sql("""
-        SELECT count(*), avg(rating), count(DISTINCT user_id), count(DISTINCT movie_id), count(DISTINCT (user_id, movie_id))
-        FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5""").fetchall()[0]
+    counts = """
+        SELECT count(*), avg(rating), count(DISTINCT user_id), count(DISTINCT movie_id),
+               count(DISTINCT (user_id, movie_id))
+        FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5"""
+    exact = first_row(duck(data_dir), counts)
     assert sketch[:2] == pytest.approx(exact[:2])
     assert sketch[2:5] == pytest.approx(exact[2:], rel=0.03)
     assert sketch.sparsity == pytest.approx(1 - sketch.n_pairs / (sketch.n_users * sketch.n_movies))
@@ -27,7 +30,7 @@ def test_percentiles_stand_near_their_place(spark, data, request):
     data_dir = request.getfixturevalue(data)
     activity = duck(data_dir).sql(describe_sql.ACTIVITY_COUNTS).fetchall()
     percentiles = rows_of(describe.approx_activity_quantiles(spark, data_dir))
-    assert [row[:2] for row in percentiles] == [(side, p) for side in ("movie", "user") for p in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in percentiles] == list(product(["movie", "user"], [10, 25, 50, 75, 90, 99]))
     for side, percentile, n_ids, n_ratings in percentiles:
         counts = sorted(count for owner, _, count in activity if owner == side)
         places = [place for place, count in enumerate(counts, start=1) if count == n_ratings]
@@ -49,7 +52,7 @@ def test_shortlisted_recommendations_are_nearly_the_best(spark, medium_data):
     connection.register("rated", Inputs(spark, medium_data).ratings().toArrow())
 
     def value(sql):
-        return connection.sql(sql).fetchall()[0][0]
+        return first_row(connection, sql)[0]
 
     places = "SELECT list((user_id, rank) ORDER BY user_id, rank) FROM {}"
     assert value(places.format("quick")) == value(places.format("exact"))
@@ -70,9 +73,11 @@ def test_sampled_list_quality_is_within_its_error(spark, small_data):
     exact = {row[0]: row for row in duck(small_data).sql(evaluate_sql.QUALITY_BY_METHOD).fetchall()}["content"]
     _, n_users, precision, recall, _ = exact
     everyone = rows_of(evaluate.approx_list_quality(spark, small_data))
-    assert everyone == [("Precision@10", n_users, pytest.approx(precision)), ("Recall@10", n_users, pytest.approx(recall))]
+    assert [row[:2] for row in everyone] == [("Precision@10", n_users), ("Recall@10", n_users)]
+    assert [row[2] for row in everyone] == pytest.approx([precision, recall])
 
     # This error calls for a sample of 100 users. A value between 0 and 1 with mean m has a variance below m.
     assert n_users > 100
-    for (_, _, estimate), mean in zip(rows_of(evaluate.approx_list_quality(spark, small_data, error=0.5)), (precision, recall)):
+    sampled = rows_of(evaluate.approx_list_quality(spark, small_data, error=0.5))
+    for (_, _, estimate), mean in zip(sampled, (precision, recall)):
         assert abs(estimate - mean) <= 0.5 * sqrt(mean)

@@ -5,11 +5,13 @@ from unittest import mock
 import pytest
 
 from reelsift import cli
+from reelsift.models.factors import FactorModel
 from reelsift.models.training import TrainingSettings
-from reelsift.plans import batch_run, ingest
+from reelsift.plans import batch_run, ingest, ingest_sql, recommend_sql
+from reelsift.plans.inputs_sql import pair_number
 from reelsift.sources.line_tables import write_files
 from reelsift.sources.store import Store
-from tests.support import rows_of
+from tests.support import as_stored_model, assert_same_table, duck, rows_of
 
 QUICK = TrainingSettings(n_factors=4, passes=1)
 
@@ -17,7 +19,8 @@ QUICK = TrainingSettings(n_factors=4, passes=1)
 @pytest.fixture
 def delivered(tmp_path):
     """A folder of Latin-1 files with one bad line in each data set."""
-    ratings = [f"{user}\t{movie}\t{(user * movie) % 5 + 1}\t0" for user in range(1, 9) for movie in range(user, user + 12)]
+    pairs = [(user, movie) for user in range(1, 9) for movie in range(user, user + 12)]
+    ratings = [f"{user}\t{movie}\t{(user * movie) % 5 + 1}\t0" for user, movie in pairs]
     files = {
         "ratings/a.tsv": [*ratings, "1\t2\tfour\t0"],
         "ratings/b.tsv": ["1\t1\t9\t0"],
@@ -45,7 +48,8 @@ def test_positions_follow_file_order_however_the_files_are_split(spark, configur
     (tmp_path / "ratings").mkdir()
     for name, numbers in {"a": range(30), "b": range(30, 2_000), "c": range(2_000, 2_050)}.items():
         (tmp_path / "ratings" / name).write_text("".join(f"{i}\t1\t3\t0\n" + "bad\n\n" * (i % 9 == 0) for i in numbers))
-    assert rows_of(ingest.read_rating_files(spark, str(tmp_path)), "position", "user_id") == [(i + 1, i) for i in range(2_050)]
+    loaded = ingest.read_rating_files(spark, str(tmp_path))
+    assert rows_of(loaded, "position", "user_id") == [(i + 1, i) for i in range(2_050)]
 
 
 def test_loading_twice_quarantines_and_loads_each_line_once(spark, delivered, tmp_path):
@@ -83,11 +87,27 @@ def test_the_batch_run_publishes_everything_or_nothing(spark, delivered, tmp_pat
 
 
 def test_the_batch_run_takes_users_length_and_method(spark, delivered):
-    lists = batch_run.train_evaluate_recommend(spark, delivered, users=[3, 3, 77], n=2, method="content", settings=QUICK)
+    choices = {"users": [3, 3, 77], "n": 2, "method": "content"}
+    lists = batch_run.train_evaluate_recommend(spark, delivered, settings=QUICK, **choices)
     expected = [(3, 1, "profile"), (3, 2, "profile"), (77, 1, "popular"), (77, 2, "popular")]
     assert rows_of(lists, "user_id", "rank", "source") == expected
 
 
+@pytest.mark.parametrize("data", ["odd_data", "empty_data"])
+def test_the_batch_run_blends_by_the_rules_of_the_hybrid_list(spark, data, request, tmp_path):
+    data_dir = request.getfixturevalue(data)
+    lists = batch_run.train_evaluate_recommend(spark, data_dir, str(tmp_path), settings=QUICK)
+    model, connection = FactorModel.load(Store(spark, str(tmp_path)).latest()), duck(data_dir)
+    loaded_tables = f"""{ingest_sql.PARSED_RATINGS}, {ingest_sql.PARSED_MOVIES}, {ingest_sql.PARSED_USERS},
+        ratings AS (SELECT *, line_no AS seq FROM rating_lines_typed WHERE {pair_number(42)} % 10000 >= 2000),
+        movies AS (SELECT * FROM movie_lines_typed WHERE movie_id IS NOT NULL
+                   QUALIFY line_no = max(line_no) OVER (PARTITION BY movie_id)),
+        users AS (SELECT DISTINCT user_id FROM user_lines_typed WHERE user_id IS NOT NULL),
+        {as_stored_model(connection, model)}"""
+    expected = connection.sql(f"WITH {loaded_tables} SELECT * FROM ({recommend_sql.HYBRID_LISTS})")
+    assert_same_table(lists.toArrow(), expected.to_arrow_table())
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, odd_data, tmp_path):
     cli.main(["rank_candidates", odd_data, "-n", "2", "--save", str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result")).select("rank").distinct()) == [(1,), (2,)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelsift.operators import matrix
-from reelsift.operators.joins import lookup
+from reelsift.operators.joins import lookup, prefilter
 from reelsift.operators.ordering import number_rows, number_within_groups
 from reelsift.operators.splitting import mark_exact_split
 from reelsift.plans import prepare, prepare_sql, tasks
@@ -23,7 +23,9 @@ def skewed(spark, n_rows, hot_key):
 
 
 @pytest.mark.parametrize("large", [False, True])
-@pytest.mark.parametrize("n_rows, share, n_test", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (20_001, 0.2, 4001)])
+@pytest.mark.parametrize(
+    "n_rows, share, n_test", [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (20_001, 0.2, 4001)]
+)
 def test_the_split_is_exact(spark, n_rows, share, n_test, large, request):
     if large:
         request.getfixturevalue("as_if_large")
@@ -41,7 +43,8 @@ def test_the_split_is_uniform_and_ignores_order_and_partitioning(spark):
 
 def test_the_published_sides_are_disjoint_and_complete(spark, odd_data, tmp_path):
     marked = prepare.split_ratings(spark, odd_data, str(tmp_path))
-    assert_matches_sql(marked.drop("is_test"), f"SELECT user_id, movie_id, rating FROM ({prepare_sql.CLEAN_RATINGS})", odd_data)
+    clean = f"SELECT user_id, movie_id, rating FROM ({prepare_sql.CLEAN_RATINGS})"
+    assert_matches_sql(marked.drop("is_test"), clean, odd_data)
     assert Store(spark, str(tmp_path)).latest().read("test").count() == math.ceil(marked.count() / 5)
 
 
@@ -80,6 +83,13 @@ def test_a_salted_lookup_spreads_the_hot_key_over_the_tasks(spark, configure, ho
     assert max(row["size"] for row in sizes) < 1.5 * 9_000 / 16
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_bitmap_prefilter_keeps_every_wanted_row_and_few_others(spark):
+    kept = prefilter(spark.range(-50_000, 50_000), spark.range(-50_000, 50_000, 100))
+    assert kept.where("id % 100 = 0").count() == 1_000
+    assert kept.count() < 1_020
+
+
 def test_numbering_runs_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "12")

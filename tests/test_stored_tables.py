@@ -71,7 +71,10 @@ def test_cleaning_the_clean_tables_again_removes_nothing(spark, odd_data, store)
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(refresh.merge_rating_updates, refresh_sql.MERGED_RATINGS), (refresh.merge_movie_updates, refresh_sql.MERGED_MOVIES)],
+    [
+        (refresh.merge_rating_updates, refresh_sql.MERGED_RATINGS),
+        (refresh.merge_movie_updates, refresh_sql.MERGED_MOVIES),
+    ],
     ids=["ratings", "movies"],
 )
 def test_merging_a_feed_again_changes_nothing(spark, odd_data, store, job, sql):

@@ -11,17 +11,23 @@ from reelsift.models.factors import FactorModel
 from reelsift.models.recommender import Recommender
 from reelsift.models.training import TrainingSettings, fit_factors, fit_in_stages
 from reelsift.operators import metrics
-from reelsift.plans import baseline, baseline_sql, inputs_sql, train
+from reelsift.plans import baseline, baseline_sql, evaluate_sql, inputs_sql, train
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import Store
-from tests.support import assert_matches_sql, assert_same_table, duck, rows_of
+from tests.support import as_stored_model, assert_matches_sql, assert_same_table, duck, first_row, rows_of
 
 QUICK = TrainingSettings(n_factors=8, passes=2)
 HELD_OUT = f"WITH {inputs_sql.TRAINING_HISTORY}"
 
 
 def bias_model_rmse(data_dir):
-    return duck(data_dir).sql(f"{HELD_OUT}, {baseline_sql.BIAS_ESTIMATES} SELECT {inputs_sql.ERRORS} FROM estimates").fetchall()[0][0]
+    errors = f"{HELD_OUT}, {baseline_sql.BIAS_ESTIMATES} SELECT {inputs_sql.ERRORS} FROM estimates"
+    return first_row(duck(data_dir), errors)[0]
+
+
+def held_out_rmse(spark, model_dir, data_dir):
+    model = FactorModel.load(Store(spark, str(model_dir)).latest())
+    return metrics.errors(model.predict(Inputs(spark, data_dir).split().test)).first().rmse
 
 
 def clean_triples(data_dir):
@@ -60,10 +66,7 @@ def test_the_published_default_model_clearly_beats_the_bias_model(spark, medium_
     counts = f"""{HELD_OUT} SELECT 'user' AS side, user_id AS id, count(*) AS n_ratings FROM history GROUP BY ALL
         UNION ALL SELECT 'movie', movie_id, count(*) FROM history GROUP BY ALL"""
     assert_matches_sql(parameters.select("side", "id", "n_ratings"), counts, medium_data)
-
-    model = FactorModel.load(Store(spark, str(tmp_path)).latest())
-    rmse = metrics.errors(model.predict(Inputs(spark, medium_data).split().test)).first().rmse
-    assert 0.5 < rmse <= 0.9 * bias_model_rmse(medium_data)
+    assert 0.5 < held_out_rmse(spark, tmp_path, medium_data) <= 0.9 * bias_model_rmse(medium_data)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -94,7 +97,7 @@ def test_training_goes_on_from_the_last_complete_save(spark, odd_ratings, odd_mo
 
 def test_staged_training_traces_its_errors(spark, small_data):
     trace = train.resume_factor_training(spark, small_data, settings=replace(QUICK, passes=10))
-    sizes = duck(small_data).sql(f"{HELD_OUT} SELECT (SELECT count(*) FROM history), (SELECT count(*) FROM test)").fetchall()[0]
+    sizes = first_row(duck(small_data), f"{HELD_OUT} SELECT count(*), (SELECT count(*) FROM test) FROM history")
     assert rows_of(trace, "pass_no", "n_train", "n_test") == [(5, *sizes), (10, *sizes)]
     assert all(seen < unseen for seen, unseen in rows_of(trace, "train_rmse", "test_rmse"))
 
@@ -112,16 +115,16 @@ def test_tuning_publishes_the_model_with_the_lowest_error(spark, small_data, tmp
     assert {(row.n_factors, row.regularisation) for row in trials} == {(10, 0.02), (10, 0.1), (100, 0.02), (100, 0.1)}
     (best,) = [row for row in trials if row.is_best]
     assert best.rmse == min(row.rmse for row in trials)
-    model = FactorModel.load(Store(spark, str(tmp_path)).latest())
-    assert metrics.errors(model.predict(Inputs(spark, small_data).split().test)).first().rmse == pytest.approx(best.rmse)
+    assert held_out_rmse(spark, tmp_path, small_data) == pytest.approx(best.rmse)
 
 
 def test_lists_follow_the_published_model(spark, odd_data, tmp_path):
     lists = train.recommend_from_fitted_model(spark, odd_data, str(tmp_path), QUICK)
     estimate = estimator(FactorModel.load(Store(spark, str(tmp_path)).latest()))
     tables = f"{HELD_OUT}, {inputs_sql.EVERY_USER}, {inputs_sql.CATALOGUE}, {inputs_sql.UNRATED}"
+    unrated = duck(odd_data).sql(f"{tables} SELECT user_id, list(movie_id) FROM choices GROUP BY ALL")
     expected = []
-    for user, choices in duck(odd_data).sql(f"{tables} SELECT user_id, list(movie_id) FROM choices GROUP BY ALL").fetchall():
+    for user, choices in unrated.fetchall():
         best = sorted((-estimate(user, movie), movie) for movie in choices)[:10]
         expected += [(user, rank, movie, pytest.approx(-score)) for rank, (score, movie) in enumerate(best, start=1)]
     assert rows_of(lists, "user_id", "rank", "movie_id", "predicted_rating") == sorted(expected)
@@ -145,15 +148,23 @@ def test_the_report_follows_from_the_tables_published_with_it(spark, small_data,
     published, connection = Store(spark, str(tmp_path)).latest(), duck(small_data)
     connection.register("predictions", published.read("test_predictions").toArrow())
     connection.register("lists", published.read("sampled_lists").toArrow())
-    accuracy = connection.sql(f"""{HELD_OUT} SELECT {inputs_sql.ERRORS} FROM test
-        JOIN (SELECT user_id, movie_id, predicted_rating AS estimate FROM predictions) USING (user_id, movie_id)""").fetchall()[0]
-    quality = connection.sql(f"""{HELD_OUT},
-        drawn AS (SELECT user_id FROM test GROUP BY ALL ORDER BY md5('44:' || user_id) LIMIT 50)
+    accuracy = f"""{HELD_OUT} SELECT {inputs_sql.ERRORS} FROM test
+        JOIN (SELECT user_id, movie_id, predicted_rating AS estimate FROM predictions) USING (user_id, movie_id)"""
+    quality = f"""{HELD_OUT},
+        drawn AS (SELECT user_id FROM test GROUP BY user_id ORDER BY md5('44:' || user_id) LIMIT 50)
         SELECT avg(hits / 10), avg(hits / n_relevant), count(*)
         FROM (SELECT count(rank) AS hits, count(*) AS n_relevant FROM test JOIN drawn USING (user_id)
-              LEFT JOIN lists USING (user_id, movie_id) WHERE rating >= 3.5 GROUP BY user_id)""").fetchall()[0]
+              LEFT JOIN lists USING (user_id, movie_id) WHERE rating >= 3.5 GROUP BY user_id)"""
+    figures = first_row(connection, accuracy) + first_row(connection, quality)
     names = ["RMSE", "MAE", "Precision@10", "Recall@10", "users_evaluated"]
-    assert report == pytest.approx(dict(zip(names, accuracy + quality)), abs=5.1e-5)
+    assert report == pytest.approx(dict(zip(names, figures)), abs=5.1e-5)
+
+
+def test_fitted_methods_are_compared_like_stored_ones(spark, odd_data):
+    model, connection = fit_factors(Inputs(spark, odd_data).split().train, QUICK), duck(odd_data)
+    expected = f"WITH {as_stored_model(connection, model)} SELECT * FROM ({evaluate_sql.QUALITY_BY_METHOD})"
+    compared = train.compare_fitted_methods(spark, odd_data, QUICK)
+    assert_same_table(compared.toArrow(), connection.sql(expected).to_arrow_table())
 
 
 def test_the_backtest_estimates_only_pairs_that_training_never_saw(spark, odd_data, odd_model):
@@ -161,30 +172,34 @@ def test_the_backtest_estimates_only_pairs_that_training_never_saw(spark, odd_da
     new_pairs = f"""WITH {inputs_sql.CLEAN}
         SELECT user_id, movie_id, rating, user_id IN (SELECT user_id FROM clean) AS user_known,
                movie_id IN (SELECT movie_id FROM clean) AS movie_known
-        FROM ({inputs_sql.last_rows("rating_updates")}) ANTI JOIN clean USING (user_id, movie_id) WHERE rating BETWEEN 1 AND 5"""
+        FROM ({inputs_sql.last_rows("rating_updates")}) ANTI JOIN clean USING (user_id, movie_id)
+        WHERE rating BETWEEN 1 AND 5"""
     assert_matches_sql(estimates.drop("predicted_rating"), new_pairs, odd_data)
     estimate = estimator(odd_model)
     assert all(row.predicted_rating == pytest.approx(estimate(*row[:2]), abs=1e-3) for row in estimates.collect())
 
 
-def test_folded_in_users_solve_their_ridge_regression(spark, odd_data, tmp_path):
-    weights = rows_of(train.fold_in_new_users(spark, odd_data, str(tmp_path)))
-    connection, triples = duck(odd_data), clean_triples(odd_data)
-    stored_users = connection.sql("FROM user_factors").fetchall()
-    movies = {movie: (bias, factors) for movie, bias, factors in connection.sql("FROM movie_factors").fetchall()}
-    newcomers = sorted({user for user, _, _ in triples} - {user for user, _, _ in stored_users})
-
+@pytest.mark.parametrize(
+    "job, side, other", [(train.fold_in_new_users, "user", "movie"), (train.fold_in_new_movies, "movie", "user")]
+)
+def test_folded_in_ids_solve_their_ridge_regression(spark, odd_data, tmp_path, job, side, other):
+    connection = duck(odd_data)
+    newcomers = connection.sql(f"""WITH {inputs_sql.CLEAN}
+        SELECT {side}_id, list((rating - 3.5 - coalesce(bias, 0), factors))
+        FROM clean ANTI JOIN {side}_factors USING ({side}_id) LEFT JOIN {other}_factors USING ({other}_id)
+        GROUP BY ALL ORDER BY 1""").fetchall()
     expected = []
-    for newcomer in newcomers:
-        own = [(rating, *movies.get(movie, (0, [0] * 16))) for user, movie, rating in triples if user == newcomer]
-        features = np.vstack([[[1, *factors] for _, _, factors in own], np.sqrt(0.02 * len(own)) * np.eye(17)])
-        solution = np.linalg.lstsq(features, [rating - 3.5 - bias for rating, bias, _ in own] + [0] * 17)[0]
+    for newcomer, own in newcomers:
+        features = [[1, *(factors or [0] * 16)] for _, factors in own]
+        penalised = np.vstack([features, np.sqrt(0.02 * len(own)) * np.eye(17)])
+        solution = np.linalg.lstsq(penalised, [target for target, _ in own] + [0] * 17)[0]
         expected += [(newcomer, term, pytest.approx(weight, abs=1e-9)) for term, weight in enumerate(solution)]
-    assert newcomers and weights == expected
+    assert newcomers and rows_of(job(spark, odd_data, str(tmp_path))) == expected
 
-    copy = rows_of(Store(spark, str(tmp_path)).latest().read("user_factors"))
-    assert [row for row in copy if row[0] not in newcomers] == sorted(stored_users)
-    assert len(copy) == len(stored_users) + len(newcomers)
+    stored = connection.sql(f"FROM {side}_factors ORDER BY 1").fetchall()
+    copy = rows_of(Store(spark, str(tmp_path)).latest().read(f"{side}_factors"))
+    assert [row for row in copy if row[0] not in dict(newcomers)] == stored
+    assert len(copy) == len(stored) + len(newcomers)
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -207,7 +222,9 @@ def test_training_without_ratings_gives_empty_models(spark, empty_data):
     assert train.fit_factor_model(spark, empty_data, settings=once).isEmpty()
     assert train.fold_in_new_users(spark, empty_data).isEmpty()
     assert baseline.fit_biases_to_convergence(spark, empty_data).isEmpty()
-    assert rows_of(train.cross_validate_factor_model(spark, empty_data, once, 2)) == [(f, 0, 0, None, None) for f in (0, 1)]
-    assert rows_of(train.tune_factor_model(spark, empty_data, settings=once).where("is_best")) == [(10, 0.1, 0, None, None, True)]
+    folds = train.cross_validate_factor_model(spark, empty_data, once, folds=2)
+    assert rows_of(folds) == [(0, 0, 0, None, None), (1, 0, 0, None, None)]
+    trials = train.tune_factor_model(spark, empty_data, settings=once)
+    assert rows_of(trials.where("is_best")) == [(10, 0.1, 0, None, None, True)]
     report = dict(rows_of(train.evaluation_report(spark, empty_data, settings=once), "metric", "value"))
     assert report == {"RMSE": None, "MAE": None, "Precision@10": 0, "Recall@10": 0, "users_evaluated": 0}

@@ -51,7 +51,8 @@ def recommender(spark, example):
 
 
 def list_of(spark, recommender, user_id, score, **arguments):
-    ranked = rows_of(recommender.recommend(spark.range(user_id, user_id + 1).toDF("user_id"), **arguments), "rank", "movie_id", score)
+    user = spark.range(user_id, user_id + 1).toDF("user_id")
+    ranked = rows_of(recommender.recommend(user, **arguments), "rank", "movie_id", score)
     return [(movie_id, pytest.approx(value, abs=1e-6)) for _, movie_id, value in ranked]
 
 
@@ -95,7 +96,8 @@ def test_explanations(spark, recommender):
 
 
 def test_errors(spark):
-    estimates = spark.createDataFrame([(5.0,), (4.0,), (2.0,)], "rating double").withColumn("predicted_rating", F.lit(4.0))
+    ratings = spark.createDataFrame([(5.0,), (4.0,), (2.0,)], "rating double")
+    estimates = ratings.withColumn("predicted_rating", F.lit(4.0))
     assert rows_of(metrics.errors(estimates)) == [(3, pytest.approx(sqrt(5 / 3)), 1.0)]
 
 
