@@ -1,5 +1,6 @@
 """Exact best-movie lists for a batch of users, from one matrix product per chunk of them."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +25,9 @@ class MovieIndex:
     def __init__(self, movie_ids: pa.ChunkedArray, vectors: pa.ChunkedArray, width: int, score: Scorer):
         by_id = np.argsort(movie_ids.to_numpy())
         matrix = to_matrix(vectors, width, np.float64)[by_id]
-        _, first_places, groups = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
-        leaders = first_places[groups.ravel()]
+        rows_as_bytes = matrix.view(f"V{width * matrix.itemsize}").ravel()
+        _, first_places, groups = np.unique(rows_as_bytes, return_index=True, return_inverse=True)
+        leaders = first_places[groups]
         leader_places, self._sizes = np.unique(leaders, return_counts=True)
         self._ids = movie_ids.to_numpy()[by_id]
         self._members = np.argsort(leaders, kind="stable")
@@ -100,18 +102,18 @@ class ListMaker:
     keep: list[str]
     scorers: dict[str, tuple[int, Scorer]]
 
-    def index(self, movies: pa.Table) -> dict[str, MovieIndex]:
-        return {name: MovieIndex(movies["movie_id"], movies[name], *scorer) for name, scorer in self.scorers.items()}
-
-    def lists(self, askers: pa.RecordBatch, indexes: dict[str, MovieIndex]) -> pa.RecordBatch:
-        columns = {name: askers[name] for name in self.keep}
-        for name, index in indexes.items():
-            columns[name] = index.best(askers[name], askers[f"{name}_length"], askers["excluded"])
-        return pa.record_batch(columns)
+    def lists(self, askers: Iterable[pa.RecordBatch], movies: pa.Table) -> Iterator[pa.RecordBatch]:
+        indexes = {name: MovieIndex(movies["movie_id"], movies[name], *scorer) for name, scorer in self.scorers.items()}
+        for batch in askers:
+            columns = {name: batch[name] for name in self.keep}
+            for name, index in indexes.items():
+                columns[name] = index.best(batch[name], batch[f"{name}_length"], batch["excluded"])
+            yield pa.record_batch(columns)
 
     def lists_for_block(self, askers: pa.Table, movies: pa.Table) -> pa.Table:
+        """Like `lists`; an empty block gives an empty table with the right columns."""
         batch = pa.record_batch({name: askers[name].combine_chunks() for name in askers.column_names})
-        return pa.Table.from_batches([self.lists(batch, self.index(movies))])
+        return pa.Table.from_batches(self.lists([batch], movies))
 
 
 def _leading_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -53,7 +53,7 @@ class ContentModel:
         return joined.select(*pairs.columns, *unless_error, "error")
 
     def popular_shelf(self, n: int) -> DataFrame:
-        """One row whose `shelf` lists the catalogue movies among the `n` most rated of all movies.
+        """One row, of `source` "popular", whose `shelf` lists the catalogue movies among the `n` most rated.
 
         An entry is `(place, movie_id, score, rating_count)`. Places count the movies outside the
         catalogue too, so the shelf for any shorter length is the entries up to that place.
@@ -67,7 +67,9 @@ class ContentModel:
         else:
             placed = number_rows(movies, ["order"], "rank").where(F.col("rank") <= n)
         entry = F.struct(F.col("rank").alias("place"), "movie_id", "score", "rating_count")
-        return placed.join(self.catalogue, "movie_id").agg(F.sort_array(F.collect_list(entry)).alias("shelf"))
+        # As a plain constant, `source` would be folded away, and a join on it would become a nested loop.
+        source = F.max(F.lit("popular")).alias("source")
+        return placed.join(self.catalogue, "movie_id").agg(source, F.sort_array(F.collect_list(entry)).alias("shelf"))
 
     def _joined(self, pairs: DataFrame) -> DataFrame:
         return lookup(lookup(pairs, self.profiles, "user_id"), self.catalogue, "movie_id")

@@ -91,7 +91,7 @@ class Recommender:
         depths = {name: F.greatest(lengths.get(name, F.lit(0)), pool) for name in models}
         ranked = self._rank(askers, depths, exclude_rated)
         if "content" in models:
-            shelf = self.content.popular_shelf(max(max_length, MAX_POOL)).withColumn("source", F.lit("popular"))
+            shelf = self.content.popular_shelf(max(max_length, MAX_POOL))
             # The shelf is a single row, no longer than the longest list.
             ranked = ranked.join(F.broadcast(shelf), "source", "left")
 

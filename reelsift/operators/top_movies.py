@@ -68,11 +68,11 @@ def rank_movies(
 def _rank_by_broadcast(
     askers: DataFrame, movies: DataFrame, rated: DataFrame | None, maker: ListMaker, schema: StructType
 ) -> DataFrame:
-    indexes = askers.sparkSession.sparkContext.broadcast(maker.index(movies.toArrow()))
+    shard = askers.sparkSession.sparkContext.broadcast(movies.toArrow())
     if rated is not None:
         rated = rated.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
     askers = _with_excluded(askers, rated, ["user_id"])
-    return map_batches(askers, lambda batches: (maker.lists(batch, indexes.value) for batch in batches), schema)
+    return map_batches(askers, lambda batches: maker.lists(batches, shard.value), schema)
 
 
 def _rank_by_shard(

@@ -49,7 +49,8 @@ def recommend_popular(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH)
     inputs = Inputs(spark, data_dir)
     content = inputs.content_recommender().content
     cold_users = inputs.user_ids().join(content.profiles, "user_id", "left_anti")
-    entries = unnest_lists(cold_users.withColumn("shelf", content.popular_shelf(n).scalar()), "shelf")
+    shelf = content.popular_shelf(n).select("shelf").scalar()
+    entries = unnest_lists(cold_users.withColumn("shelf", shelf), "shelf")
     titled = lookup(entries, content.catalogue.select("movie_id", "title"), "movie_id")
     return titled.select("user_id", "rank", "movie_id", "title", "rating_count", F.col("score").alias("content_score"))
 

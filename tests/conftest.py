@@ -24,7 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Far from UTC, so that any result that depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session(os.cpu_count(), settings)
+    # Started elsewhere, Python workers cannot import the library, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("workers"))
+        session = build_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

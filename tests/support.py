@@ -42,6 +42,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No join without a key, and no Python call per row."""
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     assert_same_table(result.toArrow(), duck(data_dir).sql(sql).to_arrow_table())
 
