@@ -41,7 +41,7 @@ def sum_per_genre(weight: str, genre_set: str = "genre_set") -> Column:
 
 
 def genre_name(bit: Column) -> Column:
-    return F.lit(list(GENRES))[bit]
+    return F.split(F.lit(",".join(GENRES)), ",")[bit]
 
 
 def genre_names() -> Column:

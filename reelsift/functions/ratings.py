@@ -11,12 +11,12 @@ _SPLIT_BUCKETS = 10_000
 
 
 def has_ids() -> Column:
-    return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+    return F.expr("user_id IS NOT NULL AND movie_id IS NOT NULL")
 
 
 def is_valid(rating: str = "rating") -> Column:
     """Whether a rating lies on the star scale. It is false, not null, for null and NaN."""
-    return F.col(rating).isNotNull() & F.col(rating).between(MIN_RATING, MAX_RATING)
+    return F.expr(f"{rating} IS NOT NULL AND {rating} >= {MIN_RATING} AND {rating} <= {MAX_RATING}")
 
 
 def is_liked(rating: str = "rating", threshold: float | Column = LIKE_THRESHOLD) -> Column:

@@ -14,30 +14,32 @@ def blend_pools(
     collaborative: pa.Array, content: pa.Array, lengths: pa.Array, cf_weights: pa.Array, cb_weights: pa.Array
 ) -> pa.Array:
     """Each row's best movies by the weighted sum of both rescaled scores, ties to the lower id."""
-    cf_pool, cb_pool = _rescaled(collaborative), _rescaled(content)
-    rows, movie_ids, norms = (np.concatenate(halves) for halves in zip(cf_pool, cb_pool))
-
-    by_movie = np.lexsort((movie_ids, rows))
-    rows, movie_ids, norms = rows[by_movie], movie_ids[by_movie], norms[by_movie]
-    is_first = (np.diff(rows, prepend=-1) != 0) | (np.diff(movie_ids, prepend=0) != 0)
-    rows, movie_ids = rows[is_first], movie_ids[is_first]
-    both_norms = np.zeros((2, len(rows)))
-    both_norms[(by_movie >= len(cf_pool[0])).astype(int), np.cumsum(is_first) - 1] = norms
-    cf_norms, cb_norms = both_norms
-
-    scores = round_scores(cf_weights.to_numpy()[rows] * cf_norms + cb_weights.to_numpy()[rows] * cb_norms)
-    n_candidates = np.bincount(rows, minlength=len(lengths))
-    wanted = np.minimum(lengths.to_numpy(), n_candidates)
-    best = np.lexsort((-scores, rows))[places_in_runs(n_candidates) < wanted[rows]]
+    cf_pools, cb_pools = _rescaled(collaborative), _rescaled(content)
+    filled, movie_ids, norms = (np.hstack(halves) for halves in zip(cf_pools, cb_pools))
+
+    # Sorted by id, a movie that is in both pools fills two neighbouring cells; the first takes both norms.
+    by_movie = np.lexsort((movie_ids, ~filled))
+    filled, movie_ids, norms = (np.take_along_axis(cells, by_movie, axis=1) for cells in (filled, movie_ids, norms))
+    from_content = by_movie >= cf_pools[0].shape[1]
+    cf_norms, cb_norms = norms * ~from_content, norms * from_content
+    is_repeat = filled[:, 1:] & (movie_ids[:, 1:] == movie_ids[:, :-1])
+    cb_norms[:, :-1][is_repeat] = cb_norms[:, 1:][is_repeat]
+    filled[:, 1:][is_repeat] = False
+
+    scores = round_scores(cf_weights.to_numpy()[:, None] * cf_norms + cb_weights.to_numpy()[:, None] * cb_norms)
+    ranking = np.argsort(np.where(filled, -scores, np.inf), axis=1, kind="stable")
+    wanted = np.minimum(lengths.to_numpy(), filled.sum(axis=1))
+    rows = np.repeat(np.arange(len(wanted)), wanted)
+    best = rows, ranking[rows, places_in_runs(wanted)]
     fields = {"movie_id": movie_ids, "cf_norm": cf_norms, "cb_norm": cb_norms, "score": scores}
-    return to_lists(pa.StructArray.from_arrays([values[best] for values in fields.values()], list(fields)), wanted)
+    return to_lists(pa.StructArray.from_arrays([cells[best] for cells in fields.values()], list(fields)), wanted)
 
 
 def _rescaled(pools: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, movie and rescaled score of every entry."""
-    rows, entries = pc.list_parent_indices(pools).to_numpy(), pc.list_flatten(pools)
-    scores = entries.field("score").to_numpy()
-    lowest, highest = np.full(len(pools), np.inf), np.full(len(pools), -np.inf)
-    np.minimum.at(lowest, rows, scores)
-    np.maximum.at(highest, rows, scores)
-    return rows, entries.field("movie_id").to_numpy(), rescale(scores, lowest[rows], highest[rows])
+    """Three matrices with a row per pool: which cells are filled, their movies and their rescaled scores."""
+    sizes, entries = pc.list_value_length(pools).fill_null(0).to_numpy(), pc.list_flatten(pools)
+    filled = np.arange(sizes.max(initial=0)) < sizes[:, None]
+    movie_ids, scores = np.zeros(filled.shape, np.int64), np.full(filled.shape, np.nan)
+    movie_ids[filled], scores[filled] = entries.field("movie_id").to_numpy(), entries.field("score").to_numpy()
+    lowest, highest = (pick.reduce(scores, axis=1, keepdims=True, initial=np.nan) for pick in (np.fmin, np.fmax))
+    return filled, movie_ids, rescale(scores, lowest, highest)

@@ -20,6 +20,7 @@ from reelsift.models.bias import MovieTotals
 from reelsift.models.factors import FactorModel, deviations_from
 from reelsift.operators.joins import lookup
 from reelsift.operators.least_squares import fit_side, solution_schema, solve_by_id, terms_by_join
+from reelsift.operators.sizing import task_count
 from reelsift.sources.store import Store, Version, scratch_version
 from reelsift.sources.workspace import cached, checkpoint, materialize
 
@@ -27,6 +28,9 @@ from reelsift.sources.workspace import cached, checkpoint, materialize
 MIN_BLOCK_RATINGS = 10_000
 MAX_BLOCK_RATINGS = 1_000_000
 
+# Beyond this many blocks, or the session's shuffle partitions if more, a task takes several in turn.
+_MAX_TASKS = 10_000
+
 # A user with more ratings than this would unbalance a block, and is fitted by many tasks instead.
 MAX_USER_RATINGS = 100_000
 
@@ -69,7 +73,7 @@ class Trainer:
 
     totals: MovieTotals
     blocks: DataFrame
-    n_blocks: int
+    n_tasks: int
     needs: DataFrame
     busy_ratings: DataFrame | None
 
@@ -96,7 +100,7 @@ class Trainer:
             if self.busy_ratings is not None:
                 busy_users = materialize(fit_side(self.busy_ratings, "user_id", movies, form))
                 terms = terms.unionByName(terms_by_join(self.busy_ratings, "movie_id", busy_users, form))
-            movies = solve_by_id(terms, "movie_id", form, self.n_blocks)
+            movies = solve_by_id(terms, "movie_id", form, self.n_tasks)
             if number % _PASSES_PER_CHECKPOINT == 0 or number == passes or self.busy_ratings is not None:
                 movies = checkpoint(movies)
         return movies
@@ -114,7 +118,7 @@ class Trainer:
         self, movies: DataFrame, step: Callable[[pa.Table, pa.Table, Ridge], pa.Table], form: Ridge, schema: str
     ) -> DataFrame:
         """Run `step` on each block's ratings and movies."""
-        sent = movies.join(self.needs, "movie_id").repartitionById(self.n_blocks, "block")
+        sent = movies.join(self.needs, "movie_id").repartitionById(self.n_tasks, "block")
         # Fresh column names, since `movies` descend from the same blocks.
         blocks = self.blocks.toDF(*self.blocks.columns)
         paired = blocks.groupBy("block").cogroup(sent.groupBy("block"))
@@ -135,11 +139,12 @@ def trainer_for(ratings: DataFrame) -> Iterator[Trainer]:
 
     to_use_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, totals.n_ratings / MIN_BLOCK_RATINGS)
     n_blocks = math.ceil(max(1, to_use_cores, totals.n_ratings / MAX_BLOCK_RATINGS))
+    n_tasks = min(n_blocks, max(_MAX_TASKS, task_count(ratings)))
     blocks = deviations.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
-    blocks = blocks.repartitionById(n_blocks, "block").sortWithinPartitions("block", "user_id", "movie_id")
+    blocks = blocks.repartitionById(n_tasks, "block").sortWithinPartitions("block", "user_id", "movie_id")
     with cached(blocks):
         needs = materialize(blocks.select("block", "movie_id").distinct())
-        yield Trainer(totals, blocks, n_blocks, needs, busy_ratings)
+        yield Trainer(totals, blocks, n_tasks, needs, busy_ratings)
 
 
 def fit_factors(

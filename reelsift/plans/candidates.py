@@ -11,6 +11,7 @@ from reelsift.operators import candidates, metrics
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import unnest_lists
 from reelsift.operators.reports import row_for_each
+from reelsift.operators.sizing import task_count
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.workspace import materialize
 
@@ -57,7 +58,7 @@ def blend_weight_sweep(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
     relevant = _relevant_to_listed_users(inputs)
     percents = list(range(0, 101, 10))
     pools = candidates.pooled(inputs.candidate_lists(), _BLENDED_MODELS, k)
-    judged = pools.join(metrics.relevant_counts(relevant), "user_id")
+    judged = pools.join(metrics.relevant_counts(relevant), "user_id").repartition(task_count(pools), "user_id")
     mixes = judged.withColumn("cf_percent", F.explode(F.lit(percents).cast("array<bigint>")))
     best = blend(*_BLENDED_MODELS, k, F.col("cf_percent") / 100, (100 - F.col("cf_percent")) / 100)
     entries = unnest_lists(mixes.select("cf_percent", "user_id", "n_relevant", best.alias("best")), "best")

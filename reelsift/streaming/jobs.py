@@ -3,35 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.models.recommender import Recommender
+from reelsift.operators.sizing import task_count
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.delimited import RATING_FILES
-from reelsift.sources.store import output_store
+from reelsift.sources.store import Store, output_store
 from reelsift.streaming import sinks
 from reelsift.streaming.replay import replay_lines, replay_rows
 
 
 def stream_clean_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a clean rating table current from rating files as they arrive; quarantine bad lines."""
-    inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "streamed-ratings")
-    return sinks.CleanRatings().catch_up(replay_lines(inputs.table("rating_lines"), RATING_FILES, store), store)
+    lines, store = Inputs(spark, data_dir).table("rating_lines"), output_store(spark, output_dir, "streamed-ratings")
+    return sinks.CleanRatings().catch_up(replay_lines(lines, RATING_FILES, store), store, task_count(lines))
 
 
 def stream_movie_popularity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each movie's rating count and mean current from a stream in which users change their ratings."""
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "streamed-popularity")
-    return sinks.Popularity().catch_up(replay_rows(inputs.table("ratings"), store), store)
+    return _replay_into(sinks.Popularity(), inputs.table("ratings"), store)
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep genre profiles current from a stream of ratings."""
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "streamed-profiles")
-    return sinks.Profiles(inputs.catalogue()).catch_up(replay_rows(inputs.table("ratings"), store), store)
+    return _replay_into(sinks.Profiles(inputs.catalogue()), inputs.table("ratings"), store)
 
 
 def stream_prediction_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the stored model's daily RMSE and MAE as ratings stream in."""
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "streamed-errors")
-    return sinks.DailyErrors(inputs.stored_model()).catch_up(replay_rows(inputs.table("ratings"), store), store)
+    return _replay_into(sinks.DailyErrors(inputs.stored_model()), inputs.table("ratings"), store)
 
 
 def stream_recommendation_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,5 +44,8 @@ def stream_recommendation_requests(spark: SparkSession, data_dir: str, output_di
     if store.latest().number == 0:
         with store.publish() as version:
             inputs.recommender().save(version)
-    answers = sinks.Answers(Recommender.load(store.latest()))
-    return answers.catch_up(replay_rows(inputs.table("requests"), store), store)
+    return _replay_into(sinks.Answers(Recommender.load(store.latest())), inputs.table("requests"), store)
+
+
+def _replay_into(sink: sinks.Sink, rows: DataFrame, store: Store) -> DataFrame:
+    return sink.catch_up(replay_rows(rows, store), store, task_count(rows))

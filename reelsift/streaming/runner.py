@@ -1,8 +1,10 @@
 """Applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsift.sources.store import Store, Version
@@ -10,14 +12,21 @@ from reelsift.sources.store import Store, Version
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_STARTING = Lock()
+
 
 def start_stream(
-    stream: DataFrame, store: Store, apply: Callable[[DataFrame, Version], None], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    apply: Callable[[DataFrame, Version], None],
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Call `apply(batch, version)` per micro-batch, `every` so often or else until the input is used up.
 
     All that a batch writes is published as one version together with the batch's number. After a
     stop Spark delivers the unfinished batch again, and it is applied only if it was not published.
+    The first start fixes the number of `partitions` for good; the default is the session's.
     """
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
@@ -33,11 +42,25 @@ def start_stream(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
     # No row is ever too late, so state is never evicted. It belongs on disk and not on the heap.
-    settings = stream.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
+    settings = {_STATE_STORE: store.spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    with _while_starting(store.spark, settings):
         return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings just long enough for a starting stream to copy them."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

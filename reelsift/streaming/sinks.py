@@ -38,13 +38,15 @@ _DAILY_ERRORS = updates.summed_table("daily_errors", "rating_day", "n_ratings")
 class Sink(ABC):
     """A stored result that a stream keeps current. Each needs a store of its own."""
 
-    def start(self, stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, store: Store, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume the stream; `every` is a trigger interval such as "1 minute"."""
-        return start_stream(self.prepare(stream), store, self.apply, every)
+        return start_stream(self.prepare(stream), store, self.apply, every, partitions)
 
-    def catch_up(self, stream: DataFrame, store: Store) -> DataFrame:
+    def catch_up(self, stream: DataFrame, store: Store, partitions: int | None = None) -> DataFrame:
         """Apply all that has arrived since the last run, stop, and return the stored result."""
-        self.start(stream, store).awaitTermination()
+        self.start(stream, store, partitions=partitions).awaitTermination()
         if "batch_id" not in store.latest().notes:
             # Nothing has arrived yet; an empty batch creates the empty tables.
             with store.publish() as version:
