@@ -2,11 +2,14 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.defaults import METHODS
+from reelsift.models.training import DEFAULT_TRAINING, TrainingSettings
 from reelsift.plans import (
     baseline,
     batch_run,
@@ -65,15 +68,25 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="folder that holds the input tables or files")
         command.add_argument("--cores", type=int, help="run on this many local cores and not on a cluster")
         command.add_argument("--save", help="write the result to this new Parquet folder in place of showing it")
+        parameters = inspect.signature(job).parameters
         for parameter, (flag, details) in _OPTIONS.items():
-            if parameter in inspect.signature(job).parameters:
+            if parameter in parameters:
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
+        if "settings" in parameters:
+            for setting, default in asdict(DEFAULT_TRAINING).items():
+                flag = "--" + setting.replace("_", "-")
+                command.add_argument(flag, type=type(default), default=default, help="for training (%(default)s)")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, cores, save = options.pop("job"), options.pop("cores"), options.pop("save")
+    if training := {setting: options.pop(setting) for setting in asdict(DEFAULT_TRAINING) if setting in options}:
+        options["settings"] = TrainingSettings(**training)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("reelsift").setLevel(logging.INFO)
+
     result = job(SparkSession.getActiveSession() or build_session(cores), **options)
     if save:
         result.write.parquet(save)

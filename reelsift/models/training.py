@@ -6,6 +6,7 @@ biases, takes only 32-bit ids, cannot go on from saved factors and sends all of
 to one task.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -24,12 +25,14 @@ from reelsift.operators.sizing import task_count
 from reelsift.sources.store import Store, Version, scratch_version
 from reelsift.sources.workspace import cached, checkpoint, materialize
 
+logger = logging.getLogger(__name__)
+
 # A task holds one block of ratings in memory. Larger blocks condense more before the shuffle.
 MIN_BLOCK_RATINGS = 10_000
 MAX_BLOCK_RATINGS = 1_000_000
 
 # Beyond this many blocks, or the session's shuffle partitions if more, a task takes several in turn.
-_MAX_TASKS = 10_000
+MAX_TASKS = 10_000
 
 # A user with more ratings than this would unbalance a block, and is fitted by many tasks instead.
 MAX_USER_RATINGS = 100_000
@@ -103,6 +106,7 @@ class Trainer:
             movies = solve_by_id(terms, "movie_id", form, self.n_tasks)
             if number % _PASSES_PER_CHECKPOINT == 0 or number == passes or self.busy_ratings is not None:
                 movies = checkpoint(movies)
+                logger.info("finished %d of %d passes with %d factors", number, passes, settings.n_factors)
         return movies
 
     def save_model(self, movies: DataFrame, settings: TrainingSettings, version: Version) -> FactorModel:
@@ -139,7 +143,7 @@ def trainer_for(ratings: DataFrame) -> Iterator[Trainer]:
 
     to_use_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, totals.n_ratings / MIN_BLOCK_RATINGS)
     n_blocks = math.ceil(max(1, to_use_cores, totals.n_ratings / MAX_BLOCK_RATINGS))
-    n_tasks = min(n_blocks, max(_MAX_TASKS, task_count(ratings)))
+    n_tasks = min(n_blocks, max(MAX_TASKS, task_count(ratings)))
     blocks = deviations.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
     blocks = blocks.repartitionById(n_tasks, "block").sortWithinPartitions("block", "user_id", "movie_id")
     with cached(blocks):

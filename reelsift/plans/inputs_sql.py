@@ -147,10 +147,13 @@ def explained(pairs: str) -> str:
         FROM {pairs} LEFT JOIN matches USING (user_id, movie_id))"""
 
 
-def neighbours(movies: str) -> str:
-    """`neighbours`: every other movie of `movies`, ranked for each of them."""
+def neighbours(movies: str, n: str = "10", wanted: str = "true") -> str:
+    """`neighbours`: the `n` nearest other `movies` for each of them that is `wanted`."""
     return f"""
+    sized AS (SELECT movie_id, vector, list_sum(vector) AS n_genres FROM {movies}),
     neighbours AS (
-        SELECT a.movie_id, b.movie_id AS other_id, round({cosine("a.vector", "b.vector")}, 9) AS similarity_score,
+        SELECT a.movie_id, b.movie_id AS other_id,
+               round(list_dot_product(a.vector, b.vector) / sqrt(greatest(a.n_genres * b.n_genres, 1)), 9)
+                   AS similarity_score,
                row_number() OVER (PARTITION BY a.movie_id ORDER BY similarity_score DESC, b.movie_id) AS rank
-        FROM {movies} a JOIN {movies} b ON a.movie_id <> b.movie_id)"""
+        FROM (SELECT * FROM sized WHERE {wanted}) a JOIN sized b ON a.movie_id <> b.movie_id QUALIFY rank <= {n})"""

@@ -26,7 +26,8 @@ RECOMMENDATION_ANSWERS = f"""
     UNION ALL SELECT request_id, 0, status, NULL, NULL, NULL FROM checked WHERE status <> 'ok'"""
 
 SIMILARITY_ANSWERS = f"""
-    WITH {_calls("similar")}, {CATALOGUE}, {shared.neighbours("catalogue")}
+    WITH {_calls("similar")}, {CATALOGUE},
+    {shared.neighbours("catalogue", "(SELECT max(n) FROM calls)", "movie_id IN (SELECT movie_id FROM calls)")}
     SELECT request_id, rank, other_id, title AS other_title, similarity_score
     FROM calls JOIN neighbours USING (movie_id) JOIN catalogue c ON c.movie_id = other_id WHERE rank <= n"""
 

@@ -1,5 +1,7 @@
 """Restoring delimited files that were archived as a table of `line_no` and `line`."""
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,10 @@ def unwritable_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
         F.lit(file_format.dataset).alias("dataset"),
         F.lit(None).cast("string").alias("file"),
         "line",
-        F.lit("line_break_or_not_latin_1").alias("verdict"),
+        F.lit("not_a_latin_1_line").alias("verdict"),
     )
 
 
 def _unwritable() -> Column:
-    return F.col("line").rlike(r"[\n\r[^\x00-\xFF]]")
+    """A line break, a character beyond Latin-1, or a byte order mark, which a file's first line would lose."""
+    return F.col("line").rlike(r"[\n\r[^\x00-\xFF]]") | F.col("line").startswith(BOM_UTF8.decode(CHARSET))

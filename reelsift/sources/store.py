@@ -6,6 +6,7 @@ stopped run are simply never named. A store has one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from reelsift.session import map_concurrently
 from reelsift.sources.files import SharedPath
 from reelsift.sources.workspace import fresh_folder, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class Version:
@@ -85,6 +88,7 @@ class Store:
         draft = SharedPath(self.spark, f"{self.root}/_draft-{uuid.uuid4().hex}")
         draft.write_text(json.dumps({"number": version.number, "tables": version.tables, "notes": version.notes}))
         draft.rename(SharedPath(self.spark, f"{self.root}/_versions/{version.number:010d}.json"))
+        logger.info("published version %d in %s: %s", version.number, self.root, ", ".join(sorted(version.tables)))
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Publish a single table and return it as read back."""

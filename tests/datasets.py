@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -38,6 +39,7 @@ RATING_LINES = [
     "١\t2\t3\t4", "1\t2\t3\t4.0",
 ]
 MOVIE_LINES = [
+    "\xef\xbb\xbf12|After a byte order mark",
     "1|Crème brûlée| 1999 |||0|1", "", "|", "2", '3|"Open quote, comma||||01|2|-1', "4|Flag||||x", "five|Id", "|No id",
     "6|\\N|null", "7|Too long" + "|0" * 23, "8|Just right" + "|1" * 22, "9|Not Latin-1 €", "10|Two\nlines",
     "11|Next\x85line\xff\x00",
@@ -66,6 +68,17 @@ def movie(movie_id: int, title: str | None, *genres: str) -> tuple:
     return (movie_id, title, "07-Mar-1959", None, None, *(int(genre in genres) for genre in GENRES))
 
 
+def planted_ratings(n_users: int = 300, n_movies: int = 200) -> list[tuple]:
+    """Rows of `ratings` from biases and three hidden tastes, with 64-bit ids and a few unusable rows."""
+    generator = np.random.default_rng(0)
+    users, movies = generator.normal(0, 0.6, (n_users, 4)), generator.normal(0, 0.6, (n_movies, 4))
+    noise = generator.normal(0, 0.2, (n_users, n_movies))
+    stars = np.clip(3 + (users[:, :1] + movies[:, 0]) / 2 + users[:, 1:] @ movies[:, 1:].T + noise, 1, 5)
+    rated = np.argwhere(generator.random(stars.shape) < 0.3).tolist()
+    rows = [(user << 33, -movie, stars[user, movie]) for user, movie in rated]
+    return [(seq, *row, None) for seq, row in enumerate([*rows, (None, 1, 3.0), (1, None, 3.0), (1, 1, NAN)])]
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """Tables full of ties, repeats, nulls and extreme ids, where one user and one movie hold a third of the rows."""
     draw = _Draw(seed)

@@ -45,11 +45,13 @@ def test_approximations_of_nothing(spark, empty_data):
     assert rows_of(evaluate.approx_list_quality(spark, empty_data)) == [("Precision@10", 0, 0), ("Recall@10", 0, 0)]
 
 
-def test_shortlisted_recommendations_are_nearly_the_best(spark, medium_data):
-    connection = duck(medium_data)
-    connection.register("quick", recommend.approx_recommend_collaborative(spark, medium_data).toArrow())
-    connection.register("exact", recommend.recommend_collaborative(spark, medium_data).toArrow())
-    connection.register("rated", Inputs(spark, medium_data).ratings().toArrow())
+@pytest.mark.parametrize("data", ["odd_data", "medium_data"])
+def test_shortlisted_recommendations_are_nearly_the_best(spark, data, request):
+    data_dir = request.getfixturevalue(data)
+    connection = duck(data_dir)
+    connection.register("quick", recommend.approx_recommend_collaborative(spark, data_dir).toArrow())
+    connection.register("exact", recommend.recommend_collaborative(spark, data_dir).toArrow())
+    connection.register("rated", Inputs(spark, data_dir).ratings().toArrow())
 
     def value(sql):
         return first_row(connection, sql)[0]
@@ -59,8 +61,11 @@ def test_shortlisted_recommendations_are_nearly_the_best(spark, medium_data):
     assert value("SELECT count(*) FROM quick JOIN rated USING (user_id, movie_id)") == 0
     assert value("""SELECT bool_and(quick.predicted_rating = exact.predicted_rating)
         FROM quick JOIN exact USING (user_id, movie_id)""")
-    assert 0.95 <= value("""SELECT avg((quick.predicted_rating >= exact.predicted_rating)::INT)
-        FROM quick JOIN exact USING (user_id) WHERE exact.rank = 10""") < 1
+    share_good = value("""SELECT avg((quick.predicted_rating >= exact.predicted_rating)::INT)
+        FROM quick JOIN exact USING (user_id) WHERE exact.rank = 10""")
+    assert share_good >= 0.95
+    if data == "medium_data":
+        assert share_good < 1, "with this many users a shortlist should have been used"
 
 
 def test_a_pilot_too_small_to_trust_gives_exact_lists(spark, odd_data):

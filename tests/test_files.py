@@ -112,3 +112,8 @@ def test_the_command_line_runs_a_job_with_its_options(spark, odd_data, tmp_path)
     cli.main(["rank_candidates", odd_data, "-n", "2", "--save", str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result")).select("rank").distinct()) == [(1,), (2,)]
     assert "train_evaluate_recommend" in cli.build_parser().format_help()
+
+
+def test_the_command_line_passes_training_settings_on(spark, odd_data, tmp_path):
+    cli.main(["fit_factor_model", odd_data, "--output", str(tmp_path), "--n-factors", "3", "--passes", "1"])
+    assert FactorModel.load(Store(spark, str(tmp_path)).latest()).n_factors == 3

@@ -14,6 +14,7 @@ from reelsift.operators import metrics
 from reelsift.plans import baseline, baseline_sql, evaluate_sql, inputs_sql, train
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import Store
+from tests.datasets import planted_ratings, write_tables
 from tests.support import as_stored_model, assert_matches_sql, assert_same_table, duck, first_row, rows_of
 
 QUICK = TrainingSettings(n_factors=8, passes=2)
@@ -60,6 +61,12 @@ def odd_model(odd_ratings):
     return fit_factors(odd_ratings, QUICK)
 
 
+def test_hidden_tastes_are_recovered(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", {"ratings": planted_ratings()})
+    train.fit_factor_model(spark, data_dir, str(tmp_path / "model"), replace(QUICK, passes=5))
+    assert held_out_rmse(spark, tmp_path / "model", data_dir) < 0.6 * bias_model_rmse(data_dir)
+
+
 def test_the_published_default_model_clearly_beats_the_bias_model(spark, medium_data, tmp_path):
     parameters = train.fit_factor_model(spark, medium_data, str(tmp_path))
     assert rows_of(parameters.selectExpr("size(factors)").distinct()) == [(100,)]
@@ -76,9 +83,16 @@ def test_fitting_busy_users_apart_gives_the_same_model(odd_ratings, odd_model):
 
 def test_the_number_of_blocks_does_not_change_the_model(odd_ratings, odd_model, monkeypatch):
     monkeypatch.setattr(training, "MAX_BLOCK_RATINGS", 50)
+    monkeypatch.setattr(training, "MAX_TASKS", 4)
     assert_same_model(fit_factors(odd_ratings.repartition(5), QUICK), odd_model)
 
 
+def test_losing_the_cached_blocks_does_not_change_the_model(spark, odd_ratings, odd_model, tmp_path):
+    store = Store(spark, str(tmp_path))
+    model = fit_in_stages(odd_ratings, store, QUICK, save_every=1, on_save=lambda *_: spark.catalog.clearCache())
+    assert_same_model(model, odd_model)
+
+
 def test_training_goes_on_from_the_last_complete_save(spark, odd_ratings, odd_model, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(InterruptedError):
