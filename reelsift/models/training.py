@@ -37,7 +37,10 @@ MAX_TASKS = 10_000
 # A user with more ratings than this would unbalance a block, and is fitted by many tasks instead.
 MAX_USER_RATINGS = 100_000
 
-_PASSES_PER_CHECKPOINT = 5
+# Passes over at most this many ratings are short enough to share a checkpoint.
+_SHORT_PASS_RATINGS = 2_000_000
+_SHORT_PASSES_PER_CHECKPOINT = 5
+
 _INITIAL_FACTOR_RANGE = 0.17
 
 
@@ -98,13 +101,15 @@ class Trainer:
     def run_passes(self, movies: DataFrame, passes: int, settings: TrainingSettings) -> DataFrame:
         """The movie table after `passes` more passes."""
         form = settings.form
+        are_short = self.totals.n_ratings <= _SHORT_PASS_RATINGS and self.busy_ratings is None
+        per_checkpoint = _SHORT_PASSES_PER_CHECKPOINT if are_short else 1
         for number in range(1, passes + 1):
             terms = self._per_block(movies, block_movie_terms, form, TERM_SCHEMA)
             if self.busy_ratings is not None:
                 busy_users = materialize(fit_side(self.busy_ratings, "user_id", movies, form))
                 terms = terms.unionByName(terms_by_join(self.busy_ratings, "movie_id", busy_users, form))
             movies = solve_by_id(terms, "movie_id", form, self.n_tasks)
-            if number % _PASSES_PER_CHECKPOINT == 0 or number == passes or self.busy_ratings is not None:
+            if number % per_checkpoint == 0 or number == passes:
                 movies = checkpoint(movies)
                 logger.info("finished %d of %d passes with %d factors", number, passes, settings.n_factors)
         return movies
