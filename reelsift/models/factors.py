@@ -24,7 +24,9 @@ FOLD_IN_REGULARISATION = 0.02
 
 
 def deviations_from(ratings: DataFrame, mean: float) -> DataFrame:
-    return ratings.select(*PAIR, (F.col("rating") - mean).alias("deviation"))
+    """Ratings as the solver takes them: 64-bit ids and a `deviation` from the mean."""
+    ids = (F.col(name).cast("bigint") for name in PAIR)
+    return ratings.select(*ids, (F.col("rating") - mean).alias("deviation"))
 
 
 @dataclass(frozen=True)

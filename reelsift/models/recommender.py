@@ -108,11 +108,10 @@ class Recommender:
         keep, movies, wanted = askers.columns, self.content.catalogue, {}
         askers = askers.repartition(task_count(askers), "user_id")
         if "collaborative" in depths:
-            if self.factors is None:
-                raise ValueError("the collaborative and hybrid methods need a factor model")
-            askers = askers.join(self.factors.side("user"), "user_id", "left")
-            movies = movies.join(self.factors.side("movie"), "movie_id", "left")
-            wanted["collaborative"] = (self.factors.scoring(), depths["collaborative"])
+            factors = self._factor_model()
+            askers = askers.join(factors.side("user"), "user_id", "left")
+            movies = movies.join(factors.side("movie"), "movie_id", "left")
+            wanted["collaborative"] = (factors.scoring(), depths["collaborative"])
         if "content" in depths:
             # Profiles may have a further key, such as the threshold of a sweep, that the askers share.
             profile_key = [name for name in self.content.profiles.columns if name in keep]
@@ -122,9 +121,14 @@ class Recommender:
             wanted["content"] = (cosine_scoring(F.col("liked_counts")), depths["content"])
         return rank_movies(askers, keep, movies, wanted, self.rated if exclude_rated else None)
 
+    def _factor_model(self) -> FactorModel:
+        if self.factors is None:
+            raise ValueError("this recommender has no factor model, so it can only make content lists")
+        return self.factors
+
     def explain(self, pairs: DataFrame) -> DataFrame:
         """Add the content model's explanation and the `predicted_rating` at two decimals, halves to even."""
-        estimated = self.factors.predict(pairs).select(*pairs.columns, "predicted_rating")
+        estimated = self._factor_model().predict(pairs).select(*pairs.columns, "predicted_rating")
         return self.content.explain(estimated).withColumn("predicted_rating", F.bround("predicted_rating", 2))
 
     def with_catalogue(self, entries: DataFrame, column: str) -> DataFrame:

@@ -67,6 +67,11 @@ def test_hidden_tastes_are_recovered(spark, tmp_path):
     assert held_out_rmse(spark, tmp_path / "model", data_dir) < 0.6 * bias_model_rmse(data_dir)
 
 
+def test_ids_and_ratings_may_be_plain_integers(spark):
+    ratings = spark.createDataFrame([(1, 1, 5), (1, 2, 1), (2, 1, 4)], "user_id int, movie_id int, rating int")
+    assert metrics.errors(fit_factors(ratings, QUICK).predict(ratings)).first().rmse < 0.5
+
+
 def test_the_published_default_model_clearly_beats_the_bias_model(spark, medium_data, tmp_path):
     parameters = train.fit_factor_model(spark, medium_data, str(tmp_path))
     assert rows_of(parameters.selectExpr("size(factors)").distinct()) == [(100,)]

@@ -1,5 +1,6 @@
 """A case small enough to work out by hand."""
 
+from dataclasses import replace
 from math import sqrt
 
 import pytest
@@ -113,3 +114,14 @@ def test_precision_divides_by_k_even_for_a_shorter_list(spark, k, precision, rec
 def test_bad_arguments_are_rejected(spark, recommender, arguments):
     with pytest.raises(ValueError):
         recommender.recommend(spark.range(1).toDF("user_id"), **arguments)
+
+
+def test_a_blend_needs_a_factor_model(spark, recommender):
+    with pytest.raises(ValueError, match="no factor model"):
+        replace(recommender, factors=None).recommend(spark.range(1).toDF("user_id"))
+
+
+def test_blend_weights_need_not_add_up_to_one(spark, recommender):
+    content_heavy = replace(recommender, cf_weight=1.0, cb_weight=0.5)
+    expected = [(5, 1.5 / 2.000001 + 0.5), (3, 2 / 2.000001 + 0.5 / 3)]
+    assert list_of(spark, content_heavy, 1, "hybrid_score", n=2) == expected
