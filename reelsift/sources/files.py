@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark reaches."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -62,3 +65,13 @@ class SharedPath:
         if self.exists() or not self._system.mkdirs(self._path):
             raise FileExistsError(f"cannot create {self}")
         self._system.deleteOnExit(self._path)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Create this folder, which must be new, for the length of a block."""
+        self.make_temporary_folder()
+        try:
+            yield self._location
+        finally:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.sources.files import SharedPath
 
+Materializer = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -40,9 +44,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps read only the columns they need, and joins are planned with the table's true size.
     """
-    folder = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """A `materialize` for the steps of one job, whose tables are removed when the block ends.
+
+    Inside the block a step's shuffle files are freed as soon as its table is written, so the job
+    needs the disk of its largest step and not that of all steps together.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with SharedPath(spark, fresh_folder(spark, "working")).temporary_folder() as folder:
+            yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -62,3 +80,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
