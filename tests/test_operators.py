@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.operators import matrix
 from reelsift.operators.joins import lookup, prefilter
 from reelsift.operators.ordering import number_rows, number_within_groups
 from reelsift.operators.splitting import mark_exact_split
 from reelsift.plans import prepare, prepare_sql, tasks
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import Store
+from tests.datasets import write_tables
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -48,15 +48,13 @@ def test_the_published_sides_are_disjoint_and_complete(spark, odd_data, tmp_path
     assert Store(spark, str(tmp_path)).latest().read("test").count() == math.ceil(marked.count() / 5)
 
 
-@pytest.mark.parametrize("max_columns", [1_000, 5])
-def test_the_wide_matrix_holds_every_rating_and_zeros_elsewhere(spark, odd_data, max_columns):
-    ratings = Inputs(spark, odd_data).stored_ratings()
-    wide = matrix.wide_rows(ratings, max_columns)
-    cells = []
-    for row in map(lambda row: row.asDict(), wide.collect()):
-        user_id, others = row.pop("user_id"), row.pop("other_ratings", {})
-        assert len(row) <= max_columns and None not in row.values()
-        cells += [(user_id, int(movie_id), value) for movie_id, value in (row | others).items() if value != 0]
+def test_the_wide_matrix_has_a_column_for_each_of_very_many_movies(spark, tmp_path):
+    log = [(movie_id, movie_id % 3, movie_id, 1.0 + movie_id % 5, 0) for movie_id in range(10_050)]
+    data_dir = write_tables(tmp_path, {"ratings": log})
+    wide, ratings = prepare.user_movie_matrix_wide(spark, data_dir), Inputs(spark, data_dir).ratings()
+    assert wide.columns == ["user_id", *map(str, range(10_050))]
+    rows = wide.collect()
+    cells = [(row[0], movie_id, value) for row in rows for movie_id, value in enumerate(row[1:]) if value != 0]
     assert sorted(cells) == rows_of(ratings)
 
 
