@@ -5,55 +5,51 @@ from pyspark.sql import functions as F
 
 from reelsift.defaults import LIST_LENGTH
 from reelsift.functions.genres import genre_names
-from reelsift.functions.ratings import PAIR, has_ids, is_valid
+from reelsift.functions.ratings import PAIR, is_valid
 from reelsift.models.recommender import Recommender
 from reelsift.models.similarity import nearest_movies
 from reelsift.operators import updates
-from reelsift.operators.cleaning import clean_ratings, last_per_pair, latest_movies, titled_movies
-from reelsift.operators.ordering import latest_per_key, unnest_lists
+from reelsift.operators.cleaning import clean_ratings, last_per_pair, latest_movies
+from reelsift.operators.ordering import unnest_lists
 from reelsift.operators.profiles import changed_preferences, fit_profiles
 from reelsift.plans.inputs import Inputs
-from reelsift.sources.merge_table import MergeTable
 from reelsift.sources.store import output_store
 from reelsift.sources.workspace import materialize
 
-RATINGS = updates.fed_table("ratings", PAIR)
-MOVIES = updates.fed_table("movies", ["movie_id"])
-CONTENT_LISTS = MergeTable("content_lists", lambda rows: latest_per_key(rows, ["user_id"], "version"))
-
-# A long backlog is merged several consecutive deliveries at a time.
-_MAX_MERGES = 8
+RATINGS = updates.FedTable("ratings", PAIR, is_valid)
+MOVIES = updates.FedTable("movies", ["movie_id"], lambda: F.col("title").isNotNull())
 
 
 def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert deliveries of new, changed and withdrawn ratings into the stored clean `ratings`.
 
-    Each delivery is published as a version of its own. The starting table is written only if the
-    store has none, and merging a delivery again changes nothing.
+    Each delivery is published as a version of its own, in order of `batch_no`, and rows without
+    one come last. The starting table is written only if the store has none, and merging a delivery
+    again stores no row.
     """
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "merged-ratings")
     if not store.latest().folders(RATINGS.name):
-        store.write(RATINGS.name, updates.as_start(clean_ratings(inputs.table("ratings"))))
+        with store.publish() as version:
+            RATINGS.start(version, clean_ratings(inputs.table("ratings")))
 
-    feed = inputs.table("rating_updates").where(has_ids())
-    for first, last in _delivery_ranges(feed):
-        delivered = feed.where(F.col("batch_no").between(first, last)).drop("batch_no")
+    feed = inputs.table("rating_updates")
+    for (batch_no,) in feed.select("batch_no").distinct().orderBy(F.asc_nulls_last("batch_no")).collect():
         with store.publish() as version:
-            RATINGS.merge(version, updates.as_updates(delivered))
-    merged = RATINGS.read(store.latest()).where(is_valid())
-    return merged.select(*PAIR, "rating", "ts", updates.origin().alias("origin"))
+            RATINGS.merge(version, feed.where(F.col("batch_no").eqNullSafe(batch_no)).drop("batch_no"))
+            version.notes["batch_no"] = batch_no
+    return store.latest().read(RATINGS.name).select(*PAIR, "rating", "ts", "origin")
 
 
 def merge_movie_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed of new and corrected titles into the stored `movies`. An update is a whole record."""
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "merged-movies")
     if not store.latest().folders(MOVIES.name):
-        store.write(MOVIES.name, updates.as_start(inputs.table("movies")))
+        movies = inputs.table("movies")
+        with store.publish() as version:
+            MOVIES.start(version, movies.where(MOVIES.is_live()), withdrawn=movies.where(~MOVIES.is_live()))
     with store.publish() as version:
-        MOVIES.merge(version, updates.as_updates(inputs.table("movie_updates")))
-    merged = titled_movies(MOVIES.read(store.latest()))
-    described = merged.withColumns({"genres": genre_names(), "origin": updates.origin()})
-    return described.select("movie_id", "title", "release_date", "genres", "origin")
+        MOVIES.merge(version, inputs.table("movie_updates"))
+    return version.read(MOVIES.name).select("movie_id", "title", "release_date", genre_names().alias("genres"), "origin")
 
 
 def refresh_similar_movies(
@@ -72,11 +68,11 @@ def refresh_user_profiles(spark: SparkSession, data_dir: str, output_dir: str |
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "refreshed-profiles")
     ratings, catalogue = inputs.stored_ratings(), inputs.catalogue()
     with store.publish() as before:
-        before.write(updates.PROFILES.name, fit_profiles(ratings, catalogue))
+        before.write(updates.PROFILES.name, fit_profiles(ratings, catalogue).sortWithinPartitions("user_id"))
     changes = updates.with_old_rating(_last_updates(inputs), ratings)
     with store.publish() as after:
-        touched = updates.PROFILES.merge(after, updates.profile_changes(changes, catalogue)).select("user_id")
-    return changed_preferences(updates.PROFILES.read(before, touched), updates.PROFILES.read(after, touched))
+        touched = updates.PROFILES.add(after, updates.profile_changes(changes, catalogue))
+    return changed_preferences(*(version.read(updates.PROFILES.name, touched) for version in (before, after)))
 
 
 def refresh_content_recommendations(
@@ -88,13 +84,9 @@ def refresh_content_recommendations(
     """
     inputs, store = Inputs(spark, data_dir), output_store(spark, output_dir, "refreshed-lists")
     old_ratings, catalogue = inputs.stored_ratings(), inputs.catalogue()
-
-    def lists(recommender: Recommender, users: DataFrame, number: int) -> DataFrame:
-        return recommender.lists(users, ["content"], n).withColumn("version", F.lit(number))
-
     with store.publish() as version:
         outdated = Recommender.of(old_ratings, catalogue)
-        old = version.write(CONTENT_LISTS.name, lists(outdated, inputs.user_ids(), version.number))
+        old = version.write("content_lists", outdated.lists(inputs.user_ids(), ["content"], n))
 
     latest = _last_updates(inputs)
     new_ratings = old_ratings.join(latest, PAIR, "left_anti").unionByName(latest.where(is_valid()))
@@ -103,7 +95,8 @@ def refresh_content_recommendations(
     affected = materialize(old.join(updated, "user_id", "left").where(is_affected).select("user_id"))
     with store.publish() as version:
         current = Recommender.of(materialize(new_ratings), catalogue).narrowed_to(affected)
-        new = CONTENT_LISTS.merge(version, lists(current, affected, version.number))
+        new = materialize(current.lists(affected, ["content"], n))
+        version.upsert("content_lists", new, ["user_id"])
     return _changed_places(old, new)
 
 
@@ -117,12 +110,3 @@ def _changed_places(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _last_updates(inputs: Inputs) -> DataFrame:
     return materialize(last_per_pair(inputs.table("rating_updates")).select(*PAIR, "rating"))
-
-
-def _delivery_ranges(feed: DataFrame) -> list[tuple[int, int]]:
-    """Ascending, inclusive ranges that cover every `batch_no`."""
-    first, last = feed.agg(F.min("batch_no"), F.max("batch_no")).first()
-    if first is None:
-        return []
-    step = (last - first) // _MAX_MERGES + 1
-    return [(start, start + step - 1) for start in range(first, last + 1, step)]

@@ -3,24 +3,32 @@
 A run writes each table to a new folder and then adds one small JSON manifest that names the
 folders. Readers follow the newest manifest. Nothing is overwritten or removed: the folders of a
 stopped run are simply never named. A store has one writer at a time.
+
+An upsert writes only the rows it changes, under `<table>.changes`, and `Version.read` lays them
+over the table. So every table reads back as its current rows, whichever way it was written.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelsift.operators.overlay import REMOVED, STEP, newest_changes, overlay, rows_of_keys
+from reelsift.operators.sizing import estimated_bytes
 from reelsift.session import map_concurrently
 from reelsift.sources.files import SharedPath
 from reelsift.sources.workspace import fresh_folder, scratch_folder
 
 logger = logging.getLogger(__name__)
 
+MAX_CHANGE_FOLDERS = 16
+
 
 @dataclass
 class Version:
@@ -36,10 +44,14 @@ class Version:
         """The folders that hold a table, relative to the store; none if there is no such table."""
         return self.tables[name]["folders"] if name in self.tables else []
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or only those of `keys`, a stored or cached table of key columns."""
         if name not in self.tables:
             raise KeyError(f"no table {name!r} has been published in {self.root}")
-        return self._load(name, self.folders(name))
+        table = self.tables[name]
+        parts = [self._load(name, table["folders"]), *([self._changes(name)] if table.get("changes") else [])]
+        base, *changes = parts if keys is None else rows_of_keys(parts, keys)
+        return overlay(base, *changes, table["key"]) if changes else base
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table and return them as read back."""
@@ -53,15 +65,44 @@ class Version:
         """Add `rows` to the table and return them as read back."""
         return self._save(name, rows, "parquet", earlier=self.folders(name))
 
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: Column | bool = False) -> None:
+        """Replace or add `rows`, which have one row per `key`, and delete the keys of those that are `removed`.
+
+        The table itself is rewritten only once its changes have piled up to half its size, so over
+        time an upsert costs in proportion to its rows. Files are sorted by key, for `read` to skip.
+        """
+        if name not in self.tables:
+            self.write(name, rows.where(~F.lit(removed)).sortWithinPartitions(*key))
+            return
+        table = self.tables[name]
+        table |= {"key": list(key), "steps": table.get("steps", 0) + 1}
+        marked = rows.withColumns({REMOVED: F.lit(removed), STEP: F.lit(table["steps"]).cast("long")})
+        table["changes"] = [*table.get("changes", []), self._put(f"{name}.changes", marked.sortWithinPartitions(*key))]
+        if len(table["changes"]) <= MAX_CHANGE_FOLDERS:
+            return
+        if 2 * estimated_bytes(self._changes(name)) >= estimated_bytes(self._load(name, table["folders"])):
+            self.write(name, self.read(name).orderBy(*key))
+        else:
+            table["changes"] = [self._put(f"{name}.changes", newest_changes(self._changes(name), key).orderBy(*key))]
+
     def _save(self, name: str, rows: DataFrame, file_format: str, earlier: list[str]) -> DataFrame:
-        folder = f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(file_format).save(f"{self.root}/{folder}")
+        folder = self._put(name, rows, file_format)
         self.tables[name] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [*earlier, folder]}
         return self._load(name, [folder])
 
-    def _load(self, name: str, folders: list[str]) -> DataFrame:
-        table = self.tables[name]
-        reader = self.spark.read.format(table["format"]).schema(StructType.fromJson(table["schema"]))
+    def _put(self, parent: str, rows: DataFrame, file_format: str = "parquet") -> str:
+        folder = f"{parent}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.format(file_format).save(f"{self.root}/{folder}")
+        return folder
+
+    def _changes(self, name: str) -> DataFrame:
+        return self._load(name, self.tables[name]["changes"], (REMOVED, "boolean"), (STEP, "long"))
+
+    def _load(self, name: str, folders: list[str], *further: tuple[str, str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        for column in further:
+            schema.add(*column)
+        reader = self.spark.read.format(self.tables[name]["format"]).schema(schema)
         return reader.load([f"{self.root}/{folder}" for folder in folders])
 
 

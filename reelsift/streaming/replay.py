@@ -11,24 +11,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
-from reelsift.operators.sizing import task_count
+from reelsift.operators.sizing import estimated_bytes, task_count
 from reelsift.sources.delimited import FileFormat, bad_lines
 from reelsift.sources.files import SharedPath
 from reelsift.sources.line_tables import unwritable_lines, write_files
 from reelsift.sources.store import Store, Version
 
-BATCHES = 3
+MIN_BATCHES = 3
 
+# A sink holds one batch at a time, so a larger table is replayed in more of them.
+MAX_BATCH_BYTES = 4 << 30
 
-def replay_rows(rows: DataFrame, store: Store, batches: int = BATCHES) -> DataFrame:
+
+def replay_rows(rows: DataFrame, store: Store) -> DataFrame:
     """`rows` as a stream, dealt out over the batches in no particular order."""
+    batches = _batch_count(rows)
     n_files = batches * math.ceil(task_count(rows) / batches)
     reader, inbox = _inbox(store, batches, lambda folder, _: rows.repartition(n_files).write.parquet(folder))
     return reader.schema(rows.schema).parquet(inbox)
 
 
-def replay_lines(lines: DataFrame, file_format: FileFormat, store: Store, batches: int = BATCHES) -> DataFrame:
+def replay_lines(lines: DataFrame, file_format: FileFormat, store: Store) -> DataFrame:
     """A line table as a stream of delimited files in line order. Lines that no file can hold are quarantined."""
+    batches = _batch_count(lines)
 
     def lay_out(folder: str, version: Version) -> None:
         write_files(lines, folder, min_files=batches)
@@ -41,6 +46,10 @@ def replay_lines(lines: DataFrame, file_format: FileFormat, store: Store, batche
     return file_format.read_lines(*_inbox(store, batches, lay_out))
 
 
+def _batch_count(rows: DataFrame) -> int:
+    return max(MIN_BATCHES, math.ceil(estimated_bytes(rows) / MAX_BATCH_BYTES))
+
+
 def _inbox(store: Store, batches: int, lay_out: Callable[[str, Version], None]) -> tuple[DataStreamReader, str]:
     if "inbox" not in store.latest().notes:
         with store.publish() as version:

@@ -19,21 +19,14 @@ from reelsift.operators import metrics, updates
 from reelsift.operators.cleaning import last_per_pair
 from reelsift.operators.profiles import preferences
 from reelsift.sources.delimited import RATING_FILES, bad_lines
-from reelsift.sources.merge_table import MergeTable
 from reelsift.sources.store import Store, Version
-from reelsift.sources.workspace import cached
+from reelsift.sources.workspace import cached, materialize
 from reelsift.streaming.runner import start_stream
 
 # The last second of 2099; a later time is taken to be corrupt.
 _MAX_TS = 4_102_444_799
 _SECONDS_PER_DAY = 86_400
 
-_QUARANTINE = MergeTable("quarantine")
-_ANSWERS = MergeTable("answers")
-_LAST_LINES = MergeTable("ratings", lambda rows: last_per_pair(rows, "place"))
-_LAST_RATINGS = MergeTable("ratings", last_per_pair)
-_DAILY_ERRORS = updates.summed_table("daily_errors", "rating_day", "n_ratings")
-
 
 class Sink(ABC):
     """A stored result that a stream keeps current. Each needs a store of its own."""
@@ -67,27 +60,27 @@ class Sink(ABC):
 
 
 class CleanRatings(Sink):
-    """Each pair's last rating, from the lines of rating files. Later file names win."""
+    """The clean `ratings` in the lines of rating files. Later batches win, and within one, later file names."""
 
     def apply(self, batch: DataFrame, version: Version) -> None:
         place = F.struct("file", "offset", "row_id").alias("place")
         with cached(RATING_FILES.parse(batch)) as lines:
-            _QUARANTINE.merge(version, bad_lines(lines))
-            _LAST_LINES.merge(version, lines.where(has_ids()).select(*PAIR, "rating", "ts", place))
+            version.append("quarantine", bad_lines(lines))
+            deciding = last_per_pair(lines.select(*PAIR, "rating", "ts", place), "place")
+            version.upsert("ratings", deciding.drop("place"), PAIR, removed=~is_valid())
 
     def result(self, version: Version) -> DataFrame:
-        return _LAST_LINES.read(version).where(is_valid()).drop("place")
+        return version.read("ratings")
 
 
 class Popularity(Sink):
     """Each movie's number of clean ratings and their mean, from log rows in any order."""
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        updates.POPULARITY.merge(version, updates.popularity_changes(_merge_ratings(batch, version)))
+        updates.POPULARITY.add(version, updates.popularity_changes(_merge_ratings(batch, version)))
 
     def result(self, version: Version) -> DataFrame:
-        totals = updates.POPULARITY.read(version)
-        return totals.selectExpr("movie_id", "rating_count", "rating_total / rating_count AS avg_rating")
+        return version.read(updates.POPULARITY.name).select("movie_id", "rating_count", "avg_rating")
 
 
 @dataclass(frozen=True)
@@ -97,10 +90,10 @@ class Profiles(Sink):
     catalogue: DataFrame
 
     def apply(self, batch: DataFrame, version: Version) -> None:
-        updates.PROFILES.merge(version, updates.profile_changes(_merge_ratings(batch, version), self.catalogue))
+        updates.PROFILES.add(version, updates.profile_changes(_merge_ratings(batch, version), self.catalogue))
 
     def result(self, version: Version) -> DataFrame:
-        return preferences(updates.PROFILES.read(version))
+        return preferences(version.read(updates.PROFILES.name))
 
 
 @dataclass(frozen=True)
@@ -116,10 +109,10 @@ class DailyErrors(Sink):
     def apply(self, batch: DataFrame, version: Version) -> None:
         day = F.date_from_unix_date((F.col("ts") / _SECONDS_PER_DAY).cast("int")).alias("rating_day")
         with cached(batch):
-            _DAILY_ERRORS.merge(version, metrics.error_sums(self.model.predict(batch), day))
+            updates.DAILY_ERRORS.add(version, metrics.error_sums(self.model.predict(batch), day))
 
     def result(self, version: Version) -> DataFrame:
-        return metrics.mean_errors(_DAILY_ERRORS.read(version))
+        return version.read(updates.DAILY_ERRORS.name).select("rating_day", "n_ratings", "rmse", "mae")
 
 
 @dataclass(frozen=True)
@@ -133,19 +126,20 @@ class Answers(Sink):
 
     def apply(self, batch: DataFrame, version: Version) -> None:
         with cached(batch):
-            _ANSWERS.merge(version, answer_recommend_calls(self.recommender.narrowed_to(batch), batch))
+            version.append("answers", answer_recommend_calls(self.recommender.narrowed_to(batch), batch))
 
     def result(self, version: Version) -> DataFrame:
-        return _ANSWERS.read(version)
+        return version.read("answers")
 
 
 def _merge_ratings(batch: DataFrame, version: Version) -> DataFrame:
     """Store the rows that beat their pair's stored `seq`, and return them with the `old_rating` they take back."""
-    newest = last_per_pair(batch.select(*PAIR, "seq", "rating"))
-    if not version.folders(_LAST_RATINGS.name):
-        return _LAST_RATINGS.merge(version, newest.withColumn("old_rating", F.lit(None).cast("double")))
-    with cached(newest):
-        stored = _LAST_RATINGS.read(version, newest.select(PAIR))
+    newest = materialize(last_per_pair(batch.select(*PAIR, "seq", "rating")))
+    if version.folders("last_rows"):
+        stored = version.read("last_rows", newest.select(PAIR))
         compared = newest.join(stored.selectExpr(*PAIR, "seq AS old_seq", "rating AS old_rating"), PAIR, "left")
-        is_newer = F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))
-        return _LAST_RATINGS.merge(version, compared.where(is_newer).drop("old_seq"))
+        changes = materialize(compared.where("old_seq IS NULL OR seq > old_seq").drop("old_seq"))
+    else:
+        changes = newest.withColumn("old_rating", F.lit(None).cast("double"))
+    version.upsert("last_rows", changes.drop("old_rating"), PAIR)
+    return changes

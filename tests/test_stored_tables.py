@@ -1,19 +1,21 @@
 """Publishing, merging and refreshing stored tables."""
 
+import json
 from pathlib import Path
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.operators import updates
-from reelsift.operators.ordering import latest_per_key, unnest_lists
+from reelsift.functions.genres import genre_names
+from reelsift.operators.ordering import unnest_lists
 from reelsift.operators.profiles import preferences
 from reelsift.plans import inputs_sql, prepare, refresh, refresh_sql
-from reelsift.sources.merge_table import MergeTable
+from reelsift.sources import store as stores
 from reelsift.sources.store import Store
 from reelsift.sources.tables import read_table
 from reelsift.sources.workspace import materialize, shared_folder
+from tests.datasets import write_tables
 from tests.support import assert_matches_sql, rows_of
 
 
@@ -40,13 +42,43 @@ def test_a_second_writer_cannot_replace_a_version(spark, store):
     assert store.latest().read("numbers").count() == 2
 
 
-def test_merged_changes_are_folded_once_they_pile_up(spark, store):
-    table = MergeTable("latest", lambda rows: latest_per_key(rows, ["id"], "step"), max_folders=2)
-    for step in range(5):
+@pytest.mark.parametrize("size, rewritten", [(3, True), (100_000, False)])
+def test_upserts_read_back_and_rewrite_only_a_table_that_they_outgrow(spark, store, monkeypatch, size, rewritten):
+    monkeypatch.setattr(stores, "MAX_CHANGE_FOLDERS", 2)
+    store.write("latest", spark.range(3 - size, 3).withColumn("step", F.lit(-1)))
+    first_folders = store.latest().folders("latest")
+    for step in range(4):
         with store.publish() as version:
-            table.merge(version, spark.range(step, step + 2).withColumn("step", F.lit(step)))
-        assert len(store.latest().folders("latest")) <= 2
-    assert rows_of(table.read(store.latest())) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+            rows = spark.range(step + 1, step + 3).withColumn("step", F.lit(step))
+            version.upsert("latest", rows, ["id"], removed=F.expr("step = 1"))
+    assert rows_of(store.latest().read("latest").where("id >= 0")) == [(0, -1), (1, 0), (3, 2), (4, 3), (5, 3)]
+    assert (store.latest().folders("latest") != first_folders) == rewritten
+
+
+def test_a_few_keys_read_a_few_pages_and_the_table_is_never_shuffled(spark, store, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    configure("spark.sql.adaptive.enabled", "false")
+    history = spark.range(600_000).selectExpr("id * 7919 % 60000 AS user_id", "id AS movie_id", "1.0D AS rating")
+    batch = materialize(history.where("movie_id IN (5, 70000)").withColumn("rating", F.lit(2.0)))
+    with store.publish() as version:
+        for rows in (history, batch):
+            version.upsert("ratings", rows, ["user_id", "movie_id"])
+
+    found = store.latest().read("ratings", batch.drop("rating"))
+    assert rows_of(found) == rows_of(batch)
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    counters = [scans.apply(index).metrics().get("numOutputRows") for index in range(scans.size())]
+    assert 0 < sum(counter.get().value() for counter in counters if counter.isDefined()) < 150_000
+    plan = store.latest().read("ratings")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_every_delivery_is_a_version_of_its_own(spark, tmp_path):
+    feed = [(seq, 1, seq, 4.0, 0, batch_no) for seq, batch_no in enumerate([100, 2, 1, 3])]
+    data_dir = write_tables(tmp_path / "data", {"rating_updates": feed})
+    assert refresh.merge_rating_updates(spark, data_dir, str(tmp_path / "out")).count() == 4
+    manifests = sorted((tmp_path / "out" / "_versions").glob("[0-9]*.json"))
+    assert [json.loads(path.read_text())["notes"].get("batch_no") for path in manifests] == [None, 1, 2, 3, 100]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -79,19 +111,24 @@ def test_cleaning_the_clean_tables_again_removes_nothing(spark, odd_data, store)
 )
 def test_merging_a_feed_again_changes_nothing(spark, odd_data, store, job, sql):
     job(spark, odd_data, store.root)
-    assert_matches_sql(job(spark, odd_data, store.root), sql, odd_data)
+    written = store.latest().tables
+    result = job(spark, odd_data, store.root)
+    assert store.latest().tables == written
+    stored = store.latest().read("ratings" if "ratings" in written else "movies")
+    stored = stored.withColumn("genres", genre_names()) if "genres" in result.columns else stored
+    assert_matches_sql(stored.select(result.columns), sql, odd_data)
 
 
 def test_refreshed_profiles_equal_a_full_refit(spark, odd_data, store):
     refit = f"WITH {refresh_sql.MERGED_HISTORY}, {inputs_sql.PREFERENCES} SELECT * FROM preferences"
     for _ in range(2):
         refresh.refresh_user_profiles(spark, odd_data, store.root)
-        assert_matches_sql(preferences(updates.PROFILES.read(store.latest())), refit, odd_data)
+        assert_matches_sql(preferences(store.latest().read("profiles")), refit, odd_data)
 
 
 def test_refreshed_lists_equal_a_full_rerun(spark, odd_data, store):
     refresh.refresh_content_recommendations(spark, odd_data, store.root)
-    stored = unnest_lists(refresh.CONTENT_LISTS.read(store.latest()), "content")
+    stored = unnest_lists(store.latest().read("content_lists"), "content")
     rerun = f"""WITH {refresh_sql.MERGED_HISTORY}, {inputs_sql.EVERY_USER}, {inputs_sql.content_lists()}
         SELECT user_id, rank, movie_id, score, source FROM content"""
     assert_matches_sql(stored.select("user_id", "rank", "movie_id", "score", "source"), rerun, odd_data)

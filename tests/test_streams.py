@@ -6,17 +6,18 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelsift.operators.profiles import preferences
 from reelsift.sources.store import Store
 from reelsift.sources.tables import SCHEMAS
 from reelsift.streaming import jobs, jobs_sql, sinks
 from tests.support import assert_matches_sql, rows_of
 
 STREAMS = {
-    jobs.stream_clean_ratings: jobs_sql.CLEAN_RATINGS_FROM_LINES,
-    jobs.stream_movie_popularity: jobs_sql.MOVIE_TOTALS,
-    jobs.stream_user_profiles: jobs_sql.GENRE_PREFERENCES,
-    jobs.stream_prediction_errors: jobs_sql.DAILY_ERRORS,
-    jobs.stream_recommendation_requests: jobs_sql.RECOMMENDATION_ANSWERS,
+    jobs.stream_clean_ratings: ("ratings", jobs_sql.CLEAN_RATINGS_FROM_LINES),
+    jobs.stream_movie_popularity: ("popularity", jobs_sql.MOVIE_TOTALS),
+    jobs.stream_user_profiles: ("profiles", jobs_sql.GENRE_PREFERENCES),
+    jobs.stream_prediction_errors: ("daily_errors", jobs_sql.DAILY_ERRORS),
+    jobs.stream_recommendation_requests: ("answers", jobs_sql.RECOMMENDATION_ANSWERS),
 }
 
 
@@ -41,8 +42,14 @@ def test_a_stream_survives_stops_before_and_after_publishing(spark, odd_data, tm
     for published in (False, True):
         with stopping(1, published), pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, odd_data, str(tmp_path))
-    assert_matches_sql(job(spark, odd_data, str(tmp_path)), STREAMS[job], odd_data)
-    assert Store(spark, str(tmp_path)).latest().notes["batch_id"] == 2
+    columns, (table, sql) = job(spark, odd_data, str(tmp_path)).columns, STREAMS[job]
+    published = Store(spark, str(tmp_path)).latest()
+    stored = preferences(published.read(table)) if table == "profiles" else published.read(table)
+    assert_matches_sql(stored.select(columns), sql, odd_data)
+    assert published.notes["batch_id"] == 2
+
+    job(spark, odd_data, str(tmp_path))
+    assert Store(spark, str(tmp_path)).latest().tables == published.tables
 
 
 def test_later_deliveries_take_back_earlier_ratings(spark, tmp_path):
