@@ -189,16 +189,14 @@ def terms_of_joined(batches: Iterable[pa.RecordBatch], form: Ridge) -> Iterator[
 
 
 def solve_terms(batches: Iterable[pa.RecordBatch], form: Ridge) -> Iterator[pa.RecordBatch]:
-    """Solutions from terms sorted by id. An id that spans batches is carried over as a single term."""
-    carried = []
-    for batch in filter(len, batches):
-        terms = pa.concat_tables(map(pa.table, [*carried, batch]), promote_options="permissive")
-        ids = terms["id"].to_numpy()
-        last_id_from = np.searchsorted(ids, ids[-1])
-        yield solutions(Regressions.of_terms(form, terms[:last_id_from]))
-        carried = list(Regressions.of_terms(form, terms[last_id_from:]).terms())
-    if carried:
-        yield solutions(Regressions.of_terms(form, pa.Table.from_batches(carried)))
+    """Solutions from terms sorted by id."""
+    return map(solutions, _whole_ids(batches, form))
+
+
+def merge_terms(batches: Iterable[pa.RecordBatch], form: Ridge) -> Iterator[pa.RecordBatch]:
+    """One term per id from terms sorted by id."""
+    for regressions in _whole_ids(batches, form):
+        yield from regressions.terms()
 
 
 def solve_block_users(ratings: pa.Table, movies: pa.Table, form: Ridge) -> pa.Table:
@@ -214,6 +212,19 @@ def block_movie_terms(ratings: pa.Table, movies: pa.Table, form: Ridge) -> pa.Ta
     return pa.Table.from_batches(Regressions.of_ratings(form, movie_ids, deviations, raters, users.solve()).terms())
 
 
+def _whole_ids(batches: Iterable[pa.RecordBatch], form: Ridge) -> Iterator[Regressions]:
+    """Regressions with all the terms of their ids. An id that spans batches is carried over as a single term."""
+    carried = []
+    for batch in filter(len, batches):
+        terms = pa.concat_tables(map(pa.table, [*carried, batch]), promote_options="permissive")
+        ids = terms["id"].to_numpy()
+        last_id_from = np.searchsorted(ids, ids[-1])
+        yield Regressions.of_terms(form, terms[:last_id_from])
+        carried = list(Regressions.of_terms(form, terms[last_id_from:]).terms())
+    if carried:
+        yield Regressions.of_terms(form, pa.Table.from_batches(carried))
+
+
 def _user_regressions(ratings: pa.Table, movies: pa.Table, form: Ridge) -> Regressions:
     rated = pc.index_in(ratings["movie_id"], movies["movie_id"]).to_numpy()
     user_ids, deviations = ratings["user_id"].to_numpy(), ratings["deviation"].to_numpy()

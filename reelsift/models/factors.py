@@ -23,10 +23,10 @@ MID_RATING = (MIN_RATING + MAX_RATING) / 2
 FOLD_IN_REGULARISATION = 0.02
 
 
-def deviations_from(ratings: DataFrame, mean: float) -> DataFrame:
-    """Ratings as the solver takes them: 64-bit ids and a `deviation` from the mean."""
+def deviations_from(ratings: DataFrame, mean: float, *carried: str) -> DataFrame:
+    """Ratings as the solver takes them: 64-bit ids, a `deviation` from the mean, and any `carried` columns."""
     ids = (F.col(name).cast("bigint") for name in PAIR)
-    return ratings.select(*ids, (F.col("rating") - mean).alias("deviation"))
+    return ratings.select(*ids, (F.col("rating") - mean).alias("deviation"), *carried)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -73,16 +73,26 @@ class Trainer:
     A pass fits every user to the movies and then every movie to the users, so the movie table is
     the whole state between passes. The ratings are cut into cached `blocks` by user and never move
     again, and neither do user factors: each block is sent the movies that it `needs`, fits its
-    users, and answers with one bounded term per movie. Only the `busy_ratings`, of users too large
-    for a block, are joined and shuffled.
+    users, and answers with one bounded term per movie, and many blocks merge those in groups. Only
+    the `busy_ratings`, of users too large for a block, are joined and shuffled.
     """
 
     totals: MovieTotals
     blocks: DataFrame
+    n_blocks: int
     n_tasks: int
     needs: DataFrame
     busy_ratings: DataFrame | None
 
+    def restricted(self, chosen: Column, totals: MovieTotals) -> "Trainer":
+        """A trainer for the `chosen` ratings, which have the given `totals`. It reads the same cached blocks."""
+
+        def part(deviations: DataFrame) -> DataFrame:
+            return deviations.where(chosen).withColumn("deviation", F.col("deviation") + self.totals.mean - totals.mean)
+
+        blocks, busy = part(self.blocks), None if self.busy_ratings is None else part(self.busy_ratings)
+        return replace(self, totals=totals, blocks=blocks, needs=_needs_of(blocks), busy_ratings=busy)
+
     def fit(self, settings: TrainingSettings, version: Version | None = None) -> FactorModel:
         """Fit a model and save it in a version being published or, without one, in scratch tables."""
         movies = self.run_passes(self.initial_movies(settings), settings.passes, settings)
@@ -108,7 +118,7 @@ class Trainer:
             if self.busy_ratings is not None:
                 busy_users = materialize(fit_side(self.busy_ratings, "user_id", movies, form))
                 terms = terms.unionByName(terms_by_join(self.busy_ratings, "movie_id", busy_users, form))
-            movies = solve_by_id(terms, "movie_id", form, self.n_tasks)
+            movies = solve_by_id(terms, "movie_id", form, self.n_tasks, self.n_blocks)
             if number % per_checkpoint == 0 or number == passes:
                 movies = checkpoint(movies)
                 logger.info("finished %d of %d passes with %d factors", number, passes, settings.n_factors)
@@ -135,10 +145,10 @@ class Trainer:
 
 
 @contextmanager
-def trainer_for(ratings: DataFrame) -> Iterator[Trainer]:
-    """Lay stored clean `ratings` out for training, to fit any number of models to them."""
+def trainer_for(ratings: DataFrame, *carried: str) -> Iterator[Trainer]:
+    """Lay stored clean `ratings` out for any number of models, with the `carried` columns that choose subsets."""
     totals = MovieTotals.of(ratings)
-    deviations, busy_ratings = deviations_from(ratings, totals.mean), None
+    deviations, busy_ratings = deviations_from(ratings, totals.mean, *carried), None
     # A user has at most one rating per movie, so a small catalogue has no busy users.
     if totals.n_movies > MAX_USER_RATINGS:
         busy_users = materialize(ratings.groupBy("user_id").count().where(F.col("count") > MAX_USER_RATINGS))
@@ -152,8 +162,7 @@ def trainer_for(ratings: DataFrame) -> Iterator[Trainer]:
     blocks = deviations.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
     blocks = blocks.repartitionById(n_tasks, "block").sortWithinPartitions("block", "user_id", "movie_id")
     with cached(blocks):
-        needs = materialize(blocks.select("block", "movie_id").distinct())
-        yield Trainer(totals, blocks, n_tasks, needs, busy_ratings)
+        yield Trainer(totals, blocks, n_blocks, n_tasks, _needs_of(blocks), busy_ratings)
 
 
 def fit_factors(
@@ -176,10 +185,10 @@ def fit_in_stages(
     `on_save(model, passes_done, version)` may add tables that are published together with the model.
     """
     with trainer_for(ratings) as trainer:
-        run = asdict(settings) | {"passes": None, "n_ratings": trainer.totals.n_ratings}
+        run = asdict(settings) | {"passes": None, "checksum": _checksum(ratings)}
         saved = store.latest()
         done = saved.notes.get("passes_done", 0)
-        if done and (saved.notes["training"] != run or not _same_movies(saved.read("movie_factors"), trainer.totals)):
+        if done and saved.notes["training"] != run:
             raise ValueError(f"{store.root} holds a model trained with other settings or ratings")
         movies = saved.read("movie_factors") if done else trainer.initial_movies(settings)
         while done < settings.passes:
@@ -193,6 +202,10 @@ def fit_in_stages(
     return FactorModel.load(store.latest())
 
 
-def _same_movies(movies: DataFrame, totals: MovieTotals) -> bool:
-    """Whether a saved movie table has a row, with the same number of ratings, for each movie in `totals`."""
-    return totals.table.join(movies, ["movie_id", "n_ratings"], "left_anti").isEmpty()
+def _needs_of(blocks: DataFrame) -> DataFrame:
+    return materialize(blocks.select("block", "movie_id").distinct())
+
+
+def _checksum(ratings: DataFrame) -> int | None:
+    """A number that changes with any user, movie or value of clean ratings, but not with their order."""
+    return ratings.selectExpr("bit_xor(xxhash64(bigint(user_id), bigint(movie_id), double(rating)))").first()[0]

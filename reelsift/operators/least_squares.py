@@ -5,20 +5,26 @@ side's `bias` and `factors`. An id's ratings are condensed into terms where they
 receives all the ratings of a hot id.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.ratings import PAIR
-from reelsift.kernels.ridge import TERM_SCHEMA, Ridge, solve_terms, terms_of_joined
+from reelsift.kernels.ridge import TERM_SCHEMA, Ridge, merge_terms, solve_terms, terms_of_joined
 from reelsift.operators.batches import map_batches
 from reelsift.operators.joins import lookup
 from reelsift.operators.sizing import task_count
 
+# About the most terms of one id that a task receives.
+MAX_FAN_IN = 256
+
 
 def fit_side(deviations: DataFrame, key: str, partners: DataFrame, form: Ridge) -> DataFrame:
     """`n_ratings`, `bias` and `factors` for each `key`, which is `user_id` or `movie_id`."""
-    return solve_by_id(terms_by_join(deviations, key, partners, form), key, form, task_count(deviations))
+    n_tasks = task_count(deviations)
+    return solve_by_id(terms_by_join(deviations, key, partners, form), key, form, n_tasks, n_tasks)
 
 
 def terms_by_join(deviations: DataFrame, key: str, partners: DataFrame, form: Ridge) -> DataFrame:
@@ -33,9 +39,19 @@ def terms_by_join(deviations: DataFrame, key: str, partners: DataFrame, form: Ri
     return map_batches(joined, lambda batches: terms_of_joined(batches, form), TERM_SCHEMA)
 
 
-def solve_by_id(terms: DataFrame, key: str, form: Ridge, n_tasks: int) -> DataFrame:
-    """Bring each id's terms together and solve its regression."""
-    grouped = terms.repartition(n_tasks, "id").sortWithinPartitions("id")
+def condense(terms: DataFrame, form: Ridge, n_tasks: int, n_sources: int) -> DataFrame:
+    """Merge the terms that `n_sources` blocks sent, group by group, until an id has few enough for one task."""
+    while n_sources > MAX_FAN_IN:
+        n_sources = min(n_tasks, math.ceil(n_sources / MAX_FAN_IN))
+        task = F.pmod(F.pmod(F.hash("id"), n_tasks) + F.spark_partition_id() % n_sources, n_tasks)
+        grouped = terms.withColumn("task", task).repartitionById(n_tasks, "task").drop("task")
+        terms = map_batches(grouped.sortWithinPartitions("id"), lambda batches: merge_terms(batches, form), TERM_SCHEMA)
+    return terms
+
+
+def solve_by_id(terms: DataFrame, key: str, form: Ridge, n_tasks: int, n_sources: int) -> DataFrame:
+    """Bring together each id's terms from `n_sources` blocks and solve its regression."""
+    grouped = condense(terms, form, n_tasks, n_sources).repartition(n_tasks, "id").sortWithinPartitions("id")
     solved = map_batches(grouped, lambda batches: solve_terms(batches, form), solution_schema(form))
     return solved.withColumnRenamed("id", key)
 
