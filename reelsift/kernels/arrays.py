@@ -7,16 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_READ_AHEAD_BYTES = 256 << 20
 
-
-def read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same batches, each handed on only once the input has ended or is far ahead."""
+def read_ahead(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same batches, each handed on only once the input has ended or is `max_bytes` ahead."""
     held, held_bytes = deque(), 0
     for batch in batches:
         held.append(batch)
         held_bytes += batch.nbytes
-        while held_bytes > _READ_AHEAD_BYTES:
+        while held_bytes > max_bytes:
             held_bytes -= held[0].nbytes
             yield held.popleft()
     while held:

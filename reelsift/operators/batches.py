@@ -3,18 +3,29 @@
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelsift.kernels.arrays import read_ahead
 
 Batches = Iterable[pa.RecordBatch]
 
+READ_AHEAD_SETTING = "spark.reelsift.readAheadBytes"
+_LOCAL_READ_AHEAD = 128 << 20
+
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str | StructType) -> DataFrame:
-    """`mapInArrow`, with a task's input taken in ahead of its output.
+    """`mapInArrow`, with up to `spark.reelsift.readAheadBytes` of a task's input taken in ahead of its output.
 
-    On some Linux kernels the TCP socket to a Python worker stalls for good if the worker writes
-    while its own input is backed up. Reading ahead keeps the two directions apart.
+    On some virtual machines the TCP socket to a Python worker stalls for good if the worker writes
+    while its own input is backed up. Reading ahead keeps the two directions apart. It costs memory
+    in every worker, so by default it is on only for a local session that uses TCP.
     """
-    return rows.mapInArrow(lambda batches: step(read_ahead(batches)), schema)
+    ahead = _read_ahead_bytes(rows.sparkSession)
+    return rows.mapInArrow((lambda batches: step(read_ahead(batches, ahead))) if ahead else step, schema)
+
+
+def _read_ahead_bytes(spark: SparkSession) -> int:
+    uses_tcp = spark.conf.get("spark.python.unix.domain.socket.enabled", "false") != "true"
+    default = _LOCAL_READ_AHEAD if uses_tcp and spark.sparkContext.master.startswith("local") else 0
+    return int(spark.conf.get(READ_AHEAD_SETTING, str(default)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 _BYTES_PER_TASK = 1 << 20
+_MAX_BYTES_PER_TASK = 128 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -19,7 +20,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def task_count(rows: DataFrame) -> int:
-    """Tasks for a step that does much work per byte: every core at least, a full shuffle at most."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(rows) // _BYTES_PER_TASK, shuffle_partitions))
+    """Tasks for a step that does much work per byte.
+
+    That is every core at least, and no more than a full shuffle unless the files behind `rows` need more.
+    """
+    spark, plan = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan()
+    size, shuffle_partitions = estimated_bytes(rows), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, min(size // _BYTES_PER_TASK, shuffle_partitions))
+    if size <= tasks * _MAX_BYTES_PER_TASK:
+        return tasks
+    # The estimate of a join is the product of its sides, so it is trusted only as far as the files go.
+    leaves = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(plan.collectLeaves())
+    in_files = sum(int(leaf.stats().sizeInBytes()) for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    return max(tasks, min(size, in_files) // _MAX_BYTES_PER_TASK)

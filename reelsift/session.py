@@ -20,15 +20,9 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
-LOCAL_JVM_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g -Xmn2g -XX:MetaspaceSize=512m "
-    "-XX:ReservedCodeCacheSize=512m"
-)
-
 # On one machine inputs are small, so splits and memory pages must be small too to use every core.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
