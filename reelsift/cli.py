@@ -41,6 +41,15 @@ _OPTIONS = {
     "n": ("-n", {"type": int, "help": "how many to list"}),
     "k": ("-k", {"type": int, "help": "how many of each list to judge"}),
     "folds": ("--folds", {"type": int}),
+    "model_dir": ("--model", {"help": "use the models that a training job published in this folder"}),
+    "weights": ("--weights", {"type": float, "nargs": 2, "metavar": ("COLLABORATIVE", "CONTENT")}),
+    "like_threshold": ("--like-threshold", {"type": float, "help": "the rating from which a movie shapes a profile"}),
+    "relevance": ("--relevance", {"type": float, "help": "the test rating from which a listed movie is a hit"}),
+    "sample_size": ("--sample-size", {"type": int, "help": "how many test users to draw"}),
+    "test_share": ("--test-share", {"type": float}),
+    "split_seed": ("--split-seed", {"type": int}),
+    "files": ("--files", {"nargs": 3, "metavar": ("RATINGS", "MOVIES", "USERS"), "help": "file names in data_dir"}),
+    "user_layout": ("--user-layout", {"choices": ("pipe", "comma")}),
 }
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.defaults import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, LIST_LENGTH, MAX_POOL, METHODS
+from reelsift.defaults import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, LIKE_THRESHOLD, LIST_LENGTH, MAX_POOL, METHODS
 from reelsift.functions.pools import blend, pool_length
 from reelsift.functions.ratings import PAIR
 from reelsift.models.content import ContentModel, cosine_scoring
@@ -26,6 +26,9 @@ _DETAILS = {
     "hybrid": ["cf_norm", "cb_norm", "score AS hybrid_score"],
 }
 
+# A popular shelf of up to this many movies is broadcast whole.
+MAX_BROADCAST_SHELF = 1000
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -41,17 +44,38 @@ class Recommender:
     cb_weight: float = CONTENT_WEIGHT
 
     @classmethod
-    def of(cls, ratings: DataFrame, catalogue: DataFrame, factors: FactorModel | None = None) -> "Recommender":
-        """The content model of stored clean `ratings`, beside a factor model that is already fitted."""
-        return cls(ContentModel.fit(ratings, catalogue), ratings.select(PAIR), factors)
+    def of(
+        cls,
+        ratings: DataFrame,
+        catalogue: DataFrame,
+        factors: FactorModel | None = None,
+        weights: Sequence[float] = (COLLABORATIVE_WEIGHT, CONTENT_WEIGHT),
+        like_threshold: float = LIKE_THRESHOLD,
+    ) -> "Recommender":
+        """The content model of stored clean `ratings`, beside a factor model that is already fitted.
+
+        `weights` are those of the collaborative and the content score in a blend.
+        """
+        return cls(ContentModel.fit(ratings, catalogue, like_threshold), ratings.select(PAIR), factors, *weights)
 
     @classmethod
     def train(
-        cls, ratings: DataFrame, catalogue: DataFrame, version: Version, settings: TrainingSettings = DEFAULT_TRAINING
+        cls,
+        ratings: DataFrame,
+        catalogue: DataFrame,
+        version: Version,
+        settings: TrainingSettings = DEFAULT_TRAINING,
+        weights: Sequence[float] = (COLLABORATIVE_WEIGHT, CONTENT_WEIGHT),
+        like_threshold: float = LIKE_THRESHOLD,
+        content_ratings: DataFrame | None = None,
     ) -> "Recommender":
-        """Fit both models to stored clean `ratings` and save them in a version being published."""
+        """Fit both models to stored clean `ratings` and save them in a version being published.
+
+        Separate `content_ratings` take their place for profiles, popularity and what counts as rated.
+        """
         fit_factors(ratings, settings, version)
-        return cls.of(ratings, catalogue).save(version)
+        history = ratings if content_ratings is None else content_ratings
+        return cls.of(history, catalogue, None, weights, like_threshold).save(version)
 
     def recommend(
         self, users: DataFrame, n: int = LIST_LENGTH, method: str = "hybrid", exclude_rated: bool = True
@@ -91,9 +115,7 @@ class Recommender:
         depths = {name: F.greatest(lengths.get(name, F.lit(0)), pool) for name in models}
         ranked = self._rank(askers, depths, exclude_rated)
         if "content" in models:
-            shelf = self.content.popular_shelf(max(max_length, MAX_POOL))
-            # The shelf is a single row, no longer than the longest list.
-            ranked = ranked.join(F.broadcast(shelf), "source", "left")
+            ranked = self._with_shelf(ranked, depths["content"], max(max_length, MAX_POOL))
 
         def final_list(method: str, length: Column) -> Column:
             if method != "hybrid":
@@ -121,6 +143,16 @@ class Recommender:
             wanted["content"] = (cosine_scoring(F.col("liked_counts")), depths["content"])
         return rank_movies(askers, keep, movies, wanted, self.rated if exclude_rated else None)
 
+    def _with_shelf(self, ranked: DataFrame, depth: Column, max_depth: int) -> DataFrame:
+        """Add the popular `shelf` to the rows without a profile. A long one is first cut to each row's depth."""
+        shelf = self.content.popular_shelf(max_depth)
+        if max_depth <= MAX_BROADCAST_SHELF:
+            return ranked.join(F.broadcast(shelf), "source", "left")
+        ranked = materialize(ranked.withColumn("shelf_depth", F.when(F.col("source") == "popular", depth)))
+        depths = ranked.select("source", "shelf_depth").distinct().join(shelf, "source")
+        cut = depths.selectExpr("shelf_depth", "filter(shelf, entry -> entry.place <= shelf_depth) AS shelf")
+        return lookup(ranked, materialize(cut), "shelf_depth")
+
     def _factor_model(self) -> FactorModel:
         if self.factors is None:
             raise ValueError("this recommender has no factor model, so it can only make content lists")

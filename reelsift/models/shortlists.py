@@ -4,6 +4,9 @@ A user who has rated much of a shortlist could run out of good movies in it. Suc
 first and get their lists from the whole catalogue.
 """
 
+from collections import Counter
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ def recommend_by_genre_from(
     rated = lookup(recommender.rated, shortlist.select("movie_id", "genre_set"), "movie_id", "inner")
     crowded = rated.groupBy("user_id", "genre_set").count().where(F.col("count") > n)
     by_profile = recommender.choosing_from(movies).without_fallback()
-    return _from_shortlist(by_profile, users, shortlist, crowded, n, "content").drop("source")
+    return _from_shortlist(by_profile, users, by_profile.choosing_from(shortlist), crowded, n, "content").drop("source")
 
 
 def recommend_approximately(
@@ -41,19 +44,23 @@ def recommend_approximately(
 
     Few movies ever reach a list. A pilot sample of users gets exact lists, and the movies listed
     often enough there are the shortlist for everyone. If no shortlist is good enough, all lists are exact.
+
+    The ratings behind `recommender` need not be stored: only those of the pilot users, of the
+    shortlist and of the users who exhaust it are read, by filters that run before any shuffle.
     """
     pilot = materialize(sample_users(users, pilot_users))
     pilot_lists = recommender.narrowed_to(pilot).recommend(pilot, n, "collaborative")
-    listings = materialize(pilot_lists.groupBy("movie_id").agg(F.count("*").alias("listings")))
-    needed = _listings_needed(dict(listings.groupBy("listings").count().collect()), miss_rate)
+    listings = Counter(pilot_lists.select("movie_id").toArrow()["movie_id"].to_pylist())
+    needed = _listings_needed(Counter(listings.values()), miss_rate)
     if needed == 0:
         return recommender.recommend(users, n, "collaborative")
 
-    often_listed = listings.where(F.col("listings") >= needed)
-    shortlist = materialize(recommender.content.catalogue.join(often_listed, "movie_id", "left_semi"))
-    rated = lookup(recommender.rated, shortlist.select("movie_id"), "movie_id", "left_semi")
-    crowded = rated.groupBy("user_id").count().where(F.col("count") > (shortlist.count() - n) // 2)
-    return _from_shortlist(recommender, users, shortlist, crowded, n, "collaborative")
+    often_listed = [movie_id for movie_id, count in listings.items() if count >= needed]
+    is_listed = F.expr(f"movie_id IN ({', '.join(map(str, often_listed))})")
+    short = recommender.choosing_from(recommender.content.catalogue.where(is_listed))
+    short = replace(short, rated=materialize(recommender.rated.where(is_listed)))
+    crowded = short.rated.groupBy("user_id").count().where(F.col("count") > (len(often_listed) - n) // 2)
+    return _from_shortlist(recommender, users, short, crowded, n, "collaborative")
 
 
 def _listings_needed(movies_by_listings: dict[int, int], miss_rate: float) -> int:
@@ -71,10 +78,9 @@ def _listings_needed(movies_by_listings: dict[int, int], miss_rate: float) -> in
 
 
 def _from_shortlist(
-    recommender: Recommender, users: DataFrame, shortlist: DataFrame, crowded: DataFrame, n: int, method: str
+    recommender: Recommender, users: DataFrame, short: Recommender, crowded: DataFrame, n: int, method: str
 ) -> DataFrame:
     crowded = materialize(users.join(crowded, "user_id", "left_semi"))
-    short = recommender.choosing_from(shortlist)
     if crowded.isEmpty():
         return short.recommend(users, n, method)
     lists = short.recommend(users.join(crowded, "user_id", "left_anti"), n, method)

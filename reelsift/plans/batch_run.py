@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsift.defaults import LIST_LENGTH
+from reelsift.defaults import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, LIKE_THRESHOLD, LIST_LENGTH, SPLIT_SEED, TEST_SHARE
 from reelsift.models.evaluation import write_report
 from reelsift.models.recommender import Recommender, check_list_arguments
 from reelsift.models.similarity import nearest_movies
@@ -13,7 +13,7 @@ from reelsift.operators.cleaning import clean_ratings, latest_movies
 from reelsift.operators.reports import small_table
 from reelsift.operators.splitting import hold_out
 from reelsift.operators.statistics import describe_ratings
-from reelsift.plans.ingest import delivery_in
+from reelsift.plans.ingest import whole_delivery
 from reelsift.sources.store import output_store
 from reelsift.sources.workspace import materialize
 
@@ -28,6 +28,13 @@ def train_evaluate_recommend(
     n: int = LIST_LENGTH,
     method: str = "hybrid",
     settings: TrainingSettings = DEFAULT_TRAINING,
+    weights: Sequence[float] = (COLLABORATIVE_WEIGHT, CONTENT_WEIGHT),
+    like_threshold: float = LIKE_THRESHOLD,
+    relevance: float = LIKE_THRESHOLD,
+    test_share: float = TEST_SHARE,
+    split_seed: int = SPLIT_SEED,
+    files: Sequence[str] | None = None,
+    user_layout: str = "pipe",
 ) -> DataFrame:
     """Load and clean the delimited files, fit both models, evaluate them and recommend `n` movies per user.
 
@@ -38,11 +45,11 @@ def train_evaluate_recommend(
     """
     check_list_arguments(n, [method])
     with output_store(spark, output_dir, "batch-run").publish() as version:
-        delivery_in(spark, data_dir).load(version)
+        whole_delivery(spark, data_dir, files, user_layout).load(version)
         catalogue = materialize(latest_movies(version.read("movies"), "position"))
-        train, test = hold_out(clean_ratings(version.read("ratings"), "position"))
-        recommender = Recommender.train(train, catalogue, version, settings)
-        write_report(recommender, test, version)
+        train, test = hold_out(clean_ratings(version.read("ratings"), "position"), test_share, split_seed)
+        recommender = Recommender.train(train, catalogue, version, settings, weights, like_threshold)
+        write_report(recommender, test, version, relevance=relevance)
 
         if users is None:
             users = version.read("users")

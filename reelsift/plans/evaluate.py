@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.defaults import LIST_LENGTH
+from reelsift.defaults import LIKE_THRESHOLD, LIST_LENGTH, SPLIT_SEED, TEST_SHARE
 from reelsift.functions.ratings import is_liked
 from reelsift.models.content import ContentModel
 from reelsift.models.evaluation import lists_for_sample, metric_names, quality_by_method
@@ -37,12 +37,25 @@ def errors_by_user_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_sampled_users(
-    spark: SparkSession, data_dir: str, sample_size: int = 100, k: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    sample_size: int = 100,
+    k: int = LIST_LENGTH,
+    method: str = "content",
+    like_threshold: float = LIKE_THRESHOLD,
+    relevance: float = LIKE_THRESHOLD,
+    test_share: float = TEST_SHARE,
+    split_seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Evaluate the content lists on held-out ratings for a repeatable sample of test users."""
+    """Evaluate one method's lists on held-out ratings for a repeatable sample of test users.
+
+    A movie shapes a profile from a rating of `like_threshold`, and is a hit from one of `relevance`.
+    """
     inputs = Inputs(spark, data_dir)
-    train, test = inputs.split()
-    sample = lists_for_sample(Recommender.of(train, inputs.catalogue()), test, "content", sample_size, k)
+    train, test = inputs.split(test_share, split_seed)
+    factors = None if method == "content" else inputs.stored_model()
+    recommender = Recommender.of(train, inputs.catalogue(), factors, like_threshold=like_threshold)
+    sample = lists_for_sample(recommender, test, method, sample_size, k, relevance)
     quality = metrics.mean_quality(sample.entries, sample.relevant, k)
     return quality.select(F.lit(sample.users.count()).cast("bigint").alias("users_sampled"), "*")
 
@@ -63,11 +76,13 @@ def approx_list_quality(spark: SparkSession, data_dir: str, error: float = 0.05,
     return estimates.select("metric", n_users.alias("n_users"), "estimate")
 
 
-def compare_methods(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def compare_methods(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, relevance: float = LIKE_THRESHOLD
+) -> DataFrame:
     """Compare collaborative, content and hybrid lists on held-out ratings: precision, recall and coverage."""
     inputs = Inputs(spark, data_dir)
     train, test = inputs.split()
-    return quality_by_method(Recommender.of(train, inputs.catalogue(), inputs.stored_model()), test, k)
+    return quality_by_method(Recommender.of(train, inputs.catalogue(), inputs.stored_model()), test, k, relevance)
 
 
 def like_threshold_sweep(

@@ -1,6 +1,7 @@
 """Jobs that turn delimited files into typed tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +33,28 @@ def delivery_in(spark: SparkSession, data_dir: str, formats: Sequence[FileFormat
     return Delivery(folder, formats, refused=map_concurrently(spark, restore, formats))
 
 
-def load_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def whole_delivery(spark: SparkSession, data_dir: str, files: Sequence[str] | None, user_layout: str) -> Delivery:
+    """All three data sets: the rating, movie and user `files` in `data_dir`, or else those with the usual names."""
+    formats = (RATING_FILES, MOVIE_FILES, replace(USER_FILES, default_layout=user_layout))
+    if files is None:
+        return delivery_in(spark, data_dir, formats)
+    return Delivery(data_dir, formats, names=dict(zip(LINE_TABLES, files, strict=True)))
+
+
+def load_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: Sequence[str] | None = None,
+    user_layout: str = "pipe",
+) -> DataFrame:
     """Load the rating, movie and user files, and count the lines skipped, quarantined and loaded.
 
     Publishes `ratings`, `movies` and `users`, each with its file order in `position`, the
     `quarantine` and the returned `line_counts`.
     """
     with output_store(spark, output_dir, "dataset").publish() as version:
-        counts = count_lines(delivery_in(spark, data_dir).load(version))
+        counts = count_lines(whole_delivery(spark, data_dir, files, user_layout).load(version))
         return version.write("line_counts", row_for_each(counts, "dataset", list(LINE_TABLES)))
 
 

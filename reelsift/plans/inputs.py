@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.defaults import SPLIT_SEED, TEST_SHARE
 from reelsift.functions.ratings import PAIR
 from reelsift.models.factors import FactorModel
 from reelsift.models.recommender import Recommender
@@ -12,6 +13,7 @@ from reelsift.operators.candidates import candidate_lists
 from reelsift.operators.cleaning import catalogue_of, clean_ratings
 from reelsift.operators.joins import prefilter
 from reelsift.operators.splitting import Split, hold_out
+from reelsift.sources.store import Store
 from reelsift.sources.tables import read_table
 from reelsift.sources.workspace import materialize
 
@@ -22,8 +24,11 @@ STORED_MODEL_FACTORS = 16
 
 @dataclass(frozen=True)
 class Inputs:
+    """A data folder and, in `model_dir`, a published model that takes the place of the folder's stored one."""
+
     spark: SparkSession
     data_dir: str
+    model_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -39,9 +44,9 @@ class Inputs:
         """The clean ratings, computed once for a job that reads them several times."""
         return materialize(self.ratings())
 
-    def split(self) -> Split:
+    def split(self, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Split:
         """The clean ratings as training and test rows."""
-        return hold_out(self.ratings())
+        return hold_out(self.ratings(), test_share, seed)
 
     def catalogue(self) -> DataFrame:
         return catalogue_of(self.table("movies"))
@@ -50,15 +55,23 @@ class Inputs:
         return self.table("users").select("user_id")
 
     def stored_model(self) -> FactorModel:
+        if self.model_dir:
+            return FactorModel.load(Store(self.spark, str(self.model_dir)).latest())
         users, movies = self.table("user_factors"), self.table("movie_factors")
         return FactorModel(STORED_MODEL_MEAN, STORED_MODEL_FACTORS, users, movies)
 
     def content_recommender(self) -> Recommender:
-        return Recommender.of(self.stored_ratings(), self.catalogue())
+        return self.recommender() if self.model_dir else Recommender.of(self.stored_ratings(), self.catalogue())
+
+    def recommender(self, ratings: DataFrame | None = None) -> Recommender:
+        """Both models as published in `model_dir`, if it has both.
 
-    def recommender(self) -> Recommender:
-        """The content model of all clean ratings beside the stored factor model."""
-        return Recommender.of(self.stored_ratings(), self.catalogue(), self.stored_model())
+        Otherwise the content model is that of `ratings`, by default all clean ones.
+        """
+        if self.model_dir and "blend_weights" in (published := Store(self.spark, str(self.model_dir)).latest()).notes:
+            return Recommender.load(published)
+        history = self.stored_ratings() if ratings is None else ratings
+        return Recommender.of(history, self.catalogue(), self.stored_model())
 
     def requests(self, kind: str, *arguments: str) -> DataFrame:
         """Each request of a kind once, with its `arguments`. A retry repeats the whole row."""

@@ -1,4 +1,7 @@
-"""Jobs that give every user a ranked list."""
+"""Jobs that give every user a ranked list.
+
+With a `model_dir`, a job uses the models that a training job published there, and fits none again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,40 +9,48 @@ from pyspark.sql import functions as F
 from reelsift.defaults import LIST_LENGTH
 from reelsift.functions import genres
 from reelsift.functions.ratings import PAIR
-from reelsift.models.recommender import Recommender
+from reelsift.models.reasons import explain_blend
 from reelsift.models.shortlists import recommend_approximately, recommend_by_genre_from
 from reelsift.operators.cleaning import latest_movies
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import unnest_lists
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import output_store
-from reelsift.sources.workspace import materialize
 
 
-def recommend_collaborative(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+def recommend_collaborative(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Give every user the unrated movies with the highest estimate under the stored factor model."""
-    inputs = Inputs(spark, data_dir)
-    recommender = Recommender.of(inputs.ratings(), inputs.catalogue(), inputs.stored_model())
-    return recommender.recommend(inputs.user_ids(), n, "collaborative")
+    inputs = Inputs(spark, data_dir, model_dir)
+    return inputs.recommender(inputs.ratings()).recommend(inputs.user_ids(), n, "collaborative")
 
 
-def approx_recommend_collaborative(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+def approx_recommend_collaborative(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Give every user nearly their best movies under the stored factor model, by scoring only a shortlist."""
-    inputs = Inputs(spark, data_dir)
-    return recommend_approximately(inputs.recommender(), inputs.user_ids(), n).drop("title")
+    inputs = Inputs(spark, data_dir, model_dir)
+    return recommend_approximately(inputs.recommender(inputs.ratings()), inputs.user_ids(), n).drop("title")
 
 
-def recommend_content(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+def recommend_content(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Give every user the unrated movies closest to their genre profile, or popular movies if they have none."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return inputs.content_recommender().recommend(inputs.user_ids(), n, "content")
 
 
 def recommend_hybrid(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n: int = LIST_LENGTH,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Blend every user's collaborative and content lists, 70 to 30, and publish the `recommendations`."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     lists = inputs.recommender().recommend(inputs.user_ids(), n, "hybrid")
     return output_store(spark, output_dir, "hybrid").write("recommendations", lists)
 
@@ -55,9 +66,11 @@ def recommend_popular(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH)
     return titled.select("user_id", "rank", "movie_id", "title", "rating_count", F.col("score").alias("content_score"))
 
 
-def recommend_including_rated(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
+def recommend_including_rated(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
     """Rank the whole catalogue for every user by each model, rated movies too, as for a watch-again shelf."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     recommender = inputs.recommender()
     entries = recommender.entries(inputs.user_ids(), ["collaborative", "content"], n, exclude_rated=False)
     rated = recommender.rated.withColumn("already_rated", F.lit(True))
@@ -84,10 +97,9 @@ def explain_content_recommendations(spark: SparkSession, data_dir: str, n: int =
     return explained.select("user_id", "rank", "movie_id", "matching_genres", "explanation")
 
 
-def explain_hybrid_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
-    """Deliver every blended recommendation with its estimated rating and, given a profile, the reason for it."""
-    inputs = Inputs(spark, data_dir)
-    recommender = inputs.recommender()
-    entries = unnest_lists(recommender.lists(inputs.user_ids(), ["hybrid"], n), "hybrid")
-    explained = recommender.explain(materialize(entries.select("user_id", "rank", "movie_id")))
-    return explained.select("user_id", "rank", "movie_id", "predicted_rating", "matching_genres", "explanation")
+def explain_hybrid_recommendations(
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, model_dir: str | None = None
+) -> DataFrame:
+    """Deliver every blended recommendation with its scores and its reason: collaborative, genre or popular."""
+    inputs = Inputs(spark, data_dir, model_dir)
+    return explain_blend(inputs.recommender(), inputs.user_ids(), n)

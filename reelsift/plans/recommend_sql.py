@@ -1,5 +1,6 @@
 """The results of the exact `recommend` jobs in DuckDB's SQL."""
 
+from reelsift.models.reasons import SENTENCES
 from reelsift.plans import inputs_sql as shared
 from reelsift.plans.inputs_sql import ALL_HISTORY, CATALOGUE, EVERY_USER, profiles
 
@@ -50,8 +51,16 @@ EXPLAINED_CONTENT_LISTS = f"""
     SELECT user_id, rank, movie_id, matching_genres, explanation FROM explained WHERE source = 'profile'"""
 
 EXPLAINED_HYBRID_LISTS = f"""
-    WITH {ALL_HISTORY}, {EVERY_USER}, blended AS (WITH {shared.ALL_LISTS} SELECT user_id, rank, movie_id FROM hybrid),
+    WITH {ALL_HISTORY}, {EVERY_USER},
+    blended AS (
+        WITH {shared.ALL_LISTS}
+        SELECT user_id, rank, movie_id, title, cf_norm, cb_norm, score AS hybrid_score,
+               CASE WHEN model = 'cf' AND round(0.7::DOUBLE * cf_norm - 0.3::DOUBLE * cb_norm, 9) >= 0
+                    THEN 'collaborative' WHEN n_liked IS NULL THEN 'popular' ELSE 'genre' END AS reason
+        FROM hybrid JOIN catalogue USING (movie_id) LEFT JOIN profiles USING (user_id)
+        LEFT JOIN (FROM pools WHERE model = 'cf') USING (user_id, movie_id)),
     {CATALOGUE}, {profiles()}, {shared.GENRE_LIST}, {shared.estimates("blended")}, {shared.explained("estimates")}
-    SELECT user_id, rank, movie_id, round_even(estimate, 2) AS predicted_rating,
-           if(n_liked > 0, matching_genres, NULL) AS matching_genres, if(n_liked > 0, explanation, NULL) AS explanation
-    FROM explained LEFT JOIN profiles USING (user_id)"""
+    SELECT user_id, rank, movie_id, title, cf_norm, cb_norm, hybrid_score, round_even(estimate, 2) AS predicted_rating,
+           reason, matching_genres,
+           if(reason = 'genre' AND matching_genres <> '', explanation, (MAP {SENTENCES})[reason]) AS explanation
+    FROM explained"""

@@ -1,10 +1,12 @@
-"""Jobs that answer the calls in the `requests` table, each once."""
+"""Jobs that answer the calls in the `requests` table, each once.
+
+With a `model_dir`, a job answers from the models that a training job published there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.ratings import PAIR
-from reelsift.models.recommender import Recommender
 from reelsift.models.serving import answer_recommend_calls, answer_similar_calls
 from reelsift.operators.joins import lookup
 from reelsift.plans.inputs import Inputs
@@ -12,9 +14,11 @@ from reelsift.sources.store import output_store
 from reelsift.sources.workspace import materialize
 
 
-def serve_recommendation_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def serve_recommendation_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer each recommendation call with its own user, list length and method, and publish the `answers`."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     calls = materialize(inputs.requests("recommend", "user_id", "top_n", "method_name"))
     answers = answer_recommend_calls(inputs.recommender().narrowed_to(calls), calls)
     return output_store(spark, output_dir, "answers").write("answers", answers)
@@ -26,17 +30,17 @@ def serve_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_similar_calls(inputs.catalogue(), materialize(inputs.requests("similar", "movie_id", "top_n")))
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Estimate the rating of every requested user and movie under the stored model, cold ids included."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, model_dir)
     return inputs.stored_model().predict(inputs.requests("predict", *PAIR))
 
 
-def explain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Explain each requested user and movie by matching genres, a sentence and the estimated rating."""
-    inputs = Inputs(spark, data_dir)
-    recommender = Recommender.of(inputs.ratings(), inputs.catalogue(), inputs.stored_model())
-    explained = recommender.explain(inputs.requests("explain", *PAIR))
+    inputs = Inputs(spark, data_dir, model_dir)
+    calls = inputs.requests("explain", *PAIR)
+    explained = inputs.recommender(inputs.ratings(of_users=calls)).explain(calls)
     return explained.select("request_id", "title", "matching_genres", "explanation", "predicted_rating", "error")
 
 

@@ -30,13 +30,14 @@ class FileFormat:
     """The typed `fields` of one data set's files and their `separator`.
 
     With `has_layouts`, files may lie in `layout=<name>` folders. Those of the layout "comma" are
-    separated by commas and carry header lines.
+    separated by commas and carry header lines. Files outside such folders have the `default_layout`.
     """
 
     dataset: str
     fields: Mapping[str, str]
     separator: str
     has_layouts: bool = False
+    default_layout: str = "pipe"
 
     def read_lines(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         """Every `line` of a file or folder, with its `file` and the `offset` of the split it was read from."""
@@ -48,7 +49,7 @@ class FileFormat:
         }
         if self.has_layouts:
             named = F.coalesce(F.col("layout").cast("string"), F.lit(""))
-            columns["layout"] = named if "layout" in raw.columns else F.lit("pipe")
+            columns["layout"] = named if "layout" in raw.columns else F.lit(self.default_layout)
         return raw.select(*(column.alias(name) for name, column in columns.items()))
 
     def parse(self, lines: DataFrame) -> DataFrame:

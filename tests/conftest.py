@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelsift.models import content, joint_bias, training
-from reelsift.operators import joins, splitting, top_movies
-from reelsift.session import LOCAL_JVM_OPTIONS, build_session
+from reelsift.models import content, joint_bias, recommender, training
+from reelsift.operators import joins, overlay, splitting, top_movies
+from reelsift.session import build_session
 from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         # Tests are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC, so that any result that depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -77,4 +77,6 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     monkeypatch.setattr(training, "MAX_USER_RATINGS", 20)
     monkeypatch.setattr(joint_bias, "RATINGS_PER_PIECE", 8)
     monkeypatch.setattr(content, "MAX_TOP_K", 2)
+    monkeypatch.setattr(recommender, "MAX_BROADCAST_SHELF", 2)
+    monkeypatch.setattr(overlay, "MAX_PUSHED_VALUES", 2)
     monkeypatch.setattr(splitting, "MAX_BOUNDARY_ROWS", 1)

@@ -1,5 +1,6 @@
 """Approximate jobs stay within their stated distance of the exact result."""
 
+import random
 from itertools import product
 from math import sqrt
 
@@ -8,6 +9,7 @@ import pytest
 from reelsift.models.shortlists import recommend_approximately
 from reelsift.plans import describe, describe_sql, evaluate, evaluate_sql, recommend, recommend_sql
 from reelsift.plans.inputs import Inputs
+from tests.datasets import movie, write_tables
 from tests.support import assert_matches_sql, duck, first_row, rows_of
 
 
@@ -81,8 +83,23 @@ def test_sampled_list_quality_is_within_its_error(spark, small_data):
     assert [row[:2] for row in everyone] == [("Precision@10", n_users), ("Recall@10", n_users)]
     assert [row[2] for row in everyone] == pytest.approx([precision, recall])
 
-    # This error calls for a sample of 100 users. A value between 0 and 1 with mean m has a variance below m.
-    assert n_users > 100
-    sampled = rows_of(evaluate.approx_list_quality(spark, small_data, error=0.5))
-    for (_, _, estimate), mean in zip(sampled, (precision, recall)):
-        assert abs(estimate - mean) <= 0.5 * sqrt(mean)
+
+def test_a_sample_estimates_list_quality_and_could_not_pass_with_zero(spark, tmp_path):
+    # Everyone likes a few of 24 movies, so about half of the held-out ones are listed.
+    chooser = random.Random(1)
+    pairs = [(user_id, movie_id) for user_id in range(4000) for movie_id in chooser.sample(range(24), 6)]
+    ratings = [(seq, *pair, 5.0, 0) for seq, pair in enumerate(pairs)]
+    data_dir = write_tables(tmp_path, {"ratings": ratings, "movies": [movie(n, f"M{n}", "Drama") for n in range(24)]})
+    _, n_users, precision, recall = evaluate.evaluate_sampled_users(spark, data_dir, sample_size=4000).first()
+
+    # This error calls for a sample of 625 users. A value between 0 and 1 with mean m has a variance below m.
+    assert n_users > 4 * 625
+    sampled = rows_of(evaluate.approx_list_quality(spark, data_dir, error=0.2))
+    for (_, _, estimate), mean in zip(sampled, (precision, recall), strict=True):
+        assert 0 < abs(estimate - mean) <= 0.2 * sqrt(mean) < mean
+
+
+def test_a_sample_of_everyone_agrees_with_the_comparison_for_another_method(spark, odd_data):
+    exact = {row[0]: row[1:4] for row in duck(odd_data).sql(evaluate_sql.QUALITY_BY_METHOD).fetchall()}
+    sampled = evaluate.evaluate_sampled_users(spark, odd_data, sample_size=10_000, method="collaborative").first()
+    assert sampled[1:] == pytest.approx(exact["collaborative"]) != exact["content"]

@@ -1,5 +1,6 @@
 """Reading delimited files, and the whole batch run from them. All file content is made up for the tests."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -117,3 +118,11 @@ def test_the_command_line_runs_a_job_with_its_options(spark, odd_data, tmp_path)
 def test_the_command_line_passes_training_settings_on(spark, odd_data, tmp_path):
     cli.main(["fit_factor_model", odd_data, "--output", str(tmp_path), "--n-factors", "3", "--passes", "1"])
     assert FactorModel.load(Store(spark, str(tmp_path)).latest()).n_factors == 3
+
+
+def test_files_are_loaded_under_their_own_names_and_layout(spark, delivered, tmp_path):
+    Path(delivered, "people.csv").write_text("user_id,age,gender,occupation,zip_code\n7,30,F,cook,00501\n")
+    files = ["--files", "ratings/b.tsv", "movies/all.txt", "people.csv", "--user-layout", "comma"]
+    cli.main(["load_dataset", delivered, *files, "--save", str(tmp_path / "counts")])
+    counts = rows_of(spark.read.parquet(str(tmp_path / "counts")))
+    assert counts == [("movies", 32, 0, 1, 31), ("ratings", 1, 0, 0, 1), ("users", 2, 1, 0, 1)]

@@ -5,16 +5,19 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from reelsift.kernels.ridge import Ridge
 from reelsift.models import training
+from reelsift.models.bias import MovieTotals
 from reelsift.models.factors import FactorModel
 from reelsift.models.recommender import Recommender
 from reelsift.models.training import TrainingSettings, fit_factors, fit_in_stages
-from reelsift.operators import metrics
-from reelsift.plans import baseline, baseline_sql, evaluate_sql, inputs_sql, train
+from reelsift.operators import least_squares, metrics
+from reelsift.plans import baseline, baseline_sql, evaluate_sql, inputs_sql, serve, serve_sql, train
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import Store
-from tests.datasets import planted_ratings, write_tables
+from tests.datasets import odd_tables, planted_ratings, write_tables
 from tests.support import as_stored_model, assert_matches_sql, assert_same_table, duck, first_row, rows_of
 
 QUICK = TrainingSettings(n_factors=8, passes=2)
@@ -89,9 +92,32 @@ def test_fitting_busy_users_apart_gives_the_same_model(odd_ratings, odd_model):
 def test_the_number_of_blocks_does_not_change_the_model(odd_ratings, odd_model, monkeypatch):
     monkeypatch.setattr(training, "MAX_BLOCK_RATINGS", 50)
     monkeypatch.setattr(training, "MAX_TASKS", 4)
+    monkeypatch.setattr(least_squares, "MAX_FAN_IN", 3)
     assert_same_model(fit_factors(odd_ratings.repartition(5), QUICK), odd_model)
 
 
+def test_a_task_receives_few_terms_of_a_movie_that_every_block_rates(spark, monkeypatch):
+    merge, form = least_squares.merge_terms, Ridge(2, 0.1)
+
+    def merge_a_few(batches, form):
+        batches = list(batches)
+        assert sum(map(len, batches)) <= 3
+        return merge(batches, form)
+
+    monkeypatch.setattr(least_squares, "MAX_FAN_IN", 3)
+    monkeypatch.setattr(least_squares, "merge_terms", merge_a_few)
+    terms = spark.range(0, 12, 1, 12).selectExpr("7L AS id", "1L AS n_ratings", "unhex(repeat('00', 16)) AS numbers")
+    assert rows_of(least_squares.condense(terms, form, 12, 12), "id", "n_ratings") == [(7, 6), (7, 6)]
+
+
+def test_a_fold_of_a_shared_layout_gives_the_model_of_its_own_ratings(odd_ratings):
+    marked = odd_ratings.withColumn("fold", odd_ratings.movie_id % 3)
+    part = marked.where("fold > 0")
+    with training.trainer_for(marked, "fold") as trainer:
+        model = trainer.restricted(F.col("fold") > 0, MovieTotals.of(part)).fit(QUICK)
+    assert_same_model(model, fit_factors(part, QUICK))
+
+
 def test_losing_the_cached_blocks_does_not_change_the_model(spark, odd_ratings, odd_model, tmp_path):
     store = Store(spark, str(tmp_path))
     model = fit_in_stages(odd_ratings, store, QUICK, save_every=1, on_save=lambda *_: spark.catalog.clearCache())
@@ -112,6 +138,8 @@ def test_training_goes_on_from_the_last_complete_save(spark, odd_ratings, odd_mo
         fit_in_stages(odd_ratings, store, replace(QUICK, seed=1))
     with pytest.raises(ValueError, match="other settings or ratings"):
         fit_in_stages(odd_ratings.replace(2, 777, "movie_id"), store, QUICK)
+    with pytest.raises(ValueError, match="other settings or ratings"):
+        fit_in_stages(odd_ratings.withColumn("rating", 6 - odd_ratings.rating), store, QUICK)
 
 
 def test_staged_training_traces_its_errors(spark, small_data):
@@ -162,6 +190,27 @@ def test_the_hybrid_model_scores_test_rows_from_its_published_copy(spark, odd_da
     assert all(row.predicted_rating == pytest.approx(estimate(row.user_id, row.movie_id)) for row in scored.collect())
 
 
+def test_requests_are_answered_from_a_published_model_without_the_log(spark, odd_data, tmp_path):
+    model_dir = str(tmp_path / "model")
+    with Store(spark, model_dir).publish() as version:
+        inputs = Inputs(spark, odd_data)
+        model = Recommender.train(inputs.stored_ratings(), inputs.catalogue(), version, QUICK).factors
+    data_dir, estimate = write_tables(tmp_path / "data", {"requests": odd_tables()["requests"]}), estimator(model)
+    for row in serve.predict_ratings(spark, data_dir, model_dir).collect():
+        assert row.predicted_rating == pytest.approx(estimate(row.user_id, row.movie_id), abs=1e-6)
+
+    # The statements give unknown users a mean of 3.5.
+    with Store(spark, model_dir).publish() as version:
+        model = replace(model, mean=3.5).save(version)
+    connection = duck(odd_data)
+    for job, sql in (
+        (serve.explain_requests, serve_sql.EXPLANATIONS),
+        (serve.serve_recommendation_requests, serve_sql.RECOMMENDATION_ANSWERS),
+    ):
+        expected = connection.sql(f"WITH {as_stored_model(connection, model)} FROM ({sql})").to_arrow_table()
+        assert_same_table(job(spark, data_dir, model_dir=model_dir).toArrow(), expected, tolerance=1e-6)
+
+
 def test_the_report_follows_from_the_tables_published_with_it(spark, small_data, tmp_path):
     report = dict(rows_of(train.evaluation_report(spark, small_data, str(tmp_path), QUICK), "metric", "value"))
     published, connection = Store(spark, str(tmp_path)).latest(), duck(small_data)

@@ -6,12 +6,16 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
+from reelsift.models.evaluation import lists_for_sample
 from reelsift.models.factors import FactorModel
+from reelsift.models.reasons import SENTENCES, explain_blend
 from reelsift.models.recommender import Recommender
 from reelsift.models.similarity import nearest_movies
+from reelsift.models.training import TrainingSettings
 from reelsift.operators import metrics
 from reelsift.plans import describe, prepare
 from reelsift.plans.inputs import Inputs
+from reelsift.sources.store import scratch_version
 from tests.datasets import movie, write_tables
 from tests.support import rows_of
 
@@ -125,3 +129,37 @@ def test_blend_weights_need_not_add_up_to_one(spark, recommender):
     content_heavy = replace(recommender, cf_weight=1.0, cb_weight=0.5)
     expected = [(5, 1.5 / 2.000001 + 0.5), (3, 2 / 2.000001 + 0.5 / 3)]
     assert list_of(spark, content_heavy, 1, "hybrid_score", n=2) == expected
+
+
+def test_each_blended_movie_gets_the_reason_that_weighs_most(spark, recommender):
+    users = spark.createDataFrame([(1,), (3,)], "user_id bigint")
+    explained = explain_blend(replace(recommender, cf_weight=0.45, cb_weight=0.55), users, 2)
+    assert rows_of(explained, "user_id", "rank", "title", "reason", "explanation") == [
+        (1, 1, "E", "genre", "Recommended because you like Action, Comedy movies"),
+        (1, 2, "C", "collaborative", SENTENCES["collaborative"]),
+        (3, 1, "C", "popular", SENTENCES["popular"]),
+        (3, 2, "B", "collaborative", SENTENCES["collaborative"]),
+    ]
+
+
+def test_training_takes_weights_a_threshold_and_separate_content_ratings(spark, example):
+    inputs, settings = Inputs(spark, example), TrainingSettings(n_factors=2, passes=1)
+    ratings = inputs.stored_ratings()
+    trained = Recommender.train(
+        ratings.where("user_id = 3"), inputs.catalogue(), scratch_version(spark), settings, (0.2, 0.8), 5.0, ratings
+    )
+    assert (trained.cf_weight, trained.cb_weight, trained.factors.mean) == (0.2, 0.8, 2.5)
+    assert rows_of(trained.content.profiles, "user_id", "n_liked") == [(1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize("relevance, precision, recall", [(3.5, 0.0, 0.0), (3.0, 0.5, 0.5)])
+def test_the_relevance_threshold_decides_what_is_a_hit(spark, recommender, relevance, precision, recall):
+    test = spark.createDataFrame([(1, 5, 3.0), (1, 6, 4.0)], "user_id bigint, movie_id bigint, rating double")
+    sample = lists_for_sample(recommender, test, "content", sample_size=1, k=2, relevance=relevance)
+    quality = metrics.mean_quality(sample.entries, sample.relevant, 2)
+    assert rows_of(quality, "precision_at_k", "recall_at_k") == [(precision, recall)]
+
+
+def test_a_split_takes_a_share_and_a_seed(spark, example):
+    first, second = (rows_of(prepare.split_ratings(spark, example, None, 0.5, seed).where("is_test")) for seed in (1, 2))
+    assert len(first) == len(second) == 4 and first != second
