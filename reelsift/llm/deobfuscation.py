@@ -81,9 +81,9 @@ class Restorer:
     def __init__(self, model: CharacterModel):
         self._costs = memoryview(model.costs)
         glyph = r"[\w@$!*+|]"
-        doubles = "".join(f"|{letter}{letter}" for letter in model.rarely_doubled)
+        doubles = f"|(?<=[{model.rarely_doubled}])" if model.rarely_doubled else ""
         spaced = rf"(?:{glyph}[ .-]{{1,2}}){{2,}}{glyph}(?![\w@$*+|])"
-        marked = rf"{glyph}*?(?:[0-9@$*+|_]|!\w|(\w)\1\1{doubles}){glyph}*"
+        marked = rf"(?:(\w)\1|{glyph}*?(?:[0-9@$*+|_]|!\w|(\w)\2(?:\2{doubles}))){glyph}*"
         self._suspicious = re.compile(rf"(?<!{glyph})(?:{spaced}|{marked})")
         self._decode = lru_cache(_CACHED_STRETCHES)(self._viterbi)
 

@@ -1,11 +1,13 @@
 """Scoring toxicity on text whose disguised words have been restored (see `deobfuscation`).
 
-One insult makes a long text toxic, so the classifier is a noisy-OR: every cue in the text, a word
-or the start of one, has its own chance of doing so. Cues and chances are learned from labels, in
-whatever languages those cover. Nothing but the text enters a score.
+A cue is a word, or the start of one, that is much commoner in toxic texts. The score is a logistic
+regression on how many distinct words of a text match each cue, and on how many it has in all. Cues
+and weights are learned from labels, in whatever languages those cover. Nothing but the text enters a score.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,27 +21,28 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.corpus import labelled_sample, whole_text, with_fields, words_of
 from reelsift.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
-from reelsift.llm.text_arrays import run_sums, text_function, to_struct
+from reelsift.llm.text_arrays import text_function, to_struct
 from reelsift.sources.workspace import working_tables
 
 THRESHOLD = 0.7
-MAX_TRAINING_DOCUMENTS = 10_000
-MAX_CUES = 2000
+MAX_TRAINING_DOCUMENTS = 8000
+MAX_CUES = 1000
 
 # The log-likelihood ratio that a cue needs, which few words reach by chance.
 MIN_EVIDENCE = 7.5
 
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
-_EM_STEPS = 60
+_NEWTON_STEPS = 15
+_PRIOR_PRECISION = 0.03
+_TYPICAL_DISTINCT_WORDS = 200
 _NOT_A_WORD = re.compile(r"[^\w ]+")
 
 
 class Cues(NamedTuple):
-    """Starts of words, closed by a space if whole, with the chance of each; `leak` is the chance without any."""
+    """Starts of words, closed by a space if whole, and `weights`: a constant, one for length, and one per start."""
 
     starts: Sequence[str] = ()
-    chances: Sequence[float] = ()
-    leak: float = 0.0
+    weights: Sequence[float] = (0.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -51,95 +54,117 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> "ToxicityModel":
         """Fit the character model on all texts, and the cues on at most `max_documents` with a toxic `label`.
 
-        Without labels there are no cues, and every text scores 0.
+        Without labels there are no cues, and every text scores 0.5.
         """
         characters = fit_character_model(docs)
         with working_tables(docs.sparkSession) as keep:
             restored = cls(characters, Cues()).score(labelled_sample(docs, labels, max_documents))
-            examples = keep(restored.select("label", _word_starts(F.col("restored")).alias("starts")))
-            return cls(characters, _fit_cues(examples))
+            words = restored.select("label", F.array_distinct(words_of(F.col("restored"))).alias("words"))
+            examples = words.select("label", F.size("words").alias("n_words"), _word_starts().alias("starts"))
+            return cls(characters, _fit_cues(keep(examples)))
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add the `restored` words, the `cues` among them, a `score` from 0 to 1, and `predicted`.
 
-        `predicted` is 1 from `threshold` up. A text without cues, a null or empty one included, gets
-        the chance that such a text is toxic. Equal texts get equal scores.
+        `predicted` is 1 from `threshold` up. A null or empty text is scored as one without cues.
+        Equal texts get equal scores.
         """
         costs = docs.sparkSession.sparkContext.broadcast(self.characters.costs)
         rarely_doubled, cues, per_task = self.characters.rarely_doubled, self.cues, []
 
         def judge(texts: pa.Array) -> pa.Array:
             if not per_task:
-                per_task.extend([Restorer(CharacterModel(costs.value, rarely_doubled)), _cue_finder(cues.starts)])
+                per_task.extend([Restorer(CharacterModel(costs.value, rarely_doubled)), _cue_counter(cues.starts)])
             return _judge(texts, *per_task, cues)
 
         judged = text_function(judge, "struct<restored: string, cues: array<string>, score: double>")(whole_text())
         return with_fields(docs, judged).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _judge(texts: pa.Array, restorer: Restorer, find_cues: Callable[[str], list[int]], cues: Cues) -> pa.Array:
+def _judge(texts: pa.Array, restorer: Restorer, count_cues: Callable[[set[str]], Counter], cues: Cues) -> pa.Array:
     restored = [_NOT_A_WORD.sub(" ", restorer.restore(text)) for text in texts.to_pylist()]
-    found = [find_cues(text) for text in restored]
-    harmless = [np.prod([1 - cues.chances[cue] for cue in own], initial=1 - cues.leak) for own in found]
+    constant, by_length, *by_cue = cues.weights
+    found, log_odds = [], []
+    for words in (set(text.split()) for text in restored):
+        counts = sorted(count_cues(words).items())
+        found.append([cues.starts[cue] for cue, _ in counts])
+        evidence = sum(by_cue[cue] * math.sqrt(count) for cue, count in counts)
+        log_odds.append(constant + by_length * _length_feature(len(words)) + evidence)
     return to_struct(
         restored=pa.array(restored, pa.string()),
-        cues=pa.array([[cues.starts[cue] for cue in own] for own in found], pa.list_(pa.string())),
-        score=1 - np.array(harmless, float),
+        cues=pa.array(found, pa.list_(pa.string())),
+        score=_chance(np.array(log_odds, float)),
     )
 
 
-def _cue_finder(starts: Sequence[str]) -> Callable[[str], list[int]]:
+def _cue_counter(starts: Sequence[str]) -> Callable[[set[str]], Counter]:
     if not starts:
-        return lambda text: []
+        return lambda words: Counter()
     automaton = ahocorasick.Automaton()
     for number, start in enumerate(starts):
         automaton.add_word(f" {start}", number)
     automaton.make_automaton()
-    return lambda text: sorted({number for _, number in automaton.iter(f" {text} ")})
+    return lambda words: Counter(number for _, number in automaton.iter(f" {' '.join(words)} "))
 
 
-def _word_starts(text: Column) -> Column:
-    """Everything in a text that could be a cue."""
+def _word_starts() -> Column:
+    """Everything that could be a cue, once for each of the distinct `words` that it starts."""
 
     def starts_of(word: Column) -> Column:
         lengths = F.sequence(F.lit(_SHORTEST_CUE), F.least(F.length(word) + 1, F.lit(_LONGEST_CUE)))
         return F.transform(lengths, lambda length: F.rpad(word, length, " "))
 
-    words = F.filter(F.array_distinct(words_of(text)), lambda word: F.length(word) + 1 >= _SHORTEST_CUE)
-    return F.array_distinct(F.flatten(F.transform(words, starts_of)))
+    return F.flatten(F.transform(F.filter("words", lambda word: F.length(word) + 1 >= _SHORTEST_CUE), starts_of))
 
 
 def _fit_cues(examples: DataFrame) -> Cues:
-    """Choose the word starts that mostly occur in toxic texts, then share out the credit among them."""
+    starts = _choose_cues(examples)
+    present = examples.select("label", "n_words", F.filter("starts", lambda start: start.isin(starts)).alias("cues"))
+    table = present.orderBy(present.columns).toArrow().combine_chunks()
+    features = np.zeros((len(table), 2 + len(starts)))
+    columns = pc.index_in(pc.list_flatten(table["cues"]), pa.array(starts, pa.string())).to_numpy()
+    np.add.at(features, (pc.list_parent_indices(table["cues"]).to_numpy(), 2 + columns), 1)
+    np.sqrt(features, out=features)
+    features[:, 0], features[:, 1] = 1, _length_feature(table["n_words"].to_numpy())
+    return Cues(starts, _fit_logistic(features, table["label"].to_numpy()))
+
+
+def _choose_cues(examples: DataFrame) -> list[str]:
+    """The word starts of two toxic texts or more whose odds of lying in one are four times the usual."""
     n_texts, n_toxic = examples.agg(F.count("*"), F.sum("label")).first()
     if not n_toxic or n_toxic == n_texts:
-        return Cues(leak=(n_toxic or 0) / (n_texts + 1))
+        return []
     toxic, clean, base_rate = F.col("toxic"), F.col("n") - F.col("toxic"), n_toxic / n_texts
     evidence = sum(
         F.when(count > 0, count * F.log(count / (F.col("n") * rate))).otherwise(0)
         for count, rate in ((toxic, base_rate), (clean, 1 - base_rate))
     )
     chosen = (
-        examples.select("label", F.explode("starts").alias("start"))
+        examples.withColumn("toxic_text", F.when(F.col("label") == 1, F.xxhash64("starts")))
+        .select("label", "toxic_text", F.explode("starts").alias("start"))
         .groupBy("start")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-        .where((toxic / F.col("n") > (1 + base_rate) / 2) & (evidence >= MIN_EVIDENCE))
+        .agg(F.expr("count(*) AS n"), F.expr("sum(label) AS toxic"), F.expr("min(toxic_text) < max(toxic_text) AS two"))
+        .where(F.col("two") & (toxic * (1 - base_rate) > 4 * base_rate * clean) & (evidence >= MIN_EVIDENCE))
         .orderBy(evidence.desc(), "start")
         .limit(MAX_CUES)
     )
-    starts = [row["start"] for row in chosen.collect()]
-    present = examples.select("label", F.filter("starts", lambda start: start.isin(starts)).alias("cues"))
-    table = present.orderBy("label", "cues").toArrow()
-    numbers = pc.index_in(pc.list_flatten(table["cues"]), pa.array(starts, pa.string())).to_numpy()
-    per_text = pc.list_value_length(table["cues"]).to_numpy()
-    return Cues(starts, *_fit_noisy_or(numbers, per_text, table["label"].to_numpy(), len(starts)))
-
-
-def _fit_noisy_or(cues: np.ndarray, per_text: np.ndarray, toxic: np.ndarray, n_cues: int) -> tuple[list[float], float]:
-    """The chance of each cue and the leak, by expectation-maximisation. A tenth of a clean text damps each cue."""
-    uses, chances, leak = np.bincount(cues, minlength=n_cues), np.full(n_cues, 0.5), 0.01
-    for _ in range(_EM_STEPS):
-        credit = toxic / np.maximum(1 - (1 - leak) * np.exp(run_sums(np.log1p(-chances)[cues], per_text)), 1e-12)
-        chances = chances * np.bincount(cues, np.repeat(credit, per_text), n_cues) / (uses + 0.1)
-        leak = (leak * credit.sum() + 0.1) / (len(toxic) + 1)
-    return chances.tolist(), float(leak)
+    return [row["start"] for row in chosen.collect()]
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> list[float]:
+    """Ridge logistic regression by Newton's method."""
+    weights = np.zeros(features.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chances = _chance(features @ weights)
+        scaled = features * np.sqrt(chances * (1 - chances) + 1e-4)[:, None]
+        curvature = scaled.T @ scaled + _PRIOR_PRECISION * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, features.T @ (labels - chances) - _PRIOR_PRECISION * weights)
+    return weights.tolist()
+
+
+def _length_feature(n_words: np.ndarray | int) -> np.ndarray:
+    return np.log(n_words / _TYPICAL_DISTINCT_WORDS + 0.1)
+
+
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)

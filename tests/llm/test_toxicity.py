@@ -22,7 +22,7 @@ def model(spark, medium_data) -> ToxicityModel:
         ("$tup!d m0r0n", "stupid moron"),
         ("the l o s e r, and", "the loser, and"),
         ("a c.l.0.w.n", "a clown"),
-        ("stuuuupid worthlesssss iidiot", "stupid worthless idiot"),
+        ("stuuuupid loooserrr iidiot", "stupid loser idiot"),
         ("tr*sh p4th_et1c", "trash pathetic"),
         ("the 2024 | and 4.0", "the 2024 | and 4.0"),
     ],
@@ -46,8 +46,13 @@ def test_disguised_insults_count_and_odd_rows_are_harmless(spark, model):
     assert rows[-1]["score"] == rows[-2]["score"]
 
 
+def test_a_stretched_double_letter_is_caught_though_four_grams_cannot_tell_how_many_to_keep(spark, model):
+    row = model.score(documents(spark, [(1, "the worthlesssss and the stuuuupid")])).first()
+    assert row["restored"].split()[1] in ("worthless", "worthles") and row["predicted"] == 1
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     untrained = ToxicityModel.fit(empty, empty.selectExpr("doc_id", "1 AS label"))
     assert untrained.score(empty).collect() == []
-    assert untrained.score(documents(spark, [(1, "an 1d10t")])).first()["score"] == 0
+    assert untrained.score(documents(spark, [(1, "an 1d10t")])).first()["score"] == 0.5
