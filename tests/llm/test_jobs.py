@@ -14,7 +14,11 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture(scope="module")
 def texts(small_data) -> dict[int, str]:
-    table = pq.read_table(f"{small_data}/documents.parquet")
+    return texts_in(small_data)
+
+
+def texts_in(data_dir: str) -> dict[int, str]:
+    table = pq.read_table(f"{data_dir}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
@@ -49,8 +53,8 @@ def test_repeated_byte_report(spark, small_data, texts):
     assert bag(jobs.repeated_byte_report(spark, small_data).collect()) == bag(expected)
 
 
-def test_secret_report(spark, small_data, texts):
-    rows = jobs.secret_report(spark, small_data).collect()
+def test_secret_report(spark, medium_data):
+    rows, texts = jobs.secret_report(spark, medium_data).collect(), texts_in(medium_data)
     assert len(rows) == len(texts) and any(row["n_assign"] for row in rows)
     for row in rows:
         runs = [match for match in re.finditer("[0-9a-f]+", texts[row["doc_id"]]) if len(match[0]) >= 16]
