@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.llm import bpe, packing, pii, quality, secret_scan
-from reelsift.llm.corpus import read_documents, read_labels, whole_text, words_of
+from reelsift.llm.corpus import read_documents, read_labels, whole_text
 from reelsift.llm.jaccard_join import similarity_classes
 from reelsift.llm.substring_dedup import remove_repeated_words
 from reelsift.llm.suffix_array_dedup import remove_repeated_bytes
@@ -71,12 +71,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a repeated run of 35, and a digest of the others."""
     deduplicated = remove_repeated_words(read_documents(spark, data_dir), min_words=35)
-    return deduplicated.select("doc_id", "n_words", words_of(F.col("kept_text")).alias("kept")).select(
-        "doc_id",
-        "n_words",
-        (F.col("n_words") - F.size("kept")).alias("n_removed"),
-        F.sha2(F.array_join("kept", " "), 256).alias("kept_sha256"),
-    )
+    spaced = F.regexp_replace("kept_text", r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<! ))", " ")
+    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ MAX_ROUTE_PASSAGES = 1000
 
 _SITES = "array<struct<route: long, start: int, end: int, periodic: boolean>>"
 _BYTE_HASHES = scramble(np.arange(256))
-_SLICE_BYTES = 256 << 10
+_SLICE_BYTES = 96 << 10
 
 
 class Units(NamedTuple):
@@ -177,13 +177,13 @@ def reference_shards(sites: DataFrame, shard: Column, *aggregates: Column) -> Da
     )
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The bytes of `text` outside ascending, disjoint `spans`."""
+def cut_function(describe: Callable[[pa.Array, pa.Array], pa.Array], returns: str) -> Column:
+    """`describe(texts, kept)` of each row's text and the bytes of it that lie outside its `spans`."""
 
-    def remaining_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_remove(texts[part], spans[part]) for part in slices(texts)])
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.concat_arrays([describe(texts[part], _remove(texts[part], spans[part])) for part in slices(texts)])
 
-    return F.arrow_udf(remaining_bytes, "binary").asNondeterministic()(text, spans)
+    return F.arrow_udf(cut, returns).asNondeterministic()(whole_text(), "spans")
 
 
 def _sites_on_shared_routes(routed: DataFrame, keep: Materializer) -> DataFrame:

@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsift.llm.corpus import whole_text, words_of
-from reelsift.llm.passages import SPANS, Candidates, Windows, find_repeats, reference_shards, without_spans, word_units
+from reelsift.llm.corpus import with_fields
+from reelsift.llm.passages import SPANS, Candidates, Windows, cut_function, find_repeats, reference_shards, word_units
 from reelsift.llm.suffix_automaton import SuffixAutomaton
+from reelsift.llm.text_arrays import count_words, to_struct
 from reelsift.operators.batches import Batches, map_batches
 from reelsift.sources.workspace import Materializer
 
@@ -35,9 +36,9 @@ _MAX_BROADCAST_ROUTES = 10_000
 def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Remove every word in a run of `min_words` words that also starts elsewhere, in any document.
 
-    Adds `spans` (the removed ranges, in UTF-8 bytes), `kept_text` (with its white space unchanged)
-    and `n_words`, the count before removal. All occurrences go, the first included, and runs are
-    judged on the input. A null text counts as empty, and a text with fewer words stays whole.
+    Adds `spans` (the removed ranges, in UTF-8 bytes), `kept_text` (with its white space unchanged),
+    and the word counts `n_words` and `n_removed`. All occurrences go, the first included, and runs
+    are judged on the input. A null text counts as empty, and a text with fewer words stays whole.
     Repeated rows are copies of each other, whatever their ids.
     """
     windows = Windows(word_units, min_words, anchor=max(1, min_words * 2 // 5))
@@ -49,10 +50,13 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         matched = rare.join(keep(_stream_in_place(shards, windows)), ["route", "passage_id"])
         return _stream_through_broadcast(common, windows).unionByName(matched.select("key", "start", "spans"))
 
-    kept_text = without_spans(whole_text(), F.col("spans")).cast("string")
-    return find_repeats(docs, windows, match).withColumns(
-        {"kept_text": kept_text, "n_words": F.size(words_of(whole_text())).cast("long")}
-    )
+    remainder = cut_function(_remainder, "struct<kept_text: string, n_words: long, n_removed: long>")
+    return with_fields(find_repeats(docs, windows, match), remainder)
+
+
+def _remainder(texts: pa.Array, kept: pa.Array) -> pa.Array:
+    n_words = count_words(texts)
+    return to_struct(kept_text=kept.view(pa.string()), n_words=n_words, n_removed=n_words - count_words(kept))
 
 
 def _busiest_routes(routes: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.llm.corpus import whole_text
-from reelsift.llm.passages import SPANS, Candidates, Windows, byte_units, find_repeats, reference_shards, without_spans
+from reelsift.llm.passages import SPANS, Candidates, Windows, byte_units, cut_function, find_repeats, reference_shards
 from reelsift.llm.suffix_array import SuffixArray
 from reelsift.llm.text_arrays import byte_lengths, joined_bytes
 from reelsift.sources.workspace import Materializer
@@ -51,7 +50,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, keep_firs
         return candidates.sites.join(matched, ["route", "passage_id"]).select("key", "start", spans.alias("spans"))
 
     marked = find_repeats(docs, windows, match, keep_first)
-    return marked.withColumn("kept_bytes", without_spans(whole_text(), F.col("spans")))
+    return marked.withColumn("kept_bytes", cut_function(lambda texts, kept: kept, "binary"))
 
 
 def _place_in_corpus() -> Column:

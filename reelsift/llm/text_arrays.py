@@ -73,12 +73,8 @@ def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 def split_words(texts: pa.Array) -> Words:
     """Find the maximal runs of bytes other than ASCII white space in each text."""
-    data, lengths = joined_bytes(texts), byte_lengths(texts)
-    text_ends = np.cumsum(lengths)
-    in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
-    joins_previous = np.zeros(len(data) + 1, bool)
-    joins_previous[1:-1] = in_word[1:] & in_word[:-1]
-    joins_previous[text_ends] = False
+    data, text_ends = joined_bytes(texts), np.cumsum(byte_lengths(texts))
+    in_word, joins_previous = _word_bytes(data, text_ends)
     starts = np.flatnonzero(in_word & ~joins_previous[:-1])
     ends = np.flatnonzero(in_word & ~joins_previous[1:]) + 1
     encoded = to_binary(data[in_word], ends - starts).dictionary_encode()
@@ -86,6 +82,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(counts, starts, ends, encoded.indices.to_numpy(), encoded.dictionary)
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    text_ends = np.cumsum(byte_lengths(texts))
+    in_word, joins_previous = _word_bytes(joined_bytes(texts), text_ends)
+    return np.diff(np.searchsorted(np.flatnonzero(in_word & ~joins_previous[:-1]), text_ends), prepend=0)
+
+
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each consecutive run of rows of `values`; 0 for an empty run."""
     sums = np.zeros((len(lengths), *values.shape[1:]), np.result_type(values, np.int64))
@@ -129,6 +131,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return fold_windows(hashes, width, _chain)
 
 
+def _word_bytes(data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes lie in a word, and which places, the end included, continue the word before them."""
+    in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
+    joins_previous = np.zeros(len(data) + 1, bool)
+    joins_previous[1:-1] = in_word[1:] & in_word[:-1]
+    joins_previous[text_ends] = False
+    return in_word, joins_previous
+
+
 def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     chained = left * _MIX_1
     chained += right
