@@ -7,20 +7,24 @@ Each task cuts its texts into words and encodes only the distinct ones, in one w
 import json
 import os
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelsift.kernels.arrays import to_lists
 from reelsift.llm.bpe_trie import MergeTable, WordTrie
-from reelsift.llm.bpe_words import BATCH_BYTES, encode_by_words
+from reelsift.llm.bpe_words import encode_by_words
 from reelsift.llm.corpus import whole_text
-from reelsift.llm.text_arrays import byte_lengths, joined_bytes, run_sums, text_function, to_binary
+from reelsift.llm.text_arrays import byte_lengths, joined_bytes, run_sums, to_binary
+from reelsift.operators.batches import Batches, map_batches
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -50,22 +54,33 @@ class Vocabulary:
         return cls([by_id.get(number, b"") for number in range(max(by_id) + 1)], merges, specials)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `ids`, the tokens of each whole text, without truncation, padding or added tokens.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), round_trip: bool = False
+) -> DataFrame:
+    """The columns in `keep` with `ids`, the tokens of each whole text, without truncation, padding or added tokens.
 
-    A null or empty text has no ids. A special token that is spelled out in a text becomes its id.
+    With `round_trip`, the same task also decodes the ids, as `decode` would. A null text becomes an
+    empty one, which has no ids. A special token that is spelled out in a text becomes its id.
     Repeated rows each get their own result.
     """
     table = MergeTable.of(vocabulary.token_bytes, vocabulary.merges)
     shared, specials = docs.sparkSession.sparkContext.broadcast(tuple(table)), vocabulary.specials
+    spellings = _broadcast_spellings(docs, vocabulary)
 
     def walk_trie(words: pa.Array) -> pa.Array:
         order = pc.sort_indices(words).to_numpy()
         trie = WordTrie(words.take(order).to_numpy(zero_copy_only=False))
         return to_lists(*trie.encode(MergeTable(*shared.value))).take(np.argsort(order))
 
-    token_ids = text_function(lambda texts: encode_by_words(texts, walk_trie, specials), "array<int>", BATCH_BYTES)
-    return docs.withColumn("ids", token_ids(whole_text()))
+    def tokenize(batches: Batches) -> Batches:
+        for rows, ids in encode_by_words(batches, walk_trie, specials):
+            encoded = rows.select(keep).append_column("ids", ids)
+            yield encoded.append_column("decoded", _decode_lists(ids, spellings.value)) if round_trip else encoded
+
+    keep = [name for name in keep if name not in ("ids", "decoded")]
+    texts = docs.select(*(name for name in keep if name != "text"), whole_text().alias("text"))
+    added = StructType.fromDDL("ids array<int>, decoded string" if round_trip else "ids array<int>")
+    return map_batches(texts, tokenize, StructType([*texts.select(keep).schema, *added]))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -74,15 +89,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are not valid
     UTF-8 become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.token_bytes, b""], pa.binary()))
+    spellings = _broadcast_spellings(rows, vocabulary)
 
     def decoded_text(ids: pa.Array) -> pa.Array:
         parts = (ids[start : start + _DECODE_ROWS] for start in range(0, len(ids) or 1, _DECODE_ROWS))
-        return pa.concat_arrays([_decode_lists(part, shared.value) for part in parts])
+        return pa.concat_arrays([_decode_lists(part, spellings.value) for part in parts])
 
     return rows.withColumn("decoded", F.arrow_udf(decoded_text, "string")("ids"))
 
 
+def _broadcast_spellings(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """The bytes of each id, and last an empty entry for unknown ids."""
+    return rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary.token_bytes, b""], pa.binary()))
+
+
 def _decode_lists(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(token_bytes) - 1
     tokens = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))

@@ -1,6 +1,7 @@
 """Cutting texts into the words that byte-level BPE merges stay within, so that each is encoded once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,13 @@ from tokenizers import Regex, pre_tokenizers
 
 from reelsift.kernels.arrays import to_lists
 from reelsift.llm.text_arrays import byte_lengths, joined_bytes, run_sums, slices, to_binary
+from reelsift.operators.batches import Batches
 
 # The word pattern of byte-level BPE.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# How much text to hand to `encode_by_words` at once. More of it has fewer distinct words per byte.
-BATCH_BYTES = 48 << 20
+# The text whose distinct words are encoded together. More of it has fewer distinct words per byte.
+_BATCH_BYTES = 48 << 20
 
 _BYTE_VALUES = np.arange(256)
 _CAN_END_SPACE = np.isin(_BYTE_VALUES, [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
@@ -24,28 +26,38 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in _BYTE_VALUES])
 WordEncoder = Callable[[pa.Array], pa.Array]
 
 
-def encode_by_words(texts: pa.Array, encode_words: WordEncoder, specials: dict[str, int]) -> pa.Array:
-    """The ids of each text. `encode_words` turns the distinct words, as bytes, into lists of ids.
+def encode_by_words(
+    batches: Batches, encode_words: WordEncoder, specials: dict[str, int]
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """A few rows at a time, with the ids of each `text`. `encode_words` turns distinct words, as bytes, into ids.
 
     Texts are first cut into chunks at places that no word can span, which needs no regular
     expression. Only the distinct chunks are then cut into words.
     """
-    chunks, places, counts = _distinct_chunks(texts)
-    if not len(chunks):
-        return pa.array([[]] * len(texts), pa.list_(pa.int32()))
+    for batch in (whole[part] for whole in batches for part in slices(whole["text"], _BATCH_BYTES)):
+        parts = [batch[part] for part in slices(batch["text"])]
+        chunks, places, counts = _distinct_chunks([part["text"] for part in parts])
+        chunk_ids = _encode_chunks(chunks, encode_words, specials)
+        for part, own_places, own_counts in zip(parts, places, counts):
+            yield part, _concatenate(chunk_ids, own_places, own_counts)
+
+
+def _distinct_chunks(parts: list[pa.Array]) -> tuple[pa.Array, Iterator[pa.Array], tuple[np.ndarray, ...]]:
+    """The distinct chunks; and for each array of texts, which ones it holds and how many each text has."""
+    chunks, counts = zip(*map(_cut_into_chunks, parts))
+    encoded = pa.chunked_array([*chunks, pa.array([b" "])]).dictionary_encode()
+    places, firsts = pa.chunked_array([part.indices for part in encoded.chunks]), np.cumsum([0, *map(len, chunks)])
+    own_places = (places[first:last].combine_chunks() for first, last in pairwise(firsts))
+    return encoded.chunk(0).dictionary, own_places, counts
+
+
+def _encode_chunks(chunks: pa.Array, encode_words: WordEncoder, specials: dict[str, int]) -> pa.Array:
     words_by_chunk = _cut_into_words(chunks, specials)
     words = words_by_chunk.flatten().dictionary_encode()
+    # Arrow would hold on to the hash tables behind both dictionaries while Python needs memory of its own.
+    pa.default_memory_pool().release_unused()
     word_ids = _with_specials(words.dictionary, encode_words(words.dictionary), specials)
-    chunk_ids = _concatenate(word_ids, words.indices, words_by_chunk.value_lengths().to_numpy())
-    return pa.concat_arrays([_concatenate(chunk_ids, *part) for part in zip(places, counts)])
-
-
-def _distinct_chunks(texts: pa.Array) -> tuple[pa.Array, list[pa.Array], tuple[np.ndarray, ...]]:
-    """The distinct chunks; and for each slice of texts, which ones it holds and how many each text has."""
-    chunks, counts = zip(*(_cut_into_chunks(texts[part]) for part in slices(texts)))
-    encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
-    firsts = np.cumsum([0, *map(len, chunks)])
-    return encoded.dictionary, [encoded.indices[first:last] for first, last in zip(firsts, firsts[1:])], counts
+    return _concatenate(word_ids, words.indices, words_by_chunk.value_lengths().to_numpy())
 
 
 def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

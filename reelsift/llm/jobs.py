@@ -17,8 +17,7 @@ from reelsift.llm.toxicity import ToxicityModel
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every text, and give its token count and digests of its ids and of the decoded text."""
     vocabulary = bpe.Vocabulary.load(tokenizer_file)
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary).select("doc_id", "ids")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(read_documents(spark, data_dir), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -18,9 +18,9 @@ from tokenizers import Tokenizer, models
 
 from reelsift.kernels.arrays import places_in_runs, to_lists
 from reelsift.llm.bpe import Vocabulary
-from reelsift.llm.bpe_words import BATCH_BYTES, encode_by_words
+from reelsift.llm.bpe_words import encode_by_words
 from reelsift.llm.corpus import unused_name, whole_text
-from reelsift.llm.text_arrays import byte_lengths, joined_bytes, slices, to_binary
+from reelsift.llm.text_arrays import byte_lengths, joined_bytes, to_binary
 from reelsift.operators.batches import Batches, map_batches
 from reelsift.sources.workspace import materialize
 
@@ -45,10 +45,8 @@ def cut_pieces(
     shared, specials = docs.sparkSession.sparkContext.broadcast(_word_tokenizer(vocabulary)), vocabulary.specials
 
     def cut(batches: Batches) -> Batches:
-        for batch in (whole[part] for whole in batches for part in slices(whole["text"], BATCH_BYTES)):
-            ids = encode_by_words(batch["text"], partial(_encode_words, shared.value), specials)
-            for part in slices(batch["text"]):
-                yield _cut_lists(batch["doc_id"][part], ids[part], capacity, separator)
+        for rows, ids in encode_by_words(batches, partial(_encode_words, shared.value), specials):
+            yield _cut_lists(rows["doc_id"], ids, capacity, separator)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, tokens binary")

@@ -18,7 +18,8 @@ _PARTS = [
 def test_ids_and_decoding_equal_the_tokenizers_library(spark, vocabulary, tokenizer):
     chooser = random.Random(1)
     docs = odd_docs() + [(n, "".join(chooser.choices(_PARTS, k=chooser.randrange(40)))) for n in range(3000)]
-    rows = bpe.decode(bpe.encode(documents(spark, docs), vocabulary), vocabulary).toArrow().to_pylist()
+    encoded = bpe.encode(documents(spark, docs), vocabulary, keep=["doc_id", "text", "key", "ids"])
+    rows = bpe.decode(encoded, vocabulary).toArrow().to_pylist()
     assert len(rows) == len(docs)
     for row in rows:
         assert row["ids"] == tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, repr(row["text"])
