@@ -1,8 +1,9 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), as built-in column expressions.
 
-A k-mer, here `k` bytes of UTF-8, is an anchor when the least of its inner `s`-byte substrings, by
-hash, is its first or its last. That depends on the k-mer alone, so an edit elsewhere never changes
-it. About two in `k - s + 1` k-mers are anchors, and two texts that share `2k - s` bytes share one.
+The symbols of a text are its words. A k-mer, a run of `k` of them, is an anchor when the least of
+its inner runs of `s`, by hash, is its first or its last. That depends on the k-mer alone, so an edit
+elsewhere never changes it. About two in `k - s + 1` k-mers are anchors, and two texts that share
+`2k - s` words share one.
 """
 
 from collections.abc import Callable
@@ -12,41 +13,44 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.corpus import whole_text
 
-KMER_BYTES = 32
-SMER_BYTES = 6
+KMER_WORDS = 8
+SMER_WORDS = 2
 
-# Anchors need no context, so a long text is worked through in blocks of this many k-mers.
-_BLOCK = 4096
+# Thai, Chinese and Japanese are written without spaces, so each of their characters counts as a word.
+_UNSPACED = r"\u0E00-\u0E7F\u3040-\u9FFF"
+_SYMBOL = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 
-def fingerprint(docs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BYTES) -> DataFrame:
-    """Add each text's `anchors`, and `fingerprint`, the same as a string. Equal texts get equal ones.
+def fingerprint(docs: DataFrame, k: int = KMER_WORDS, s: int = SMER_WORDS) -> DataFrame:
+    """Add each text's `anchors`, and `fingerprint`, the same as a string. Texts with equal words get equal ones.
 
-    A null text counts as empty. A text without a closed syncmer, such as one under `k` bytes, is its
-    own single anchor. An edge that ties for the least substring counts as holding it.
+    A null text counts as empty. A text without a closed syncmer, such as one under `k` words, is its
+    own single anchor. An edge that ties for the least inner run counts as holding it.
     """
     return docs.withColumn("anchors", anchors(whole_text(), k, s)).withColumn("fingerprint", spelled(F.col("anchors")))
 
 
-def anchors(text: Column, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
-    """The closed syncmers of a text in order, each as its byte `position` from 0 and a 32-bit `hash`."""
-    if not 0 < s < k:
-        raise ValueError("the inner substrings must be shorter than the k-mers, and not empty")
+def anchors(text: Column, k: int = KMER_WORDS, s: int = SMER_WORDS) -> Column:
+    """The closed syncmers of a text in order, each as its `position` in words from 0 and a 32-bit `hash`."""
+    if not 0 < s < k - 1:
+        raise ValueError("an inner run needs one word at least, and two fewer than a k-mer at most")
+    reach = k - s
 
-    def of_block(block: Column, origin: Column) -> Column:
-        inner = F.transform(F.sequence(F.lit(1), F.length(block) - s + 1), lambda at: F.hash(F.substring(block, at, s)))
-        starts = _let(inner, lambda hashes: _closed_starts(hashes, k - s))
-        return F.transform(starts, lambda at: _anchor(origin + at, F.substring(block, at + 1, k)))
+    def of_inner_hashes(hashes: Column) -> Column:
+        def is_closed(at: Column) -> Column:
+            between = [hashes[at + step] for step in range(1, reach)]
+            return F.least(hashes[at], hashes[at + reach]) <= (F.least(*between) if reach > 2 else between[0])
 
-    def of_bytes(data: Column) -> Column:
-        def from_origin(origin: Column) -> Column:
-            return _let(F.substring(data, origin + 1, _BLOCK + k - 1), lambda block: of_block(block, origin))
+        starts = F.filter(F.sequence(F.lit(0), F.size(hashes) - reach - 1), is_closed)
+        return F.transform(starts, lambda at: _anchor(at, *(hashes[at + step] for step in [*range(0, reach, s), reach])))
 
-        origins = F.sequence(F.lit(0), F.length(data) - k, F.lit(_BLOCK))
-        found = F.when(F.length(data) >= k, F.flatten(F.transform(origins, from_origin)))
-        return _let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(F.array(_anchor(F.lit(0), data))))
+    def of_words(words: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(words) - s)
+        inner = F.transform(places, lambda at: F.hash(words[at], *(words[at + step] for step in range(1, s))))
+        found, whole = F.when(F.size(words) >= k, _let(inner, of_inner_hashes)), F.array(_anchor(F.lit(0), words))
+        return _let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
 
-    return _let(F.coalesce(text, F.lit("")).cast("binary"), of_bytes)
+    return _let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SYMBOL), 0), of_words)
 
 
 def spelled(anchors: Column) -> Column:
@@ -75,9 +79,8 @@ def matching_positions(left: Column, right: Column) -> Column:
     """
 
     def tagged(anchors: Column, side: int) -> Column:
-        return F.transform(
-            anchors, lambda one: F.struct(one["hash"].alias("hash"), F.lit(side).alias("side"), one["position"].alias("at"))
-        )
+        tag = F.lit(side).alias("side")
+        return F.transform(anchors, lambda one: F.struct(one["hash"].alias("hash"), tag, one["position"].alias("at")))
 
     def pairs(both: Column) -> Column:
         def pair(one: Column, place: Column) -> Column:
@@ -91,17 +94,8 @@ def matching_positions(left: Column, right: Column) -> Column:
     return _let(F.sort_array(F.concat(tagged(left, 0), tagged(right, 1))), pairs)
 
 
-def _closed_starts(hashes: Column, reach: int) -> Column:
-    """The places from which the least of `reach + 1` hashes is the first or the last."""
-
-    def is_closed(at: Column) -> Column:
-        return F.least(hashes[at], hashes[at + reach]) == F.array_min(F.slice(hashes, at + 1, reach + 1))
-
-    return F.filter(F.sequence(F.lit(0), F.size(hashes) - reach - 1), is_closed)
-
-
-def _anchor(position: Column, content: Column) -> Column:
-    return F.struct(position.alias("position"), F.hash(content).alias("hash"))
+def _anchor(position: Column, *content: Column) -> Column:
+    return F.struct(position.alias("position"), F.hash(*content).alias("hash"))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

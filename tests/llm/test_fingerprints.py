@@ -1,15 +1,15 @@
 from pyspark.sql import functions as F
 
 from reelsift.llm import fingerprints
-from tests.llm.samples import documents, odd_docs, prose
+from tests.llm.samples import documents, odd_docs, prose, words
 
-K, S = fingerprints.KMER_BYTES, fingerprints.SMER_BYTES
+K, S = fingerprints.KMER_WORDS, fingerprints.SMER_WORDS
 
 
-def test_anchors_are_the_closed_syncmers_across_blocks(spark):
-    text = prose(1, 1100) + "z" * 50
-    data = text.encode()
-    smers = spark.createDataFrame([(data[start : start + S],) for start in range(len(data) - S + 1)], "smer binary")
+def test_anchors_are_the_closed_syncmers(spark):
+    text = prose(1, 600) + " la" * 20 + " 春夏秋冬"
+    data = [*words(text)[:-1], *"春夏秋冬"]
+    smers = spark.createDataFrame([(data[at : at + S],) for at in range(len(data) - S + 1)], "smer array<string>")
     hashes = [row[0] for row in smers.select(F.hash("smer")).collect()]
     inner = [hashes[start : start + K - S + 1] for start in range(len(data) - K + 1)]
     expected = [start for start, own in enumerate(inner) if min(own) in (own[0], own[-1])]
@@ -25,12 +25,12 @@ def test_a_shared_passage_is_found_at_its_shift(spark):
         fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.matching_positions(F.col("a"), F.col("b"))
     ).collect()
     assert same[0] == 1 and 0.4 < shifted[0] < 0.6 and tuple(unrelated) == (0, [])
-    assert shifted[1] == [(left, left + len(intro.encode())) for left, _ in same[1]] != []
+    assert shifted[1] == [(left, left + 200) for left, _ in same[1]] != []
 
 
 def test_odd_rows_use_built_ins_only(spark):
     result = fingerprints.fingerprint(documents(spark, odd_docs()).repartition(2))
-    pairs = [(row["text"] or "", row["fingerprint"]) for row in result.select("text", "fingerprint").collect()]
+    pairs = [(tuple(words(row["text"])), row["fingerprint"]) for row in result.select("text", "fingerprint").collect()]
     texts, prints = zip(*pairs)
     assert len(pairs) == len(odd_docs()) and all(prints)
     assert len(set(texts)) == len(set(prints)) == len(set(pairs))
