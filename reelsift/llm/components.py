@@ -16,8 +16,8 @@ def connected_components(links: DataFrame, keep: Materializer) -> DataFrame:
     while not _only_stars(links):
         raised = _with_least_parent(links, "parent").select("node", F.coalesce("least", "parent").alias("parent"))
         sibling = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-        gathered = _with_least_parent(keep(raised), "node").select(sibling.alias("node"), F.col("least").alias("parent"))
-        links = keep(gathered.distinct())
+        gathered = _with_least_parent(keep(raised), "node")
+        links = keep(gathered.select(sibling.alias("node"), F.col("least").alias("parent")).distinct())
     return links
 
 

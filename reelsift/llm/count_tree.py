@@ -5,7 +5,7 @@ at most the summed minima of their coordinates, and the upper corner of a box bo
 point inside.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -55,6 +55,17 @@ def reaches(overlap: np.ndarray | int, size: int, other_size: np.ndarray | int,
     return overlap * threshold.denominator >= threshold.numerator * (size + other_size - overlap)
 
 
+def similar_sets(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int, float]]:
+    """Every pair of sorted sets that reaches `threshold`, the earlier first, with its similarity."""
+    tree = CountTree(sets)
+    for probe, tokens in enumerate(sets):
+        found = tree.candidates(probe, threshold)
+        for other in found[found < probe]:
+            overlap = _overlap(tokens, sets[other])
+            if reaches(overlap, len(tokens), len(sets[other]), threshold):
+                yield other, probe, overlap / (len(tokens) + len(sets[other]) - overlap)
+
+
 def merge_similar(sets: Sequence[np.ndarray], classes: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The `classes` of sorted sets after merging those of every similar pair. The lesser name stays.
 
@@ -68,9 +79,12 @@ def merge_similar(sets: Sequence[np.ndarray], classes: np.ndarray, threshold: Fr
         found = found[(found < probe) & (classes[found] != classes[probe])]
         while len(found):
             other, found = found[0], found[1:]
-            overlap = np.count_nonzero(sets[other].take(np.searchsorted(sets[other], tokens), mode="clip") == tokens)
-            if reaches(overlap, len(tokens), len(sets[other]), threshold):
+            if reaches(_overlap(tokens, sets[other]), len(tokens), len(sets[other]), threshold):
                 lesser, greater = sorted(classes[[probe, other]])
                 classes[classes == greater] = lesser
                 found = found[classes[found] != lesser]
     return classes
+
+
+def _overlap(tokens: np.ndarray, others: np.ndarray) -> int:
+    return np.count_nonzero(others.take(np.searchsorted(others, tokens), mode="clip") == tokens)

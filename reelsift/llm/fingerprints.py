@@ -35,6 +35,7 @@ def anchors(text: Column, k: int = KMER_WORDS, s: int = SMER_WORDS) -> Column:
     if not 0 < s < k - 1:
         raise ValueError("an inner run needs one word at least, and two fewer than a k-mer at most")
     reach = k - s
+    tiling = [*range(0, reach, s), reach]
 
     def of_inner_hashes(hashes: Column) -> Column:
         def is_closed(at: Column) -> Column:
@@ -42,7 +43,7 @@ def anchors(text: Column, k: int = KMER_WORDS, s: int = SMER_WORDS) -> Column:
             return F.least(hashes[at], hashes[at + reach]) <= (F.least(*between) if reach > 2 else between[0])
 
         starts = F.filter(F.sequence(F.lit(0), F.size(hashes) - reach - 1), is_closed)
-        return F.transform(starts, lambda at: _anchor(at, *(hashes[at + step] for step in [*range(0, reach, s), reach])))
+        return F.transform(starts, lambda at: _anchor(at, *(hashes[at + step] for step in tiling)))
 
     def of_words(words: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(words) - s)

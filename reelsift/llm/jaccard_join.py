@@ -14,6 +14,7 @@ Shingles are compared by 64-bit hashes.
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from reelsift.kernels.arrays import run_starts, to_lists
 from reelsift.llm.components import connected_components
 from reelsift.llm.corpus import fetch_texts, text_key, unused_name, whole_text
-from reelsift.llm.count_tree import merge_similar
+from reelsift.llm.count_tree import merge_similar, similar_sets
 from reelsift.llm.text_arrays import run_sums, split_words, text_function, to_struct, window_hashes
 from reelsift.sources.workspace import Materializer, materialize, working_tables
 
@@ -40,6 +41,26 @@ BLOCK_SHINGLES = 1 << 20
 _SIEVE_MARGIN = 1.6
 
 
+class Links(NamedTuple):
+    """A join in which the least id among the copies of a text represents them all.
+
+    `pairs` has `doc_id`, `other_id` and `similarity`, and `membership` each row's `representative_id`.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
+class _Layout(NamedTuple):
+    """All `rows`; the distinct `texts` with a word; the `sets` of those that may link; and their cells' `members`."""
+
+    rows: DataFrame
+    texts: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    threshold: Fraction
+
+
 def similarity_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, and `component_id`, the least id that links reach.
 
@@ -61,11 +82,35 @@ def drop_near_duplicates(
     both any one stays. Wordless texts are no copies of each other unless their ids are equal too.
     """
     name = unused_name(docs, "identity")
-    identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key().alias("key"))
+    identity = _identity(text_key())
     heads = _classify(docs, shingle_words, threshold).select(F.col("head").alias(name)).distinct()
     return docs.withColumn(name, identity).dropDuplicates([name]).join(heads, name, "left_semi").drop(name)
 
 
+def similar_pairs(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> Links:
+    """Every link of `similarity_classes` between two different texts.
+
+    A group of near copies has a link for each pair of them, so where groups are large, ask for the classes.
+    """
+    with working_tables(docs.sparkSession) as keep:
+        rows, texts, sets, members, exact = _lay_out(docs, shingle_words, threshold, keep)
+
+        def join(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("doc_id", "ascending"), ("node", "ascending")])
+            found = np.array(list(similar_sets(tile["shingles"].to_numpy(), exact)), "i8, i8, f8")
+            ends = [tile[name].take(found[end]) for name in ("node", "doc_id") for end in ("f0", "f1")]
+            return pa.table([*ends, found["f2"]], ["node", "other", "doc_id", "other_id", "similarity"])
+
+        size = F.col("size")
+        tiles = _pair_blocks(members, _block(size, 3), size, size).select("cell", "tile", "node")
+        filled = tiles.join(sets.select("node", F.col("doc_id").cast("long"), "shingles"), "node")
+        schema = "node long, other long, doc_id long, other_id long, similarity double"
+        pairs = filled.groupBy("cell", "tile").applyInArrow(join, schema).distinct().drop("node", "other")
+        represented = rows.join(texts.selectExpr("key", "doc_id AS first_id"), "key", "left")
+        membership = represented.selectExpr("doc_id", "coalesce(first_id, doc_id) AS representative_id")
+        return Links(materialize(pairs), materialize(membership))
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
     """The sorted distinct shingle hashes of each text."""
     words = split_words(pc.ascii_lower(texts))
@@ -83,31 +128,38 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _classify(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Each row's `doc_id` and `n_shingles`, with the `head` of its class: its first row's id and text key."""
+    with working_tables(docs.sparkSession) as keep:
+        rows, texts, sets, members, exact = _lay_out(docs, shingle_words, threshold, keep)
+        nodes = keep(_with_component(sets.select("node", "key", "doc_id"), _connect(members, sets, exact, keep)))
+        identity = _identity(F.col("key"))
+        heads = keep(nodes.groupBy("component").agg(F.min(identity).alias("head")))
+        linked, head = nodes.join(heads, "component").select("key", "head"), F.coalesce("head", identity).alias("head")
+        by_text = keep(texts.join(linked, "key", "left").select("key", head))
+        return materialize(rows.join(by_text, "key", "left").select("doc_id", "n_shingles", head))
+
+
+def _identity(key: Column) -> Column:
+    """Tells rows apart, and orders them by id with nulls last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", key.alias("key"))
+
+
+def _lay_out(docs: DataFrame, shingle_words: int, threshold: float, keep: Materializer) -> _Layout:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word at least, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    with working_tables(docs.sparkSession) as keep:
-        sketch = partial(_sketch, shingle_words=shingle_words, share=_SIEVE_MARGIN * (1 - threshold))
-        sketched = text_function(sketch, "struct<n_shingles: long, tested: array<long>>")(whole_text())
-        rows = keep(
-            docs.select("doc_id", text_key().alias("key"), sketched.alias("sketch")).select("doc_id", "key", "sketch.*")
-        )
-        texts = keep(rows.where("n_shingles > 0").groupBy("key", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
-        shingles = text_function(partial(shingle_sets, shingle_words=shingle_words), "array<long>")(F.col("text"))
-        sets = keep(
-            fetch_texts(docs, keep(_sieve(texts, rows, exact)))
-            .withColumns({"shingles": shingles, "node": F.monotonically_increasing_id()})
-            .drop("text")
-        )
-        stars = _connect(_cells(sets, exact, keep), sets, exact, keep)
-
-        identity = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")
-        members = keep(_with_component(sets.select("node", "key", "doc_id"), stars))
-        heads = keep(members.groupBy("component").agg(F.min(identity).alias("head")))
-        linked = members.join(heads, "component").select("key", "head")
-        by_text = keep(texts.join(linked, "key", "left").select("key", F.coalesce("head", identity).alias("head")))
-        head = F.coalesce("head", identity).alias("head")
-        return materialize(rows.join(by_text, "key", "left").select("doc_id", "n_shingles", head))
+    sketch = partial(_sketch, shingle_words=shingle_words, share=_SIEVE_MARGIN * (1 - threshold))
+    sketched = text_function(sketch, "struct<n_shingles: long, tested: array<long>>")(whole_text()).alias("sketch")
+    rows = keep(docs.select("doc_id", text_key().alias("key"), sketched).select("doc_id", "key", "sketch.*"))
+    texts = keep(rows.where("n_shingles > 0").groupBy("key", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+    shingles = text_function(partial(shingle_sets, shingle_words=shingle_words), "array<long>")(F.col("text"))
+    sets = keep(
+        fetch_texts(docs, keep(_sieve(texts, rows, exact)))
+        .withColumns({"shingles": shingles, "node": F.monotonically_increasing_id()})
+        .drop("text")
+    )
+    cells = _cells(sets, exact, keep)
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("n_nodes"), F.ceil(F.sum("load")).cast("long").alias("size"))
+    return _Layout(rows, texts, sets, keep(cells.join(keep(sizes.where("n_nodes > 1")), "cell")), exact)
 
 
 def _sketch(texts: pa.Array, shingle_words: int, share: float) -> pa.Array:
@@ -165,10 +217,8 @@ def _cells(sets: DataFrame, threshold: Fraction, keep: Materializer) -> DataFram
     )
 
 
-def _connect(cells: DataFrame, sets: DataFrame, threshold: Fraction, keep: Materializer) -> DataFrame:
-    """The components of the links within all `cells`, as stars of `node` and `parent`."""
-    sizes = cells.groupBy("cell").agg(F.count("*").alias("n_nodes"), F.ceil(F.sum("load")).cast("long").alias("size"))
-    members = keep(cells.join(keep(sizes.where("n_nodes > 1")), "cell"))
+def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction, keep: Materializer) -> DataFrame:
+    """The components of the links within all cells, as stars of `node` and `parent`. A cell's `size` is in blocks."""
     # Each member of a crowded cell joins two blocks, which chains the blocks of one family together.
     two_blocks = F.array_distinct(F.array(*(_block(2 * F.col("size"), seed) for seed in (1, 2))))
     tile = F.explode(F.when(F.col("size") > 1, two_blocks).otherwise(F.array(F.lit(0))))
@@ -198,13 +248,17 @@ def _open_tiles(members: DataFrame, keep: Materializer) -> DataFrame:
     inside, n_inner, n_outer = F.col("component") == F.col("largest"), F.col("n_inner"), F.col("n_outer")
     own = F.when(inside, n_outer + _block(n_inner, 3)).otherwise(_block(n_outer, 3))
     n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
-    tile = F.least("own", "partner") * (n_outer + n_inner) + F.greatest("own", "partner")
+    tiles = _pair_blocks(members.join(layout, "cell"), own, n_partners, n_outer + n_inner)
+    return tiles.select("cell", "tile", "node", "component")
+
+
+def _pair_blocks(members: DataFrame, own: Column, n_partners: Column, n_blocks: Column) -> DataFrame:
+    """Copy each member to a `tile` for its `own` block and each other one of the first `n_partners`."""
     return (
-        members.join(layout, "cell")
-        .withColumn("own", own)
+        members.withColumn("own", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .where("partner != own")
-        .select("cell", tile.alias("tile"), "node", "component")
+        .where((F.col("partner") != F.col("own")) | (n_blocks == 1))
+        .withColumn("tile", F.least("own", "partner") * n_blocks + F.greatest("own", "partner"))
     )
 
 

@@ -123,7 +123,8 @@ def fit_line_model(
         _LOG.warning("The labels lack good or bad documents, so the line model stays untrained")
         return UNTRAINED
     features = pc.list_flatten(sample["run"]).to_numpy().astype(float).reshape(-1, width)
-    in_bad_document = np.repeat(sample["label"].to_numpy() == 0, pc.list_value_length(sample["run"]).to_numpy() // width)
+    run_lines = pc.list_value_length(sample["run"]).to_numpy() // width
+    in_bad_document = np.repeat(sample["label"].to_numpy() == 0, run_lines)
     marked = in_bad_document | (features[:, list(_PRIOR_WEIGHTS).index("is_notice")] > 0)
     chains = np.resize(np.arange(len(marked)), (-(-len(marked) // _CHAIN_LINES), _CHAIN_LINES)).T
     return UNTRAINED.fitted(features[chains], marked[chains])
@@ -167,13 +168,14 @@ def _describe_lines(texts: pa.Array) -> _Lines:
     last_bytes = spelling[np.cumsum(lengths) - 1][words.ids[np.cumsum(n_words) - 1]]
     is_notice = pc.match_substring_regex(lines, _NOTICE, ignore_case=True).to_numpy(zero_copy_only=False)
     repeats_a_line = _seen_before(lines, per_text)
+    stutters = (np.diff(words.ids, append=-1) == 0) & starts_window(n_words, 2)
     features = {
         "constant": np.ones(len(lines)),
         "symbol_share": in_line["symbols"] / np.maximum(in_line["characters"], 1),
         "capital_share": in_line["capitals"] / np.maximum(in_line["characters"], 1),
         "digit_share": in_line["digits"] / np.maximum(in_line["characters"], 1),
         "letterless_words": in_line["letterless"] / n_words,
-        "stuttered_words": run_sums((np.diff(words.ids, append=-1) == 0) & starts_window(n_words, 2), n_words) / n_words,
+        "stuttered_words": run_sums(stutters, n_words) / n_words,
         "repeats_a_line": repeats_a_line,
         "shortness": 1 / n_words,
         "ends_a_sentence": np.isin(last_bytes, list(b".!?")),
@@ -186,7 +188,8 @@ def _describe_lines(texts: pa.Array) -> _Lines:
         "n_dup_lines": repeats_a_line,
         "n_repeat_words": run_sums(_in_repeated_window(words, run_sums(n_words, per_text)), n_words),
     }
-    return _Lines(per_text, places_in_runs(n_lines)[filled], counts, np.column_stack([*map(features.get, _PRIOR_WEIGHTS)]))
+    matrix = np.column_stack([features[name] for name in _PRIOR_WEIGHTS])
+    return _Lines(per_text, places_in_runs(n_lines)[filled], counts, matrix)
 
 
 def _seen_before(lines: pa.Array, per_text: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 
 
 class SuffixArray(NamedTuple):
-    """The start `positions` of the suffixes in sorted order, and the prefix each has in `common` with the one before."""
+    """The start `positions` of the sorted suffixes, and the prefix each has in `common` with the one before."""
 
     positions: np.ndarray
     common: np.ndarray

@@ -45,9 +45,8 @@ def odd_docs() -> list[Doc]:
 
 def documents(spark: SparkSession, docs: Sequence[Doc]) -> DataFrame:
     """A table of documents with null metadata and further columns whose names clash."""
-    table = pa.table(
-        {"doc_id": pa.array([doc[0] for doc in docs], pa.int64()), "text": pa.array([doc[1] for doc in docs], pa.string())}
-    )
+    ids, texts = pa.array([doc[0] for doc in docs], pa.int64()), pa.array([doc[1] for doc in docs], pa.string())
+    table = pa.table({"doc_id": ids, "text": texts})
     metadata = {"lang": "string", "source": "string", "n_chars": "long"}
     extra = {name: F.lit(None).cast(kind) for name, kind in metadata.items()} | dict.fromkeys(CLASHING, F.lit("own"))
     return spark.createDataFrame(table).withColumns(extra)

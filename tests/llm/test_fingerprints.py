@@ -19,7 +19,8 @@ def test_anchors_are_the_closed_syncmers(spark):
 
 def test_a_shared_passage_is_found_at_its_shift(spark):
     passage, intro = prose(1, 200), prose(2, 200) + " "
-    texts = spark.createDataFrame([(passage, other) for other in (passage, intro + passage, intro)], "a string, b string")
+    others = (passage, intro + passage, intro)
+    texts = spark.createDataFrame([(passage, other) for other in others], "a string, b string")
     pairs = texts.select(*(fingerprints.anchors(F.col(name)).alias(name) for name in "ab"))
     same, shifted, unrelated = pairs.select(
         fingerprints.likeness(F.col("a"), F.col("b")), fingerprints.matching_positions(F.col("a"), F.col("b"))

@@ -11,9 +11,13 @@ from reelsift.sources.workspace import materialize
 from tests.llm.samples import bag, documents, odd_docs, prose, words
 
 
+def shingles(text, width):
+    own = (text or "").encode().lower().split()
+    return {tuple(own[start : start + width]) for start in range(max(len(own) - width, 0) + 1)} - {()}
+
+
 def brute_force(docs, width, threshold):
-    split = [(text or "").encode().lower().split() for _, text in docs]
-    sets = [{tuple(own[start : start + width]) for start in range(max(len(own) - width, 0) + 1)} - {()} for own in split]
+    sets = [shingles(text, width) for _, text in docs]
     classes = list(range(len(docs)))
     for one, other in combinations(range(len(docs)), 2):
         shared = len(sets[one] & sets[other])
@@ -55,6 +59,17 @@ def test_classes_equal_brute_force_with_crowded_cells(spark, as_if_large, monkey
     assert bag(classes.collect()) == bag(brute_force(docs, 2, Fraction(7, 10)))
 
 
+def test_pairs_lose_no_link_between_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)
+    texts = drifting_copies(4, 40, 5000)
+    sets = [shingles(text, 2) for text in texts]
+    scored = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)]
+    docs = [*enumerate(texts), (100, texts[0]), (None, texts[1]), (101, None)]
+    pairs, membership = jaccard_join.similar_pairs(documents(spark, docs), shingle_words=2, threshold=0.75)
+    assert bag(pairs.collect()) == bag(pair for pair in scored if pair[2] >= 0.75)
+    assert bag(membership.collect()) == bag([*((n, n) for n in range(len(texts))), (100, 0), (None, 1), (101, 101)])
+
+
 def test_one_row_of_each_class_stays(spark):
     original = prose(1, 200)
     docs = [*odd_docs(), (3, original), (2, original + " more"), (None, original.upper().replace("É", "é"))]

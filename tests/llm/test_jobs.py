@@ -28,7 +28,10 @@ def digest(value: str | bytes) -> str:
 
 @pytest.mark.parametrize(
     ("job", "sql"),
-    [(jobs.near_duplicate_classes, jobs_sql.NEAR_DUPLICATE_CLASSES), (jobs.repeated_word_report, jobs_sql.REPEATED_WORDS)],
+    [
+        (jobs.near_duplicate_classes, jobs_sql.NEAR_DUPLICATE_CLASSES),
+        (jobs.repeated_word_report, jobs_sql.REPEATED_WORDS),
+    ],
     ids=["near_duplicates", "repeated_words"],
 )
 def test_job_matches_its_sql(spark, small_data, job, sql):

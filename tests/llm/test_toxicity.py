@@ -33,7 +33,8 @@ def test_disguises_are_undone(model, disguised, plain):
 
 def test_held_out_accuracy(spark, medium_data, model):
     held_out = read_labels(spark, medium_data, "toxic").where("doc_id % 3 = 0")
-    rows = model.score(read_documents(spark, medium_data).join(held_out, "doc_id")).select("label", "predicted").collect()
+    docs = read_documents(spark, medium_data).join(held_out, "doc_id")
+    rows = model.score(docs).select("label", "predicted").collect()
     assert np.mean([predicted for label, predicted in rows if label]) >= 0.75
     assert np.mean([predicted for label, predicted in rows if not label]) <= 0.03
 
