@@ -70,8 +70,9 @@ def number_runs(marked: DataFrame, run: Sequence[str], name: str, start: int = 1
     runs = runs.sort_by([(column, "ascending") for column in run])
     rows_before = pc.subtract(pc.cumulative_sum(runs["size"]), runs["size"])
     shifts = pa.table({column: runs[column] for column in run} | {"shift": pc.subtract(rows_before, runs["first_id"])})
-    is_small = shifts.nbytes <= marked.sparkSession._jconf.autoBroadcastJoinThreshold()
-    shifted = marked.join(marked.sparkSession.createDataFrame(shifts).hint("broadcast" if is_small else "merge"), [*run])
+    spark = marked.sparkSession
+    strategy = "broadcast" if shifts.nbytes <= spark._jconf.autoBroadcastJoinThreshold() else "merge"
+    shifted = marked.join(spark.createDataFrame(shifts).hint(strategy), list(run))
     return shifted.withColumn(name, F.col("row_id") + F.col("shift") + start).drop(*run, "row_id", "shift")
 
 

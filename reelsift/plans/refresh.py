@@ -49,7 +49,8 @@ def merge_movie_updates(spark: SparkSession, data_dir: str, output_dir: str | No
             MOVIES.start(version, movies.where(MOVIES.is_live()), withdrawn=movies.where(~MOVIES.is_live()))
     with store.publish() as version:
         MOVIES.merge(version, inputs.table("movie_updates"))
-    return version.read(MOVIES.name).select("movie_id", "title", "release_date", genre_names().alias("genres"), "origin")
+    merged = version.read(MOVIES.name).withColumn("genres", genre_names())
+    return merged.select("movie_id", "title", "release_date", "genres", "origin")
 
 
 def refresh_similar_movies(

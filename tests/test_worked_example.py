@@ -161,5 +161,6 @@ def test_the_relevance_threshold_decides_what_is_a_hit(spark, recommender, relev
 
 
 def test_a_split_takes_a_share_and_a_seed(spark, example):
-    first, second = (rows_of(prepare.split_ratings(spark, example, None, 0.5, seed).where("is_test")) for seed in (1, 2))
+    splits = (prepare.split_ratings(spark, example, test_share=0.5, split_seed=seed) for seed in (1, 2))
+    first, second = (rows_of(split.where("is_test")) for split in splits)
     assert len(first) == len(second) == 4 and first != second
