@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 _TOKEN = re.compile(
     r"""<(?P<tag>[A-Za-z_][\w.-]*+)>(?P<element>[^<>\n]++)</(?P=tag)>
-      | (?:[bfruBFRU]{1,2})?(?P<string>"(?:[^"\\\n]++|\\.)*+"|(?<!\w\w\w)'(?:[^'\\\n]++|\\.)*+'|`[^`\n]*+`)
+      | (?:[bfruBFRU]{1,2})?(?<!\\)(?P<string>"(?:[^"\\\n]++|\\.)*+"|(?<!\w\w\w)'(?:[^'\\\n]++|\\.)*+'|`[^`\n]*+`)
       | (?P<comparison>[=!<>]==?)
       | (?P<assign>:=|=>|[=:])
       | (?P<word>(?:\$\{\w+\}|[^\s"'`=:,;()\[\]{}<>])++(?:=++(?!\S))?+)

@@ -125,7 +125,7 @@ _MONTH = f"(?i:{'|'.join(_MONTHS)})"
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
-    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": (r"[2-6]\d{12,18}|\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
