@@ -151,7 +151,7 @@ class Recommender:
         ranked = materialize(ranked.withColumn("shelf_depth", F.when(F.col("source") == "popular", depth)))
         depths = ranked.select("source", "shelf_depth").distinct().join(shelf, "source")
         cut = depths.selectExpr("shelf_depth", "filter(shelf, entry -> entry.place <= shelf_depth) AS shelf")
-        return lookup(ranked, materialize(cut), "shelf_depth")
+        return lookup(ranked, materialize(cut), "shelf_depth", list_length=max_depth)
 
     def _factor_model(self) -> FactorModel:
         if self.factors is None:

@@ -50,7 +50,8 @@ def similar_to(askers: DataFrame, catalogue: DataFrame, length: Column, max_leng
     others = F.filter("nearest", lambda entry: entry["movie_id"] != F.col("movie_id"))
     renamed = others.cast("array<struct<other_id: bigint, similarity_score: double>>")
     nearest = F.slice(renamed, 1, F.least("length", F.size("nearest")).cast("int"))
-    lists = lookup(asking, materialize(answers), "question", "inner").select(*askers.columns, nearest.alias("nearest"))
+    answered = lookup(asking, materialize(answers), "question", "inner", list_length=max_length + 1)
+    lists = answered.select(*askers.columns, nearest.alias("nearest"))
     titles = shortlist.selectExpr("movie_id AS other_id", "title AS other_title")
     titled = lookup(unnest_lists(lists, "nearest"), titles, "other_id")
     return titled.select(*askers.columns, "rank", "other_id", "other_title", "similarity_score")

@@ -15,14 +15,14 @@ _MAX_HOT_KEYS = 10_000
 _BITMAP_BITS = 1 << 26
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", list_length: int = 0) -> DataFrame:
     """Join `rows`, which may be skewed on `key`, to a `table` with one row per key.
 
     A small table is broadcast. Otherwise the rows of each hot key, null included, are spread over
     as many salts as their number calls for, and that key's table row is copied to each salt.
-    `how` is "left", "inner", "left_semi" or "left_anti".
+    `how` is "left", "inner", "left_semi" or "left_anti". For `list_length`, see `fits_broadcast`.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table, list_length):
         return rows.join(F.broadcast(table), key, how)
 
     hot_keys = (

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 _BYTES_PER_TASK = 1 << 20
 _MAX_BYTES_PER_TASK = 128 << 20
 
+# A list entry of an id and a score.
+_ENTRY_BYTES = 32
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate: file sizes for a stored table, and a generous guess for a derived one.
@@ -14,9 +17,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, list_length: int = 0) -> bool:
+    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Repetitive lists compress too well for file sizes to bound them. So if a stored table has lists
+    of up to `list_length` entries, its rows are counted as well.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit and (not list_length or rows.count() * list_length * _ENTRY_BYTES <= limit)
 
 
 def task_count(rows: DataFrame) -> int:

@@ -12,6 +12,9 @@ from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
 
+# Tests generate much code and are too short to repay the JVM's optimising compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,8 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
-        # Tests are too short to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         # Far from UTC, so that any result that depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
