@@ -1,18 +1,29 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.operators.batches import Batches, map_batches
 from reelsift.sources.workspace import Materializer
 
+# The most links that a task joins up in memory at a time.
+LINKS_PER_STEP = 500_000
+
 
 def connected_components(links: DataFrame, keep: Materializer) -> DataFrame:
     """From links of a `node` to a smaller `parent`, link each node straight to the least of its component.
 
-    That least node gets no row. Every step is a minimum per node and a join, so no task ever
-    holds all neighbours of a node, and every round is written out.
+    That least node gets no row. Tasks first join up the links they happen to hold, which saves
+    most rounds. Every further step is a minimum per node and a join, so no task ever holds all
+    neighbours of a node, and every round is written out.
     """
-    links = keep(links.distinct())
+    links = keep(links)
+    n_tasks = max(1, math.ceil(links.count() / LINKS_PER_STEP))
+    links = keep(map_batches(links.coalesce(n_tasks), _local_stars, "node long, parent long"))
     while not _only_stars(links):
         raised = _with_least_parent(links, "parent").select("node", F.coalesce("least", "parent").alias("parent"))
         sibling = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
@@ -21,6 +32,31 @@ def connected_components(links: DataFrame, keep: Materializer) -> DataFrame:
     return links
 
 
+def _local_stars(batches: Batches) -> Batches:
+    held, n_held = [], 0
+    for batch in batches:
+        for start in range(0, len(batch), LINKS_PER_STEP):
+            part = batch.slice(start, LINKS_PER_STEP)
+            if n_held + len(part) > LINKS_PER_STEP:
+                yield _stars_of(pa.concat_batches(held))
+                held, n_held = [], 0
+            held, n_held = [*held, part], n_held + len(part)
+    if held:
+        yield _stars_of(pa.concat_batches(held))
+
+
+def _stars_of(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The same connections as one link per node: roots hook onto smaller ones, and paths are then flattened."""
+    nodes, ends = np.unique(np.stack([links["node"], links["parent"]]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    moved = nodes[roots] != nodes
+    return pa.record_batch({"node": nodes[moved], "parent": nodes[roots][moved]})
+
+
 def _with_least_parent(links: DataFrame, end: str) -> DataFrame:
     least = links.groupBy(F.col("node").alias(end)).agg(F.min("parent").alias("least"))
     # An exchange of its own on each side lets adaptive execution split the links of a huge star.

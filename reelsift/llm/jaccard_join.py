@@ -208,6 +208,8 @@ def _cells(sets: DataFrame, threshold: Fraction, keep: Materializer) -> DataFram
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS))
     return keep(
         postings.join(keep(counted.where("n_texts > 1")), "shingle")
+        .select("node", "n_shingles", "n_texts", "cell")
+        .repartition("node")
         .groupBy("node", "n_shingles", "n_texts", "cell")
         .count()
         .withColumn("in_prefix", F.sum("count").over(commonest_first) >= _least_overlap(threshold))

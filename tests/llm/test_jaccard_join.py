@@ -3,8 +3,9 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 
-from reelsift.llm import jaccard_join
+from reelsift.llm import components, jaccard_join
 from reelsift.llm.components import connected_components
 from reelsift.llm.count_tree import CountTree
 from reelsift.sources.workspace import materialize
@@ -78,8 +79,10 @@ def test_one_row_of_each_class_stays(spark):
     assert {(row["identity"], row["key"]) for row in rows} == {("own", "own")}
 
 
-def test_components_of_a_shuffled_chain(spark):
+@pytest.mark.parametrize("links_per_step", [2, 100])
+def test_components_of_a_shuffled_chain(spark, monkeypatch, links_per_step):
+    monkeypatch.setattr(components, "LINKS_PER_STEP", links_per_step)
     chain = random.Random(1).sample(range(12), 12)
-    links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(101, 100)]
+    links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(101, 100)] * 3
     stars = connected_components(spark.createDataFrame(links, "node long, parent long"), materialize)
     assert bag(stars.collect()) == bag([*((node, 0) for node in range(1, 12)), (101, 100)])
