@@ -240,13 +240,16 @@ def _split_crowded_routes(sites: DataFrame, windows: Windows, keep: Materializer
         )
         is_crowded = F.col("n_passages") > MAX_ROUTE_PASSAGES
         if windows.anchor == windows.width or routes.where(is_crowded).isEmpty():
-            settled.append(Candidates(sites, routes))
-            return Candidates(*(reduce(DataFrame.unionByName, tables) for tables in zip(*settled)))
+            break
         crowded = keep(routes.where(is_crowded).select("route").hint("rebalance"))
         settled.append(Candidates(lookup(sites, crowded, "route", "left_anti"), routes.where(~is_crowded)))
         windows = windows.with_longer_anchors()
         texts = lookup(sites, crowded, "route", "left_semi").selectExpr("key", "first_doc_id", "start", "passage text")
         sites = _cut_passages(texts, lambda batch, finer=windows: finer.sites(batch["text"]))
+    if not settled:
+        return Candidates(sites, routes)
+    # A matcher reads the sites several times, and should not sort out the crowded ones again each time.
+    return Candidates(*(keep(reduce(DataFrame.unionByName, tables)) for tables in zip(*settled, (sites, routes))))
 
 
 def _merge_spans(marked: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     windows = Windows(word_units, min_words, anchor=max(1, min_words * 2 // 5))
 
     def match(candidates: Candidates, keep: Materializer) -> DataFrame:
-        busiest = F.broadcast(keep(_busiest_routes(candidates.routes)))
-        common, rare = (candidates.sites.join(busiest, "route", how) for how in ("inner", "left_anti"))
+        sites = candidates.sites.join(F.broadcast(keep(_busiest_routes(candidates.routes))), "route", "left")
+        common, rare = sites.where("shard IS NOT NULL"), sites.where("shard IS NULL")
         shards = reference_shards(rare, candidates.shard(_SHARD_BYTES))
         matched = rare.join(keep(_stream_in_place(shards, windows)), ["route", "passage_id"])
         return _stream_through_broadcast(common, windows).unionByName(matched.select("key", "start", "spans"))
