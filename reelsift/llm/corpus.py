@@ -67,7 +67,7 @@ def words_of(text: Column) -> Column:
 
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add its `text` to each row of `wanted`, which has one row per `key`. Few other texts are shuffled."""
+    """Add its `text` to each row of `wanted`, which has one row per `key`. Copies collapse before the shuffle."""
     keyed = docs.select(text_key().alias("key"), whole_text().alias("text"))
     return prefilter(keyed, wanted.select("key")).dropDuplicates(["key"]).join(wanted, "key")
 
