@@ -12,7 +12,7 @@ ROWS_PER_SALT = 100_000
 _MAX_HOT_KEYS = 10_000
 
 # Bounds the broadcast bitmap of key hashes to a million 64-bit words.
-_BITMAP_BITS = 1 << 26
+BITMAP_BITS = 1 << 26
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", list_length: int = 0) -> DataFrame:
@@ -54,15 +54,22 @@ def salt_of(rows: DataFrame, n_salts: int | Column) -> Column:
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop most rows outside `keys` without shuffling them. This only saves work; callers still join.
+    """Drop most rows outside `keys` without shuffling them. This only saves work; callers still join."""
+    return split_by_keys(rows, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be among `keys`, and all the others, which surely are not. Neither part is shuffled.
 
     Keys too many to broadcast are reduced to a bitmap of their hashes, which has a fixed size.
     """
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    if estimated_bytes(keys) >= estimated_bytes(rows):
-        return rows
-    slot = f"int(pmod(xxhash64({', '.join(keys.columns)}), {_BITMAP_BITS}))"
-    word, bit = f"{slot} DIV 64", f"shiftleft(1L, {slot} % 64)"
-    bitmap = keys.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or({bit})").alias("bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} <> 0"), "left_semi")
+        known, matches = keys, keys.columns
+    elif estimated_bytes(keys) >= estimated_bytes(rows):
+        return rows, rows.limit(0)
+    else:
+        slot = f"int(pmod(xxhash64({', '.join(keys.columns)}), {BITMAP_BITS}))"
+        word, bit = F.expr(f"{slot} DIV 64"), F.expr(f"shiftleft(1L, {slot} % 64)")
+        known = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        matches = (known["word"] == word) & (known["bits"].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(known), matches, "left_semi"), rows.join(F.broadcast(known), matches, "left_anti")

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.operators.joins import lookup, prefilter
+from reelsift.operators.joins import lookup, prefilter, split_by_keys
 from reelsift.operators.ordering import number_rows, number_within_groups
 from reelsift.operators.splitting import mark_exact_split
 from reelsift.plans import prepare, prepare_sql, tasks
@@ -88,6 +88,15 @@ def test_a_bitmap_prefilter_keeps_every_wanted_row_and_few_others(spark):
     assert kept.count() < 1_020
 
 
+@pytest.mark.parametrize(("threshold", "n_keys"), [("10m", 10), ("-1", 10), ("-1", 1_000)])
+def test_splitting_by_keys_puts_every_row_in_one_part(spark, configure, threshold, n_keys):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = spark.range(100).selectExpr("nullif(id, 99) AS id", "id AS word", "id AS bits")
+    maybe, others = ([row["word"] for row in part.collect()] for part in split_by_keys(rows, spark.range(n_keys)))
+    assert sorted(maybe + others) == list(range(100))
+    assert set(range(min(n_keys, 99))) <= set(maybe)
+
+
 def test_numbering_runs_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "12")
