@@ -1,12 +1,13 @@
 """Tidying, cutting, rescaling and blending the scored candidates that outside recommenders send."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.defaults import LIST_LENGTH, MAX_POOL, POOL_FACTOR
 from reelsift.functions.ratings import PAIR
+from reelsift.functions.scores import round_score
 from reelsift.kernels.scores import rescale
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import number_within_groups, rank_within, top_per_group
@@ -54,10 +55,27 @@ def rescaled_entries(lists: DataFrame) -> DataFrame:
 
 def pooled(lists: DataFrame, models: Sequence[str], n: int = LIST_LENGTH) -> DataFrame:
     """Per user, a column for each of `models` with the pool that it contributes to a blend of `n` movies."""
-    entries = leading(lists.where(F.col("model_name").isin(*models)), min(POOL_FACTOR * n, MAX_POOL))
     entry = F.struct("movie_id", "score")
     pools = (F.collect_list(F.when(F.col("model_name") == model, entry)).alias(model) for model in models)
-    return entries.groupBy("user_id").agg(*pools)
+    return _pool_entries(lists, models, n).groupBy("user_id").agg(*pools)
+
+
+def blended(lists: DataFrame, weights: Mapping[str, float], n: int = LIST_LENGTH) -> DataFrame:
+    """Each user's `n` best movies by the weighted sum of their rescaled scores in the models' pools.
+
+    There is a column for each model in `weights`, with 0 for a movie outside its pool, then `score` and `rank`.
+    """
+    # Pools have a bounded length, so one shuffle by user serves the rescaling, the sum and the ranking.
+    entries, pool = _pool_entries(lists, list(weights), n).repartition("user_id"), Window.partitionBy(*LIST_KEY)
+    rescaled = entries.withColumn("norm", rescale(F.col("score"), F.min("score").over(pool), F.max("score").over(pool)))
+    own = {model: F.when(F.col("model_name") == model, F.col("norm")).otherwise(0.0) for model in weights}
+    norms = rescaled.groupBy(*PAIR).agg(*(F.max(norm).alias(model) for model, norm in own.items()))
+    score = round_score(sum(weight * F.col(model) for model, weight in weights.items()))
+    return top_per_group(norms.withColumn("score", score), ["user_id"], _best_first(), n)
+
+
+def _pool_entries(lists: DataFrame, models: Sequence[str], n: int) -> DataFrame:
+    return leading(lists.where(F.col("model_name").isin(*models)), min(POOL_FACTOR * n, MAX_POOL))
 
 
 def _best_first() -> list[Column]:

@@ -46,10 +46,11 @@ def score_candidates_by_content(spark: SparkSession, data_dir: str) -> DataFrame
 def blend_candidate_lists(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Merge the outside collaborative and content lists into one weighted list per user."""
     inputs = Inputs(spark, data_dir)
-    best = blend(*_BLENDED_MODELS, n, COLLABORATIVE_WEIGHT, CONTENT_WEIGHT)
-    lists = candidates.pooled(inputs.candidate_lists(), _BLENDED_MODELS, n).select("user_id", best.alias("best"))
-    titled = lookup(unnest_lists(lists, "best"), inputs.table("movies").select("movie_id", "title"), "movie_id")
-    return titled.selectExpr("user_id", "rank", "movie_id", "title", "cf_norm", "cb_norm", "score AS hybrid_score")
+    weights = dict(zip(_BLENDED_MODELS, (COLLABORATIVE_WEIGHT, CONTENT_WEIGHT)))
+    best = candidates.blended(inputs.candidate_lists(), weights, n)
+    titled = lookup(best, inputs.table("movies").select("movie_id", "title"), "movie_id")
+    scores = ["collaborative AS cf_norm", "content AS cb_norm", "score AS hybrid_score"]
+    return titled.selectExpr("user_id", "rank", "movie_id", "title", *scores)
 
 
 def blend_weight_sweep(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
