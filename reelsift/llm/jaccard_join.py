@@ -82,8 +82,9 @@ def drop_near_duplicates(
     both any one stays. Wordless texts are no copies of each other unless their ids are equal too.
     """
     name = unused_name(docs, "identity")
-    identity = _identity(text_key())
     heads = _classify(docs, shingle_words, threshold).select(F.col("head").alias(name)).distinct()
+    # Unless both sides have the very same type, the join casts its key and shuffles the texts a second time.
+    identity = _identity(text_key()).cast(heads.schema[name].dataType)
     return docs.withColumn(name, identity).dropDuplicates([name]).join(heads, name, "left_semi").drop(name)
 
 

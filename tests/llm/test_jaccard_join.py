@@ -71,10 +71,13 @@ def test_pairs_lose_no_link_between_different_texts(spark, monkeypatch):
     assert bag(membership.collect()) == bag([*((n, n) for n in range(len(texts))), (100, 0), (None, 1), (101, 101)])
 
 
-def test_one_row_of_each_class_stays(spark):
+def test_one_row_of_each_class_stays_and_texts_are_shuffled_once(spark, as_if_large):
     original = prose(1, 200)
     docs = [*odd_docs(), (3, original), (2, original + " more"), (None, original.upper().replace("É", "é"))]
-    rows = jaccard_join.drop_near_duplicates(documents(spark, docs)).collect()
+    kept = jaccard_join.drop_near_duplicates(documents(spark, docs))
+    # One exchange is for the documents, and one for the heads of their classes.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    rows = kept.collect()
     assert bag(row[:2] for row in rows) == bag({*odd_docs()[:-1], (2, original + " more")})
     assert {(row["identity"], row["key"]) for row in rows} == {("own", "own")}
 
