@@ -37,7 +37,8 @@ from reelsift.llm.text_arrays import (
     window_hashes,
 )
 from reelsift.operators.batches import Batches, map_batches
-from reelsift.operators.joins import lookup
+from reelsift.operators.joins import BITMAP_BITS, lookup, split_by_keys
+from reelsift.operators.sizing import fits_broadcast
 from reelsift.sources.workspace import Materializer, materialize, working_tables
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -160,8 +161,7 @@ def find_repeats(docs: DataFrame, windows: Windows, match: Matcher, keep_first:
     own = F.col(name)
     is_copy = ~F.col("doc_id").eqNullSafe(own["first_doc_id"]) if keep_first else own["n_copies"] > 1
     spans = F.coalesce(F.when(is_copy, own["whole"]), own["spans"], F.array().cast(SPANS))
-    joined = docs.join(affected.select(F.struct("*").alias(name)), text_key() == own["key"], "left")
-    return joined.withColumn("spans", spans).drop(name)
+    return _attach(docs, affected, name).withColumn("spans", spans).drop(name)
 
 
 def reference_shards(sites: DataFrame, shard: Column, *aggregates: Column) -> DataFrame:
@@ -186,6 +186,19 @@ def cut_function(describe: Callable[[pa.Array, pa.Array], pa.Array], returns: st
     return F.arrow_udf(cut, returns).asNondeterministic()(whole_text(), "spans")
 
 
+def _attach(docs: DataFrame, affected: DataFrame, name: str) -> DataFrame:
+    """Add the row of `affected` that has each text's `key`, or null, as the struct `name`.
+
+    Texts that surely have none bypass the shuffle, unless there are too many keys for a bitmap to tell.
+    """
+    key = unused_name(docs, "key")
+    keyed, rows = docs.withColumn(key, text_key()), affected.select(F.col("key").alias(key), F.struct("*").alias(name))
+    if fits_broadcast(rows) or affected.count() > BITMAP_BITS:
+        return keyed.join(rows, key, "left").drop(key)
+    touched, untouched = split_by_keys(keyed, rows.select(key))
+    return touched.join(rows, key, "left").unionByName(untouched, allowMissingColumns=True).drop(key)
+
+
 def _sites_on_shared_routes(routed: DataFrame, keep: Materializer) -> DataFrame:
     """The `sites` of each distinct text whose route is periodic or also belongs to another site."""
     sites = routed.select("key", F.inline("sites"))

@@ -12,6 +12,7 @@ from reelsift.llm import passages, substring_dedup
 from reelsift.llm.suffix_array import SuffixArray
 from reelsift.llm.suffix_array_dedup import remove_repeated_bytes
 from reelsift.llm.suffix_automaton import SuffixAutomaton
+from reelsift.sources.workspace import materialize
 from tests.llm.samples import bag, documents, odd_docs, prose, repeated_units, words
 
 
@@ -77,5 +78,16 @@ def test_byte_runs_equal_brute_force(spark, monkeypatch, keep_first, max_passage
         assert [span["start"] for span in row["spans"]] == sorted(place for place in own if place - 1 not in own)
 
 
+def test_texts_that_bypass_the_last_shuffle_keep_their_rows_and_columns(spark, as_if_large):
+    docs = documents(spark, odd_docs()).selectExpr("*", "'own' AS word", "'own' AS bits")
+    cut = remove_repeated_bytes(materialize(docs), keep_first=False)
+    assert "LeftAnti" in cut._jdf.queryExecution().executedPlan().toString()
+    assert cut.columns == [*docs.columns, "kept_bytes"]
+    rows, repeated = cut.collect(), (prose(908, 90), prose(910, 90), "x" * 20_000)
+    assert bag(row[:2] for row in rows) == bag(odd_docs())
+    assert all(row["kept_bytes"].decode() == ("" if row["text"] in repeated else row["text"] or "") for row in rows)
+    assert {(row["word"], row["bits"], row["key"]) for row in rows} == {("own", "own", "own")}
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
