@@ -1,18 +1,20 @@
-"""Last rows, best rows and row numbers, none of which sends a whole group or table to one task."""
+"""Last rows, best rows, row numbers and running sums, none of which sends a whole group or table to one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.operators.joins import lookup, salt_of
 from reelsift.operators.sizing import task_count
-from reelsift.sources.workspace import checkpoint
+from reelsift.sources.workspace import Materializer, checkpoint, materialize
 
 Order = Sequence[str | Column]
 
+# The totals of up to this many runs are added up by one task and broadcast. More are added up in levels.
+MAX_RUNS_PER_TASK = 32_768
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, **overrides: Column) -> DataFrame:
     """Each key's row with the highest `order`, which is never null.
@@ -49,7 +51,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """Sort a whole table by a total `order` and number its rows without gaps in the column `name`."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marked = in_order.withColumns({"run": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
-    return number_runs(checkpoint(marked), ["run"], name, start)
+    max_runs = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return number_runs(checkpoint(marked), ["run"], name, start, max_runs)
 
 
 def number_within_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -60,20 +63,49 @@ def number_within_groups(rows: DataFrame, group: Sequence[str], order: Order) ->
     return lookup(numbered, firsts, "group").select(*rows.columns, rank.alias("rank"))
 
 
-def number_runs(marked: DataFrame, run: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_runs(
+    marked: DataFrame, run: Sequence[str], name: str, start: int = 1, max_runs: int | None = None
+) -> DataFrame:
     """Turn a `row_id` that counts up within each run into one numbering over all runs, in `run` order.
 
-    A run is a partition or a file split, so there are about as many as tasks, and only their sizes
-    are exchanged. `marked` must be stored, since row ids can differ between two computations.
+    A run is a partition or a file split, and only the sizes of runs are exchanged. They are counted
+    unless `max_runs` is known. `marked` must be stored, since row ids can differ between two computations.
+    """
+    runs = marked.groupBy(*run).agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
+    if max_runs is None:
+        max_runs = (runs := materialize(runs)).count()
+    placed = sums_before(runs, run, {"before": F.col("size")}, _tasks_for_runs(max_runs))
+    shifts = placed.select(*run, (F.col("before") - F.col("first_id") + start).alias("shift"))
+    shifted = marked.join(_broadcast_if_few(shifts, max_runs), list(run))
+    return shifted.withColumn(name, F.col("row_id") + F.col("shift")).drop(*run, "row_id", "shift")
+
+
+def sums_before(
+    rows: DataFrame,
+    order: Order,
+    amounts: Mapping[str, Column],
+    n_tasks: int | None = None,
+    keep: Materializer = materialize,
+) -> DataFrame:
+    """Add a column for each of the whole-number `amounts`: its sum over all earlier rows in a total `order`.
+
+    The table is cut into ranges, and each task sums along one of them. The totals of the ranges go
+    through this function in turn, so no row of any level reaches the driver.
     """
-    runs = marked.groupBy(*run).agg(F.count("*").alias("size"), F.min("row_id").alias("first_id")).toArrow()
-    runs = runs.sort_by([(column, "ascending") for column in run])
-    rows_before = pc.subtract(pc.cumulative_sum(runs["size"]), runs["size"])
-    shifts = pa.table({column: runs[column] for column in run} | {"shift": pc.subtract(rows_before, runs["first_id"])})
-    spark = marked.sparkSession
-    strategy = "broadcast" if shifts.nbytes <= spark._jconf.autoBroadcastJoinThreshold() else "merge"
-    shifted = marked.join(spark.createDataFrame(shifts).hint(strategy), list(run))
-    return shifted.withColumn(name, F.col("row_id") + F.col("shift") + start).drop(*run, "row_id", "shift")
+    n_tasks = n_tasks or task_count(rows)
+    ranges = rows.repartitionByRange(n_tasks, *order).withColumn("range", F.spark_partition_id())
+    earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = {name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
+    if n_tasks == 1:
+        return ranges.withColumns(within).drop("range")
+
+    # The bounds of the ranges come from a sample, so a second computation could draw others.
+    ranges = keep(ranges)
+    totals = ranges.groupBy(F.col("range").alias("run")).agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
+    offsets = sums_before(totals, ["run"], {name: F.col(name) for name in amounts}, _tasks_for_runs(n_tasks), keep)
+    carried = offsets.select(F.col("run").alias("range"), F.struct(*amounts).alias("carried"))
+    dealt = ranges.join(_broadcast_if_few(carried, n_tasks), "range").repartitionById(n_tasks, "range")
+    return dealt.withColumns({name: F.col("carried")[name] + within[name] for name in amounts}).drop("range", "carried")
 
 
 def unnest_lists(lists: DataFrame, column: str, keep_empty: bool = False) -> DataFrame:
@@ -87,3 +119,11 @@ def unnest_lists(lists: DataFrame, column: str, keep_empty: bool = False) -> Dat
     if not keep_empty:
         entries = entries.where("place IS NOT NULL")
     return entries.select(*others, F.expr("place + 1L AS rank"), "entry.*")
+
+
+def _tasks_for_runs(n_runs: int) -> int:
+    return max(1, math.ceil(n_runs / MAX_RUNS_PER_TASK))
+
+
+def _broadcast_if_few(runs: DataFrame, max_runs: int) -> DataFrame:
+    return F.broadcast(runs) if max_runs <= MAX_RUNS_PER_TASK else runs

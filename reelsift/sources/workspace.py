@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,10 @@ Materializer = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, its number of open `working_tables` blocks and the setting that the first of them found.
+_OPEN_BLOCKS: dict[SparkSession, tuple[int, str]] = {}
+_OPEN_BLOCKS_LOCK = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -52,15 +57,10 @@ def working_tables(spark: SparkSession) -> Iterator[Materializer]:
     """A `materialize` for the steps of one job, whose tables are removed when the block ends.
 
     Inside the block a step's shuffle files are freed as soon as its table is written, so the job
-    needs the disk of its largest step and not that of all steps together.
+    needs the disk of its largest step and not that of all steps together. Blocks may nest or overlap.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with SharedPath(spark, fresh_folder(spark, "working")).temporary_folder() as folder:
-            yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    with _freeing_shuffles(spark), SharedPath(spark, fresh_folder(spark, "working")).temporary_folder() as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -82,6 +82,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so the first block to begin sets it and the last to end restores it."""
+    with _OPEN_BLOCKS_LOCK:
+        n_open, before = _OPEN_BLOCKS.get(spark) or (0, spark.conf.get(_FREE_SHUFFLES))
+        _OPEN_BLOCKS[spark] = n_open + 1, before
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _OPEN_BLOCKS_LOCK:
+            n_open, before = _OPEN_BLOCKS.pop(spark)
+            if n_open > 1:
+                _OPEN_BLOCKS[spark] = n_open - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,16 +2,19 @@
 
 import json
 import math
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelsift.operators import ordering
 from reelsift.operators.joins import lookup, prefilter, split_by_keys
 from reelsift.operators.ordering import number_rows, number_within_groups
 from reelsift.operators.splitting import mark_exact_split
 from reelsift.plans import prepare, prepare_sql, tasks
 from reelsift.plans.inputs import Inputs
+from reelsift.sources import workspace
 from reelsift.sources.store import Store
 from tests.datasets import write_tables
 from tests.support import assert_matches_sql, rows_of
@@ -97,7 +100,9 @@ def test_splitting_by_keys_puts_every_row_in_one_part(spark, configure, threshol
     assert set(range(min(n_keys, 99))) <= set(maybe)
 
 
-def test_numbering_runs_across_partitions(spark, configure):
+@pytest.mark.parametrize("runs_per_task", [2, 100])
+def test_numbering_runs_across_partitions(spark, configure, monkeypatch, runs_per_task):
+    monkeypatch.setattr(ordering, "MAX_RUNS_PER_TASK", runs_per_task)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "12")
     rows = skewed(spark, 600, -1)
@@ -107,6 +112,27 @@ def test_numbering_runs_across_partitions(spark, configure):
     assert rows_of(ranked, "id", "rank") == [(i, 1 if i % 3 else i // 3 + 1) for i in range(600)]
 
 
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_running_sums_pass_through_several_levels_and_not_through_the_driver(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(ordering, "MAX_RUNS_PER_TASK", 3)
+    rows, amounts = spark.range(n_rows), {"place": F.lit(1), "total": F.col("id") % 7 - 2}
+    with monkeypatch.context() as patch:
+        for fetch in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(rows), fetch, None)
+        summed = ordering.sums_before(rows, ["id"], amounts, n_tasks=12)
+    assert rows_of(summed) == [(i, i, sum(j % 7 - 2 for j in range(i))) for i in range(n_rows)]
+
+
+def test_overlapping_jobs_leave_the_session_as_they_found_it(spark):
+    before, first, second = spark.conf.get(workspace._FREE_SHUFFLES), ExitStack(), ExitStack()
+    first.enter_context(workspace.working_tables(spark))
+    second.enter_context(workspace.working_tables(spark))
+    first.close()
+    assert spark.conf.get(workspace._FREE_SHUFFLES) == "true"
+    second.close()
+    assert spark.conf.get(workspace._FREE_SHUFFLES) == before == "false"
+
+
 def test_tasks_are_written_as_json_in_working_order(spark, small_data, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ordered = rows_of(tasks.priority_sort(spark, small_data, str(tmp_path)), "position", "o_orderkey")
