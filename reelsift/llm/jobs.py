@@ -1,4 +1,4 @@
-"""Each operator applied to the `documents` of a data folder, reported as one compact row per document or piece.
+"""Each operator applied to the tables of a data folder, reported as one compact row per document, piece or hit.
 
 Long outputs such as ids and remaining texts are given as digests, so that two runs can be compared cheaply.
 """
@@ -6,12 +6,14 @@ Long outputs such as ids and remaining texts are given as digests, so that two r
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import bpe, packing, pii, quality, secret_scan
-from reelsift.llm.corpus import read_documents, read_labels, whole_text
+from reelsift.llm import bpe, lexical_search, packing, pii, quality, secret_scan, sharding
+from reelsift.llm.clustering import KMeans
+from reelsift.llm.corpus import read_documents, read_labels, text_key, whole_text
 from reelsift.llm.jaccard_join import similarity_classes
 from reelsift.llm.substring_dedup import remove_repeated_words
 from reelsift.llm.suffix_array_dedup import remove_repeated_bytes
 from reelsift.llm.toxicity import ToxicityModel
+from reelsift.sources.tables import read_table
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -93,3 +95,36 @@ def repeated_byte_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def shard_plan(spark: SparkSession, data_dir: str, n_shards: int = 40) -> DataFrame:
+    """Each document's shard and slot, with shards near equal in bytes and equal texts side by side.
+
+    `law` names what is balanced. `grown_shard` is null, because a further shard would move every cut.
+    """
+    size, checksum = sharding.row_size().alias("size"), F.crc32(whole_text().cast("binary")).alias("text_crc32")
+    measured = read_documents(spark, data_dir).select("doc_id", size, checksum, text_key().alias("key"))
+    sharded = sharding.assign_shards(measured, n_shards, F.col("size"), F.col("key"))
+    return sharded.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each `benchmark` item best by BM25: where to look for contamination."""
+    items = read_table(spark, data_dir, "benchmark").selectExpr("item_id AS query_id", "text")
+    return lexical_search.search(read_documents(spark, data_dir), items, k=10).withColumnRenamed("query_id", "item_id")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the `embeddings` in one of eight clusters, with both inertias and a digest of its centroid."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    clustering = KMeans(n_clusters=8, dimensions=64, rounds=10, scale=1024, seed=3).fit(vectors)
+    clusters = clustering.summary().select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clustering.members.select(F.try_sum("distance")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    members = clustering.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -1,4 +1,4 @@
-"""The results of the two corpus-wide word jobs, stated in plain DuckDB SQL."""
+"""The results of the corpus-wide word jobs, stated in plain DuckDB SQL."""
 
 NEAR_DUPLICATE_CLASSES = r"""
     WITH RECURSIVE split AS (
@@ -33,3 +33,25 @@ REPEATED_WORDS = r"""
     SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
         sha256(coalesce(rest, '')) AS kept_sha256
     FROM split LEFT JOIN joined USING (doc_id)"""
+
+BENCHMARK_MATCHES = r"""
+    WITH texts AS (
+        SELECT true AS is_document, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
+        UNION ALL SELECT false, 0, item_id, text FROM benchmark),
+    terms AS (
+        SELECT * EXCLUDE (text), unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts),
+    counted AS (SELECT row_no, id AS doc_id, term, count(*) AS tf FROM terms WHERE is_document GROUP BY ALL),
+    corpus AS (SELECT count(DISTINCT row_no) AS n_documents, sum(tf) AS n_terms FROM counted),
+    postings AS (
+        SELECT *, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w,
+            10 + 90 * sum(tf) OVER (PARTITION BY row_no) * n_documents // n_terms AS m
+        FROM counted, corpus),
+    scored AS (
+        SELECT item_id, row_no, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+        FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE NOT is_document) JOIN postings USING (term)
+        GROUP BY ALL)
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+    FROM scored WHERE score > 0 QUALIFY rank <= 10"""
