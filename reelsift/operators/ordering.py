@@ -93,14 +93,13 @@ def sums_before(
     through this function in turn, so no row of any level reaches the driver.
     """
     n_tasks = n_tasks or task_count(rows)
-    ranges = rows.repartitionByRange(n_tasks, *order).withColumn("range", F.spark_partition_id())
     earlier = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = {name: F.coalesce(F.sum(amount).over(earlier), F.lit(0)) for name, amount in amounts.items()}
     if n_tasks == 1:
-        return ranges.withColumns(within).drop("range")
+        return rows.repartition(1).withColumn("range", F.spark_partition_id()).withColumns(within).drop("range")
 
     # The bounds of the ranges come from a sample, so a second computation could draw others.
-    ranges = keep(ranges)
+    ranges = keep(rows.repartitionByRange(n_tasks, *order).withColumn("range", F.spark_partition_id()))
     totals = ranges.groupBy(F.col("range").alias("run")).agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
     offsets = sums_before(totals, ["run"], {name: F.col(name) for name in amounts}, _tasks_for_runs(n_tasks), keep)
     carried = offsets.select(F.col("run").alias("range"), F.struct(*amounts).alias("carried"))
