@@ -1,6 +1,6 @@
 """Exact best-movie lists for a batch of users, from one matrix product per chunk of them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,8 @@ class MovieIndex:
         self._starts = run_starts(self._sizes)
         self._vectors = matrix[leader_places]
         self._score = score
+        self._scored_together = max(_SCORES_PER_CHUNK // max(len(self._sizes), 1), _MIN_ASKERS_PER_CHUNK)
+        self._chunk_size = self._scored_together
 
     def best(self, vectors: pa.Array, lengths: pa.Array, excluded: pa.Array) -> pa.ListArray:
         """For each asker, a list of `(movie_id, score)`, best first, without their `excluded` movies.
@@ -55,8 +57,7 @@ class MovieIndex:
         barred = np.append(barred, np.iinfo(np.int64).max)
         # A chunk is searched as deep as its deepest asker needs, so similar depths go together.
         by_depth = np.argsort(depths, kind="stable")
-        chunk_size = max(_SCORES_PER_CHUNK // max(len(self._sizes), 1), _MIN_ASKERS_PER_CHUNK)
-        for chunk in chunks(by_depth[wanted[by_depth] > 0], chunk_size):
+        for chunk in self._chunks(by_depth[wanted[by_depth] > 0], depths):
             rows, places, values = self._leading_movies(askers[chunk], depths[chunk])
             codes = chunk[rows] * n_movies + places
             allowed = np.flatnonzero(barred[np.searchsorted(barred, codes)] != codes)
@@ -67,6 +68,10 @@ class MovieIndex:
             movie_ids[slots], scores[slots] = self._ids[places[chosen]], values[chosen]
         return to_lists(pa.StructArray.from_arrays([movie_ids, scores], ["movie_id", "score"]), wanted)
 
+    def _chunks(self, by_depth: np.ndarray, depths: np.ndarray) -> Iterator[np.ndarray]:
+        for chunk in chunks(by_depth, self._chunk_size):
+            yield from chunks(chunk, max(_SCORES_PER_CHUNK // depths[chunk[-1]], self._scored_together))
+
     def _pair_codes(self, movie_lists: pa.Array) -> np.ndarray:
         """Each listed (asker, movie) once, as the sorted numbers `asker * movies + place`."""
         askers = pc.list_parent_indices(movie_lists).to_numpy()
@@ -77,7 +82,7 @@ class MovieIndex:
     def _leading_movies(self, askers: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """`(asker, place, score)` in list order. Each asker's first `depth` entries are exact."""
         n_groups = min(depths.max(), len(self._sizes))
-        groups, scores = _leading_columns(self._score(askers, self._vectors), n_groups)
+        groups, scores = self._leading_groups(askers, n_groups)
 
         # Groups with equal scores form a tier. Any of them may fill what the better tiers leave open.
         opens_tier = np.diff(scores, axis=1, prepend=np.inf) != 0
@@ -90,24 +95,31 @@ class MovieIndex:
         tier_offsets = np.cumsum(opens_tier)[cells] * len(self._ids)
         return cells // n_groups, np.sort(tier_offsets + places) - tier_offsets, scores.ravel()[cells]
 
+    def _leading_groups(self, askers: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each asker's `n` best groups and their scores, best first."""
+        parts = (leading_columns(self._score(part, self._vectors), n) for part in chunks(askers, self._scored_together))
+        groups, scores = map(np.concatenate, zip(*parts))
+        return groups, scores
+
 
 @dataclass(frozen=True)
 class ListMaker:
-    """Turns batches of askers into their `keep` columns and one list per `(width, scorer)` in `scorers`.
+    """Turns batches of askers into their `keep` columns and one list for each name in `indexes`.
 
-    Askers and movies carry a vector under each scorer's name. Askers also carry `<name>_length`
-    and `excluded`.
+    Movies carry a vector under that name. Askers carry `<name>_vector`, `<name>_length`, and the
+    movies to leave out in the column that `excluded` names.
     """
 
     keep: list[str]
-    scorers: dict[str, tuple[int, Scorer]]
+    indexes: dict[str, Callable[[pa.ChunkedArray, pa.ChunkedArray], MovieIndex]]
+    excluded: dict[str, str]
 
     def lists(self, askers: Iterable[pa.RecordBatch], movies: pa.Table) -> Iterator[pa.RecordBatch]:
-        indexes = {name: MovieIndex(movies["movie_id"], movies[name], *scorer) for name, scorer in self.scorers.items()}
+        indexes = {name: build(movies["movie_id"], movies[name]) for name, build in self.indexes.items()}
         for batch in askers:
             columns = {name: batch[name] for name in self.keep}
             for name, index in indexes.items():
-                columns[name] = index.best(batch[name], batch[f"{name}_length"], batch["excluded"])
+                columns[name] = index.best(batch[f"{name}_vector"], batch[f"{name}_length"], batch[self.excluded[name]])
             yield pa.record_batch(columns)
 
     def lists_for_block(self, askers: pa.Table, movies: pa.Table) -> pa.Table:
@@ -116,7 +128,7 @@ class ListMaker:
         return pa.Table.from_batches(self.lists([batch], movies))
 
 
-def _leading_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+def leading_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's `n` highest scores, best first, ties to the lower column."""
     n_rows, n_columns = scores.shape
     cutoffs = np.partition(scores, n_columns - n, axis=1)[:, n_columns - n]

@@ -21,6 +21,10 @@ TERM_SCHEMA = "id bigint, n_ratings bigint, numbers binary"
 _NUMBERS_PER_CHUNK = 1 << 18
 _NUMBERS_PER_BATCH = 1 << 21
 
+# Single-precision weights are multiples of this step. Their products then add up exactly in doubles,
+# so a pair has the very same estimate whichever engine sums it, in whatever order.
+WEIGHT_STEP = 2.0**-20
+
 
 @dataclass(frozen=True)
 class Ridge:
@@ -171,6 +175,8 @@ def weights_of(side: pa.Table | pa.RecordBatch, form: Ridge) -> np.ndarray:
 def solutions(regressions: Regressions) -> pa.RecordBatch:
     """`id`, `n_ratings`, `bias` and `factors` of each regression."""
     weights = regressions.solve()
+    if weights.dtype == np.float32:
+        weights = np.round(weights / WEIGHT_STEP) * WEIGHT_STEP
     return pa.record_batch(
         {
             "id": regressions.ids,

@@ -32,6 +32,10 @@ def clipped_products(askers: np.ndarray, movies: np.ndarray, low: float, high: f
     return np.clip(scores, low, high, out=scores)
 
 
+def rounded_products(askers: np.ndarray, movies: np.ndarray, low: float, high: float) -> np.ndarray:
+    return round_scores(clipped_products(askers, movies, low, high))
+
+
 def rounded_cosines(askers: np.ndarray, movies: np.ndarray) -> np.ndarray:
     """Cosines of whole-number vectors; 0 for a zero vector. The products are exact, so ties stay ties."""
     scores = askers @ movies.T

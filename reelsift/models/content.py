@@ -12,6 +12,7 @@ from reelsift.kernels.scores import rounded_cosines
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import number_rows, unnest_lists
 from reelsift.operators.profiles import fit_profiles
+from reelsift.operators.shelves import Ceiling, outline
 from reelsift.operators.statistics import popularity
 from reelsift.operators.top_movies import Scoring
 
@@ -24,7 +25,8 @@ MAX_TOP_K = 10_000
 
 def cosine_scoring(asker_vector: Column) -> Scoring:
     """Compare a vector of counts per genre with each movie's `genre_set`."""
-    return Scoring(asker_vector, genres.genre_vector(), len(genres.GENRES), rounded_cosines)
+    at_most_one = Ceiling(outline(1.0, 0.0), outline(0.0, 0.0), 0.0, 1.0)
+    return Scoring(asker_vector, genres.genre_vector(), len(genres.GENRES), rounded_cosines, at_most_one)
 
 
 @dataclass(frozen=True)

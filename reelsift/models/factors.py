@@ -11,9 +11,11 @@ from reelsift.defaults import MAX_RATING, MIN_RATING
 from reelsift.functions.ratings import PAIR
 from reelsift.functions.scores import clip, dot_product
 from reelsift.kernels.ridge import Ridge
-from reelsift.kernels.scores import clipped_products
+from reelsift.kernels.scores import clipped_products, rounded_products
+from reelsift.models.saved import require_saved
 from reelsift.operators.joins import lookup
 from reelsift.operators.least_squares import fit_side
+from reelsift.operators.shelves import Ceiling, outline
 from reelsift.operators.top_movies import Scoring
 from reelsift.sources.store import Version
 
@@ -62,15 +64,25 @@ class FactorModel:
         return table.selectExpr(f"{name}_id", f"bias AS {name}_bias", f"factors AS {name}_factors")
 
     def scoring(self) -> Scoring:
-        """The estimate as one dot product, over rows that were left-joined to both `side` tables."""
+        """The estimate as one dot product, over rows that were left-joined to both `side` tables.
+
+        Without factors, many movies have the same bias but for float noise, so estimates are rounded.
+        """
         zeros = F.array_repeat(F.lit(0.0), self.n_factors)
-        user = F.array(self.mean + _or_zero("user_bias"), F.lit(1.0))
-        movie = F.array(F.lit(1.0), _or_zero("movie_bias"))
+        base, bias = self.mean + _or_zero("user_bias"), _or_zero("movie_bias")
+
+        def factors(side: str) -> Column:
+            return F.coalesce(F.col(f"{side}_factors").cast("array<double>"), zeros)
+
+        def norm(side: str) -> Column:
+            return F.sqrt(_or_zero(dot_product(f"{side}_factors", f"{side}_factors", self.n_factors)))
+
         return Scoring(
-            asker_vector=F.concat(user, F.coalesce(F.col("user_factors").cast("array<double>"), zeros)),
-            movie_vector=F.concat(movie, F.coalesce(F.col("movie_factors").cast("array<double>"), zeros)),
+            asker_vector=F.concat(F.array(base, F.lit(1.0)), factors("user")),
+            movie_vector=F.concat(F.array(F.lit(1.0), bias), factors("movie")),
             width=self.n_factors + 2,
-            score=partial(clipped_products, low=MIN_RATING, high=MAX_RATING),
+            score=partial(clipped_products if self.n_factors else rounded_products, low=MIN_RATING, high=MAX_RATING),
+            ceiling=Ceiling(outline(base, norm("user")), outline(bias, norm("movie")), MIN_RATING, MAX_RATING),
         )
 
     def fold_in(self, ratings: DataFrame, key: str, regularisation: float = FOLD_IN_REGULARISATION) -> DataFrame:
@@ -99,6 +111,8 @@ class FactorModel:
 
     @classmethod
     def load(cls, version: Version) -> "FactorModel":
+        """The saved model. One that is not there in full raises `IncompleteModelError`."""
+        require_saved(version, ["user_factors", "movie_factors"], ["factor_model"])
         users, movies = version.read("user_factors"), version.read("movie_factors")
         return cls(users=users, movies=movies, **version.notes["factor_model"])
 

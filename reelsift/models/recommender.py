@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 from reelsift.defaults import COLLABORATIVE_WEIGHT, CONTENT_WEIGHT, LIKE_THRESHOLD, LIST_LENGTH, MAX_POOL, METHODS
 from reelsift.functions.pools import blend, pool_length
 from reelsift.functions.ratings import PAIR
+from reelsift.kernels.probing import ClusteredIndex
 from reelsift.models.content import ContentModel, cosine_scoring
 from reelsift.models.factors import FactorModel
+from reelsift.models.saved import require_saved
 from reelsift.models.training import DEFAULT_TRAINING, TrainingSettings, fit_factors
 from reelsift.operators.joins import lookup, prefilter
 from reelsift.operators.ordering import unnest_lists
 from reelsift.operators.sizing import fits_broadcast, task_count
-from reelsift.operators.top_movies import rank_movies
+from reelsift.operators.top_movies import Wanted, rank_movies
 from reelsift.sources.store import Version
 from reelsift.sources.workspace import materialize
 
@@ -34,7 +37,9 @@ MAX_BROADCAST_SHELF = 1000
 class Recommender:
     """Both models, the pairs that users have `rated`, and the weights of the blend.
 
-    Without `factors` only the content method is available.
+    Without `factors` only the content method is available. A content model with a history of its
+    own leaves the pairs in `content_rated` out of its lists, in place of `rated`. With a `recall`
+    below 1, collaborative lists hold about that share of the truly best movies, for less scoring.
     """
 
     content: ContentModel
@@ -42,6 +47,8 @@ class Recommender:
     factors: FactorModel | None = None
     cf_weight: float = COLLABORATIVE_WEIGHT
     cb_weight: float = CONTENT_WEIGHT
+    content_rated: DataFrame | None = None
+    recall: float = 1.0
 
     @classmethod
     def of(
@@ -51,12 +58,16 @@ class Recommender:
         factors: FactorModel | None = None,
         weights: Sequence[float] = (COLLABORATIVE_WEIGHT, CONTENT_WEIGHT),
         like_threshold: float = LIKE_THRESHOLD,
+        content_ratings: DataFrame | None = None,
     ) -> "Recommender":
         """The content model of stored clean `ratings`, beside a factor model that is already fitted.
 
-        `weights` are those of the collaborative and the content score in a blend.
+        `weights` are those of the collaborative and the content score in a blend. Separate
+        `content_ratings` alone decide the profiles, popularity and exclusions of content lists.
         """
-        return cls(ContentModel.fit(ratings, catalogue, like_threshold), ratings.select(PAIR), factors, *weights)
+        content = ContentModel.fit(ratings if content_ratings is None else content_ratings, catalogue, like_threshold)
+        content_rated = None if content_ratings is None else content_ratings.select(PAIR)
+        return cls(content, ratings.select(PAIR), factors, *weights, content_rated=content_rated)
 
     @classmethod
     def train(
@@ -69,13 +80,9 @@ class Recommender:
         like_threshold: float = LIKE_THRESHOLD,
         content_ratings: DataFrame | None = None,
     ) -> "Recommender":
-        """Fit both models to stored clean `ratings` and save them in a version being published.
-
-        Separate `content_ratings` take their place for profiles, popularity and what counts as rated.
-        """
+        """Fit both models to stored clean `ratings`, as in `of`, and save them in a version being published."""
         fit_factors(ratings, settings, version)
-        history = ratings if content_ratings is None else content_ratings
-        return cls.of(history, catalogue, None, weights, like_threshold).save(version)
+        return cls.of(ratings, catalogue, None, weights, like_threshold, content_ratings).save(version)
 
     def recommend(
         self, users: DataFrame, n: int = LIST_LENGTH, method: str = "hybrid", exclude_rated: bool = True
@@ -133,15 +140,21 @@ class Recommender:
             factors = self._factor_model()
             askers = askers.join(factors.side("user"), "user_id", "left")
             movies = movies.join(factors.side("movie"), "movie_id", "left")
-            wanted["collaborative"] = (factors.scoring(), depths["collaborative"])
+            scoring = factors.scoring()
+            if self.recall < 1:
+                scoring = replace(scoring, index=partial(ClusteredIndex, recall=self.recall))
+            wanted["collaborative"] = Wanted(scoring, depths["collaborative"], self.rated)
         if "content" in depths:
             # Profiles may have a further key, such as the threshold of a sweep, that the askers share.
             profile_key = [name for name in self.content.profiles.columns if name in keep]
             askers = askers.join(self.content.profiles.hint("merge"), profile_key, "left")
             askers = askers.withColumn("source", F.when(F.col("n_liked").isNull(), "popular").otherwise("profile"))
             keep = [*keep, "source"]
-            wanted["content"] = (cosine_scoring(F.col("liked_counts")), depths["content"])
-        return rank_movies(askers, keep, movies, wanted, self.rated if exclude_rated else None)
+            rated = self.rated if self.content_rated is None else self.content_rated
+            wanted["content"] = Wanted(cosine_scoring(F.col("liked_counts")), depths["content"], rated)
+        if not exclude_rated:
+            wanted = {name: own._replace(rated=None) for name, own in wanted.items()}
+        return rank_movies(askers, keep, movies, wanted)
 
     def _with_shelf(self, ranked: DataFrame, depth: Column, max_depth: int) -> DataFrame:
         """Add the popular `shelf` to the rows without a profile. A long one is first cut to each row's depth."""
@@ -182,25 +195,29 @@ class Recommender:
         ids = users.select("user_id")
         content = replace(self.content, profiles=prefilter(self.content.profiles, ids))
         factors = self.factors and replace(self.factors, users=prefilter(self.factors.users, ids))
-        return replace(self, content=content, rated=prefilter(self.rated, ids), factors=factors)
+        rated, own = (None if pairs is None else prefilter(pairs, ids) for pairs in (self.rated, self.content_rated))
+        return replace(self, content=content, rated=rated, factors=factors, content_rated=own)
 
     def save(self, version: Version) -> "Recommender":
         """Write everything that lists depend on into a version being published; return the saved copy."""
         if self.factors:
             self.factors.save(version)
-        content = self.content
-        version.write_all(
-            catalogue=content.catalogue, profiles=content.profiles, popularity=content.popularity, rated=self.rated
-        )
-        version.notes["blend_weights"] = [self.cf_weight, self.cb_weight]
+        separate = {} if self.content_rated is None else {"content_rated": self.content_rated}
+        version.write_all(**vars(self.content), rated=self.rated, **separate)
+        version.notes |= {"blend_weights": [self.cf_weight, self.cb_weight], "separate_histories": list(separate)}
         return Recommender.load(version)
 
     @classmethod
-    def load(cls, version: Version) -> "Recommender":
-        """The saved recommender, with the version's factor model if it has one."""
-        content = ContentModel(version.read("catalogue"), version.read("profiles"), version.read("popularity"))
-        factors = FactorModel.load(version) if "factor_model" in version.notes else None
-        return cls(content, version.read("rated"), factors, *version.notes["blend_weights"])
+    def load(cls, version: Version, need_factors: bool = False) -> "Recommender":
+        """The saved recommender, with the version's factor model if it has one.
+
+        One that is not there in full raises `IncompleteModelError`.
+        """
+        parts, separate = ["catalogue", "profiles", "popularity"], version.notes.get("separate_histories", [])
+        require_saved(version, [*parts, "rated", *separate], ["blend_weights"])
+        content, histories = ContentModel(*map(version.read, parts)), map(version.read, separate)
+        factors = FactorModel.load(version) if need_factors or "factor_model" in version.notes else None
+        return cls(content, version.read("rated"), factors, *version.notes["blend_weights"], *histories)
 
 
 def check_list_arguments(n: int, methods: Sequence[str]) -> None:

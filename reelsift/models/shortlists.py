@@ -4,9 +4,6 @@ A user who has rated much of a shortlist could run out of good movies in it. Suc
 first and get their lists from the whole catalogue.
 """
 
-from collections import Counter
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +11,6 @@ from reelsift.defaults import LIST_LENGTH
 from reelsift.models.recommender import Recommender
 from reelsift.models.similarity import first_of_each_genre_set
 from reelsift.operators.joins import lookup
-from reelsift.operators.splitting import sample_users
 from reelsift.sources.workspace import materialize
 
 
@@ -30,58 +26,8 @@ def recommend_by_genre_from(
     rated = lookup(recommender.rated, shortlist.select("movie_id", "genre_set"), "movie_id", "inner")
     crowded = rated.groupBy("user_id", "genre_set").count().where(F.col("count") > n)
     by_profile = recommender.choosing_from(movies).without_fallback()
-    return _from_shortlist(by_profile, users, by_profile.choosing_from(shortlist), crowded, n, "content").drop("source")
-
-
-def recommend_approximately(
-    recommender: Recommender,
-    users: DataFrame,
-    n: int = LIST_LENGTH,
-    miss_rate: float = 0.03,
-    pilot_users: int = 2_000,
-) -> DataFrame:
-    """Collaborative lists that lack about `miss_rate` of the truly best movies, for a fraction of the scoring.
-
-    Few movies ever reach a list. A pilot sample of users gets exact lists, and the movies listed
-    often enough there are the shortlist for everyone. If no shortlist is good enough, all lists are exact.
-
-    The ratings behind `recommender` need not be stored: only those of the pilot users, of the
-    shortlist and of the users who exhaust it are read, by filters that run before any shuffle.
-    """
-    pilot = materialize(sample_users(users, pilot_users))
-    pilot_lists = recommender.narrowed_to(pilot).recommend(pilot, n, "collaborative")
-    listings = Counter(pilot_lists.select("movie_id").toArrow()["movie_id"].to_pylist())
-    needed = _listings_needed(Counter(listings.values()), miss_rate)
-    if needed == 0:
-        return recommender.recommend(users, n, "collaborative")
-
-    often_listed = [movie_id for movie_id, count in listings.items() if count >= needed]
-    is_listed = F.expr(f"movie_id IN ({', '.join(map(str, often_listed))})")
-    short = recommender.choosing_from(recommender.content.catalogue.where(is_listed))
-    short = replace(short, rated=materialize(recommender.rated.where(is_listed)))
-    crowded = short.rated.groupBy("user_id").count().where(F.col("count") > (len(often_listed) - n) // 2)
-    return _from_shortlist(recommender, users, short, crowded, n, "collaborative")
-
-
-def _listings_needed(movies_by_listings: dict[int, int], miss_rate: float) -> int:
-    """The highest bar, in pilot listings, that keeps the expected share of missed movies within `miss_rate`.
-
-    Had its own user been left out of the pilot, an entry would be missed if its movie has no more
-    listings than the bar. The share of such entries estimates the miss rate for unseen users.
-    """
-    allowance = miss_rate * sum(listings * movies for listings, movies in movies_by_listings.items())
-    for listings, movies in sorted(movies_by_listings.items()):
-        allowance -= listings * movies
-        if allowance < 0:
-            return listings - 1
-    return 0
-
-
-def _from_shortlist(
-    recommender: Recommender, users: DataFrame, short: Recommender, crowded: DataFrame, n: int, method: str
-) -> DataFrame:
-    crowded = materialize(users.join(crowded, "user_id", "left_semi"))
+    short, crowded = by_profile.choosing_from(shortlist), materialize(users.join(crowded, "user_id", "left_semi"))
     if crowded.isEmpty():
-        return short.recommend(users, n, method)
-    lists = short.recommend(users.join(crowded, "user_id", "left_anti"), n, method)
-    return lists.unionByName(recommender.narrowed_to(crowded).recommend(crowded, n, method))
+        return short.recommend(users, n, "content").drop("source")
+    lists = short.recommend(users.join(crowded, "user_id", "left_anti"), n, "content")
+    return lists.unionByName(by_profile.narrowed_to(crowded).recommend(crowded, n, "content")).drop("source")

@@ -12,7 +12,7 @@ from reelsift.models.content import cosine_scoring
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import top_per_group, unnest_lists
 from reelsift.operators.sizing import task_count
-from reelsift.operators.top_movies import rank_movies
+from reelsift.operators.top_movies import Wanted, rank_movies
 from reelsift.sources.workspace import materialize
 
 
@@ -44,7 +44,7 @@ def similar_to(askers: DataFrame, catalogue: DataFrame, length: Column, max_leng
     # Lists are made one longer than asked, because a movie may find itself in the list of its set.
     shortlist = first_of_each_genre_set(catalogue, max_length + 1)
     questions = asking.select(key).distinct().repartition(task_count(shortlist))
-    wanted = {"nearest": (cosine_scoring(genres.genre_vector()), F.col("length") + 1)}
+    wanted = {"nearest": Wanted(cosine_scoring(genres.genre_vector()), F.col("length") + 1)}
     answers = rank_movies(questions, key, shortlist, wanted).select(F.struct(*key).alias("question"), "nearest")
 
     others = F.filter("nearest", lambda entry: entry["movie_id"] != F.col("movie_id"))

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.kernels.ridge import TERM_SCHEMA, Ridge, block_movie_terms, solve_block_users
-from reelsift.models.bias import MovieTotals
+from reelsift.kernels.ridge import TERM_SCHEMA, WEIGHT_STEP, Ridge, block_movie_terms, solve_block_users
+from reelsift.models.bias import DAMPING, MovieTotals, fit_biases
 from reelsift.models.factors import FactorModel, deviations_from
 from reelsift.operators.joins import lookup
 from reelsift.operators.least_squares import fit_side, solution_schema, solve_by_id, terms_by_join
@@ -46,7 +46,10 @@ _INITIAL_FACTOR_RANGE = 0.17
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """`regularisation` weighs squared factors per rating; `bias_damping` weighs each squared bias."""
+    """`regularisation` weighs squared factors per rating; `bias_damping` weighs each squared bias.
+
+    With no factors only the biases are fitted, and with no passes either they are plain damped means.
+    """
 
     n_factors: int = 100
     passes: int = 20
@@ -55,8 +58,10 @@ class TrainingSettings:
     seed: int = 42
 
     def __post_init__(self):
-        if min(self.n_factors, self.passes, self.regularisation, self.bias_damping) <= 0:
-            raise ValueError(f"factors, passes and penalties must be positive: {self}")
+        if min(self.regularisation, self.bias_damping) <= 0 or self.n_factors < 0:
+            raise ValueError(f"penalties must be positive, and the number of factors not negative: {self}")
+        if self.passes < min(self.n_factors, 1):
+            raise ValueError(f"factors take a pass at least: {self}")
 
     @property
     def form(self) -> Ridge:
@@ -64,6 +69,7 @@ class TrainingSettings:
 
 
 DEFAULT_TRAINING = TrainingSettings()
+BIASES_ONLY = TrainingSettings(n_factors=0, passes=0, bias_damping=DAMPING)
 
 
 @dataclass(frozen=True)
@@ -101,13 +107,23 @@ class Trainer:
     def initial_movies(self, settings: TrainingSettings) -> DataFrame:
         """Damped mean deviations as biases, and small factors that depend only on the seed and the id."""
 
-        def draw(position: Column) -> Column:
-            uniform = F.xxhash64(F.lit(settings.seed), "movie_id", position) / 2.0**63
+        def draw(_: Column, index: Column) -> Column:
+            uniform = F.xxhash64(F.lit(settings.seed), "movie_id", index + 1) / 2.0**63
             return (uniform * _INITIAL_FACTOR_RANGE).cast("float")
 
-        factors = F.transform(F.sequence(F.lit(1), F.lit(settings.n_factors)), draw)
+        factors = F.transform(F.array_repeat(F.lit(0), settings.n_factors), draw)
         return materialize(self.totals.biases(settings.bias_damping).withColumn("factors", factors))
 
+    def movies_from(self, saved: FactorModel, settings: TrainingSettings) -> DataFrame:
+        """The movies of these ratings as a model of other ratings left them, or as `initial_movies` if it lacks them.
+
+        Saved biases take up the change of the mean, so that estimates start where they were.
+        """
+        movies = self.initial_movies(settings).join(saved.side("movie"), "movie_id", "left")
+        bias = F.coalesce(F.col("movie_bias") + (saved.mean - self.totals.mean), "bias").alias("bias")
+        factors = F.coalesce(F.col("movie_factors").cast("array<float>"), "factors").alias("factors")
+        return materialize(movies.select("movie_id", "n_ratings", bias, factors))
+
     def run_passes(self, movies: DataFrame, passes: int, settings: TrainingSettings) -> DataFrame:
         """The movie table after `passes` more passes."""
         form = settings.form
@@ -131,7 +147,8 @@ class Trainer:
         users = users.withColumnRenamed("id", "user_id")
         if self.busy_ratings is not None:
             users = users.unionByName(fit_side(self.busy_ratings, "user_id", movies, form))
-        return FactorModel(self.totals.mean, settings.n_factors, users, movies).save(version)
+        mean = round(self.totals.mean / WEIGHT_STEP**2) * WEIGHT_STEP**2
+        return FactorModel(mean, settings.n_factors, users, movies).save(version)
 
     def _per_block(
         self, movies: DataFrame, step: Callable[[pa.Table, pa.Table, Ridge], pa.Table], form: Ridge, schema: str
@@ -169,6 +186,8 @@ def fit_factors(
     ratings: DataFrame, settings: TrainingSettings = DEFAULT_TRAINING, version: Version | None = None
 ) -> FactorModel:
     """Fit the factor model to stored clean ratings, and save it in `version` if one is given."""
+    if not settings.passes:
+        return fit_biases(ratings, settings.bias_damping).save(version or scratch_version(ratings.sparkSession))
     with trainer_for(ratings) as trainer:
         return trainer.fit(settings, version)
 

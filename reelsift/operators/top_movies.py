@@ -1,115 +1,167 @@
-"""Each asker's exact best movies, without ever making a row per asker and movie.
+"""Each asker's best movies, without ever making a row per asker and movie.
 
 An *asker* is whatever a list is made for: a user, a request or a genre set. Spark partitions the
 askers, and each task scores its askers against a shard of movie vectors and emits only their lists.
+Of a catalogue beyond one shard, everyone ranks the most promising shard, and then only those others
+that can still improve their list (see `shelves`).
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from reelsift.functions.ratings import PAIR
-from reelsift.kernels.ranking import ListMaker
+from reelsift.kernels.ranking import ListMaker, MovieIndex
 from reelsift.kernels.scores import Scorer
 from reelsift.operators.batches import map_batches
 from reelsift.operators.joins import lookup
+from reelsift.operators.shelves import Ceiling, Shelves
 from reelsift.sources.workspace import materialize
 
-# The movie vectors that one task holds. A catalogue within this size is one shard, and is broadcast.
-MAX_SHARD_BYTES = 64 << 20
-_ASKERS_PER_BLOCK = 100_000
+# The movie vectors that one task holds. A shard within this size is broadcast.
+MAX_SHARD_BYTES = 16 << 20
+ASKERS_PER_BLOCK = 50_000
 
 _LIST_TYPE = ArrayType(StructType([StructField("movie_id", LongType()), StructField("score", DoubleType())]))
 
 
 @dataclass(frozen=True)
 class Scoring:
-    """How askers and movies are compared: a vector of `width` numbers for each, and their score."""
+    """How askers and movies are compared: a vector of `width` numbers for each, their score and its `ceiling`.
+
+    `index` searches one shard, by default exactly.
+    """
 
     asker_vector: Column
     movie_vector: Column
     width: int
     score: Scorer
+    ceiling: Ceiling
+    index: Callable[..., MovieIndex] = MovieIndex
 
+    @property
+    def movie_bytes(self) -> int:
+        return 8 * (self.width + 2)
+
+
+class Wanted(NamedTuple):
+    """A list of each asker's `length`, without the pairs in `rated`."""
+
+    scoring: Scoring
+    length: Column
+    rated: DataFrame | None = None
 
-def rank_movies(
-    askers: DataFrame,
-    keep: Sequence[str],
-    movies: DataFrame,
-    lists: Mapping[str, tuple[Scoring, Column]],
-    rated: DataFrame | None = None,
-) -> DataFrame:
-    """The `keep` columns, which together identify an asker, and one column per entry of `lists`.
 
-    An entry gives a scoring and the asker's list length. Its column holds `(movie_id, score)` for
-    the best movies, ties to the lower id. The pairs in `rated` are left out of their user's lists.
+def rank_movies(askers: DataFrame, keep: Sequence[str], movies: DataFrame, lists: Mapping[str, Wanted]) -> DataFrame:
+    """The `keep` columns of each asker, and one column per entry of `lists`.
+
+    It holds `(movie_id, score)` for the best movies, ties to the lower id. Lists that are given the
+    very same `rated` table share the work of gathering it; `keep` must then include `user_id`.
     """
-    lengths = [f"{name}_length" for name in lists]
-    askers = askers.select(
-        *keep,
-        *(scoring.asker_vector.alias(name) for name, (scoring, _) in lists.items()),
-        *(length.cast("bigint").alias(f"{name}_length") for name, (_, length) in lists.items()),
-    )
-    movies = movies.select("movie_id", *(scoring.movie_vector.alias(name) for name, (scoring, _) in lists.items()))
-    maker = ListMaker([*keep, *lengths], {name: (scoring.width, scoring.score) for name, (scoring, _) in lists.items()})
-    schema = StructType([*askers.select(maker.keep).schema, *(StructField(name, _LIST_TYPE) for name in lists)])
+    question = {f"{name}_vector": wanted.scoring.asker_vector for name, wanted in lists.items()}
+    question |= {f"{name}_length": wanted.length.cast("bigint") for name, wanted in lists.items()}
+    if movies.count() * sum(wanted.scoring.movie_bytes for wanted in lists.values()) <= MAX_SHARD_BYTES:
+        vectors = (wanted.scoring.movie_vector.alias(name) for name, wanted in lists.items())
+        asking = askers.withColumns(question).select(*keep, *question)
+        return _rank_by_broadcast(asking, keep, movies.select("movie_id", *vectors), lists)
+
+    question |= {f"{name}_outline": wanted.scoring.ceiling.asker for name, wanted in lists.items()}
+    question["asker_no"] = F.monotonically_increasing_id()
+    ranked = askers.withColumns(question).select(*keep, *question)
+    for name, wanted in lists.items():
+        ranked = _rank_by_shelf(materialize(ranked), movies, name, wanted)
+    return ranked.select(*keep, *lists)
+
+
+def with_excluded(askers: DataFrame, rated: DataFrame | None, key: list[str], name: str) -> DataFrame:
+    """Add the movies that each user rated within one shard, whose size bounds the array."""
+    if rated is None:
+        return askers.withColumn(name, F.lit(None).cast("array<bigint>"))
+    excluded = rated.groupBy(key).agg(F.collect_list("movie_id").alias(name))
+    return askers.join(excluded.hint("merge"), key, "left")
 
-    shard_size = MAX_SHARD_BYTES // (8 * sum(scoring.width + 2 for scoring, _ in lists.values()))
-    n_shards = math.ceil(movies.count() / shard_size)
-    if n_shards <= 1:
-        return _rank_by_broadcast(askers, movies, rated, maker, schema).drop(*lengths)
-    return _rank_by_shard(askers, movies, rated, maker, schema, n_shards).drop(*lengths)
+
+def rated_within(rated: DataFrame | None, shard: DataFrame) -> DataFrame | None:
+    return None if rated is None else rated.join(F.broadcast(shard.select("movie_id")), "movie_id", "left_semi")
 
 
 def _rank_by_broadcast(
-    askers: DataFrame, movies: DataFrame, rated: DataFrame | None, maker: ListMaker, schema: StructType
+    askers: DataFrame, keep: Sequence[str], movies: DataFrame, lists: Mapping[str, Wanted]
 ) -> DataFrame:
     shard = askers.sparkSession.sparkContext.broadcast(movies.toArrow())
-    if rated is not None:
-        rated = rated.join(F.broadcast(movies.select("movie_id")), "movie_id", "left_semi")
-    askers = _with_excluded(askers, rated, ["user_id"])
+    maker, schema = _list_maker(askers, keep, lists)
+    for column, rated in {maker.excluded[name]: wanted.rated for name, wanted in lists.items()}.items():
+        askers = with_excluded(askers, rated_within(rated, movies), ["user_id"], column)
     return map_batches(askers, lambda batches: maker.lists(batches, shard.value), schema)
 
 
-def _rank_by_shard(
-    askers: DataFrame, movies: DataFrame, rated: DataFrame | None, maker: ListMaker, schema: StructType, n_shards: int
-) -> DataFrame:
-    """Rank every shard of movies for every block of askers, then merge each asker's short lists."""
-    askers = materialize(askers)
-    cores = askers.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(askers.count() / _ASKERS_PER_BLOCK, cores / n_shards))
+def _rank_by_shelf(askers: DataFrame, movies: DataFrame, name: str, wanted: Wanted) -> DataFrame:
+    """Add one list to stored `askers`."""
+    scoring, rated = wanted.scoring, wanted.rated
+    usual_norm = askers.agg(F.avg(f"{name}_outline.norm")).first()[0] or 0.0
+    described = movies.select("movie_id", scoring.movie_vector.alias("vector"), scoring.ceiling.movie.alias("outline"))
+    shelves = Shelves.of(described, max(1, MAX_SHARD_BYTES // scoring.movie_bytes), usual_norm)
+    shards = shelves.movies.select("shard", "movie_id", F.col("vector").alias(name))
+    ranked = _rank_by_broadcast(askers, askers.columns, shards.where("shard = 0"), {name: wanted})
+    if not shelves.tiers:
+        return ranked
 
-    def one_of(n: int, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(n)).cast("int")
+    ranked = materialize(ranked)
+    if rated is not None:
+        rated = materialize(lookup(rated.select(PAIR), shelves.movies.drop("vector"), "movie_id", "inner"))
+    visitors = materialize(_visitors(ranked, rated, shelves, name, scoring.ceiling))
+    if visitors.isEmpty():
+        return ranked
+    merged = ranked.join(_visit(visitors, rated, shards, name, wanted), "asker_no", "left")
+    improved = _best_entries(F.concat(name, "found"), F.col(f"{name}_length"))
+    return merged.withColumn(name, F.coalesce(improved, name)).drop("found")
+
+
+def _visitors(ranked: DataFrame, rated: DataFrame | None, shelves: Shelves, name: str, ceiling: Ceiling) -> DataFrame:
+    """The askers whose lists may yet improve, with the `shards` to visit and the `last_entry` to beat."""
+    length, question = F.col(f"{name}_length"), ["asker_no", f"{name}_vector", f"{name}_length"]
+    depth = length
+    if rated is not None:
+        crowds = rated.groupBy("user_id", "tie").count().groupBy("user_id").agg(F.max("count").alias("crowd"))
+        ranked, depth = ranked.join(crowds, "user_id", "left"), length + F.zeroifnull("crowd")
+        question.append("user_id")
+    shards = shelves.worth_visiting(ceiling._replace(asker=F.col(f"{name}_outline")), depth, F.col("last_entry"))
+    return (
+        ranked.where((length > 0) & F.col(f"{name}_vector").isNotNull())
+        .withColumn("last_entry", F.when(F.size(name) == length, F.try_element_at(name, F.lit(-1))))
+        .select(*question, "last_entry", shards.alias("shards"))
+        .where(F.size("shards") > 0)
+    )
 
-    def each_of(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    movies = movies.withColumn("shard", one_of(n_shards, "movie_id"))
-    askers = askers.withColumn("block", one_of(n_blocks, *maker.keep)).withColumn("shard", each_of(n_shards))
-    if rated is not None:
-        rated = lookup(rated.select(PAIR), movies.select("movie_id", "shard"), "movie_id", "inner")
-    askers = _with_excluded(askers, rated, ["user_id", "shard"])
-    movie_copies = movies.withColumn("block", each_of(n_blocks))
-    cells = askers.groupBy("block", "shard").cogroup(movie_copies.groupBy("block", "shard"))
+def _visit(visitors: DataFrame, rated: DataFrame | None, shards: DataFrame, name: str, wanted: Wanted) -> DataFrame:
+    """What each visitor has `found` in its shards. A shard is copied once for each block of its visitors."""
+    visits = visitors.withColumn("shard", F.explode("shards")).drop("shards")
+    loads = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / ASKERS_PER_BLOCK).alias("n_blocks")))
+    maker, schema = _list_maker(visits, ["asker_no", "last_entry"], {name: wanted})
+    visits = with_excluded(lookup(visits, loads, "shard"), rated, ["user_id", "shard"], maker.excluded[name])
+    blocks = visits.withColumn("block", F.pmod(F.xxhash64("asker_no"), "n_blocks"))
+    copies = lookup(shards, loads, "shard", "inner").withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    cells = blocks.groupBy("shard", "block").cogroup(copies.drop("n_blocks").groupBy("shard", "block"))
     per_shard = cells.applyInArrow(lambda block, shard: maker.lists_for_block(block, shard), schema)
-
-    gathered = per_shard.groupBy(maker.keep).agg(*(F.flatten(F.collect_list(n)).alias(n) for n in maker.scorers))
-    return gathered.withColumns({name: _best_entries(name, F.col(f"{name}_length")) for name in maker.scorers})
+    better = F.filter(name, lambda entry: F.isnull("last_entry") | (entry["score"] >= F.col("last_entry.score")))
+    return per_shard.groupBy("asker_no").agg(F.flatten(F.collect_list(better)).alias("found"))
 
 
-def _with_excluded(askers: DataFrame, rated: DataFrame | None, key: list[str]) -> DataFrame:
-    """Add the movies that each user rated within one shard, whose size bounds the array."""
-    if rated is None:
-        return askers.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-    excluded = rated.groupBy(key).agg(F.collect_list("movie_id").alias("excluded"))
-    return askers.join(excluded.hint("merge"), key, "left")
+def _list_maker(askers: DataFrame, keep: Sequence[str], lists: Mapping[str, Wanted]) -> tuple[ListMaker, StructType]:
+    indexes, excluded, columns = {}, {}, {}
+    for name, (scoring, _, rated) in lists.items():
+        indexes[name] = partial(scoring.index, width=scoring.width, score=scoring.score)
+        excluded[name] = columns.setdefault(id(rated), f"{name}_excluded")
+    schema = StructType([*askers.select(*keep).schema, *(StructField(name, _LIST_TYPE) for name in lists)])
+    return ListMaker(list(keep), indexes, excluded), schema
 
 
-def _best_entries(entries: str, length: Column) -> Column:
+def _best_entries(entries: Column, length: Column) -> Column:
     sortable = F.transform(entries, lambda entry: F.struct((-entry["score"]).alias("negated"), entry.alias("entry")))
     return F.slice(F.sort_array(sortable)["entry"], 1, F.least(length, F.size(entries)).cast("int"))

@@ -13,7 +13,7 @@ from reelsift.operators.candidates import candidate_lists
 from reelsift.operators.cleaning import catalogue_of, clean_ratings
 from reelsift.operators.joins import prefilter
 from reelsift.operators.splitting import Split, hold_out
-from reelsift.sources.store import Store
+from reelsift.sources.store import Store, Version
 from reelsift.sources.tables import read_table
 from reelsift.sources.workspace import materialize
 
@@ -56,7 +56,7 @@ class Inputs:
 
     def stored_model(self) -> FactorModel:
         if self.model_dir:
-            return FactorModel.load(Store(self.spark, str(self.model_dir)).latest())
+            return FactorModel.load(self._published())
         users, movies = self.table("user_factors"), self.table("movie_factors")
         return FactorModel(STORED_MODEL_MEAN, STORED_MODEL_FACTORS, users, movies)
 
@@ -64,18 +64,27 @@ class Inputs:
         return self.recommender() if self.model_dir else Recommender.of(self.stored_ratings(), self.catalogue())
 
     def recommender(self, ratings: DataFrame | None = None) -> Recommender:
-        """Both models as published in `model_dir`, if it has both.
+        """Both models as published in `model_dir`, which must hold all of them.
 
-        Otherwise the content model is that of `ratings`, by default all clean ones.
+        Without one, the stored factor model stands beside the content model of `ratings`, by default all clean ones.
         """
-        if self.model_dir and "blend_weights" in (published := Store(self.spark, str(self.model_dir)).latest()).notes:
-            return Recommender.load(published)
+        if self.model_dir:
+            return Recommender.load(self._published(), need_factors=True)
         history = self.stored_ratings() if ratings is None else ratings
         return Recommender.of(history, self.catalogue(), self.stored_model())
 
+    def collaborative_recommender(self) -> Recommender:
+        """For collaborative lists only. If `model_dir` holds just factors, the log says what users have rated."""
+        if self.model_dir and "blend_weights" in self._published().notes:
+            return self.recommender()
+        return Recommender.of(self.ratings(), self.catalogue(), self.stored_model())
+
     def requests(self, kind: str, *arguments: str) -> DataFrame:
         """Each request of a kind once, with its `arguments`. A retry repeats the whole row."""
         return self.table("requests").where(F.col("kind") == kind).select("request_id", *arguments).distinct()
 
     def candidate_lists(self) -> DataFrame:
         return candidate_lists(self.table("candidate_scores"))
+
+    def _published(self) -> Version:
+        return Store(self.spark, str(self.model_dir)).latest()

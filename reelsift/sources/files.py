@@ -36,6 +36,10 @@ class SharedPath:
         in_order = self._system.globStatus((self / "*")._path)
         return in_order[-1].getPath().getName() if in_order else None
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -29,6 +29,9 @@ logger = logging.getLogger(__name__)
 
 MAX_CHANGE_FOLDERS = 16
 
+# The file in each table folder that says how many bytes were written there.
+_SIZE_FILE = "_bytes"
+
 
 @dataclass
 class Version:
@@ -53,6 +56,16 @@ class Version:
         base, *changes = parts if keys is None else rows_of_keys(parts, keys)
         return overlay(base, *changes, table["key"]) if changes else base
 
+    def is_intact(self, name: str) -> bool:
+        """Whether a table exists and still has all its bytes, which a broken-off copy of a store may lack."""
+
+        def is_whole(folder: SharedPath) -> bool:
+            written = folder / _SIZE_FILE
+            return written.exists() and written.read_text() == str(folder.size() - written.size())
+
+        folders = [*self.folders(name), *self.tables.get(name, {}).get("changes", [])]
+        return bool(folders) and all(is_whole(SharedPath(self.spark, f"{self.root}/{folder}")) for folder in folders)
+
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table and return them as read back."""
         return self._save(name, rows, file_format, earlier=[])
@@ -92,7 +105,9 @@ class Version:
 
     def _put(self, parent: str, rows: DataFrame, file_format: str = "parquet") -> str:
         folder = f"{parent}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(file_format).save(f"{self.root}/{folder}")
+        path = SharedPath(self.spark, f"{self.root}/{folder}")
+        rows.write.format(file_format).save(str(path))
+        (path / _SIZE_FILE).write_text(str(path.size()))
         return folder
 
     def _changes(self, name: str) -> DataFrame:

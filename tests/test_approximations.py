@@ -1,12 +1,12 @@
 """Approximate jobs stay within their stated distance of the exact result."""
 
 import random
+from dataclasses import replace
 from itertools import product
 from math import sqrt
 
 import pytest
 
-from reelsift.models.shortlists import recommend_approximately
 from reelsift.plans import describe, describe_sql, evaluate, evaluate_sql, recommend, recommend_sql
 from reelsift.plans.inputs import Inputs
 from tests.datasets import movie, write_tables
@@ -48,7 +48,7 @@ def test_approximations_of_nothing(spark, empty_data):
 
 
 @pytest.mark.parametrize("data", ["odd_data", "medium_data"])
-def test_shortlisted_recommendations_are_nearly_the_best(spark, data, request):
+def test_probed_recommendations_are_nearly_the_best(spark, data, request):
     data_dir = request.getfixturevalue(data)
     connection = duck(data_dir)
     connection.register("quick", recommend.approx_recommend_collaborative(spark, data_dir).toArrow())
@@ -67,12 +67,12 @@ def test_shortlisted_recommendations_are_nearly_the_best(spark, data, request):
         FROM quick JOIN exact USING (user_id) WHERE exact.rank = 10""")
     assert share_good >= 0.95
     if data == "medium_data":
-        assert share_good < 1, "with this many users a shortlist should have been used"
+        assert share_good < 1, "with this many movies only some clusters should have been probed"
 
 
-def test_a_pilot_too_small_to_trust_gives_exact_lists(spark, odd_data):
+def test_a_catalogue_too_small_for_probing_gives_exact_lists(spark, odd_data):
     inputs = Inputs(spark, odd_data)
-    lists = recommend_approximately(inputs.recommender(), inputs.user_ids(), pilot_users=1)
+    lists = replace(inputs.recommender(), recall=0.97).recommend(inputs.user_ids(), method="collaborative")
     assert_matches_sql(lists, recommend_sql.COLLABORATIVE_LISTS, odd_data)
 
 
