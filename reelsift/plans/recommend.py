@@ -1,16 +1,19 @@
-"""Jobs that give every user a ranked list.
+"""Jobs that give every user a ranked list of movies, or every movie one of users.
 
 With a `model_dir`, a job uses the models that a training job published there, and fits none again.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.defaults import LIST_LENGTH
+from reelsift.defaults import LIKE_THRESHOLD, LIST_LENGTH
 from reelsift.functions import genres
 from reelsift.functions.ratings import PAIR
+from reelsift.models.audiences import AUDIENCE_LENGTH, find_audiences
 from reelsift.models.reasons import explain_blend
-from reelsift.models.shortlists import recommend_approximately, recommend_by_genre_from
+from reelsift.models.shortlists import recommend_by_genre_from
 from reelsift.operators.cleaning import latest_movies
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import unnest_lists
@@ -23,15 +26,16 @@ def recommend_collaborative(
 ) -> DataFrame:
     """Give every user the unrated movies with the highest estimate under the stored factor model."""
     inputs = Inputs(spark, data_dir, model_dir)
-    return inputs.recommender(inputs.ratings()).recommend(inputs.user_ids(), n, "collaborative")
+    return inputs.collaborative_recommender().recommend(inputs.user_ids(), n, "collaborative")
 
 
 def approx_recommend_collaborative(
-    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, n: int = LIST_LENGTH, model_dir: str | None = None, recall: float = 0.97
 ) -> DataFrame:
-    """Give every user nearly their best movies under the stored factor model, by scoring only a shortlist."""
+    """Give every user nearly their best movies under the stored factor model, by probing clusters of movies."""
     inputs = Inputs(spark, data_dir, model_dir)
-    return recommend_approximately(inputs.recommender(inputs.ratings()), inputs.user_ids(), n).drop("title")
+    lists = replace(inputs.collaborative_recommender(), recall=recall).lists(inputs.user_ids(), ["collaborative"], n)
+    return unnest_lists(lists, "collaborative").withColumnRenamed("score", "predicted_rating")
 
 
 def recommend_content(
@@ -85,6 +89,20 @@ def recommend_new_movies(spark: SparkSession, data_dir: str, n: int = LIST_LENGT
     return recommend_by_genre_from(inputs.content_recommender(), inputs.user_ids(), announced, n)
 
 
+def find_movie_audiences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n: int = AUDIENCE_LENGTH,
+    like_threshold: float = LIKE_THRESHOLD,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Publish each movie's `audiences`: its best prospects among those who have not rated it, and their number."""
+    inputs = Inputs(spark, data_dir, model_dir)
+    audiences = find_audiences(inputs.collaborative_recommender(), inputs.user_ids(), n, like_threshold)
+    return output_store(spark, output_dir, "audiences").write("audiences", audiences)
+
+
 def explain_content_recommendations(spark: SparkSession, data_dir: str, n: int = LIST_LENGTH) -> DataFrame:
     """Deliver every profile-based recommendation with the genres and the sentence that justify it."""
     inputs = Inputs(spark, data_dir)

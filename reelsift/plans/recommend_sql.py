@@ -64,3 +64,14 @@ EXPLAINED_HYBRID_LISTS = f"""
            reason, matching_genres,
            if(reason = 'genre' AND matching_genres <> '', explanation, (MAP {SENTENCES})[reason]) AS explanation
     FROM explained"""
+
+MOVIE_AUDIENCES = f"""
+    WITH {ALL_HISTORY}, {EVERY_USER}, {CATALOGUE}, {shared.UNRATED},
+    scored AS (
+        SELECT user_id, movie_id, 3.5 + coalesce(u.bias, 0) + coalesce(m.bias, 0)
+                   + coalesce(list_dot_product(u.factors::DOUBLE[], m.factors::DOUBLE[]), 0) AS score
+        FROM choices LEFT JOIN user_factors u USING (user_id) LEFT JOIN movie_factors m USING (movie_id))
+    SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(score, 9) DESC, user_id) AS rank, user_id,
+           least(greatest(score, 1), 5) AS predicted_rating,
+           count(*) FILTER (round(score, 9) >= 3.5) OVER (PARTITION BY movie_id) AS audience_size
+    FROM scored QUALIFY rank <= 100"""
