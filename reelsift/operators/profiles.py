@@ -14,9 +14,13 @@ from reelsift.operators.joins import lookup
 def count_genres(likes: DataFrame, catalogue: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
     """A profile per `key`, from rows with a `movie_id` and the `weight` by which it counts."""
     genre_sets = catalogue.select("movie_id", "genre_set")
-    known = lookup(likes.select(*key, "movie_id", "weight"), genre_sets, "movie_id", "inner")
+    return sum_genres(lookup(likes.select(*key, "movie_id", "weight"), genre_sets, "movie_id", "inner"), key)
+
+
+def sum_genres(likes: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
+    """A profile per `key`, from rows with a `genre_set` and the `weight` by which it counts."""
     liked_counts = genres.sum_per_genre("weight").alias("liked_counts")
-    return known.groupBy(*key).agg(F.sum("weight").alias("n_liked"), liked_counts)
+    return likes.groupBy(*key).agg(F.sum("weight").alias("n_liked"), liked_counts)
 
 
 def fit_profiles(ratings: DataFrame, catalogue: DataFrame, threshold: float = LIKE_THRESHOLD) -> DataFrame:

@@ -12,13 +12,11 @@ from reelsift.operators import updates
 from reelsift.operators.cleaning import clean_ratings, last_per_pair, latest_movies
 from reelsift.operators.ordering import unnest_lists
 from reelsift.operators.profiles import changed_preferences, fit_profiles
+from reelsift.operators.updates import MOVIES, RATINGS
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import output_store
 from reelsift.sources.workspace import materialize
 
-RATINGS = updates.FedTable("ratings", PAIR, is_valid)
-MOVIES = updates.FedTable("movies", ["movie_id"], lambda: F.col("title").isNotNull())
-
 
 def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert deliveries of new, changed and withdrawn ratings into the stored clean `ratings`.
@@ -33,9 +31,13 @@ def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | N
             RATINGS.start(version, clean_ratings(inputs.table("ratings")))
 
     feed = inputs.table("rating_updates")
-    for (batch_no,) in feed.select("batch_no").distinct().orderBy(F.asc_nulls_last("batch_no")).collect():
+    changes = RATINGS.changes(store.latest(), feed, "batch_no")
+    marks = feed.selectExpr("batch_no", "false AS matters").union(changes.selectExpr("batch_no", "true"))
+    deliveries = marks.groupBy("batch_no").agg(F.max("matters")).orderBy(F.asc_nulls_last("batch_no"))
+    for batch_no, matters in deliveries.collect():
         with store.publish() as version:
-            RATINGS.merge(version, feed.where(F.col("batch_no").eqNullSafe(batch_no)).drop("batch_no"))
+            if matters:
+                RATINGS.apply(version, changes.where(F.col("batch_no").eqNullSafe(batch_no)).drop("batch_no"))
             version.notes["batch_no"] = batch_no
     return store.latest().read(RATINGS.name).select(*PAIR, "rating", "ts", "origin")
 

@@ -11,7 +11,7 @@ MERGED_HISTORY = f"""{CLEAN},
         SELECT user_id, movie_id, latest.rating, latest.ts, if(clean.seq IS NULL, 'added', 'replaced')
         FROM latest LEFT JOIN clean USING (user_id, movie_id) WHERE latest.rating BETWEEN 1 AND 5)"""
 
-_MERGED_MOVIES = f"""
+MERGED_CATALOGUE = f"""
     merged AS (
         SELECT *, {shared.GENRE_VECTOR} AS vector
         FROM (SELECT *, 'kept' AS origin FROM movies ANTI JOIN movie_updates USING (movie_id)
@@ -23,10 +23,10 @@ _MERGED_MOVIES = f"""
 MERGED_RATINGS = f"WITH {MERGED_HISTORY} SELECT * FROM history"
 
 MERGED_MOVIES = f"""
-    WITH {_MERGED_MOVIES} SELECT movie_id, title, release_date, {shared.GENRE_NAMES} AS genres, origin FROM merged"""
+    WITH {MERGED_CATALOGUE} SELECT movie_id, title, release_date, {shared.GENRE_NAMES} AS genres, origin FROM merged"""
 
 MERGED_NEIGHBOURS = f"""
-    WITH {_MERGED_MOVIES}, {shared.neighbours("merged")}
+    WITH {MERGED_CATALOGUE}, {shared.neighbours("merged")}
     SELECT movie_id, rank, other_id, similarity_score FROM neighbours WHERE rank <= 10"""
 
 CHANGED_PREFERENCES = f"""

@@ -47,3 +47,8 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """`map_concurrently` for different steps."""
+    return map_concurrently(spark, lambda step: step(), steps)
