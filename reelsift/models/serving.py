@@ -4,44 +4,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.defaults import LIST_LENGTH, METHODS
+from reelsift.functions.ratings import PAIR
+from reelsift.models.content import NO_MOVIE
 from reelsift.models.recommender import Recommender, plain_list
 from reelsift.models.similarity import similar_to
 from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import unnest_lists
+from reelsift.operators.reports import stack
+from reelsift.session import map_concurrently
+from reelsift.sources.workspace import materialize
+
+OK = "ok"
 
 _QUESTION = ["user_id", "method_name", "top_n"]
 
+# The parts of an answer, each with its value for a call that does not ask for it.
+_BLANK_ANSWER = {
+    "status": f"'{OK}'",
+    "movie_ids": "CAST(array() AS array<bigint>)",
+    "titles": "CAST(array() AS array<string>)",
+    "scores": "CAST(array() AS array<double>)",
+    "predicted_rating": "double(NULL)",
+    "title": "string(NULL)",
+    "matching_genres": "string(NULL)",
+    "explanation": "string(NULL)",
+}
 
-def answer_recommend_calls(recommender: Recommender, requests: DataFrame) -> DataFrame:
-    """The ranked movies for each of the distinct `requests`, or one row of rank 0 that says what is wrong with it.
 
-    Calls that ask the same question share one list, so a busy account is ranked once and not once per call.
+def answer_calls(recommender: Recommender, requests: DataFrame) -> DataFrame:
+    """One row for each distinct request of the four kinds, with its `kind` and a `status`: "ok" or what is wrong.
+
+    "recommend" and "similar" fill `movie_ids`, `titles` and `scores`, which are otherwise empty.
+    "predict" fills `predicted_rating`, and "explain" also `title`, `matching_genres` and `explanation`.
     """
+    handlers = {"recommend": _recommend, "similar": _similar, "predict": _predict, "explain": _explain}
+    known = requests.where(F.col("kind").isin(*handlers)).select("request_id", "kind", "movie_id", *_QUESTION)
+    calls = materialize(known.distinct())
+    narrowed = recommender.narrowed_to(calls)
+
+    def answer(kind: str) -> DataFrame:
+        own = handlers[kind](narrowed, calls.where(F.col("kind") == kind))
+        parts = {
+            name: F.coalesce(name, F.expr(blank)) if name in own.columns else F.expr(blank)
+            for name, blank in _BLANK_ANSWER.items()
+        }
+        return own.withColumns(parts).select("request_id", F.lit(kind).alias("kind"), *parts)
+
+    return stack(map_concurrently(requests.sparkSession, answer, handlers))
+
+
+def answer_recommend_calls(recommender: Recommender, requests: DataFrame) -> DataFrame:
+    """The ranked movies for each of the distinct `requests`, or one row of rank 0 that says what is wrong with it."""
+    calls = checked_recommend_calls(requests.select("request_id", *_QUESTION))
+    faulty = calls.where(F.col("status") != OK).select("request_id", F.lit(0).alias("rank"), "status")
+    answered = with_answers(recommender, calls.where(F.col("status") == OK)).drop(*_QUESTION)
+    entries = recommender.with_catalogue(unnest_lists(answered, "answer"), "title")
+    columns = ["request_id", "rank", "status", "movie_id", "title", "score"]
+    return entries.select(columns).unionByName(faulty, allowMissingColumns=True)
+
+
+def answer_similar_calls(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
+    """The nearest movies for each of the distinct `requests`. An unknown movie or a length below 1 gives no rows."""
+    calls = requests.select("request_id", "movie_id", "top_n").fillna({"top_n": LIST_LENGTH}).where(F.col("top_n") >= 1)
+    return similar_to(calls, catalogue, F.col("top_n"), _longest(calls)).drop("movie_id", "top_n")
+
+
+def checked_recommend_calls(requests: DataFrame) -> DataFrame:
+    """Fill in the default length and method, and add a `status`: "ok", or the first fault of the call."""
     status = (
         F.when(F.col("user_id").isNull(), "no_user")
         .when(~F.col("method_name").isin(*METHODS), "bad_method")
         .when(F.col("top_n") < 1, "bad_top_n")
-        .otherwise("ok")
+        .otherwise(OK)
     )
-    calls = requests.select("request_id", *_QUESTION).fillna({"top_n": LIST_LENGTH, "method_name": "hybrid"})
-    calls = calls.withColumn("status", status)
-    valid = calls.where(F.col("status") == "ok")
-    faulty = calls.where(F.col("status") != "ok").select("request_id", F.lit(0).alias("rank"), "status")
+    return requests.fillna({"top_n": LIST_LENGTH, "method_name": "hybrid"}).withColumn("status", status)
 
+
+def with_answers(recommender: Recommender, valid: DataFrame) -> DataFrame:
+    """Add to each of the `valid` calls its `answer`, a list of `(movie_id, score)`.
+
+    Calls that ask the same question share one list, so a busy account is ranked once and not once per call.
+    """
     lengths = {method: F.when(F.col("method_name") == method, F.col("top_n")).otherwise(0) for method in METHODS}
     lists = recommender.lists_by_row(valid.select(_QUESTION).distinct(), lengths, _longest(valid))
     question = F.struct(*_QUESTION).alias("question")
     answers = lists.select(question, F.concat(*map(plain_list, METHODS)).alias("answer"))
-    answered = lookup(valid.select("request_id", "status", question), answers, "question").drop("question")
-    entries = recommender.with_catalogue(unnest_lists(answered, "answer"), "title")
-    columns = ["request_id", "rank", "status", "movie_id", "title", "score"]
-    return entries.select(columns).unionByName(faulty, allowMissingColumns=True)
+    return lookup(valid.select("*", question), answers, "question").drop("question")
 
 
-def answer_similar_calls(catalogue: DataFrame, requests: DataFrame) -> DataFrame:
-    """The nearest movies for each of the distinct `requests`. An unknown movie or a length below 1 gives no rows."""
-    calls = requests.select("request_id", "movie_id", "top_n").fillna({"top_n": LIST_LENGTH}).where(F.col("top_n") >= 1)
-    return similar_to(calls, catalogue, F.col("top_n"), _longest(calls)).drop("movie_id", "top_n")
+def _recommend(recommender: Recommender, calls: DataFrame) -> DataFrame:
+    entries = answer_recommend_calls(recommender, calls).where(F.col("rank") > 0)
+    return _with_lists(checked_recommend_calls(calls), entries, "movie_id", "title", "score")
+
+
+def _similar(recommender: Recommender, calls: DataFrame) -> DataFrame:
+    catalogue = recommender.content.catalogue
+    status = F.when(F.col("genre_set").isNull(), NO_MOVIE).when(F.col("top_n") < 1, "bad_top_n")
+    checked = lookup(calls, catalogue.select("movie_id", "genre_set"), "movie_id").withColumn("status", status)
+    return _with_lists(checked, answer_similar_calls(catalogue, calls), "other_id", "other_title", "similarity_score")
+
+
+def _predict(recommender: Recommender, calls: DataFrame) -> DataFrame:
+    return recommender.factors.predict(calls.select("request_id", *PAIR))
+
+
+def _explain(recommender: Recommender, calls: DataFrame) -> DataFrame:
+    return recommender.explain(calls.select("request_id", *PAIR)).withColumnRenamed("error", "status")
+
+
+def _with_lists(checked: DataFrame, entries: DataFrame, *fields: str) -> DataFrame:
+    """Each call's status, beside the id, title and score `fields` of its entries as three arrays in rank order."""
+    lists = entries.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("rank", *fields))).alias("list"))
+    arrays = (F.col("list")[field].alias(name) for field, name in zip(fields, ("movie_ids", "titles", "scores")))
+    return checked.join(lists, "request_id", "left").select("request_id", "status", *arrays)
 
 
 def _longest(calls: DataFrame) -> int:

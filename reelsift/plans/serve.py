@@ -7,11 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.functions.ratings import PAIR
-from reelsift.models.serving import answer_recommend_calls, answer_similar_calls
+from reelsift.models.serving import answer_calls, answer_recommend_calls, answer_similar_calls
+from reelsift.models.training import DEFAULT_TRAINING, TrainingSettings
 from reelsift.operators.joins import lookup
 from reelsift.plans.inputs import Inputs
+from reelsift.plans.train import train_hybrid_model
 from reelsift.sources.store import output_store
-from reelsift.sources.workspace import materialize
+from reelsift.sources.workspace import fresh_folder, materialize
+
+
+def serve_from_trained_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: TrainingSettings = DEFAULT_TRAINING,
+) -> DataFrame:
+    """Answer every recommend, predict, explain and similar call from one saved model, and publish the `answers`.
+
+    With a `model_dir`, only `requests` is read from the data folder, and a model that is not saved in
+    full is refused. Without one, a model is first trained and saved in a new folder.
+    """
+    if model_dir is None:
+        train_hybrid_model(spark, data_dir, model_dir := fresh_folder(spark, "hybrid-model"), settings)
+    inputs = Inputs(spark, data_dir, model_dir)
+    answers = answer_calls(inputs.recommender(), inputs.table("requests"))
+    return output_store(spark, output_dir, "answers").write("answers", answers)
 
 
 def serve_recommendation_requests(
@@ -24,10 +45,11 @@ def serve_recommendation_requests(
     return output_store(spark, output_dir, "answers").write("answers", answers)
 
 
-def serve_similar_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_similar_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer each more-like-this call with its own movie and list length."""
-    inputs = Inputs(spark, data_dir)
-    return answer_similar_calls(inputs.catalogue(), materialize(inputs.requests("similar", "movie_id", "top_n")))
+    inputs = Inputs(spark, data_dir, model_dir)
+    catalogue = inputs.recommender().content.catalogue if model_dir else inputs.catalogue()
+    return answer_similar_calls(catalogue, materialize(inputs.requests("similar", "movie_id", "top_n")))
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -40,7 +62,7 @@ def explain_requests(spark: SparkSession, data_dir: str, model_dir: str | None =
     """Explain each requested user and movie by matching genres, a sentence and the estimated rating."""
     inputs = Inputs(spark, data_dir, model_dir)
     calls = inputs.requests("explain", *PAIR)
-    explained = inputs.recommender(inputs.ratings(of_users=calls)).explain(calls)
+    explained = inputs.recommender(None if model_dir else inputs.ratings(of_users=calls)).explain(calls)
     return explained.select("request_id", "title", "matching_genres", "explanation", "predicted_rating", "error")
 
 

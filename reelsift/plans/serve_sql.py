@@ -49,3 +49,22 @@ REQUESTED_TITLES = """
     SELECT DISTINCT request_id, r.movie_id, title,
            CASE WHEN m.movie_id IS NULL THEN 'unknown' WHEN title IS NULL THEN 'untitled' ELSE 'found' END AS status
     FROM requests r LEFT JOIN movies m ON m.movie_id = r.movie_id WHERE r.movie_id IS NOT NULL"""
+
+# All four kinds of call in one table, under the stored model.
+ALL_ANSWERS = f"""
+    WITH entries AS (
+        FROM ({RECOMMENDATION_ANSWERS})
+        UNION ALL SELECT request_id, rank, 'ok', other_id, other_title, similarity_score FROM ({SIMILARITY_ANSWERS})),
+    listed AS (
+        SELECT request_id, min(status) AS fault, list(movie_id ORDER BY rank) FILTER (rank > 0) AS ids,
+               list(title ORDER BY rank) FILTER (rank > 0) AS names,
+               list(score ORDER BY rank) FILTER (rank > 0) AS points
+        FROM entries GROUP BY request_id)
+    SELECT request_id, kind,
+           CASE WHEN kind = 'similar' AND m.title IS NULL THEN 'Movie not found'
+                WHEN kind = 'similar' AND top_n < 1 THEN 'bad_top_n' ELSE coalesce(fault, error, 'ok') END AS status,
+           coalesce(ids, []) AS movie_ids, coalesce(names, []) AS titles, coalesce(points, []) AS scores,
+           coalesce(p.predicted_rating, e.predicted_rating) AS predicted_rating, e.title, matching_genres, explanation
+    FROM (SELECT DISTINCT request_id, kind, movie_id, top_n FROM requests) LEFT JOIN movies m USING (movie_id)
+    LEFT JOIN listed USING (request_id) LEFT JOIN ({PREDICTED_RATINGS}) p USING (request_id)
+    LEFT JOIN ({EXPLANATIONS}) e USING (request_id) WHERE kind IN ('recommend', 'similar', 'predict', 'explain')"""

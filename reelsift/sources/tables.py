@@ -7,6 +7,7 @@ from reelsift.functions.genres import FLAG_COLUMNS
 _RATING = "seq bigint, user_id bigint, movie_id bigint, rating double, ts bigint"
 _FLAGS = ", ".join(f"{flag} int" for flag in FLAG_COLUMNS)
 _MOVIE = f"movie_id bigint, title string, release_date string, video_release_date string, info_url string, {_FLAGS}"
+_ARGUMENTS = "user_id bigint, movie_id bigint, top_n int, method_name string"
 
 SCHEMAS = {
     "ratings": _RATING,
@@ -14,7 +15,7 @@ SCHEMAS = {
     "movies": _MOVIE,
     "movie_updates": f"seq bigint, {_MOVIE}",
     "users": "user_id bigint, age int, gender string, occupation string, zip_code string",
-    "requests": "request_id bigint, kind string, user_id bigint, movie_id bigint, top_n int, method_name string",
+    "requests": f"request_id bigint, kind string, {_ARGUMENTS}, requested_at timestamp",
     "user_factors": "user_id bigint, bias double, factors array<float>",
     "movie_factors": "movie_id bigint, bias double, factors array<float>",
     "candidate_scores": "user_id bigint, model_name string, movie_id bigint, score double",

@@ -1,7 +1,8 @@
 """Small input tables for tests. Every value here is made up, and many are deliberately corrupt."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import cycle, islice
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,11 @@ _STARS = [1.0, 2.0, 2.5, 3.0, 3.25, 3.5, 4.0, 4.0, 4.5, 5.0]
 _BAD_STARS = [None, NAN, INF, -1.0, 0.0, 0.5, 5.5, 99.0]
 _TIMES = [None, 0, -5, 86_399, 86_400, 1_700_000_000, 1_700_000_000, 1_700_050_000, 4_102_444_799, 4_102_444_800]
 
+# Calls are made at, just before and just after the times of ratings.
+_CALL_TIMES = [
+    datetime(1970, 1, 1) + timedelta(seconds=ts, microseconds=micro) for ts in _TIMES[1:] for micro in (-1, 0, 1)
+]
+
 RATING_LINES = [
     "1\t2\t3\t4", "", "\t\t\t", " ", "1\t2", "1\t2\t3\t4\t", "1\t2\t3\t4\t5", "+1\t2\t3\t4", "1\t2\t1e0\t4",
     "1\t2\t.5\t4", "1\t2\t4.\t4", "1\t3\t04.50\t-7", "-0\t007\t5\t", "1\t2\t3\t4\x85", "1 \t2\t3\t4", "1\t2\tNaN\t4",
@@ -88,6 +94,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     saturated = [(BUSY_USER, movie_id, 4.0, 1) for movie_id in _ANNOUNCED_IDS[:24]]
     saturated += [(1, movie_id, 4.0, 1) for movie_id in _MOVIE_IDS]
     deliveries = [(*draw.rating(), draw.choice([-1, 0, 1])) for _ in range(150)]
+    calls = [(*draw.request(), time) for time in islice(cycle(_CALL_TIMES), 400)]
     lone_candidates = [(900, "content", 1, NAN), (901, "content", 1, 2.0)]
     announced = [movie(movie_id, "Soon", "Drama") for movie_id in _ANNOUNCED_IDS[:32]]
     revised = [draw.movie_row(draw.choice(_MOVIE_IDS + _ANNOUNCED_IDS[30:] * 4)) for _ in range(50)]
@@ -97,7 +104,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "ratings": draw.numbered([draw.rating() for _ in range(800)] + saturated),
         "rating_updates": draw.with_retries(draw.numbered(deliveries)),
         "movie_updates": draw.with_retries(draw.numbered(announced + revised)),
-        "requests": draw.with_retries(draw.numbered([draw.request() for _ in range(400)])),
+        "requests": draw.with_retries(draw.numbered(calls)),
         "user_factors": [draw.factors(user_id) for user_id in [*_USER_IDS[2:-6], 900]],
         "movie_factors": [draw.factors(movie_id) for movie_id in [*_MOVIE_IDS[:-8], 800]],
         "candidate_scores": [draw.candidate() for _ in range(1500)] + lone_candidates,
