@@ -9,6 +9,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.defaults import METHODS
+from reelsift.models.experiments import Experiment
 from reelsift.models.training import DEFAULT_TRAINING, TrainingSettings
 from reelsift.plans import (
     baseline,
@@ -18,10 +19,12 @@ from reelsift.plans import (
     describe,
     evaluate,
     ingest,
+    periodic,
     prepare,
     recommend,
     refresh,
     serve,
+    studies,
     tasks,
     train,
 )
@@ -30,7 +33,7 @@ from reelsift.streaming import jobs as streams
 
 _JOB_MODULES = (
     batch_run, ingest, prepare, describe, content, recommend, serve, candidates, evaluate, baseline, train, refresh,
-    tasks, streams,
+    periodic, studies, tasks, streams,
 )
 
 # The option that fills each job parameter. A job offers the options of the parameters it has.
@@ -48,8 +51,11 @@ _OPTIONS = {
     "sample_size": ("--sample-size", {"type": int, "help": "how many test users to draw"}),
     "test_share": ("--test-share", {"type": float}),
     "split_seed": ("--split-seed", {"type": int}),
-    "files": ("--files", {"nargs": 3, "metavar": ("RATINGS", "MOVIES", "USERS"), "help": "file names in data_dir"}),
-    "user_layout": ("--user-layout", {"choices": ("pipe", "comma")}),
+    "files": ("--files", {"nargs": "+", "help": "in data_dir: the rating file, the movie file and each user file"}),
+    "user_layout": ("--user-layout", {"nargs": "+", "choices": ("pipe", "comma"), "help": "one, or one per user file"}),
+    "update_passes": ("--update-passes", {"type": int, "help": "how many passes to go on from the saved model"}),
+    "recall": ("--recall", {"type": float, "help": "the share of the truly best movies to aim for"}),
+    "experiments": ("--experiment", {"type": Experiment.from_json, "action": "append", "help": "a run, as JSON"}),
 }
 
 

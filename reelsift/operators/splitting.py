@@ -1,6 +1,7 @@
 """Seeded splits and samples. All are functions of the ids, so order and partitioning never matter."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -21,9 +22,12 @@ class Split(NamedTuple):
     test: DataFrame
 
 
-def hold_out(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> Split:
-    """Hold out about `test_share` of the ratings. Both sides come from one stored copy."""
-    return split_sides(materialize(ratings.select(*PAIR, "rating", is_held_out(test_share, seed).alias("is_test"))))
+def hold_out(
+    ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED, carried: Sequence[str] = ()
+) -> Split:
+    """Hold out about `test_share` of the ratings, with any `carried` columns. Both sides come from one stored copy."""
+    is_test = is_held_out(test_share, seed).alias("is_test")
+    return split_sides(materialize(ratings.select(*PAIR, "rating", *carried, is_test)))
 
 
 def split_sides(marked: DataFrame) -> Split:

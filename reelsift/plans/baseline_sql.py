@@ -2,7 +2,7 @@
 
 from reelsift.plans.inputs_sql import ALL_HISTORY, CLEAN, ERRORS, TRAINING_HISTORY, pair_number
 
-_BIASES = """
+BIASES = """
     centred AS (SELECT *, avg(rating) OVER () AS mean FROM history),
     movie_biases AS (
         SELECT movie_id, count(*) AS n_ratings, sum(rating - mean) / (count(*) + 10) AS bias
@@ -12,7 +12,7 @@ _BIASES = """
         FROM centred JOIN movie_biases m USING (movie_id) GROUP BY user_id)"""
 
 # The bias model of `history`, applied to `test`.
-BIAS_ESTIMATES = f"""{_BIASES},
+BIAS_ESTIMATES = f"""{BIASES},
     estimates AS (
         SELECT rating, u.bias IS NOT NULL AS user_known, m.bias IS NOT NULL AS movie_known,
                if(mean IS NULL, NULL,
@@ -21,7 +21,7 @@ BIAS_ESTIMATES = f"""{_BIASES},
              (SELECT avg(rating) AS mean FROM history))"""
 
 DAMPED_BIASES = f"""
-    WITH {ALL_HISTORY}, {_BIASES}
+    WITH {ALL_HISTORY}, {BIASES}
     SELECT side, id, n_ratings, (SELECT avg(rating) FROM history) AS global_mean, bias
     FROM (SELECT 'user' AS side, user_id AS id, n_ratings, bias FROM user_biases
           UNION ALL SELECT 'movie', movie_id, n_ratings, bias FROM movie_biases)"""

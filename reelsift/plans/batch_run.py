@@ -34,7 +34,7 @@ def train_evaluate_recommend(
     test_share: float = TEST_SHARE,
     split_seed: int = SPLIT_SEED,
     files: Sequence[str] | None = None,
-    user_layout: str = "pipe",
+    user_layout: str | Sequence[str] = "pipe",
 ) -> DataFrame:
     """Load and clean the delimited files, fit both models, evaluate them and recommend `n` movies per user.
 

@@ -33,12 +33,20 @@ def delivery_in(spark: SparkSession, data_dir: str, formats: Sequence[FileFormat
     return Delivery(folder, formats, refused=map_concurrently(spark, restore, formats))
 
 
-def whole_delivery(spark: SparkSession, data_dir: str, files: Sequence[str] | None, user_layout: str) -> Delivery:
-    """All three data sets: the rating, movie and user `files` in `data_dir`, or else those with the usual names."""
-    formats = (RATING_FILES, MOVIE_FILES, replace(USER_FILES, default_layout=user_layout))
+def whole_delivery(
+    spark: SparkSession, data_dir: str, files: Sequence[str] | None, user_layout: str | Sequence[str]
+) -> Delivery:
+    """All three data sets in `data_dir`: those with the usual names, or else a rating, a movie and any user `files`.
+
+    `user_layout` is one layout for all user files, or one for each.
+    """
+    layouts = [user_layout] if isinstance(user_layout, str) else list(user_layout)
     if files is None:
-        return delivery_in(spark, data_dir, formats)
-    return Delivery(data_dir, formats, names=dict(zip(LINE_TABLES, files, strict=True)))
+        (layout,) = layouts
+        return delivery_in(spark, data_dir, (RATING_FILES, MOVIE_FILES, replace(USER_FILES, default_layout=layout)))
+    ratings, movies, *users = files
+    user_parts = list(zip(users, layouts * len(users) if len(layouts) == 1 else layouts, strict=True))
+    return Delivery(data_dir, parts={"ratings": [(ratings, "")], "movies": [(movies, "")], "users": user_parts})
 
 
 def load_dataset(
@@ -46,7 +54,7 @@ def load_dataset(
     data_dir: str,
     output_dir: str | None = None,
     files: Sequence[str] | None = None,
-    user_layout: str = "pipe",
+    user_layout: str | Sequence[str] = "pipe",
 ) -> DataFrame:
     """Load the rating, movie and user files, and count the lines skipped, quarantined and loaded.
 

@@ -88,13 +88,18 @@ COLLABORATIVE_LISTS = f"""{estimates("choices")},
         SELECT user_id, n, place AS rank, movie_id, score
         FROM askers JOIN collaborative_order USING (user_id) WHERE place <= n)"""
 
-POPULAR = """
+
+def popular(ratings: str) -> str:
+    return f"""
     popular AS (
         SELECT movie_id, count(*) AS rating_count, round(avg(rating) / 5, 9) AS score,
                row_number() OVER (ORDER BY count(*) DESC, round(avg(rating) / 5, 9) DESC, movie_id) AS place
-        FROM history GROUP BY movie_id)"""
+        FROM {ratings} GROUP BY movie_id)"""
+
 
-CONTENT_LISTS = f"""{POPULAR},
+POPULAR = popular("history")
+
+_CONTENT_ORDER = f"""
     content_order AS (
         (SELECT user_id, movie_id, round({cosine("counts", "vector")}, 9) AS score, 'profile' AS source,
                 row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS place
@@ -108,7 +113,12 @@ CONTENT_LISTS = f"""{POPULAR},
         SELECT user_id, n, row_number() OVER (PARTITION BY user_id, n ORDER BY place) AS rank, movie_id, score, source
         FROM askers JOIN content_order USING (user_id) WHERE place <= n)"""
 
-ALL_LISTS = f"""{CATALOGUE}, {profiles()}, {UNRATED}, {COLLABORATIVE_LISTS}, {CONTENT_LISTS},
+CONTENT_LISTS = f"{POPULAR}, {_CONTENT_ORDER}"
+
+
+def hybrid_lists(cf_weight: float = 0.7, cb_weight: float = 0.3) -> str:
+    """`hybrid`, from `collaborative_order` and `content_order`."""
+    return f"""
     pools AS (
         SELECT model, user_id, n, movie_id, {RESCALED} AS norm
         FROM (SELECT 'cf' AS model, * FROM collaborative_order
@@ -116,18 +126,28 @@ ALL_LISTS = f"""{CATALOGUE}, {profiles()}, {UNRATED}, {COLLABORATIVE_LISTS}, {CO
         JOIN askers USING (user_id) WHERE place <= least(3 * n::BIGINT, 100)
         WINDOW pool AS (PARTITION BY model, user_id, n)),
     hybrid AS (
-        SELECT *, round(0.7::DOUBLE * cf_norm + 0.3::DOUBLE * cb_norm, 9) AS score,
+        SELECT *, round({cf_weight}::DOUBLE * cf_norm + {cb_weight}::DOUBLE * cb_norm, 9) AS score,
                row_number() OVER (PARTITION BY user_id, n ORDER BY score DESC, movie_id) AS rank
         FROM (SELECT user_id, n, movie_id, max(if(model = 'cf', norm, 0)) AS cf_norm,
                      max(if(model = 'cb', norm, 0)) AS cb_norm
               FROM pools GROUP BY ALL)
-        QUALIFY rank <= n),
+        QUALIFY rank <= n)"""
+
+
+def all_lists(popular_in: str = "history") -> str:
+    """`lists` by all three methods, with all that they need beyond `history` and `askers`."""
+    return f"""
+    {CATALOGUE}, {profiles()}, {UNRATED}, {COLLABORATIVE_LISTS}, {popular(popular_in)}, {_CONTENT_ORDER},
+    {hybrid_lists()},
     lists AS (
         SELECT 'collaborative' AS method_name, user_id, n, rank, movie_id, score FROM collaborative
         UNION ALL SELECT 'content', user_id, n, rank, movie_id, score FROM content
         UNION ALL SELECT 'hybrid', user_id, n, rank, movie_id, score FROM hybrid)"""
 
 
+ALL_LISTS = all_lists()
+
+
 def content_lists(threshold: float = 3.5) -> str:
     """`content`, with all that it needs beyond `history` and `askers`."""
     return f"{CATALOGUE}, {profiles(threshold)}, {UNRATED}, {CONTENT_LISTS}"

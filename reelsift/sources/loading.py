@@ -1,7 +1,7 @@
 """Loading a folder of delimited files into typed tables, with every line accounted for."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,21 +17,24 @@ from reelsift.sources.workspace import materialize
 class Delivery:
     """A `folder` with one file or subfolder per data set: `ratings`, `movies` and `users`.
 
-    `names` gives the file or subfolder of any data set that goes by another name.
+    `parts` gives, for a data set that lies elsewhere, each of its files or subfolders with its layout.
     `refused` holds the verdicts on any lines that were turned away before they reached a file.
     """
 
     folder: str
     formats: Sequence[FileFormat] = FORMATS
     refused: Sequence[DataFrame] = ()
-    names: Mapping[str, str] = field(default_factory=dict)
+    parts: Mapping[str, Sequence[tuple[str, str]]] = field(default_factory=dict)
 
     def load(self, version: Version) -> DataFrame:
         """Write one typed table per data set and a `quarantine` of bad lines; return every line's verdict."""
 
+        def read(form: FileFormat, name: str, layout: str) -> DataFrame:
+            return replace(form, default_layout=layout).read_lines(version.spark.read, f"{self.folder}/{name}")
+
         def load_dataset(form: FileFormat) -> DataFrame:
-            path = f"{self.folder}/{self.names.get(form.dataset, form.dataset)}"
-            lines = materialize(form.parse(form.read_lines(version.spark.read, path)))
+            parts = self.parts.get(form.dataset, [(form.dataset, form.default_layout)])
+            lines = materialize(form.parse(stack(read(form, *part) for part in parts)))
             version.write(form.dataset, form.typed_rows(lines))
             return lines.select(VERDICT_COLUMNS)
 

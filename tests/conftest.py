@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelsift.models import content, joint_bias, recommender, training
-from reelsift.operators import joins, overlay, splitting, top_movies
+from reelsift.models import audiences, content, joint_bias, recommender, training
+from reelsift.operators import joins, overlay, spells, splitting, top_movies
 from reelsift.session import build_session
 from tests import datasets
 
@@ -75,10 +75,13 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.optimizer.windowGroupLimitThreshold", "2")
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 8)
-    monkeypatch.setattr(top_movies, "MAX_SHARD_BYTES", 6_000)
+    monkeypatch.setattr(top_movies, "MAX_SHARD_BYTES", 3_000)
     monkeypatch.setattr(training, "MAX_USER_RATINGS", 20)
     monkeypatch.setattr(joint_bias, "RATINGS_PER_PIECE", 8)
     monkeypatch.setattr(content, "MAX_TOP_K", 2)
     monkeypatch.setattr(recommender, "MAX_BROADCAST_SHELF", 2)
     monkeypatch.setattr(overlay, "MAX_PUSHED_VALUES", 2)
     monkeypatch.setattr(splitting, "MAX_BOUNDARY_ROWS", 1)
+    monkeypatch.setattr(audiences, "MAX_SHARD_BYTES", 50_000)
+    monkeypatch.setattr(audiences, "MAX_FAN_IN", 2)
+    monkeypatch.setattr(spells, "MOMENTS_PER_PIECE", 3)
