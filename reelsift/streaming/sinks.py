@@ -20,7 +20,8 @@ from reelsift.operators.cleaning import last_per_pair
 from reelsift.operators.profiles import preferences
 from reelsift.sources.delimited import RATING_FILES, bad_lines
 from reelsift.sources.store import Store, Version
-from reelsift.sources.workspace import cached, materialize
+from reelsift.sources.workspace import cached
+from reelsift.streaming.changes import rating_changes
 from reelsift.streaming.runner import start_stream
 
 # The last second of 2099; a later time is taken to be corrupt.
@@ -43,7 +44,7 @@ class Sink(ABC):
         if "batch_id" not in store.latest().notes:
             # Nothing has arrived yet; an empty batch creates the empty tables.
             with store.publish() as version:
-                self.apply(self.prepare(store.spark.createDataFrame([], stream.schema)), version)
+                self.apply(store.spark.createDataFrame([], self.prepare(stream).schema), version)
         return self.result(store.latest())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -76,8 +77,11 @@ class CleanRatings(Sink):
 class Popularity(Sink):
     """Each movie's number of clean ratings and their mean, from log rows in any order."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return rating_changes(stream)
+
     def apply(self, batch: DataFrame, version: Version) -> None:
-        updates.POPULARITY.add(version, updates.popularity_changes(_merge_ratings(batch, version)))
+        updates.POPULARITY.add(version, updates.popularity_changes(batch))
 
     def result(self, version: Version) -> DataFrame:
         return version.read(updates.POPULARITY.name).select("movie_id", "rating_count", "avg_rating")
@@ -89,8 +93,12 @@ class Profiles(Sink):
 
     catalogue: DataFrame
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return rating_changes(stream)
+
     def apply(self, batch: DataFrame, version: Version) -> None:
-        updates.PROFILES.add(version, updates.profile_changes(_merge_ratings(batch, version), self.catalogue))
+        with cached(batch):
+            updates.PROFILES.add(version, updates.profile_changes(batch, self.catalogue))
 
     def result(self, version: Version) -> DataFrame:
         return preferences(version.read(updates.PROFILES.name))
@@ -130,16 +138,3 @@ class Answers(Sink):
 
     def result(self, version: Version) -> DataFrame:
         return version.read("answers")
-
-
-def _merge_ratings(batch: DataFrame, version: Version) -> DataFrame:
-    """Store the rows that beat their pair's stored `seq`, and return them with the `old_rating` they take back."""
-    newest = materialize(last_per_pair(batch.select(*PAIR, "seq", "rating")))
-    if version.folders("last_rows"):
-        stored = version.read("last_rows", newest.select(PAIR))
-        compared = newest.join(stored.selectExpr(*PAIR, "seq AS old_seq", "rating AS old_rating"), PAIR, "left")
-        changes = materialize(compared.where("old_seq IS NULL OR seq > old_seq").drop("old_seq"))
-    else:
-        changes = newest.withColumn("old_rating", F.lit(None).cast("double"))
-    version.upsert("last_rows", changes.drop("old_rating"), PAIR)
-    return changes

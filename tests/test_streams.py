@@ -64,3 +64,21 @@ def test_later_deliveries_take_back_earlier_ratings(spark, tmp_path):
     assert deliver(changed, withdrawn) == [(100, 2, 2.0)]
     late = (15, 1, 200, 5.0)
     assert deliver(late, changed) == [(100, 2, 2.0)]
+
+
+def test_a_batch_reads_no_more_state_after_the_history_has_grown_tenfold(spark, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), Store(spark, str(tmp_path / "store"))
+
+    def state_bytes_read(users, seq):
+        ratings = users.selectExpr(f"{seq}L AS seq", "id AS user_id", "explode(sequence(1L, 5L)) AS movie_id")
+        ratings.selectExpr("*", f"{seq}D AS rating", "0L AS ts").write.mode("append").parquet(inbox)
+        stream = sinks.Popularity().start(spark.readStream.schema(SCHEMAS["ratings"]).parquet(inbox), store)
+        stream.awaitTermination()
+        return stream.recentProgress[0].stateOperators[0].customMetrics["rocksdbTotalBytesRead"]
+
+    state_bytes_read(spark.range(10_000), seq=1)
+    before = state_bytes_read(spark.range(0, 10_000, 2), seq=2)
+    state_bytes_read(spark.range(10_000, 100_000), seq=3)
+    assert 0 < state_bytes_read(spark.range(0, 10_000, 2), seq=4) < 1.01 * before
+    mean = (5_000 * 4 + 5_000 * 1 + 90_000 * 3) / 100_000
+    assert rows_of(sinks.Popularity().result(store.latest())) == [(movie, 100_000, mean) for movie in range(1, 6)]
