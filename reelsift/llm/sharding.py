@@ -75,7 +75,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _lay_out(rows: DataFrame, keep: Materializer) -> DataFrame:
     """Each group's bytes from `start` to `end`, and its rows from `first_place` to `end_place`, ends excluded."""
-    groups = keep(rows.groupBy("draw", "group").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows")))
+    groups = rows.groupBy("draw", "group").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     placed = sums_before(groups, ["draw", "group"], {"start": F.col("size"), "first_place": F.col("n_rows")}, keep=keep)
     return keep(placed.selectExpr("start", "start + size AS end", "first_place", "first_place + n_rows AS end_place"))
 
@@ -89,12 +89,17 @@ def _first_places(groups: DataFrame, n_shards: int, keep: Materializer) -> list[
 
     # Any group that outgrows a feasible capacity is among the largest, so no stretch hides one.
     largest = groups.orderBy((F.col("end") - F.col("start")).desc(), "start").limit(n_shards)
-    known = keep(largest.union(last))
+    known = keep(_in_one_row(largest.union(last)))
     while True:
         cuts = _search(known, n_shards)
         if not (loose := [cut for cut in cuts if cut["place"] is None]):
             return _using_every_shard([0, *(cut["place"] for cut in cuts[:-1])], last_places)
-        known = keep(known.union(groups.where(_probes(loose, n_shards, total=cuts[-1]["at"]))).distinct())
+        probed = groups.where(_probes(loose, n_shards, total=cuts[-1]["at"]))
+        known = keep(_in_one_row(known.select(F.inline("known")).union(probed)))
+
+
+def _in_one_row(groups: DataFrame) -> DataFrame:
+    return groups.agg(F.sort_array(F.collect_set(F.struct(*groups.columns))).alias("known"))
 
 
 def _search(known: DataFrame, n_shards: int) -> list[Row]:
@@ -110,11 +115,7 @@ def _search(known: DataFrame, n_shards: int) -> list[Row]:
         return F.aggregate(_times(n_shards), _long(0), lambda at, _: _fill(at, capacity)["at"]) == total
 
     total = _last(F.col("known"))["end"]
-    return (
-        known.agg(F.sort_array(F.collect_list(F.struct(*known.columns))).alias("known"))
-        .select(F.inline(_let(_least(_long(1), total, is_feasible), cuts)))
-        .collect()
-    )
+    return known.select(F.inline(_let(_least(_long(1), total, is_feasible), cuts))).collect()
 
 
 def _fill(start: Column, capacity: Column) -> Column:

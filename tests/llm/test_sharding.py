@@ -58,7 +58,7 @@ def test_a_search_over_few_known_groups_is_exact(spark, monkeypatch, draw):
     monkeypatch.setattr(sharding, "PROBES_PER_STRETCH", 4)
     monkeypatch.setattr(sharding, "MAX_PROBES", 100)
     chooser, n_known, search = random.Random(1), [], sharding._search
-    monkeypatch.setattr(sharding, "_search", lambda known, n: n_known.append(known.count()) or search(known, n))
+    monkeypatch.setattr(sharding, "_search", lambda known, n: n_known.append(len(known.first()[0])) or search(known, n))
     shard_sizes(spark, [draw(chooser) for _ in range(3000)], 7)
     assert max(n_known) < 600
 
