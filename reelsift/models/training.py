@@ -10,7 +10,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -90,29 +90,14 @@ class Trainer:
     needs: DataFrame
     busy_ratings: DataFrame | None
 
-    def restricted(self, chosen: Column, totals: MovieTotals) -> "Trainer":
-        """A trainer for the `chosen` ratings, which have the given `totals`. It reads the same cached blocks."""
-
-        def part(deviations: DataFrame) -> DataFrame:
-            return deviations.where(chosen).withColumn("deviation", F.col("deviation") + self.totals.mean - totals.mean)
-
-        blocks, busy = part(self.blocks), None if self.busy_ratings is None else part(self.busy_ratings)
-        return replace(self, totals=totals, blocks=blocks, needs=_needs_of(blocks), busy_ratings=busy)
-
     def fit(self, settings: TrainingSettings, version: Version | None = None) -> FactorModel:
         """Fit a model and save it in a version being published or, without one, in scratch tables."""
         movies = self.run_passes(self.initial_movies(settings), settings.passes, settings)
-        return self.save_model(movies, settings, version or scratch_version(movies.sparkSession))
+        return self.complete(movies, settings).save(version or scratch_version(movies.sparkSession))
 
     def initial_movies(self, settings: TrainingSettings) -> DataFrame:
-        """Damped mean deviations as biases, and small factors that depend only on the seed and the id."""
-
-        def draw(_: Column, index: Column) -> Column:
-            uniform = F.xxhash64(F.lit(settings.seed), "movie_id", index + 1) / 2.0**63
-            return (uniform * _INITIAL_FACTOR_RANGE).cast("float")
-
-        factors = F.transform(F.array_repeat(F.lit(0), settings.n_factors), draw)
-        return materialize(self.totals.biases(settings.bias_damping).withColumn("factors", factors))
+        """Damped mean deviations as biases, and the `initial_factors`."""
+        return materialize(self.totals.biases(settings.bias_damping).select("*", initial_factors(settings)))
 
     def movies_from(self, saved: FactorModel, settings: TrainingSettings) -> DataFrame:
         """The movies of these ratings as a model of other ratings left them, or as `initial_movies` if it lacks them.
@@ -140,15 +125,15 @@ class Trainer:
                 logger.info("finished %d of %d passes with %d factors", number, passes, settings.n_factors)
         return movies
 
-    def save_model(self, movies: DataFrame, settings: TrainingSettings, version: Version) -> FactorModel:
-        """Complete a movie table with the users that suit it best."""
+    def complete(self, movies: DataFrame, settings: TrainingSettings) -> FactorModel:
+        """A movie table with the users that suit it best. Store them while the blocks are still cached."""
         form = settings.form
         users = self._per_block(movies, solve_block_users, form, solution_schema(form))
         users = users.withColumnRenamed("id", "user_id")
         if self.busy_ratings is not None:
             users = users.unionByName(fit_side(self.busy_ratings, "user_id", movies, form))
         mean = round(self.totals.mean / WEIGHT_STEP**2) * WEIGHT_STEP**2
-        return FactorModel(mean, settings.n_factors, users, movies).save(version)
+        return FactorModel(mean, settings.n_factors, users, movies)
 
     def _per_block(
         self, movies: DataFrame, step: Callable[[pa.Table, pa.Table, Ridge], pa.Table], form: Ridge, schema: str
@@ -161,11 +146,29 @@ class Trainer:
         return paired.applyInArrow(lambda ratings, rated: step(ratings, rated, form), schema)
 
 
+def initial_factors(settings: TrainingSettings) -> Column:
+    """Small `factors` that depend only on the seed and the `movie_id`."""
+
+    def draw(_: Column, index: Column) -> Column:
+        uniform = F.xxhash64(F.lit(settings.seed), "movie_id", index + 1) / 2.0**63
+        return (uniform * _INITIAL_FACTOR_RANGE).cast("float")
+
+    return F.transform(F.array_repeat(F.lit(0), settings.n_factors), draw).alias("factors")
+
+
+def user_draw() -> Column:
+    """A number from 0 to below 1 for each `user_id`."""
+    return F.hash("user_id") / 2.0**32 + 0.5
+
+
 @contextmanager
-def trainer_for(ratings: DataFrame, *carried: str) -> Iterator[Trainer]:
-    """Lay stored clean `ratings` out for any number of models, with the `carried` columns that choose subsets."""
+def trainer_for(ratings: DataFrame, place: Column | None = None) -> Iterator[Trainer]:
+    """Lay stored clean `ratings` out for any number of models.
+
+    A block takes the users of one range of `place`, which is spread like the default, `user_draw`.
+    """
     totals = MovieTotals.of(ratings)
-    deviations, busy_ratings = deviations_from(ratings, totals.mean, *carried), None
+    deviations, busy_ratings = deviations_from(ratings, totals.mean), None
     # A user has at most one rating per movie, so a small catalogue has no busy users.
     if totals.n_movies > MAX_USER_RATINGS:
         busy_users = materialize(ratings.groupBy("user_id").count().where(F.col("count") > MAX_USER_RATINGS))
@@ -176,7 +179,7 @@ def trainer_for(ratings: DataFrame, *carried: str) -> Iterator[Trainer]:
     to_use_cores = min(ratings.sparkSession.sparkContext.defaultParallelism, totals.n_ratings / MIN_BLOCK_RATINGS)
     n_blocks = math.ceil(max(1, to_use_cores, totals.n_ratings / MAX_BLOCK_RATINGS))
     n_tasks = min(n_blocks, max(MAX_TASKS, task_count(ratings)))
-    blocks = deviations.withColumn("block", F.pmod(F.hash("user_id"), F.lit(n_blocks)))
+    blocks = deviations.withColumn("block", ((user_draw() if place is None else place) * n_blocks).cast("int"))
     blocks = blocks.repartitionById(n_tasks, "block").sortWithinPartitions("block", "user_id", "movie_id")
     with cached(blocks):
         yield Trainer(totals, blocks, n_blocks, n_tasks, _needs_of(blocks), busy_ratings)
@@ -215,7 +218,7 @@ def fit_in_stages(
             movies, done = trainer.run_passes(movies, passes, settings), done + passes
             with store.publish() as version:
                 version.notes |= {"training": run, "passes_done": done}
-                model = trainer.save_model(movies, settings, version)
+                model = trainer.complete(movies, settings).save(version)
                 if on_save:
                     on_save(model, done, version)
     return FactorModel.load(store.latest())

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from reelsift.kernels.ridge import Ridge
 from reelsift.models import training
-from reelsift.models.bias import MovieTotals
 from reelsift.models.factors import FactorModel
 from reelsift.models.recommender import Recommender
+from reelsift.models.subsets import fit_subsets
 from reelsift.models.training import TrainingSettings, fit_factors, fit_in_stages
 from reelsift.operators import least_squares, metrics
 from reelsift.plans import baseline, baseline_sql, evaluate_sql, inputs_sql, serve, serve_sql, train
@@ -110,12 +110,15 @@ def test_a_task_receives_few_terms_of_a_movie_that_every_block_rates(spark, monk
     assert rows_of(least_squares.condense(terms, form, 12, 12), "id", "n_ratings") == [(7, 6), (7, 6)]
 
 
-def test_a_fold_of_a_shared_layout_gives_the_model_of_its_own_ratings(odd_ratings):
-    marked = odd_ratings.withColumn("fold", odd_ratings.movie_id % 3)
-    part = marked.where("fold > 0")
-    with training.trainer_for(marked, "fold") as trainer:
-        model = trainer.restricted(F.col("fold") > 0, MovieTotals.of(part)).fit(QUICK)
-    assert_same_model(model, fit_factors(part, QUICK))
+@pytest.mark.parametrize("large", [False, True])
+def test_shared_passes_give_each_subset_the_model_of_its_own_ratings(odd_ratings, odd_model, large, request):
+    if large:
+        request.getfixturevalue("as_if_large")
+    some = F.col("movie_id") % 3 > 0
+    part, nothing, whole = fit_subsets(odd_ratings, [some, F.lit(False), F.lit(True)], QUICK)
+    assert_same_model(part, fit_factors(odd_ratings.where(some), QUICK))
+    assert_same_model(whole, odd_model)
+    assert nothing.parameters().isEmpty()
 
 
 def test_losing_the_cached_blocks_does_not_change_the_model(spark, odd_ratings, odd_model, tmp_path):
