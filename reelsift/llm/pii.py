@@ -8,6 +8,7 @@ lookup table or shuffle.
 
 import logging
 import re
+import secrets
 from functools import partial
 
 import numpy as np
@@ -24,11 +25,12 @@ _LOG = logging.getLogger(__name__)
 
 # Spark hides the value of a setting with "secret" in its name from its logs.
 KEY_SETTING = "spark.reelsift.pii.secret"
-_PUBLIC_KEY = "not a secret"
 
-# A value stands on its own: it is no part of a longer word or number, though a time may follow a date.
-_ALTERNATIVES = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
-_VALUE = re.compile(rf"(?<![^\W_])(?<!\d[.-])(?:{_ALTERNATIVES})(?:(?=T\d\d:)|(?![^\W_]|[.-]\d))", re.ASCII)
+# A value is no part of a longer word or number, though a time may follow a date.
+_START, _END = r"(?<![^\W_])(?<!\d\.)", r"(?:(?=T\d\d:)|(?![^\W_]|\.\d))"
+_PATTERNS = {kind: re.compile(f"(?:{pattern}){_END}", re.ASCII) for kind, (pattern, _) in FORMATS.items()}
+_ANY_VALUE = re.compile(f"{_START}(?:{'|'.join(pattern.pattern for pattern in _PATTERNS.values())})", re.ASCII)
+_HYPHEN_IN_NUMBER = re.compile(r"(?<=\d-)|(?=-\d)")
 
 _RESULT = "struct<text: string, pii: array<struct<kind: string, start: long, end: long>>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -37,36 +39,49 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in `text`, and add `pii`: the kind and code-point span of each replacement.
 
-    A text keeps its length. Values that fail validation, such as a card number with a wrong check
-    digit, stay. A null text becomes empty, and repeated rows get equal results.
+    Only the full name of a month changes its length. Values that fail validation, such as a card number
+    with a wrong check digit, stay. A null text becomes empty, and repeated rows get equal results.
     """
     return _recode(docs, Feistel(key))
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo `pseudonymize`, given the same key."""
+    """Undo `pseudonymize`, given the same key, unless a pseudonym happens to form a valid value with its neighbour."""
     return _recode(docs, Feistel(key, inverse=True))
 
 
 def session_key(spark: SparkSession) -> bytes:
-    """The key in `spark.reelsift.pii.secret`. Without one, a public key fit for trials only is used."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        _LOG.warning("%s is not set, so anyone can reverse the pseudonyms", KEY_SETTING)
-    return (key or _PUBLIC_KEY).encode()
+    """The key in `spark.reelsift.pii.secret`. Without one, a random key is drawn that lasts for this session."""
+    if not spark.conf.get(KEY_SETTING, None):
+        _LOG.warning("%s is not set, so pseudonyms will not match those of any other run", KEY_SETTING)
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING).encode()
 
 
 def recode_text(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
-    """The text with every valid value permuted, and where those values are."""
-    spans = []
-
-    def replace(match: re.Match) -> str:
-        recoded = FORMATS[match.lastgroup][1](match[0], cipher)
-        if recoded is not None:
-            spans.append((match.lastgroup, *match.span()))
-        return recoded or match[0]
-
-    return _VALUE.sub(replace, text), spans
+    """The text with every valid value permuted, and where those values then stand."""
+    pieces, spans, n_read, n_written, place = [], [], 0, 0, 0
+    while match := _ANY_VALUE.search(text, place):
+        start, place = match.start(), match.start() + 1
+        if found := _valid_value_at(text, start, cipher):
+            kind, place, recoded = found
+            pieces += [text[n_read:start], recoded]
+            n_read, n_written = place, n_written + start - n_read + len(recoded)
+            spans.append((kind, n_written - len(recoded), n_written))
+    return "".join([*pieces, text[n_read:]]), spans
+
+
+def _valid_value_at(text: str, start: int, cipher: Feistel) -> tuple[str, int, str] | None:
+    """The kind, end and pseudonym of a value from `start`. One that is not valid is tried without its last group."""
+    for kind, pattern in _PATTERNS.items():
+        limit = len(text)
+        while limit > start and (match := pattern.match(text, start, limit)):
+            # A hyphen between two dotted values makes a range. Between others it makes one longer number.
+            is_whole = "." in match[0] or not any(_HYPHEN_IN_NUMBER.match(text, end) for end in match.span())
+            if is_whole and (recoded := FORMATS[kind][1](match[0], cipher)):
+                return kind, match.end(), recoded
+            limit = text.rfind(" ", start, match.end())
+    return None
 
 
 def _recode(docs: DataFrame, cipher: Feistel) -> DataFrame:

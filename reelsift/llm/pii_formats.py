@@ -1,10 +1,11 @@
 """The formats of personal data: how each is recognised, validated and permuted within itself.
 
 A recoder returns None for a value that is not valid. Otherwise its result is valid in the same
-format and has the same length, and it depends on the value only, not on its punctuation or case.
+format, and it depends on the value only, not on its spelling, punctuation or case.
 """
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterable
 from datetime import date
 from string import ascii_lowercase, digits
@@ -12,23 +13,40 @@ from string import ascii_lowercase, digits
 from reelsift.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_MONTHS = "january february march april may june july august september october november december".split()
+_SHORT_MONTHS = [month[:3] for month in _MONTHS]
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# The countries whose IBANs have each length. Any other country may have any length that checks out.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI NL", 19: "SI", 20: "AT EE LT LU", 21: "CH HR LI LV", 22: "BG DE GB IE RS",
+    23: "AE IL", 24: "CZ ES RO SA SE SK", 25: "PT", 26: "IS TR", 27: "FR GR IT MC", 28: "CY HU PL", 29: "BR UA",
+    31: "MT",
+}
+_IBAN_LENGTHS = {country: length for length, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+
+# The most digits of a phone number, its country code included, for common codes. For any other it is 15.
+_PHONE_CODES = {10: "45 47 65", 11: "27 31 32 33 34 36 40 41 46 48 61", 12: "20 30 44 52 81 82 90 91", 13: "39 55 86"}
+_PHONE_DIGITS = {code: length for length, codes in _PHONE_CODES.items() for code in codes.split()}
+
+# A letter beyond ASCII is swapped with letters among this many neighbouring code points.
+_NEIGHBOURHOOD = 32
+
 
 def _email(value: str, cipher: Feistel) -> str:
-    """ASCII letters and digits change, except in the top-level domain."""
+    """Letters and digits change within their own script, except in the top-level domain."""
     address, top = value.rsplit(".", 1)
-    chosen = [character.lower() for character in re.findall("[A-Za-z0-9]", address)]
-    alphabets = [digits if character in digits else ascii_lowercase for character in chosen]
-    new = iter(cipher.permute_choices("email", chosen, alphabets))
-    return re.sub("[A-Za-z0-9]", lambda old: _in_case_of(old[0], next(new)), address) + "." + top
+    alphabets = [_alphabet_of(character) for character in address]
+    chosen = [old if old in alphabet else old.lower() for old, alphabet in zip(address, alphabets)]
+    new = cipher.permute_choices("email", chosen, alphabets)
+    return "".join(own if old == small else own.upper() for old, small, own in zip(address, chosen, new)) + "." + top
 
 
 def _iban(value: str, cipher: Feistel) -> str | None:
     """The country and any letters stay, and the check digits are worked out anew."""
-    country, account = value[:2], value[4:]
-    if value[2:4] != _iban_check(country, account):
+    country, account, length = value[:2], value[4:], len(value.replace(" ", ""))
+    if length < 15 or length != _IBAN_LENGTHS.get(country, length) or value[2:4] != _iban_check(country, account):
         return None
     account = _fill(account, _permute_digits(f"iban {country}", _digits_of(account), cipher))
     return country + _iban_check(country, account) + account
@@ -53,12 +71,15 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 
 
 def _phone(value: str, cipher: Feistel) -> str | None:
-    """The North American country code stays, and so do the first two digits of any other."""
-    number = _digits_of(value)
-    if not 8 <= len(number) <= 15:
+    """The North American country code stays, and so do the first two digits of any other, and a "(0)" after it."""
+    code, trunk, rest = value.partition("(0)")
+    number = _digits_of(code + rest)
+    is_abroad = value[0] == "+" and number[0] != "1"
+    if not 8 <= len(number) <= (_PHONE_DIGITS.get(number[:2], 15) if is_abroad else 11):
         return None
-    n_kept = 2 if value[0] == "+" and number[0] != "1" else len(number) - 10
-    return _fill(value, number[:n_kept] + _permute_digits("phone", number[n_kept:], cipher))
+    n_kept = 2 if is_abroad else len(number) - 10
+    recoded = _fill(code + rest, number[:n_kept] + _permute_digits("phone", number[n_kept:], cipher))
+    return recoded[: len(code)] + trunk + recoded[len(code) :]
 
 
 def _ipv4(value: str, cipher: Feistel) -> str | None:
@@ -69,27 +90,58 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """Days from 1900 to 2099. With slashes the month comes first, unless it cannot; such a date stays unambiguous."""
-    first, separator, second, _, third = re.split("([-./ ])", value)
-    day_first = separator == "/" and len(first) == 2 and int(first) > 12
-    order = "ymd" if len(first) == 4 else "mdy" if separator == "/" and not day_first else "dmy"
-    old = dict(zip(order, (first, second, third)))
-    named = old["m"].isalpha()
+    """Days from 1900 to 2099. With slashes the month comes first, unless it cannot."""
+    parts = re.split(r"(\W+)", value)
+    month_first = parts[0].isalpha() or (parts[1] == "/" and int(parts[0]) <= 12)
+    order = "mdy" if month_first else "ymd" if len(_digits_of(parts[0])) == 4 else "dmy"
+    old = dict(zip(order, parts[::2]))
+    month, day = old["m"], _digits_of(old["d"])
+    month_no = _SHORT_MONTHS.index(month[:3].lower()) + 1 if month.isalpha() else int(month)
     try:
-        day = date(int(old["y"]), _MONTHS.index(old["m"].lower()) + 1 if named else int(old["m"]), int(old["d"]))
+        given = date(int(old["y"]), month_no, int(day))
     except ValueError:
         return None
 
-    def written(offset: int) -> str:
-        new = date.fromordinal(_FIRST_DAY + offset)
-        month = _in_case_of(old["m"], _MONTHS[new.month - 1]) if named else str(new.month)
-        fields = {"y": str(new.year), "m": month.zfill(len(old["m"])), "d": str(new.day).zfill(len(old["d"]))}
-        return separator.join(map(fields.get, order))
+    new = _permute_day(given, cipher)
+    name = (_SHORT_MONTHS if len(month) == 3 else _MONTHS)[new.month - 1]
+    name = name.upper() if month.isupper() else name.title() if month[0].isupper() else name
+    fields = {
+        "y": str(new.year),
+        "m": name if month.isalpha() else str(new.month).zfill(len(month)),
+        "d": str(new.day).zfill(len(day)) + ("" if old["d"] == day else _ORDINALS.get(new.day, "th")),
+    }
+    parts[::2] = map(fields.get, order)
+    return "".join(parts)
+
+
+def _permute_day(day: date, cipher: Feistel) -> date:
+    """Another day that every spelling treats alike, so that one pseudonym serves all spellings."""
 
-    def fits(offset: int) -> bool:
-        return len(text := written(offset)) == len(value) and (not day_first or int(text[:2]) > 12)
+    def traits(offset: int) -> tuple[bool, ...]:
+        """Which numbers have one digit, whether the day could be a month, and whether the month has no longer name."""
+        own = date.fromordinal(_FIRST_DAY + offset)
+        return own.day < 10, own.month < 10, own.day <= 12, len(_MONTHS[own.month - 1]) == 3
 
-    return written(cipher.permute("date", day.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, fits))
+    offset, n_days = day.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1
+    moved = cipher.permute("date", offset, n_days, lambda other: traits(other) == traits(offset))
+    return date.fromordinal(_FIRST_DAY + moved)
+
+
+def _alphabet_of(character: str) -> str:
+    """What a character is swapped with: digits, or small letters of its script whose capitals lead back to them."""
+
+    def kind(letter: str) -> tuple[str, bool] | None:
+        if letter.isalpha() and letter.upper().lower() == letter:
+            return unicodedata.name(letter, "").partition(" ")[0], letter.upper() != letter
+        return None
+
+    small = character.lower() if character.lower().upper() == character else character
+    if small.isascii():
+        return digits if small.isdigit() else ascii_lowercase if small.isalpha() else small
+    if not (own := kind(small)):
+        return character
+    first = ord(small) - ord(small) % _NEIGHBOURHOOD
+    return "".join(letter for letter in map(chr, range(first, first + _NEIGHBOURHOOD)) if kind(letter) == own)
 
 
 def _digits_of(value: str) -> str:
@@ -105,10 +157,6 @@ def _permute_digits(domain: str, number: str, cipher: Feistel) -> str:
     return "".join(cipher.permute_choices(domain, number, [digits] * len(number)))
 
 
-def _in_case_of(model: str, text: str) -> str:
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(model, text))
-
-
 def _luhn_digit(body: str) -> str:
     return str(-sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(body[::-1])) % 10)
 
@@ -119,12 +167,13 @@ def _iban_check(country: str, account: str) -> str:
 
 
 _YEAR = r"(?:19|20)\d\d"
-_MONTH = f"(?i:{'|'.join(_MONTHS)})"
+_MONTH = f"(?i:{'|'.join(_MONTHS + _SHORT_MONTHS)})"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
 
-# Each kind's pattern and recoder. Where two match at one place, the earlier wins.
+# Each kind's pattern and recoder. Where two are valid at one place, the earlier wins.
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
-    "email": (r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8})[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
+    "email": (r"(?u:[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})", _email),
+    "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
     "card": (r"[2-6]\d{12,18}|\d{4}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": (
@@ -134,7 +183,8 @@ FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     ),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     "date": (
-        rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d|(?:\d\d?/\d\d?/|\d\d?\.\d\d?\.|\d\d?-{_MONTH}-|\d\d? {_MONTH} ){_YEAR}",
+        rf"{_YEAR}-\d\d-\d\d|{_YEAR}/\d\d/\d\d"
+        rf"|(?:\d\d?/\d\d?/|\d\d?\.\d\d?\.|\d\d?-{_MONTH}-|{_DAY} {_MONTH},? |{_MONTH}\.? {_DAY},? ){_YEAR}",
         _date,
     ),
 }

@@ -1,30 +1,33 @@
 """All personal data in this file is made up for the tests."""
 
 import re
+import unicodedata
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from reelsift.llm import pii
+from reelsift.llm import jobs, pii
 from reelsift.llm.feistel import Feistel
-from tests.llm.samples import bag, documents, odd_docs, prose
+from tests.llm.samples import CLASHING, bag, documents, odd_docs, prose
 
 KEY = b"made-up key"
 FORWARD, BACKWARD = Feistel(KEY), Feistel(KEY, inverse=True)
 
 VALUES = {
-    "email": ["Jo.Doe81@mail7.example.com", "zoé+x@example.org"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "email": ["Jo.Doe81@mail7.example.com", "zoé+x@example.org", "Иван@почта.com", "用户@例子.公司"],
+    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "FR14 2004 1010 0505 0001 3M02 606"],
     "card": ["4111111111111111", "5555-5555-5555-4444", "3782 822463 10005"],
     "ssn": ["219-09-9999"],
-    "phone": ["+1 (136) 555-0179", "202.555.0143", "+44 20 7946 0958"],
+    "phone": ["+1 (136) 555-0179", "202.555.0143", "+44 20 7946 0958", "+44 (0)20 7946 0958"],
     "ipv4": ["192.0.2.17"],
     "date": ["1959-03-07", "3/7/1959", "25/12/1999", "07.03.1959", "07-Mar-1959", "7 MAR 1959"],
 }
 
 
 def shape(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
+    """The text with each letter and digit reduced to its script and its kind, such as capital or small."""
+    return re.sub(r"\w", lambda match: unicodedata.name(match[0]).split()[0] + unicodedata.category(match[0]), text)
 
 
 @pytest.mark.parametrize("size", [1, 2, 10, 257, 1000])
@@ -64,11 +67,58 @@ def test_equal_values_stay_linked_across_spellings():
     assert len(set(map(digits, days))) == len(days)
 
 
+@pytest.mark.parametrize(
+    ("template", "values"),
+    [
+        ("1234 {}", ["4111 1111 1111 1111"]),
+        ("{} 50 EUR", ["ES91 2100 0418 4502 0005 1332"]),
+        ("{}-{}", ["10.0.0.1", "10.0.0.9"]),
+        ("{} 12 people", ["+44 20 7946 0958"]),
+        ("born {} or {}, at {}", ["March 7, 1959", "22nd September 1959", "192.0.2.17"]),
+    ],
+)
+def test_a_value_has_its_own_pseudonym_among_any_neighbours(template, values):
+    alone = [pii.recode_text(value, FORWARD)[0] for value in values]
+    recoded, spans = pii.recode_text(template.format(*values), FORWARD)
+    assert not set(alone) & set(values) and recoded == template.format(*alone)
+    assert [recoded[start:end] for _, start, end in spans] == alone
+
+
+def test_every_day_keeps_its_link_in_every_spelling():
+    def spellings(day: date) -> str:
+        numbers = f"{day}; {day.month}/{day.day}/{day.year}; {day:%m/%d/%Y}; {day.day}.{day.month}.{day.year}"
+        return f"{numbers}; {day:%d-%b-%Y}; {day:%B} {day.day}, {day.year}; {day.day} {day:%B %Y}"
+
+    for day in (date(1985, 1, 1) + timedelta(number) for number in range(365)):
+        recoded, _ = pii.recode_text(spellings(day), FORWARD)
+        assert recoded == spellings(date.fromisoformat(recoded[:10]))
+        assert pii.recode_text(recoded, BACKWARD)[0] == spellings(day)
+
+
+def test_a_session_without_a_key_draws_its_own(spark):
+    first = pii.session_key(spark)
+    spark.conf.unset(pii.KEY_SETTING)
+    assert first != pii.session_key(spark) == pii.session_key(spark)
+
+
+def test_the_job_replaces_what_a_plain_scanner_finds_and_links_equal_values(spark, medium_data):
+    scanner = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d{1,3}(?:\.\d{1,3}){3}\b")
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{medium_data}/documents.parquet").to_pylist()}
+    links = set()
+    for row in jobs.pseudonymized_documents(spark, medium_data).collect():
+        old, new = texts.pop(row["doc_id"]), row["text"]
+        links |= {(match[0], new[match.start() : match.end()]) for match in scanner.finditer(old)}
+        assert re.sub(r"\d", "9", scanner.sub("", old)) == re.sub(r"\d", "9", scanner.sub("", new))
+    values, pseudonyms = map(set, zip(*links))
+    assert not texts and len(values) == len(pseudonyms) == len(links) > 20 and all(old != new for old, new in links)
+
+
 def test_tables_round_trip_and_clean_texts_stay(spark):
     private = [(1, "Write to a.1@example.com."), (2, prose(2, 30_000) + " a.1@example.com")]
     recoded = pii.pseudonymize(documents(spark, odd_docs() + private), KEY)
     rows = recoded.collect()
     assert bag(row[:2] for row in rows if not row["pii"]) == bag((doc_id, text or "") for doc_id, text in odd_docs())
+    assert [name for name in CLASHING if rows[0][name] != "own"] == ["pii"]
     pseudonyms = [row["text"][span["start"] : span["end"]] for row in rows for span in row["pii"]]
     assert pseudonyms[0] == pseudonyms[1] != "a.1@example.com"
     assert bag(pii.restore(recoded, KEY).where("doc_id IN (1, 2)").select("doc_id", "text").collect()) == bag(private)
