@@ -1,7 +1,7 @@
 """Finding credentials, by fixed patterns and by following assignments to sensitive names."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -24,6 +24,9 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "literal", "propagated")
 
+# A bare run of hex digits is more often a checksum or a number than a credential.
+CREDENTIALS = tuple(kind for kind in KINDS if kind != "hex")
+
 # How strongly the last word or two of a name say that it holds a secret.
 _SENSITIVE_ENDINGS = {
     1.0: "password passwd passphrase pwd secret apikey secretkey privatekey accesskey signingkey encryptionkey",
@@ -71,6 +74,11 @@ def scan(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     return docs.withColumn("secrets", text_function(partial(_scan, min_score=min_score), _FINDINGS)(whole_text()))
 
 
+def mask(docs: DataFrame, kinds: Sequence[str] = CREDENTIALS, min_score: float = MIN_SCORE) -> DataFrame:
+    """Overwrite with asterisks each secret of these `kinds` that `scan` finds in `text`. A null text becomes empty."""
+    return docs.withColumn("text", text_function(partial(_mask, kinds, min_score), "string")(whole_text()))
+
+
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
     fixed = [
         Finding(kind, *match.span(), match.start(match.lastindex), match[1] if kind == "assign" else None, 1.0)
@@ -98,6 +106,18 @@ def _scan(texts: pa.Array, min_score: float) -> pa.Array:
     return pa.array(findings, pa.list_(pa.struct(zip(Finding._fields, _FIELD_TYPES))))
 
 
+def _mask(kinds: Sequence[str], min_score: float, texts: pa.Array) -> pa.Array:
+    raw, worth_reading, masked = texts.cast(pa.binary()), pc.match_substring_regex(texts, _WORTH_READING), []
+    for data in raw.filter(worth_reading).to_pylist():
+        text, pieces, done = data.decode(errors="surrogateescape"), [], 0
+        findings = find_secrets(text, min_score)
+        for start, end in sorted((found.secret_start, found.end) for found in findings if found.kind in kinds):
+            pieces += [text[done:start], "*" * (end - max(start, done))]
+            done = max(done, end)
+        masked.append("".join([*pieces, text[done:]]).encode(errors="surrogateescape"))
+    return pc.replace_with_mask(raw, worth_reading, pa.array(masked, pa.binary())).view(pa.string())
+
+
 def _trace_literals(text: str, min_score: float) -> Iterator[Finding]:
     """The literals that flow into sensitive names. Each is reported once, under the first such name."""
     reported = {}

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelsift.llm import jobs, jobs_sql
-from tests.llm.samples import bag, repeated_units
+from tests.llm.samples import bag, repeated_units, words
 from tests.support import assert_matches_sql
 
 
@@ -59,11 +59,30 @@ def test_repeated_byte_report(spark, small_data, texts):
 def test_secret_report(spark, medium_data):
     rows, texts = jobs.secret_report(spark, medium_data).collect(), texts_in(medium_data)
     assert len(rows) == len(texts) and any(row["n_assign"] for row in rows)
+    kinds = [
+        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+        ("access", "(AKIA[A-Z0-9]+)", 18),
+        ("hex", "([0-9a-f]+)", 16),
+    ]
     for row in rows:
-        runs = [match for match in re.finditer("[0-9a-f]+", texts[row["doc_id"]]) if len(match[0]) >= 16]
-        assert re.findall(r"hex:\d+:\d+", row["spans"]) == [f"hex:{run.start()}:{run.end()}" for run in runs]
-        assert row["n_hex"] == len(runs)
-        assert row["base_sha256"] == digest(",".join(re.findall(r"(?:assign|access|hex):\d+:\d+", row["spans"])))
+        found = []
+        for kind, pattern, least in kinds:
+            own = [match.span() for match in re.finditer(pattern, texts[row["doc_id"]]) if len(match[1]) >= least]
+            assert row[f"n_{kind}"] == len(own)
+            found += [(start, f"{kind}:{start}:{end}") for start, end in own]
+        spans = [span for _, span in sorted(found, key=lambda entry: entry[0])]
+        assert row["base_sha256"] == digest(",".join(spans)) and set(spans) <= set(row["spans"].split(","))
+
+
+def test_quality_verdicts(spark, small_data, texts):
+    rows, expected = jobs.quality_verdicts(spark, small_data).collect(), []
+    for doc_id, text in texts.items():
+        own, lines = tuple(words(text)), [line for line in text.split("\n") if words(line)]
+        n_repeated, n_symbols = len(repeated_units([own], 5)[0]), sum(map(text.count, "#*$%&|<>"))
+        counts = (len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), n_repeated)
+        expected.append((doc_id, *counts, len(own) < 10 or 5 * n_repeated > len(own)))
+    assert bag(row[:7] for row in rows) == bag(expected)
+    assert not any(row["kept"] and row["base_failed"] for row in rows)
 
 
 def test_held_out_labels_do_not_reach_toxicity_scores(spark, small_data, tmp_path):
