@@ -2,14 +2,14 @@
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but
 the last return the columns of `documents`, with `n_chars` brought up to date where a text changed,
-and leave out any other column. Ids may be null or repeated, a null text counts as empty, and an
-empty table stays empty.
+and leave out any other column. Ids may be null or repeated, a null text counts as empty, a text of
+any length is read to its end, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import packing, pii, quality
+from reelsift.llm import packing, pii, quality, secret_scan
 from reelsift.llm.bpe import Vocabulary
 from reelsift.llm.corpus import DOCUMENT_COLUMNS, WORD, read_documents, read_labels
 from reelsift.llm.jaccard_join import drop_near_duplicates
@@ -36,8 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms under the key in `spark.reelsift.pii.secret`. Every row stays."""
-    return _recounted(pii.pseudonymize(docs.select(*DOCUMENT_COLUMNS), pii.session_key(spark)))
+    """Mask credentials, and give personal data pseudonyms under `spark.reelsift.pii.secret`. Every row stays."""
+    return _recounted(pii.pseudonymize(secret_scan.mask(docs.select(*DOCUMENT_COLUMNS)), pii.session_key(spark)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
