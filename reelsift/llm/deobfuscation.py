@@ -6,8 +6,10 @@ under the channel and a character language model of the corpus.
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import compress
 from string import ascii_lowercase, digits
 
 import numpy as np
@@ -40,10 +42,16 @@ _PADDING = " .-_*"
 _LOOK_ALIKE_COST, _SIGN_COST, _PADDING_COST, _REPEAT_COST = 1.0, 5.0, 0.2, 1.5
 _GAP_COST = 3.0
 
-_BEAM = 16.0
+# Letters that ordinary spelling doubles, whatever one corpus shows; and ordinals and short codes such as "mp3".
+_OFTEN_DOUBLED = "bcdefglmnoprstz"
+_PLAIN_WITH_DIGITS = re.compile(r"\d+(?:st|nd|rd|th)|[a-z]{1,2}\d")
+
 _RARE_DOUBLE = 1e-3
 _CACHED_STRETCHES = 1 << 16
 
+# Column by column, each reading of a character with its cost under the channel.
+Lattice = Iterable[list[tuple[str, float]]]
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -62,7 +70,7 @@ class CharacterModel:
             chances = (grams + kinds * chances) / (grams.sum(axis=-1, keepdims=True) + kinds)
         pairs = counts.reshape(-1, _SYMBOLS, _SYMBOLS).sum(axis=0)
         is_rare = pairs.diagonal() <= _RARE_DOUBLE * pairs.sum(axis=1)
-        rarely_doubled = "".join(letter for letter, rare in zip(ascii_lowercase, is_rare[1:]) if rare)
+        rarely_doubled = "".join(sorted(set(compress(ascii_lowercase, is_rare[1:])) - set(_OFTEN_DOUBLED)))
         return cls(-np.log(chances).astype(np.float32).ravel(), rarely_doubled)
 
 
@@ -85,34 +93,37 @@ class Restorer:
         spaced = rf"(?:{glyph}[ .-]{{1,2}}){{2,}}{glyph}(?![\w@$*+|])"
         marked = rf"(?:(\w)\1|{glyph}*?(?:[0-9@$*+|_]|!\w|(\w)\2(?:\2{doubles}))){glyph}*"
         self._suspicious = re.compile(rf"(?<!{glyph})(?:{spaced}|{marked})")
-        self._decode = lru_cache(_CACHED_STRETCHES)(self._viterbi)
+        self._decode = lru_cache(_CACHED_STRETCHES)(self._restore_stretch)
 
     def restore(self, text: str) -> str:
         """The text in lower case, with its suspicious stretches decoded."""
         return self._suspicious.sub(lambda match: self._decode(match[0]), text.lower())
 
-    def _viterbi(self, stretch: str) -> str:
-        word = stretch.rstrip("!")
-        if not any(map(str.isalpha, word)):
-            return stretch
+    def best_path(self, lattice: Lattice) -> tuple[float, str]:
+        """The least cost of any path, by Viterbi, and its text. Of paths that tie, the first one tried stays."""
         # For each context of the language model, the least cost of reaching it and that path, last step first.
         paths = {0: (0.0, None)}
-        for previous, character in zip(f"\n{word}", word):
+        for column in lattice:
             extended = {}
-            for reading, channel_cost in _readings(character, previous):
+            for reading, channel_cost in column:
                 symbols = _symbols(reading.encode())
                 for context, (cost, path) in paths.items():
                     context, cost = self._advance(context, cost + channel_cost, symbols)
                     if context not in extended or cost < extended[context][0]:
                         extended[context] = (cost, (reading, path))
-            limit = min(cost for cost, _ in extended.values()) + _BEAM
-            paths = {context: best for context, best in extended.items() if best[0] <= limit}
-        _, path = paths[min(paths, key=lambda context: self._advance(context, paths[context][0], b"\0")[1])]
-        backwards = [stretch[len(word) :]]
+            paths = extended
+        totals = {context: self._advance(context, cost, b"\0")[1] for context, (cost, _) in paths.items()}
+        backwards, (_, path) = [], paths[min(totals, key=totals.get)]
         while path:
             reading, path = path
             backwards.append(reading)
-        return "".join(reversed(backwards))
+        return min(totals.values()), "".join(reversed(backwards))
+
+    def _restore_stretch(self, stretch: str) -> str:
+        word = stretch.rstrip("!")
+        if not any(map(str.isalpha, word)) or _PLAIN_WITH_DIGITS.fullmatch(word):
+            return stretch
+        return self.best_path(lattice_of(word))[1] + stretch[len(word) :]
 
     def _advance(self, context: int, cost: float, symbols: bytes) -> tuple[int, float]:
         """Words are modelled one by one: a boundary clears the context, and a second one is free."""
@@ -122,6 +133,12 @@ class Restorer:
         return context, cost
 
 
+def lattice_of(word: str) -> Lattice:
+    """The readings of each character. A space after the first may well be real, since some words have one letter."""
+    for place, (previous, character) in enumerate(zip(f"\n{word}", word)):
+        yield _readings(character, previous, gap_cost=0.0 if (place, character) == (1, " ") else _GAP_COST)
+
+
 def count_grams(texts: list[bytes]) -> np.ndarray:
     """How often each 4-gram of symbols occurs in lower-case texts. Its context stops at the start of its word."""
     symbols = np.frombuffer(_symbols(b" ".join([b"  ", *texts, b""])), np.uint8)
@@ -147,10 +164,10 @@ def _symbols(text: bytes) -> bytes:
     return text.translate(_SYMBOL_OF_BYTE, _LEAD_BYTES)
 
 
-def _readings(character: str, previous: str) -> list[tuple[str, float]]:
+def _readings(character: str, previous: str, gap_cost: float) -> list[tuple[str, float]]:
     """One column of the lattice: what the writer may have meant by a character, and at what cost."""
     letters, repeated = _LOOK_ALIKES.get(character, ""), character == previous
-    own_cost = 0.0 if repeated else _SIGN_COST if letters else _GAP_COST if character in _PADDING else 0.0
+    own_cost = 0.0 if repeated else _SIGN_COST if letters else gap_cost if character in _PADDING else 0.0
     readings = [(character, own_cost), *((letter, _LOOK_ALIKE_COST) for letter in letters)]
     if character in _PADDING or repeated:
         readings.append(("", _PADDING_COST if character in _PADDING else _REPEAT_COST))

@@ -21,18 +21,17 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.corpus import labelled_sample, whole_text, with_fields, words_of
 from reelsift.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
+from reelsift.llm.logistic import SparseRows, chance, fit_logistic
 from reelsift.llm.text_arrays import text_function, to_struct
 from reelsift.sources.workspace import working_tables
 
 THRESHOLD = 0.7
 MAX_TRAINING_DOCUMENTS = 8000
-MAX_CUES = 1000
 
 # The log-likelihood ratio that a cue needs, which few words reach by chance.
 MIN_EVIDENCE = 7.5
 
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
-_NEWTON_STEPS = 15
 _PRIOR_PRECISION = 0.03
 _TYPICAL_DISTINCT_WORDS = 200
 _NOT_A_WORD = re.compile(r"[^\w ]+")
@@ -89,11 +88,11 @@ def _judge(texts: pa.Array, restorer: Restorer, count_cues: Callable[[set[str]],
         counts = sorted(count_cues(words).items())
         found.append([cues.starts[cue] for cue, _ in counts])
         evidence = sum(by_cue[cue] * math.sqrt(count) for cue, count in counts)
-        log_odds.append(constant + by_length * _length_feature(len(words)) + evidence)
+        log_odds.append(constant + by_length * _length_feature(len(words), len(counts)) + evidence)
     return to_struct(
         restored=pa.array(restored, pa.string()),
         cues=pa.array(found, pa.list_(pa.string())),
-        score=_chance(np.array(log_odds, float)),
+        score=chance(np.array(log_odds, float)),
     )
 
 
@@ -121,12 +120,14 @@ def _fit_cues(examples: DataFrame) -> Cues:
     starts = _choose_cues(examples)
     present = examples.select("label", "n_words", F.filter("starts", lambda start: start.isin(starts)).alias("cues"))
     table = present.orderBy(present.columns).toArrow().combine_chunks()
-    features = np.zeros((len(table), 2 + len(starts)))
-    columns = pc.index_in(pc.list_flatten(table["cues"]), pa.array(starts, pa.string())).to_numpy()
-    np.add.at(features, (pc.list_parent_indices(table["cues"]).to_numpy(), 2 + columns), 1)
-    np.sqrt(features, out=features)
-    features[:, 0], features[:, 1] = 1, _length_feature(table["n_words"].to_numpy())
-    return Cues(starts, _fit_logistic(features, table["label"].to_numpy()))
+    rows, width = np.arange(len(table)), 2 + len(starts)
+    columns = 2 + pc.index_in(pc.list_flatten(table["cues"]), pa.array(starts, pa.string())).to_numpy()
+    cells, counts = np.unique(pc.list_parent_indices(table["cues"]).to_numpy() * width + columns, return_counts=True)
+    cells = np.concatenate([rows * width, rows * width + 1, cells])
+    lengths = _length_feature(table["n_words"].to_numpy(), pc.list_value_length(table["cues"]).to_numpy())
+    values = np.concatenate([np.ones(len(rows)), lengths, np.sqrt(counts)])
+    features = SparseRows(*np.divmod(cells, width), values, len(rows), width)
+    return Cues(starts, fit_logistic(features, table["label"].to_numpy(), _PRIOR_PRECISION).tolist())
 
 
 def _choose_cues(examples: DataFrame) -> list[str]:
@@ -145,26 +146,10 @@ def _choose_cues(examples: DataFrame) -> list[str]:
         .groupBy("start")
         .agg(F.expr("count(*) AS n"), F.expr("sum(label) AS toxic"), F.expr("min(toxic_text) < max(toxic_text) AS two"))
         .where(F.col("two") & (toxic * (1 - base_rate) > 4 * base_rate * clean) & (evidence >= MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "start")
-        .limit(MAX_CUES)
     )
-    return [row["start"] for row in chosen.collect()]
+    return sorted(row["start"] for row in chosen.collect())
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> list[float]:
-    """Ridge logistic regression by Newton's method."""
-    weights = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chances = _chance(features @ weights)
-        scaled = features * np.sqrt(chances * (1 - chances) + 1e-4)[:, None]
-        curvature = scaled.T @ scaled + _PRIOR_PRECISION * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, features.T @ (labels - chances) - _PRIOR_PRECISION * weights)
-    return weights.tolist()
-
-
-def _length_feature(n_words: np.ndarray | int) -> np.ndarray:
-    return np.log(n_words / _TYPICAL_DISTINCT_WORDS + 0.1)
-
-
-def _chance(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+def _length_feature(n_words: np.ndarray | int, n_cues: np.ndarray | int) -> np.ndarray:
+    """Length only dilutes cues. Without any, a short text is no likelier to be toxic than a long one."""
+    return np.log(n_words / _TYPICAL_DISTINCT_WORDS + 0.1) * (n_cues > 0)

@@ -1,12 +1,15 @@
 """The insults and their disguises in this file are made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
 from reelsift.llm.corpus import read_documents, read_labels
-from reelsift.llm.deobfuscation import Restorer
+from reelsift.llm.deobfuscation import Restorer, count_grams, lattice_of
+from reelsift.llm.logistic import SparseRows, chance, fit_logistic
 from reelsift.llm.toxicity import ToxicityModel
-from tests.llm.samples import documents, odd_docs
+from tests.llm.samples import CLASHING, documents, odd_docs
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +27,8 @@ def model(spark, medium_data) -> ToxicityModel:
         ("a c.l.0.w.n", "a clown"),
         ("stuuuupid loooserrr iidiot", "stupid loser idiot"),
         ("tr*sh p4th_et1c", "trash pathetic"),
+        ("you are a l o s e r, an i d i o t", "you are a loser, an idiot"),
+        ("happy with coffee and an mp3 on the 4th", "happy with coffee and an mp3 on the 4th"),
         ("the 2024 | and 4.0", "the 2024 | and 4.0"),
     ],
 )
@@ -31,6 +36,31 @@ def test_disguises_are_undone(model, disguised, plain):
     assert Restorer(model.characters).restore(disguised) == plain
 
 
+@pytest.mark.parametrize("word", ["1d10t", "a c.l.0", "tr*sh", "l0$$er", "ñ4_é!x"])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
+    def cost_and_text(path):
+        text = "".join(reading for reading, _ in path)
+        counts = count_grams([text.encode()])
+        grams = np.flatnonzero(counts)
+        return sum(cost for _, cost in path) + counts[grams] @ model.characters.costs[grams], text
+
+    paths = sorted(map(cost_and_text, product(*lattice_of(word))))
+    cost, text = Restorer(model.characters).best_path(lattice_of(word))
+    assert cost == pytest.approx(paths[0][0]) and (pytest.approx(cost), text) in paths
+
+
+def test_thousands_of_cues_are_fitted_to_a_zero_slope():
+    generator, rows = np.random.default_rng(0), np.arange(600).repeat(20)
+    features = SparseRows(rows, generator.integers(0, 5000, len(rows)), np.ones(len(rows)), 600, 5000)
+    weights = fit_logistic(features, labels := np.arange(600) % 2, penalty=0.1)
+    assert features.transposed_times(labels - chance(features.times(weights))) == pytest.approx(0.1 * weights, abs=1e-6)
+
+
+def test_other_columns_survive(spark, model):
+    row = model.score(documents(spark, [(1, "text")])).first()
+    assert [name for name in CLASHING if row[name] != "own"] == ["score"]
+
+
 def test_held_out_accuracy(spark, medium_data, model):
     held_out = read_labels(spark, medium_data, "toxic").where("doc_id % 3 = 0")
     docs = read_documents(spark, medium_data).join(held_out, "doc_id")
