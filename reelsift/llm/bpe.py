@@ -74,13 +74,15 @@ def encode(
 
     def tokenize(batches: Batches) -> Batches:
         for rows, ids in encode_by_words(batches, walk_trie, specials):
-            encoded = rows.select(keep).append_column("ids", ids)
+            encoded = rows.select(carried).append_column("ids", ids)
             yield encoded.append_column("decoded", _decode_lists(ids, spellings.value)) if round_trip else encoded
 
     keep = [name for name in keep if name not in ("ids", "decoded")]
-    texts = docs.select(*(name for name in keep if name != "text"), whole_text().alias("text"))
+    # Spark takes a dot in a name for a field access on the way to Python, so kept columns travel under numbers.
+    carried, filled = [f"column_{number}" for number in range(len(keep))], docs.withColumn("text", whole_text())
+    texts = filled.select(*(F.struct("*")[name] for name in keep), "text").toDF(*carried, "text")
     added = StructType.fromDDL("ids array<int>, decoded string" if round_trip else "ids array<int>")
-    return map_batches(texts, tokenize, StructType([*texts.select(keep).schema, *added]))
+    return map_batches(texts, tokenize, StructType([*texts.drop("text").schema, *added])).toDF(*keep, *added.names)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -38,6 +38,11 @@ def test_empty_table_and_only_empty_texts(spark, vocabulary):
     assert bpe.encode(documents(spark, [(1, None)]), vocabulary).first()["ids"] == []
 
 
+def test_kept_columns_may_have_any_name(spark, vocabulary):
+    docs = documents(spark, [(1, "")]).withColumnRenamed("key", "a.b")
+    assert bpe.encode(docs, vocabulary, keep=docs.columns).first()["a.b"] == "own"
+
+
 def test_trie_shares_prefixes_and_respects_merge_order():
     merges = [(b"b", b"c"), (b"a", b"b"), (b"ab", b"c"), (b"a", b"a")]
     tokens = [bytes([byte]) for byte in range(256)] + [left + right for left, right in merges]
