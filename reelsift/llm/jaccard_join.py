@@ -28,6 +28,7 @@ from reelsift.llm.components import connected_components
 from reelsift.llm.corpus import fetch_texts, text_key, unused_name, whole_text
 from reelsift.llm.count_tree import merge_similar, similar_sets
 from reelsift.llm.text_arrays import run_sums, split_words, text_function, to_struct, window_hashes
+from reelsift.operators.reports import stack
 from reelsift.sources.workspace import Materializer, materialize, working_tables
 
 SHINGLE_WORDS = 5
@@ -40,6 +41,9 @@ BLOCK_SHINGLES = 1 << 20
 # How many times more shingles are tested for being private than a text may differ by.
 _SIEVE_MARGIN = 1.6
 
+# The tested shingles are shuffled in this many slices, one after the other, to save disk.
+_SIEVE_SLICES = 2
+
 
 class Links(NamedTuple):
     """A join in which the least id among the copies of a text represents them all.
@@ -150,11 +154,15 @@ def _lay_out(docs: DataFrame, shingle_words: int, threshold: float, keep: Materi
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sketch = partial(_sketch, shingle_words=shingle_words, share=_SIEVE_MARGIN * (1 - threshold))
     sketched = text_function(sketch, "struct<n_shingles: long, tested: array<long>>")(whole_text()).alias("sketch")
-    rows = keep(docs.select("doc_id", text_key().alias("key"), sketched).select("doc_id", "key", "sketch.*"))
-    texts = keep(rows.where("n_shingles > 0").groupBy("key", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+    # The tested shingles are the largest table, so they are freed as soon as the sieve has read them.
+    with working_tables(docs.sparkSession) as hold:
+        sketches = hold(docs.select("doc_id", text_key().alias("key"), sketched).select("doc_id", "key", "sketch.*"))
+        rows = keep(sketches.drop("tested"))
+        texts = keep(rows.where("n_shingles > 0").groupBy("key", "n_shingles").agg(F.min("doc_id").alias("doc_id")))
+        may_link = keep(_sieve(texts, sketches, exact, hold))
     shingles = text_function(partial(shingle_sets, shingle_words=shingle_words), "array<long>")(F.col("text"))
     sets = keep(
-        fetch_texts(docs, keep(_sieve(texts, rows, exact)))
+        fetch_texts(docs, may_link)
         .withColumns({"shingles": shingles, "node": F.monotonically_increasing_id()})
         .drop("text")
     )
@@ -176,22 +184,26 @@ def _least_overlap(threshold: Fraction) -> Column:
     return F.expr(f"({threshold.numerator} * n_shingles + {threshold.denominator - 1}) DIV {threshold.denominator}")
 
 
-def _sieve(texts: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+def _sieve(texts: DataFrame, rows: DataFrame, threshold: Fraction, keep: Materializer) -> DataFrame:
     """The texts that may have a link. All others are proven to have too many private shingles.
 
     A shingle is tested in every text or in none, so one that a single text reports is private to it.
     """
     # Two numbers stand in for the key, since Spark would sort every row to aggregate bytes.
     owner = {"owner": F.xxhash64("key"), "check": F.hash("key")}
-    private = (
-        rows.withColumns(owner)
-        .select(*owner, F.explode("tested").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"), F.min("check").alias("check"))
-        .where("owner = last_owner")
-        .groupBy(*owner)
-        .agg(F.count("*").alias("n_private"))
-    )
+    tested = rows.withColumns(owner).select(*owner, F.explode("tested").alias("shingle"))
+
+    def private_in(part: int) -> DataFrame:
+        return keep(
+            tested.where(F.pmod("shingle", F.lit(_SIEVE_SLICES)) == part)
+            .groupBy("shingle")
+            .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"), F.min("check").alias("check"))
+            .where("owner = last_owner")
+            .groupBy(*owner)
+            .count()
+        )
+
+    private = stack(map(private_in, range(_SIEVE_SLICES))).groupBy(*owner).agg(F.sum("count").alias("n_private"))
     counted = texts.withColumns(owner).join(private, list(owner), "left")
     return counted.where(F.expr("n_shingles - coalesce(n_private, 0)") >= _least_overlap(threshold))[texts.columns]
 
