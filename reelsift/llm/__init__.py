@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for language-model training.
 
-All of them take a DataFrame with a `text` column, and some also read `doc_id`. They share these rules:
+All but `clustering` take a DataFrame with a `text` column, and some also read `doc_id`. They share these rules:
 
 - A null text counts as an empty one, and every text is read to its end.
 - `doc_id` need be neither unique nor present. Rows are told apart by their texts.

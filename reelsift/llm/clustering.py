@@ -1,8 +1,11 @@
 """K-means over embeddings in whole numbers, with centroids filtered by an n-simplex projection.
 
 Whole numbers make every sum exact, so the clusters are the same on any partitioning and after the
-loss of any executor. Each vector is measured against a few fixed pivots once, and its apex is stored
-with it. A round reads that table and sends one sum per task and cluster; no vector is ever shuffled.
+loss of any executor. Each vector is measured against a few pivots, and its apex is stored with it. A
+round reads that table and sends one sum per task and cluster; no vector is ever shuffled.
+
+Bounds are tight for centroids that lie near the base of the pivots. So rounds come in *phases*, each
+with the latest centroids as its pivots, and phases grow longer as the centroids settle.
 """
 
 from dataclasses import dataclass
@@ -24,6 +27,9 @@ from reelsift.sources.workspace import materialize, working_tables
 # All centroids are broadcast in every round, so their components together are bounded.
 MAX_CENTROID_NUMBERS = 1 << 24
 
+_FIRST_PHASE_ROUNDS = 2
+_PHASE_GROWTH = 4
+
 _CENTROID_SCHEMA = "cluster int, centroid array<long>"
 _ASSIGNMENT = "struct<cluster: int, distance: long>"
 
@@ -60,7 +66,7 @@ class KMeans:
             raise ValueError(f"the centroids would hold over {MAX_CENTROID_NUMBERS} numbers")
 
     def fit(self, vectors: DataFrame) -> Clustering:
-        """Cluster the rows of `vectors`, which have a `vec_id` and an `embedding`. The work is done at the call.
+        """Cluster the rows of `vectors`, which have a `vec_id` and an `embedding` and are read once per phase.
 
         A row is left out if its embedding is null, has another length, or has a null or non-finite
         component. The others keep all their columns, and repeated rows count each time. Centroids
@@ -80,16 +86,23 @@ class KMeans:
             members = with_fields(vectors.limit(0), F.lit(None).cast(_ASSIGNMENT))
             return Clustering(members, small_table(spark, [], _CENTROID_SCHEMA))
 
-        simplex, centres = Simplex.spanning(seeds[: self.n_pivots]), seeds[: self.n_clusters]
-        with working_tables(spark) as keep:
-            rows = keep(usable.withColumn(apex, _apex(simplex, F.col(point))))
-            for _ in range(self.rounds):
-                centres, before = _moved(rows.select(point, apex), Centroids(centres, simplex.apexes(centres))), centres
-                if np.array_equal(centres, before):
-                    break
-            assignment = _assignment(rows, Centroids(centres, simplex.apexes(centres)), point, apex)
-            members = materialize(with_fields(rows, assignment).drop(point, apex))
-        return Clustering(members, small_table(spark, list(enumerate(centres)), _CENTROID_SCHEMA))
+        centres, pivots = seeds[: self.n_clusters], seeds[: self.n_pivots]
+        rounds_left, phase_rounds = self.rounds, _FIRST_PHASE_ROUNDS
+        while True:
+            with working_tables(spark) as keep:
+                simplex = Simplex.spanning(pivots)
+                rows = keep(usable.withColumn(apex, _apex(simplex, F.col(point))))
+                for _ in range(min(rounds_left, phase_rounds)):
+                    moved = _moved(rows.select(point, apex), simplex.place(centres))
+                    if np.array_equal(moved, centres):
+                        rounds_left = 0
+                        break
+                    centres, pivots, rounds_left = moved, np.vstack([moved, pivots])[: self.n_pivots], rounds_left - 1
+                if not rounds_left:
+                    members = with_fields(rows, _assignment(rows, simplex.place(centres), point, apex))
+                    centroids = small_table(spark, list(enumerate(centres)), _CENTROID_SCHEMA)
+                    return Clustering(materialize(members.drop(point, apex)), centroids)
+            phase_rounds *= _PHASE_GROWTH
 
     def _is_usable(self) -> Column:
         is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))

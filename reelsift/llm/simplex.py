@@ -51,6 +51,9 @@ class Simplex:
         apexes[:, -1] = np.sqrt(np.maximum(distances[:, 0] - _squared_lengths(apexes), 0))
         return apexes
 
+    def place(self, centres: np.ndarray) -> "Centroids":
+        return Centroids(centres, self.apexes(centres))
+
 
 @dataclass(frozen=True)
 class Centroids:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelsift.llm import jobs
 from reelsift.llm.clustering import KMeans
-from reelsift.llm.simplex import Centroids, Simplex
+from reelsift.llm.simplex import Simplex
 from reelsift.operators.reports import small_table
 from tests.llm.samples import bag
 
@@ -68,14 +68,14 @@ def test_bounds_never_cost_the_nearest_centroid_or_a_tie(seed, dimensions, n_piv
     generator = np.random.default_rng(seed)
     points = generator.integers(-1, 2, (60, dimensions)) * reach + generator.integers(-1, 2, (60, dimensions))
     simplex, centres = Simplex.spanning(points[:n_pivots]), points[-9:]
-    nearest = Centroids(centres, simplex.apexes(centres)).nearest(points, simplex.apexes(points))
+    nearest = simplex.place(centres).nearest(points, simplex.apexes(points))
     assert nearest.tolist() == ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1).tolist()
 
 
 def test_bounds_rule_out_most_centroids():
     points = np.floor(1024 * blobs(3000, 64, 30, spread=0.2)).astype(np.int64)
     simplex = Simplex.spanning(points[:32])
-    contenders = Centroids(points[-30:], simplex.apexes(points[-30:])).contenders(simplex.apexes(points))
+    contenders = simplex.place(points[-30:]).contenders(simplex.apexes(points))
     assert contenders.any(axis=1).all() and contenders.mean() < 0.1
 
 
