@@ -21,9 +21,14 @@ class ClusteredIndex(MovieIndex):
 
     def __init__(self, movie_ids: pa.ChunkedArray, vectors: pa.ChunkedArray, width: int, score: Scorer, recall: float):
         super().__init__(movie_ids, vectors, width, score)
-        self._recall, self._chunk_size = recall, _ASKERS_PER_CHUNK
+        self._recall, self._chunk_size, self._clusters = recall, _ASKERS_PER_CHUNK, None
+
+    def _form_clusters(self, askers: np.ndarray) -> None:
+        """Group movies that these askers score alike. Their appeal to the keenest askers counts as a further axis."""
+        tastes = (self._vectors - self._vectors.mean(axis=0)) * askers.std(axis=0)
+        appeal = self._vectors @ askers.mean(axis=0) + 2 * np.linalg.norm(tastes, axis=1)
         size = max(_MIN_CLUSTER_SIZE, int(len(self._vectors) ** 0.5 / 2))
-        order = _bisect(self._vectors, np.arange(len(self._vectors)), size)
+        order = _bisect(np.column_stack([tastes, 2 * appeal]), np.arange(len(self._vectors)), size)
         # Repeats of its last member fill the last cluster, and `_scores_in` rules them out.
         self._n_padding = -len(order) % size
         self._clusters = np.append(order, order[-1:].repeat(self._n_padding)).reshape(-1, size)
@@ -33,6 +38,8 @@ class ClusteredIndex(MovieIndex):
         self._spreads = 2 * np.log(size) * self._clustered.var(axis=1)
 
     def _leading_groups(self, askers: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if self._clusters is None:
+            self._form_clusters(askers)
         n_clusters, size = self._clusters.shape
         probes = np.argsort(-(askers @ self._means.T + np.sqrt(askers**2 @ self._spreads.T)), axis=1)
         pilot = slice(None, None, max(1, len(askers) // _ASKERS_PER_PILOT))

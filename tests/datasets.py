@@ -34,9 +34,7 @@ _BAD_STARS = [None, NAN, INF, -1.0, 0.0, 0.5, 5.5, 99.0]
 _TIMES = [None, 0, -5, 86_399, 86_400, 1_700_000_000, 1_700_000_000, 1_700_050_000, 4_102_444_799, 4_102_444_800]
 
 # Calls are made at, just before and just after the times of ratings.
-_CALL_TIMES = [
-    datetime(1970, 1, 1) + timedelta(seconds=ts, microseconds=micro) for ts in _TIMES[1:] for micro in (-1, 0, 1)
-]
+_CALL_TIMES = [datetime(1970, 1, 1) + timedelta(0, ts, micros) for ts in _TIMES[1:] for micros in (-1, 0, 1)]
 
 RATING_LINES = [
     "1\t2\t3\t4", "", "\t\t\t", " ", "1\t2", "1\t2\t3\t4\t", "1\t2\t3\t4\t5", "+1\t2\t3\t4", "1\t2\t1e0\t4",
