@@ -61,7 +61,9 @@ class Inputs:
         return FactorModel(STORED_MODEL_MEAN, STORED_MODEL_FACTORS, users, movies)
 
     def content_recommender(self) -> Recommender:
-        return self.recommender() if self.model_dir else Recommender.of(self.stored_ratings(), self.catalogue())
+        if self.model_dir:
+            return Recommender.load(self._published())
+        return Recommender.of(self.stored_ratings(), self.catalogue())
 
     def recommender(self, ratings: DataFrame | None = None) -> Recommender:
         """Both models as published in `model_dir`, which must hold all of them.

@@ -48,7 +48,7 @@ def serve_recommendation_requests(
 def serve_similar_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Answer each more-like-this call with its own movie and list length."""
     inputs = Inputs(spark, data_dir, model_dir)
-    catalogue = inputs.recommender().content.catalogue if model_dir else inputs.catalogue()
+    catalogue = inputs.content_recommender().content.catalogue if model_dir else inputs.catalogue()
     return answer_similar_calls(catalogue, materialize(inputs.requests("similar", "movie_id", "top_n")))
 
 
