@@ -76,6 +76,8 @@ def encode(
         for rows, ids in encode_by_words(batches, walk_trie, specials):
             encoded = rows.select(carried).append_column("ids", ids)
             yield encoded.append_column("decoded", _decode_lists(ids, spellings.value)) if round_trip else encoded
+        # The worker lives on for other jobs, and would otherwise keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     keep = [name for name in keep if name not in ("ids", "decoded")]
     # Spark takes a dot in a name for a field access on the way to Python, so kept columns travel under numbers.
