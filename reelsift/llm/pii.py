@@ -9,7 +9,6 @@ lookup table or shuffle.
 import logging
 import re
 import secrets
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsift.llm.corpus import whole_text, with_fields
 from reelsift.llm.feistel import Feistel
 from reelsift.llm.pii_formats import FORMATS
+from reelsift.llm.secret_scan import mask_texts
 from reelsift.llm.text_arrays import text_function, to_struct
 
 _LOG = logging.getLogger(__name__)
@@ -36,13 +36,15 @@ _RESULT = "struct<text: string, pii: array<struct<kind: string, start: long, end
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, mask_secrets: bool = False) -> DataFrame:
     """Replace the personal data in `text`, and add `pii`: the kind and code-point span of each replacement.
 
     Only the full name of a month changes its length. Values that fail validation, such as a card number
     with a wrong check digit, stay. A null text becomes empty, and repeated rows get equal results.
+
+    `mask_secrets` applies `secret_scan.mask` first, within the same Python worker and not in a second one.
     """
-    return _recode(docs, Feistel(key))
+    return _recode(docs, Feistel(key), mask_secrets)
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
@@ -84,10 +86,11 @@ def _valid_value_at(text: str, start: int, cipher: Feistel) -> tuple[str, int, s
     return None
 
 
-def _recode(docs: DataFrame, cipher: Feistel) -> DataFrame:
+def _recode(docs: DataFrame, cipher: Feistel, mask_secrets: bool = False) -> DataFrame:
     if not cipher.key:
         raise ValueError("the key must not be empty")
-    return with_fields(docs, text_function(partial(_recode_batch, cipher=cipher), _RESULT)(whole_text()))
+    recoded = text_function(lambda texts: _recode_batch(mask_texts(texts) if mask_secrets else texts, cipher), _RESULT)
+    return with_fields(docs, recoded(whole_text()))
 
 
 def _recode_batch(texts: pa.Array, cipher: Feistel) -> pa.Array:

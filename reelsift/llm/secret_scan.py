@@ -76,7 +76,20 @@ def scan(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 def mask(docs: DataFrame, kinds: Sequence[str] = CREDENTIALS, min_score: float = MIN_SCORE) -> DataFrame:
     """Overwrite with asterisks each secret of these `kinds` that `scan` finds in `text`. A null text becomes empty."""
-    return docs.withColumn("text", text_function(partial(_mask, kinds, min_score), "string")(whole_text()))
+    step = partial(mask_texts, kinds=kinds, min_score=min_score)
+    return docs.withColumn("text", text_function(step, "string")(whole_text()))
+
+
+def mask_texts(texts: pa.Array, kinds: Sequence[str] = CREDENTIALS, min_score: float = MIN_SCORE) -> pa.Array:
+    raw, worth_reading, masked = texts.cast(pa.binary()), pc.match_substring_regex(texts, _WORTH_READING), []
+    for data in raw.filter(worth_reading).to_pylist():
+        text, pieces, done = data.decode(errors="surrogateescape"), [], 0
+        findings = find_secrets(text, min_score)
+        for start, end in sorted((found.secret_start, found.end) for found in findings if found.kind in kinds):
+            pieces += [text[done:start], "*" * (end - max(start, done))]
+            done = max(done, end)
+        masked.append("".join([*pieces, text[done:]]).encode(errors="surrogateescape"))
+    return pc.replace_with_mask(raw, worth_reading, pa.array(masked, pa.binary())).view(pa.string())
 
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
@@ -106,18 +119,6 @@ def _scan(texts: pa.Array, min_score: float) -> pa.Array:
     return pa.array(findings, pa.list_(pa.struct(zip(Finding._fields, _FIELD_TYPES))))
 
 
-def _mask(kinds: Sequence[str], min_score: float, texts: pa.Array) -> pa.Array:
-    raw, worth_reading, masked = texts.cast(pa.binary()), pc.match_substring_regex(texts, _WORTH_READING), []
-    for data in raw.filter(worth_reading).to_pylist():
-        text, pieces, done = data.decode(errors="surrogateescape"), [], 0
-        findings = find_secrets(text, min_score)
-        for start, end in sorted((found.secret_start, found.end) for found in findings if found.kind in kinds):
-            pieces += [text[done:start], "*" * (end - max(start, done))]
-            done = max(done, end)
-        masked.append("".join([*pieces, text[done:]]).encode(errors="surrogateescape"))
-    return pc.replace_with_mask(raw, worth_reading, pa.array(masked, pa.binary())).view(pa.string())
-
-
 def _trace_literals(text: str, min_score: float) -> Iterator[Finding]:
     """The literals that flow into sensitive names. Each is reported once, under the first such name."""
     reported = {}
