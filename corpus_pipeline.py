@@ -9,7 +9,7 @@ any length is read to its end, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.llm import packing, pii, quality, secret_scan
+from reelsift.llm import packing, pii, quality
 from reelsift.llm.bpe import Vocabulary
 from reelsift.llm.corpus import DOCUMENT_COLUMNS, WORD, read_documents, read_labels
 from reelsift.llm.jaccard_join import drop_near_duplicates
@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask credentials, and give personal data pseudonyms under `spark.reelsift.pii.secret`. Every row stays."""
-    return _recounted(pii.pseudonymize(secret_scan.mask(docs.select(*DOCUMENT_COLUMNS)), pii.session_key(spark)))
+    return _recounted(pii.pseudonymize(docs.select(*DOCUMENT_COLUMNS), pii.session_key(spark), mask_secrets=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
