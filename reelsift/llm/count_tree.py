@@ -14,6 +14,9 @@ _FANOUT = 8
 _TOKENS_PER_GROUP = 2
 _MIN_GROUPS, _MAX_GROUPS = 32, 2048
 
+# Any large odd number; it tells the empty groups apart.
+_GROUP_SALT = 0x2545F4914F6CDD1D
+
 
 class CountTree:
     """A bulk-loaded R-tree. Each level is an array of upper corners, with the smallest set under each box."""
@@ -55,6 +58,25 @@ def reaches(overlap: np.ndarray | int, size: int, other_size: np.ndarray | int,
     return overlap * threshold.denominator >= threshold.numerator * (size + other_size - overlap)
 
 
+def group_signatures(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Numbers of which any two sets that reach `threshold` share one: a checksum of each hash group.
+
+    With more groups than tokens that the sets differ by, some group is the same in both (Arasu and
+    others, "Efficient exact set-similarity joins", 2006). The number of groups comes from a fixed
+    ladder and suits the larger set, so a set is signed for every rung that a partner may ask for.
+    """
+    differing = 2 * len(tokens) * (1 - threshold) / (1 + threshold)
+    from_no_larger, from_any = int(differing), int(differing / threshold)
+    signatures, n_groups = [], 0
+    while n_groups <= from_any:
+        n_groups += n_groups // 4 + 1
+        if n_groups > from_no_larger:
+            sums = (np.arange(n_groups) + n_groups**2) * _GROUP_SALT
+            np.add.at(sums, tokens % n_groups, tokens)
+            signatures.append(sums)
+    return np.concatenate(signatures)
+
+
 def similar_sets(sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int, float]]:
     """Every pair of sorted sets that reaches `threshold`, the earlier first, with its similarity."""
     tree = CountTree(sets)

@@ -8,10 +8,13 @@ cells such that every similar pair shares one:
 3. A cell is joined through a `CountTree`. A crowded one is cut into overlapping blocks.
 4. Blocks of a crowded cell then meet pairwise, but only where their members are not connected yet.
    So a huge group of near copies costs linear work, and no link between two groups is lost.
+5. Texts put together from templates have no rare shingle, and crowd cells without being similar.
+   They are dealt anew by their `group_signatures` if that takes fewer copies than pairing blocks.
 
 Shingles are compared by 64-bit hashes.
 """
 
+import math
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from reelsift.kernels.arrays import run_starts, to_lists
 from reelsift.llm.components import connected_components
 from reelsift.llm.corpus import fetch_texts, text_key, unused_name, whole_text
-from reelsift.llm.count_tree import merge_similar, similar_sets
+from reelsift.llm.count_tree import group_signatures, merge_similar, similar_sets
 from reelsift.llm.text_arrays import run_sums, split_words, text_function, to_struct, window_hashes
 from reelsift.operators.reports import stack
 from reelsift.sources.workspace import Materializer, materialize, working_tables
@@ -38,6 +41,12 @@ THRESHOLD = 0.8
 BLOCK_TEXTS = 128
 BLOCK_SHINGLES = 1 << 20
 
+# A cell is dense if it has more blocks than this outside its largest component.
+_DENSE_BLOCKS = 4
+
+# Below this similarity a text has about as many signatures as shingles, and they tell nothing apart.
+_LEAST_SIGNED_THRESHOLD = Fraction(1, 2)
+
 # How many times more shingles are tested for being private than a text may differ by.
 _SIEVE_MARGIN = 1.6
 
@@ -243,23 +252,65 @@ def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction, keep: Mat
     crowded = members.where("size > 1")
     if crowded.isEmpty():
         return stars
-    missed = keep(_join_tiles(_open_tiles(keep(_with_component(crowded, stars)), keep), sets, threshold))
+    tiles = _remaining_tiles(keep(_with_component(crowded, stars)), sets, threshold, keep)
+    missed = keep(_join_tiles(tiles, sets, threshold))
     return stars if missed.isEmpty() else connected_components(stars.unionByName(missed), keep)
 
 
-def _open_tiles(members: DataFrame, keep: Materializer) -> DataFrame:
-    """Pair up the blocks of each cell, apart from pairs that both lie in its largest component."""
-    layout = keep(
+def _remaining_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction, keep: Materializer) -> DataFrame:
+    """Tiles in which any two similar `members` of a cell meet, unless they are connected already."""
+    layout, is_dense = _open_cells(members, keep), F.col("n_outer") > _DENSE_BLOCKS
+    dense = layout.where(is_dense)
+    if threshold >= _LEAST_SIGNED_THRESHOLD and (paired_load := _tiled_load(dense)):
+        nodes = members.join(dense, "cell", "left_semi").select("node", "component", "load").distinct()
+        cell = F.explode(_signatures(F.col("shingles"), threshold)).alias("cell")
+        signed = keep(nodes.join(sets.select("node", "shingles"), "node").select(cell, *nodes.columns))
+        finer = _open_cells(signed, keep)
+        if _tiled_load(finer) < paired_load:
+            paired = [_open_tiles(members, layout.where(~is_dense)), _open_tiles(signed, finer.where("total > 1"))]
+            return stack([*paired, _pooled_tiles(signed, finer.where("total <= 1"))])
+    return _open_tiles(members, layout)
+
+
+def _signatures(shingles: Column, threshold: Fraction) -> Column:
+    def sign(sets: pa.Array) -> pa.Array:
+        signatures = [group_signatures(tokens, threshold) for tokens in sets.to_numpy(zero_copy_only=False)]
+        return pa.array(signatures, pa.list_(pa.int64()))
+
+    return F.arrow_udf(sign, "array<long>")(shingles)
+
+
+def _open_cells(members: DataFrame, keep: Materializer) -> DataFrame:
+    """The cells with several components: their `total` load, and their blocks in and outside the `largest` one."""
+    return keep(
         members.groupBy("cell", "component")
         .agg(F.sum("load").alias("load"))
         .groupBy("cell")
         .agg(
+            F.sum("load").alias("total"),
             F.max_by("component", "load").alias("largest"),
             F.ceil(F.max("load")).cast("long").alias("n_inner"),
             F.ceil(F.sum("load") - F.max("load")).cast("long").alias("n_outer"),
         )
         .where("n_outer > 0")
     )
+
+
+def _tiled_load(layout: DataFrame) -> float:
+    """About how many blocks the tiles of these cells hold together."""
+    copies = F.expr("n_outer * (2 * n_inner + n_outer - 1) / (n_inner + n_outer)")
+    return layout.agg(F.sum(F.col("total") * copies)).first()[0] or 0.0
+
+
+def _pooled_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Gather small cells into tiles of about a block, since a tree for each would cost more than it holds."""
+    n_tiles = math.ceil(layout.agg(F.sum("total")).first()[0] or 1)
+    pooled = members.join(layout, "cell", "left_semi").withColumn("tile", F.pmod(F.xxhash64("cell"), F.lit(n_tiles)))
+    return pooled.select(F.lit(None).cast("long").alias("cell"), "tile", "node", "component")
+
+
+def _open_tiles(members: DataFrame, layout: DataFrame) -> DataFrame:
+    """Pair up the blocks of each cell of the `layout`, apart from pairs that both lie in its largest component."""
     inside, n_inner, n_outer = F.col("component") == F.col("largest"), F.col("n_inner"), F.col("n_outer")
     own = F.when(inside, n_outer + _block(n_inner, 3)).otherwise(_block(n_outer, 3))
     n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
