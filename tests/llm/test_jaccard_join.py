@@ -4,10 +4,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from reelsift.llm import components, jaccard_join
 from reelsift.llm.components import connected_components
-from reelsift.llm.count_tree import CountTree
+from reelsift.llm.count_tree import CountTree, group_signatures
 from reelsift.sources.workspace import materialize
 from tests.llm.samples import bag, documents, odd_docs, prose, words
 
@@ -50,6 +52,39 @@ def test_tree_keeps_every_similar_set_and_prunes_most_others():
         assert similar <= found and len(found) <= 10
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(1, 400), st.integers(50, 100), st.floats(0, 1))
+def test_sets_just_similar_enough_share_a_signature(n_shared, percent, own_share):
+    threshold = Fraction(percent, 100)
+    # Consecutive tokens fall into different groups, which spoils as many as can be.
+    shared, differing = np.arange(n_shared) * 7919 - 2**62, np.arange(1, int(n_shared / threshold) - n_shared + 1)
+    one, other = (np.append(shared, own) for own in np.split(differing, [round(own_share * len(differing))]))
+    assert set(group_signatures(one, threshold)) & set(group_signatures(other, threshold))
+
+
+def test_templated_texts_keep_every_link_with_fewer_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)
+    remaining_tiles, n_copies = jaccard_join._remaining_tiles, {}
+
+    def counted(members, sets, threshold, keep):
+        tiles = remaining_tiles(members, sets, threshold, keep)
+        paired = jaccard_join._open_tiles(members, jaccard_join._open_cells(members, keep))
+        n_copies.update(dealt=tiles.count(), paired=paired.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_remaining_tiles", counted)
+    chooser, sentences = random.Random(5), [prose(seed, 12) for seed in range(9)]
+    docs = [(doc_id, " ".join(chooser.sample(sentences, chooser.randint(5, 7)))) for doc_id in range(700)]
+    expected = brute_force(docs, 4, Fraction(85, 100))
+    assert bag(jaccard_join.similarity_classes(documents(spark, docs), 4, 0.85).collect()) == bag(expected)
+    assert 300 < len({component for *_, component in expected}) < 680
+    assert n_copies["dealt"] < n_copies["paired"] / 2
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert jaccard_join.similarity_classes(documents(spark, [])).collect() == []
+
+
 def test_classes_equal_brute_force_with_crowded_cells(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 4)
     texts = drifting_copies(1, 50, 5000) + drifting_copies(2, 50, 9) + ["One", "one", "a b", "É", "é", "b  a"]

@@ -1,6 +1,6 @@
 import math
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -12,6 +12,33 @@ from reelsift.llm import packing
 from tests.llm.samples import bag, documents, odd_docs, prose
 
 
+def plain_best_two_fit(lengths, capacity):
+    """The lengths in each bin, by trying every item and then every pair."""
+    unpacked = sorted(lengths, reverse=True)
+    while unpacked:
+        chosen = []
+        for length in list(unpacked):
+            if sum(chosen) + length <= capacity:
+                chosen.append(length)
+                unpacked.remove(length)
+        *others, smallest = chosen
+        large_pairs = (pair for pair in combinations(unpacked, 2) if 6 * min(pair) >= capacity)
+        tighter = [pair for pair in large_pairs if smallest < sum(pair) <= capacity - sum(others)]
+        if others and tighter:
+            pair = max(tighter, key=lambda pair: (sum(pair), min(pair)))
+            for length in pair:
+                unpacked.remove(length)
+            chosen, unpacked = [*others, *pair], sorted([*unpacked, smallest], reverse=True)
+        yield chosen
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 30), max_size=40), st.integers(30, 70))
+def test_bins_equal_those_of_trying_every_pair(lengths, capacity):
+    bins = [[lengths[item] for item in items] for items in packing.best_two_fit(lengths, capacity)]
+    assert bins == list(plain_best_two_fit(lengths, capacity))
+
+
 def test_smallest_item_gives_way_to_two_that_fit_better():
     lengths = [6, 5, 3, 3, 7]
     assert [[lengths[item] for item in items] for items in packing.best_two_fit(lengths, 15)] == [[7, 5, 3], [6, 3]]
@@ -59,3 +86,9 @@ def test_empty_table_and_impossible_length(spark, vocabulary):
     assert packing.pack(packing.cut_pieces(documents(spark, []), vocabulary)).collect() == []
     with pytest.raises(PythonException, match="from 1 to 1024"):
         packing.pack(spark.sql("SELECT 1025L AS length")).collect()
+
+
+def test_columns_with_working_names_survive(spark):
+    pieces = spark.sql("SELECT id + 1 AS length, 'own' AS number, 'own' AS shard FROM range(5)")
+    packed = packing.pack(pieces, capacity=8).select("length", "number", "shard")
+    assert bag(packed.collect()) == bag((length, "own", "own") for length in range(1, 6))
