@@ -8,20 +8,23 @@ to one task.
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.kernels.grids import BlockStep, on_block
 from reelsift.kernels.ridge import TERM_SCHEMA, WEIGHT_STEP, Ridge, block_movie_terms, solve_block_users
 from reelsift.models.bias import DAMPING, MovieTotals, fit_biases
 from reelsift.models.factors import FactorModel, deviations_from
 from reelsift.operators.joins import lookup
-from reelsift.operators.least_squares import fit_side, solution_schema, solve_by_id, terms_by_join
+from reelsift.operators.least_squares import Forms, fit_side, solution_schema, solve_by_id, terms_by_join
+from reelsift.operators.reports import stack
 from reelsift.operators.sizing import task_count
+from reelsift.session import map_concurrently
 from reelsift.sources.store import Store, Version, scratch_version
 from reelsift.sources.workspace import cached, checkpoint, materialize
 
@@ -95,6 +98,17 @@ class Trainer:
         movies = self.run_passes(self.initial_movies(settings), settings.passes, settings)
         return self.complete(movies, settings).save(version or scratch_version(movies.sparkSession))
 
+    def fit_together(self, grid: Sequence[TrainingSettings]) -> list[FactorModel]:
+        """What `fit` gives for each of several settings with equal `passes`, from a single run of those passes."""
+        spark, (passes,) = self.blocks.sparkSession, {settings.passes for settings in grid}
+        starts = _numbered(map_concurrently(spark, self.initial_movies, grid))
+        movies = self._advance(starts, passes, [settings.form for settings in grid])
+
+        def finish(model: int) -> FactorModel:
+            return self.complete(_of_model(movies, model), grid[model]).save(scratch_version(spark))
+
+        return map_concurrently(spark, finish, range(len(grid)))
+
     def initial_movies(self, settings: TrainingSettings) -> DataFrame:
         """Damped mean deviations as biases, and the `initial_factors`."""
         return materialize(self.totals.biases(settings.bias_damping).select("*", initial_factors(settings)))
@@ -111,34 +125,42 @@ class Trainer:
 
     def run_passes(self, movies: DataFrame, passes: int, settings: TrainingSettings) -> DataFrame:
         """The movie table after `passes` more passes."""
+        return self._advance(movies, passes, settings.form)
+
+    def complete(self, movies: DataFrame, settings: TrainingSettings) -> FactorModel:
+        """A movie table with the users that suit it best. Store them while the blocks are still cached."""
         form = settings.form
+        users = self._per_block(movies, solve_block_users, form, solution_schema(form))
+        users = users.withColumnRenamed("id", "user_id")
+        if self.busy_ratings is not None:
+            users = users.unionByName(fit_side(self.busy_ratings, "user_id", movies, form))
+        mean = round(self.totals.mean / WEIGHT_STEP**2) * WEIGHT_STEP**2
+        return FactorModel(mean, settings.n_factors, users, movies)
+
+    def _advance(self, movies: DataFrame, passes: int, form: Forms) -> DataFrame:
         are_short = self.totals.n_ratings <= _SHORT_PASS_RATINGS and self.busy_ratings is None
         per_checkpoint = _SHORT_PASSES_PER_CHECKPOINT if are_short else 1
         for number in range(1, passes + 1):
             terms = self._per_block(movies, block_movie_terms, form, TERM_SCHEMA)
             if self.busy_ratings is not None:
-                busy_users = materialize(fit_side(self.busy_ratings, "user_id", movies, form))
-                terms = terms.unionByName(terms_by_join(self.busy_ratings, "movie_id", busy_users, form))
+                terms = terms.unionByName(self._busy_terms(movies, form))
             movies = solve_by_id(terms, "movie_id", form, self.n_tasks, self.n_blocks)
             if number % per_checkpoint == 0 or number == passes:
                 movies = checkpoint(movies)
-                logger.info("finished %d of %d passes with %d factors", number, passes, settings.n_factors)
+                logger.info("finished %d of %d passes of %s", number, passes, form)
         return movies
 
-    def complete(self, movies: DataFrame, settings: TrainingSettings) -> FactorModel:
-        """A movie table with the users that suit it best. Store them while the blocks are still cached."""
-        form = settings.form
-        users = self._per_block(movies, solve_block_users, form, solution_schema(form))
-        users = users.withColumnRenamed("id", "user_id")
-        if self.busy_ratings is not None:
-            users = users.unionByName(fit_side(self.busy_ratings, "user_id", movies, form))
-        mean = round(self.totals.mean / WEIGHT_STEP**2) * WEIGHT_STEP**2
-        return FactorModel(mean, settings.n_factors, users, movies)
+    def _busy_terms(self, movies: DataFrame, form: Forms) -> DataFrame:
+        """What the busy users, once fitted to the `movies`, say about each of them."""
+        if not isinstance(form, Ridge):
+            return _numbered([self._busy_terms(_of_model(movies, model), own) for model, own in enumerate(form)])
+        busy_users = materialize(fit_side(self.busy_ratings, "user_id", movies, form))
+        return terms_by_join(self.busy_ratings, "movie_id", busy_users, form)
 
-    def _per_block(
-        self, movies: DataFrame, step: Callable[[pa.Table, pa.Table, Ridge], pa.Table], form: Ridge, schema: str
-    ) -> DataFrame:
+    def _per_block(self, movies: DataFrame, step: BlockStep, form: Forms, schema: str) -> DataFrame:
         """Run `step` on each block's ratings and movies."""
+        if not isinstance(form, Ridge):
+            step, schema = partial(on_block, step), f"{schema}, model int"
         sent = movies.join(self.needs, "movie_id").repartitionById(self.n_tasks, "block")
         # Fresh column names, since `movies` descend from the same blocks.
         blocks = self.blocks.toDF(*self.blocks.columns)
@@ -224,6 +246,15 @@ def fit_in_stages(
     return FactorModel.load(store.latest())
 
 
+def _numbered(tables: Sequence[DataFrame]) -> DataFrame:
+    """The tables of several models as one, with each row's `model`."""
+    return stack(table.withColumn("model", F.lit(model)) for model, table in enumerate(tables))
+
+
+def _of_model(numbered: DataFrame, model: int) -> DataFrame:
+    return numbered.where(F.col("model") == model).drop("model")
+
+
 def _needs_of(blocks: DataFrame) -> DataFrame:
     return materialize(blocks.select("block", "movie_id").distinct())
 

@@ -3,20 +3,26 @@
 *Deviations* are pairs with their rating's `deviation` from the mean, and *partners* are the other
 side's `bias` and `factors`. An id's ratings are condensed into terms where they lie, so no task
 receives all the ratings of a hot id.
+
+Where a list of forms stands in for one, terms and solutions have a `model` column that indexes it.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.ratings import PAIR
+from reelsift.kernels.grids import TermStep, on_terms
 from reelsift.kernels.ridge import TERM_SCHEMA, Ridge, merge_terms, solve_terms, terms_of_joined
 from reelsift.operators.batches import map_batches
 from reelsift.operators.joins import lookup
 from reelsift.operators.sizing import task_count
 
+Forms = Ridge | Sequence[Ridge]
+
 # About the most terms of one id that a task receives.
 MAX_FAN_IN = 256
 
@@ -39,23 +45,35 @@ def terms_by_join(deviations: DataFrame, key: str, partners: DataFrame, form: Ri
     return map_batches(joined, lambda batches: terms_of_joined(batches, form), TERM_SCHEMA)
 
 
-def condense(terms: DataFrame, form: Ridge, n_tasks: int, n_sources: int) -> DataFrame:
+def condense(terms: DataFrame, form: Forms, n_tasks: int, n_sources: int) -> DataFrame:
     """Merge the terms that `n_sources` blocks sent, group by group, until an id has few enough for one task."""
     while n_sources > MAX_FAN_IN:
         n_sources = min(n_tasks, math.ceil(n_sources / MAX_FAN_IN))
-        task = F.pmod(F.pmod(F.hash("id"), n_tasks) + F.spark_partition_id() % n_sources, n_tasks)
+        task = F.pmod(F.pmod(F.hash(*_owner(form)), n_tasks) + F.spark_partition_id() % n_sources, n_tasks)
         grouped = terms.withColumn("task", task).repartitionById(n_tasks, "task").drop("task")
-        terms = map_batches(grouped.sortWithinPartitions("id"), lambda batches: merge_terms(batches, form), TERM_SCHEMA)
+        terms = _in_order(grouped, merge_terms, form, TERM_SCHEMA)
     return terms
 
 
-def solve_by_id(terms: DataFrame, key: str, form: Ridge, n_tasks: int, n_sources: int) -> DataFrame:
+def solve_by_id(terms: DataFrame, key: str, form: Forms, n_tasks: int, n_sources: int) -> DataFrame:
     """Bring together each id's terms from `n_sources` blocks and solve its regression."""
-    grouped = condense(terms, form, n_tasks, n_sources).repartition(n_tasks, "id").sortWithinPartitions("id")
-    solved = map_batches(grouped, lambda batches: solve_terms(batches, form), solution_schema(form))
-    return solved.withColumnRenamed("id", key)
+    grouped = condense(terms, form, n_tasks, n_sources).repartition(n_tasks, *_owner(form))
+    schema = solution_schema(form if isinstance(form, Ridge) else form[0])
+    return _in_order(grouped, solve_terms, form, schema).withColumnRenamed("id", key)
 
 
 def solution_schema(form: Ridge) -> str:
     number = "double" if form.dtype == np.float64 else "float"
     return f"id bigint, n_ratings bigint, bias double, factors array<{number}>"
+
+
+def _owner(form: Forms) -> list[str]:
+    """The columns that say whose regression a term belongs to."""
+    return ["id"] if isinstance(form, Ridge) else ["model", "id"]
+
+
+def _in_order(terms: DataFrame, step: TermStep, form: Forms, schema: str) -> DataFrame:
+    terms = terms.sortWithinPartitions(*_owner(form))
+    if isinstance(form, Ridge):
+        return map_batches(terms, lambda batches: step(batches, form), schema)
+    return map_batches(terms, lambda batches: on_terms(step, batches, form), f"{schema}, model int")
