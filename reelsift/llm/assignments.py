@@ -1,8 +1,9 @@
 """Reading source code and configuration as assignments of literals to names.
 
 One tolerant lexer covers what most languages and formats share: `name = value`, `name: value`,
-`"name" => value`, `call("name", value)`, `<name>value</name>`, type annotations, concatenation and
-`${name}` references. Constants are propagated, so a value is traced back to the literals it is made of.
+`"name" => value`, `call("name", value)`, `<name>value</name>`, type annotations, concatenation,
+`${name}` references, and values of several lines in triple quotes, in backticks or as YAML blocks.
+Constants are propagated, so a value is traced back to the literals it is made of.
 """
 
 import re
@@ -18,6 +19,11 @@ _TOKEN = re.compile(
       | (?P<other>[^\s\]]|\n)""",
     re.VERBOSE,
 )
+_LONG_VALUE = re.compile(
+    r"""[ ]*+[bfruBFRU]{0,2}(?P<fence>"{3}|'{3}|`(?=[^`\n]*+\n))\s*+(?P<fenced>(?s:.*?))(?P=fence)
+      | [ ]++[|>][+-]?[ ]*+\r?\n(?P<indent>[ ]++)(?P<block>[^\r\n]++(?:[\r\n]++(?P=indent)[^\r\n]*+)*+)""",
+    re.VERBOSE,
+)
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 _JOINERS = ("+", ".", "..", "&", "||")
 _SIGNS = ("=", ":", "= ", ": ")
@@ -85,6 +91,15 @@ def _lex(text: str) -> Iterator[_Token]:
             yield _Token("assign", "=", match.end() - 1)
         else:
             yield _Token(kind, match[0], match.start())
+        ends_in_sign = kind == "assign" or (kind == "word" and match[0].endswith("="))
+        if ends_in_sign and (value := _long_value(text, match.end())):
+            # A long value may be a script with assignments of its own, so reading goes on inside it.
+            yield from (value, _END)
+
+
+def _long_value(text: str, start: int) -> _Token | None:
+    match = _LONG_VALUE.match(text, start)
+    return match and _Token("string", match[match.lastgroup].rstrip(), match.start(match.lastgroup))
 
 
 def _value_start(tokens: list[_Token], place: int) -> int | None:
