@@ -229,7 +229,7 @@ def fit_in_stages(
     `on_save(model, passes_done, version)` may add tables that are published together with the model.
     """
     with trainer_for(ratings) as trainer:
-        run = asdict(settings) | {"passes": None, "checksum": _checksum(ratings)}
+        run = asdict(settings) | {"passes": None, "checksum": checksum(ratings)}
         saved = store.latest()
         done = saved.notes.get("passes_done", 0)
         if done and saved.notes["training"] != run:
@@ -246,6 +246,11 @@ def fit_in_stages(
     return FactorModel.load(store.latest())
 
 
+def checksum(ratings: DataFrame) -> int | None:
+    """A number that changes with any user, movie or value of clean ratings, but not with their order."""
+    return ratings.selectExpr("bit_xor(xxhash64(bigint(user_id), bigint(movie_id), double(rating)))").first()[0]
+
+
 def _numbered(tables: Sequence[DataFrame]) -> DataFrame:
     """The tables of several models as one, with each row's `model`."""
     return stack(table.withColumn("model", F.lit(model)) for model, table in enumerate(tables))
@@ -257,8 +262,3 @@ def _of_model(numbered: DataFrame, model: int) -> DataFrame:
 
 def _needs_of(blocks: DataFrame) -> DataFrame:
     return materialize(blocks.select("block", "movie_id").distinct())
-
-
-def _checksum(ratings: DataFrame) -> int | None:
-    """A number that changes with any user, movie or value of clean ratings, but not with their order."""
-    return ratings.selectExpr("bit_xor(xxhash64(bigint(user_id), bigint(movie_id), double(rating)))").first()[0]
