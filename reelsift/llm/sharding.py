@@ -12,11 +12,12 @@ is both a lower bound and feasible, and so exact.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelsift.llm.corpus import text_key, unused_name, whole_text, with_fields
+from reelsift.llm.corpus import text_key, unused_name, whole_text
 from reelsift.operators.ordering import number_rows, sums_before
 from reelsift.sources.workspace import Materializer, working_tables
 
@@ -30,6 +31,7 @@ MAX_PROBES = 1 << 17
 PROBES_PER_STRETCH = 16
 
 _BITS = 63
+_CUTS = "array<struct<at: long, place: long, gap: long, guess: long>>"
 
 
 def row_size() -> Column:
@@ -61,11 +63,14 @@ def assign_shards(
     )
     with working_tables(docs.sparkSession) as keep:
         rows = keep(measured)
-        firsts = _first_places(_lay_out(rows, keep), n_shards, keep)
+        edges = _edges(_lay_out(rows, keep), n_shards, keep)
         # The rows of a huge group differ in `copy`, so the sort deals them over many tasks.
         placed = number_rows(rows, ["draw", "group", F.asc_nulls_last("row.doc_id"), "copy"], "place", start=0)
-    name = unused_name(docs, "place")
-    return with_fields(placed.select("row.*", F.col("place").alias(name)), _seat(F.col(name), firsts)).drop(name)
+    place, home = unused_name(docs, "place"), unused_name(docs, "home")
+    shards = [range(first, end) for first, end in pairwise(edges)]
+    seated = _join_ranges(placed.select("row.*", F.col("place").alias(place)), place, shards, home)
+    seat = {"shard": F.col(home)["index"], "slot": F.col(place) - F.col(home)["start"]}
+    return seated.withColumns(seat).drop(place, home)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -74,18 +79,20 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 
 def _lay_out(rows: DataFrame, keep: Materializer) -> DataFrame:
-    """Each group's bytes from `start` to `end`, and its rows from `first_place` to `end_place`, ends excluded."""
+    """Each group's `number`, bytes from `start` to `end`, and rows from `first_place` to `end_place`, ends excluded."""
     groups = rows.groupBy("draw", "group").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
-    placed = sums_before(groups, ["draw", "group"], {"start": F.col("size"), "first_place": F.col("n_rows")}, keep=keep)
-    return keep(placed.selectExpr("start", "start + size AS end", "first_place", "first_place + n_rows AS end_place"))
+    amounts = {"start": F.col("size"), "first_place": F.col("n_rows"), "number": F.lit(1)}
+    placed = sums_before(groups, ["draw", "group"], amounts, keep=keep)
+    return keep(placed.selectExpr(*amounts, "start + size AS end", "first_place + n_rows AS end_place"))
 
 
-def _first_places(groups: DataFrame, n_shards: int, keep: Materializer) -> list[int]:
-    """The place of the first row of each shard that has one."""
+def _edges(groups: DataFrame, n_shards: int, keep: Materializer) -> list[int]:
+    """The place of the first row of each shard that has one, and then the number of rows."""
     last = groups.orderBy(F.desc("start")).limit(n_shards)
-    last_places = sorted(row["first_place"] for row in last.collect())
-    if len(last_places) < n_shards:
-        return last_places or [0]
+    tail = sorted(last.collect())
+    last_edges = [*(row["first_place"] for row in tail), tail[-1]["end_place"]] if tail else [0, 0]
+    if len(tail) < n_shards:
+        return last_edges
 
     # Any group that outgrows a feasible capacity is among the largest, so no stretch hides one.
     largest = groups.orderBy((F.col("end") - F.col("start")).desc(), "start").limit(n_shards)
@@ -93,8 +100,8 @@ def _first_places(groups: DataFrame, n_shards: int, keep: Materializer) -> list[
     while True:
         cuts = _search(known, n_shards)
         if not (loose := [cut for cut in cuts if cut["place"] is None]):
-            return _using_every_shard([0, *(cut["place"] for cut in cuts[:-1])], last_places)
-        probed = groups.where(_probes(loose, n_shards, total=cuts[-1]["at"]))
+            return _using_every_shard([0, *(cut["place"] for cut in cuts)], last_edges)
+        probed = _probe(groups, loose, n_shards, n_groups=tail[-1]["number"] + 1)
         known = keep(_in_one_row(known.select(F.inline("known")).union(probed)))
 
 
@@ -109,7 +116,7 @@ def _search(known: DataFrame, n_shards: int) -> list[Row]:
         def add_cut(so_far: Column, _: Column) -> Column:
             return F.array_append(so_far, _fill(F.coalesce(_last(so_far)["at"], F.lit(0)), capacity))
 
-        return F.aggregate(_times(n_shards), F.array().cast("array<struct<at: long, place: long, gap: long>>"), add_cut)
+        return F.aggregate(_times(n_shards), F.array().cast(_CUTS), add_cut)
 
     def is_feasible(capacity: Column) -> Column:
         return F.aggregate(_times(n_shards), _long(0), lambda at, _: _fill(at, capacity)["at"]) == total
@@ -121,53 +128,62 @@ def _search(known: DataFrame, n_shards: int) -> list[Row]:
 def _fill(start: Column, capacity: Column) -> Column:
     """Where a shard from byte `start` ends: `at` which byte and before the row of which `place`.
 
-    Within a stretch between `known` groups the place is null, and `gap` is the length of the stretch.
+    Within a stretch between `known` groups the place is null. The stretch then holds `gap` groups,
+    and `guess` is the number of the one that would be cut if they were all of one size.
     """
     known, limit = F.col("known"), start + capacity
 
-    def cut(at: Column, place: Column | None = None, gap: Column | None = None) -> Column:
-        return F.struct(_long(at).alias("at"), _long(place).alias("place"), _long(gap).alias("gap"))
+    def cut(at: Column, place: Column | None = None, gap: Column | None = None, guess: Column | None = None) -> Column:
+        fields = {"at": at, "place": place, "gap": gap, "guess": guess}
+        return F.struct(*(_long(value).alias(name) for name, value in fields.items()))
 
     def end_before(index: Column) -> Column:
         fitting, beyond = F.get(known, index.cast("int") - 1), F.get(known, index.cast("int"))
+        first_group, first_byte = F.coalesce(fitting["number"] + 1, F.lit(0)), F.coalesce(fitting["end"], F.lit(0))
+        gap, share = beyond["number"] - first_group, (limit - first_byte) / (beyond["start"] - first_byte)
         return (
             F.when(beyond.isNull() | (fitting["end"] == limit), cut(fitting["end"], fitting["end_place"]))
             .when(beyond["start"] == start, cut(beyond["end"], beyond["end_place"]))
             .when(beyond["start"] <= limit, cut(beyond["start"], beyond["first_place"]))
-            .otherwise(cut(limit, gap=beyond["start"] - F.coalesce(fitting["end"], F.lit(0))))
+            .otherwise(cut(limit, gap=gap, guess=first_group + gap * share))
         )
 
     return _let(_least(_long(0), F.size(known), lambda index: known[index.cast("int")]["end"] > limit), end_before)
 
 
-def _probes(cuts: Sequence[Row], n_shards: int, total: int) -> Column:
-    """Whether a group covers one of evenly spaced bytes around `cuts`, the cuts themselves among them.
+def _probe(groups: DataFrame, cuts: Sequence[Row], n_shards: int, n_groups: int) -> DataFrame:
+    """Evenly spaced groups around each of the `cuts`, and all of them once its stretch is short.
 
     A cut moves as far as the room that all shards before it turn out to waste, so the probes reach
     over as many stretches as there are shards, or as `MAX_PROBES` allows.
     """
     each_way = max(PROBES_PER_STRETCH, min(PROBES_PER_STRETCH * n_shards, MAX_PROBES // (2 * len(cuts))))
 
-    def around(at: int, gap: int) -> str:
-        step = max(1, min(gap // PROBES_PER_STRETCH, total // (2 * n_shards * each_way)))
-        near = f"end > {at - each_way * step}L AND start <= {at + each_way * step}L"
-        return f"({near} AND pmod({at}L - start, {step}L) < end - start)"
+    def around(cut: Row) -> range:
+        step = max(1, min(cut["gap"] // PROBES_PER_STRETCH, n_groups // (2 * n_shards * each_way)))
+        return range(cut["guess"] - each_way * step, cut["guess"] + each_way * step + 1, step)
 
-    return F.expr(" OR ".join(around(cut["at"], cut["gap"]) for cut in cuts))
+    return _join_ranges(groups, "number", list(map(around, cuts)), "probes", "left_semi")
 
 
-def _using_every_shard(greedy: list[int], last_places: list[int]) -> list[int]:
+def _using_every_shard(greedy: list[int], last_edges: list[int]) -> list[int]:
     """Start each shard early enough for all that follow to get a group. This only ever splits shards."""
-    return [min(places) for places in zip(greedy, last_places, strict=True)]
+    return [min(edges) for edges in zip(greedy, last_edges, strict=True)]
 
 
-def _seat(place: Column, firsts: Sequence[int], shard: int = 0) -> Column:
-    """The `shard` and `slot` of a row, by a balanced tree of comparisons with the first places of shards."""
-    if len(firsts) == 1:
-        return F.struct(F.lit(shard).alias("shard"), (place - firsts[0]).alias("slot"))
-    half = len(firsts) // 2
-    lower, upper = _seat(place, firsts[:half], shard), _seat(place, firsts[half:], shard + half)
-    return F.when(place < firsts[half], lower).otherwise(upper)
+def _join_ranges(rows: DataFrame, number: str, ranges: Sequence[range], name: str, how: str = "inner") -> DataFrame:
+    """Join rows to those of the `ranges` that hold their `number`, as a struct `name` with its `index` and `start`.
+
+    There is at most one range per shard. Each is broadcast under the bins that it touches, which
+    have the ranges' mean length, so the work per row does not grow with the number of shards.
+    """
+    width = max(1, sum(own.stop - own.start for own in ranges) // len(ranges))
+    values = ", ".join(f"({index}, {own.start}L, {own.stop}L, {own.step}L)" for index, own in enumerate(ranges))
+    listed = rows.sparkSession.sql(f"VALUES {values} AS ranges(index, start, stop, step)")
+    binned = listed.withColumn("bin", F.expr(f"explode(sequence(start DIV {width}, stop DIV {width}))"))
+    holds = f"""{number} DIV {width} = {name}.bin AND {number} >= {name}.start AND {number} < {name}.stop
+        AND ({number} - {name}.start) % {name}.step = 0"""
+    return rows.join(F.broadcast(binned.select(F.struct("*").alias(name))), F.expr(holds), how)
 
 
 def _least(low: Column, high: Column, holds: Callable[[Column], Column]) -> Column:

@@ -63,6 +63,22 @@ def test_a_search_over_few_known_groups_is_exact(spark, monkeypatch, draw):
     assert max(n_known) < 600
 
 
+def test_hundreds_of_shards_are_exact_after_a_few_searches(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_PROBES", 20_000)
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "ceil(exp(6 + randn(1))) AS size")
+    with mock.patch.object(sharding, "_search", wraps=sharding._search) as search:
+        sharded = sharding.assign_shards(rows, 400, F.col("size"), F.col("doc_id")).toArrow()
+    assert search.call_count <= 8
+
+    sharded = sharded.sort_by([("shard", "ascending"), ("slot", "ascending")])
+    loads, ends = np.bincount(sharded["shard"], sharded["size"]), np.append(0, np.cumsum(sharded["size"]))
+    assert len(sharded) == 60_000 and len(loads) == 400 and loads.all()
+    reached = 0
+    for _ in loads:
+        reached = ends[np.searchsorted(ends, reached + loads.max()) - 1]
+    assert reached < ends[-1], "a smaller capacity would hold every group"
+
+
 def test_a_huge_group_stands_alone_and_the_other_shards_stay_even(spark):
     loads = sorted(shard_sizes(spark, [50_000] + [100] * 1000, 12).values())
     assert loads[-1] == 50_000 and loads[-2] <= 100_000 / 10
@@ -78,7 +94,7 @@ def test_odd_rows_keep_their_columns_and_use_no_python(spark, tmp_path):
         assert not any(word in rows._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow"))
         return DataFrameWriter(rows)
 
-    clashing = dict.fromkeys(["row", "size", "group", "place", "run", "range", "a.b", "shard"], F.lit("own"))
+    clashing = dict.fromkeys(["row", "size", "group", "place", "home", "run", "range", "a.b", "shard"], F.lit("own"))
     docs = documents(spark, odd_docs() + [(number, "a copy") for number in range(9)]).withColumns(clashing)
     with mock.patch.object(type(docs), "write", property(writer_without_python)):
         sharded = sharding.assign_shards(docs, 4)
