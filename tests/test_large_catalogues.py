@@ -1,6 +1,7 @@
 """Lists over a catalogue of many shards are exact, and cost far less than every user against every movie."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,19 @@ def test_scoring_grows_about_linearly_when_users_and_titles_both_grow(spark, mon
     assert large < 6 * small and large < 1200 * 12_000 / 30
 
 
+def test_the_vectors_of_a_finished_list_are_not_stored_with_the_next(spark, monkeypatch):
+    monkeypatch.setattr(top_movies, "MAX_SHARD_BYTES", 400)
+    users, movies = (
+        spark.range(8).selectExpr(f"id AS {key}", "id / 8 AS bias", "array(float(id / 8)) AS factors") for key in PAIR
+    )
+    model = FactorModel(MEAN, 1, users, movies)
+    wanted = {name: Wanted(model.scoring(), F.lit(2)) for name in ("early", "late")}
+    with mock.patch.object(top_movies, "materialize", wraps=top_movies.materialize) as stored:
+        lists = rank_movies(model.side("user"), ["user_id"], model.side("movie"), wanted).collect()
+    assert len(lists) == 8 and all(len(row.early) == 2 and row.early == row.late for row in lists)
+    assert "early_vector" not in stored.call_args.args[0].columns
+
+
 @pytest.mark.parametrize(("n_movies", "most_work"), [(0, 1), (1, 3), (45, 2), (20_000, 0.25)])
 def test_probing_clusters_reaches_its_recall_for_a_part_of_the_work(n_movies, most_work):
     generator, n_scored = np.random.default_rng(0), []
