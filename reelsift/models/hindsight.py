@@ -13,10 +13,10 @@ from reelsift.defaults import LIKE_THRESHOLD, METHODS
 from reelsift.functions.ratings import PAIR, is_liked
 from reelsift.models.recommender import Recommender
 from reelsift.models.serving import OK, checked_recommend_calls, with_answers
-from reelsift.operators.joins import lookup, prefilter
+from reelsift.operators.joins import lookup, prefilter, split_by_keys
 from reelsift.operators.profiles import fit_profiles
 from reelsift.operators.reports import row_for_each
-from reelsift.operators.spells import Sweep, at_each_moment, coming_spells, standing_spells
+from reelsift.operators.spells import Sweep, at_each_moment, coming_spells, merge_moments, standing_spells
 from reelsift.sources.workspace import materialize
 
 # The last whole second that begins strictly before a call.
@@ -39,13 +39,18 @@ def replay_calls(
     """
     valid = checked_recommend_calls(requests).where(F.col("status") == OK)
     calls = materialize(valid.withColumn("second", F.expr(_SECOND_BEFORE)))
-    ratings, feed = (prefilter(rows, calls.select("user_id")) for rows in (ratings, feed))
-    standing = standing_spells(ratings, feed).withColumn("is_coming", F.lit(False))
+    calls = materialize(merge_moments(calls, feed))
+    updated = feed.select(*(F.col(key).try_cast(ratings.schema[key].dataType) for key in PAIR))
+    parts = *split_by_keys(ratings, updated), feed
+    changing, steady, feed = (prefilter(rows, calls.select("user_id")) for rows in parts)
+    standing = standing_spells(changing, feed).withColumn("is_coming", F.lit(False))
     coming = coming_spells(feed).where(is_liked(threshold=relevance)).withColumn("is_coming", F.lit(True))
     sweep = Sweep.of(calls, standing.unionByName(coming), counted=F.col("is_coming"))
 
     # Only catalogue movies shape or enter a list, so the catalogue bounds what is repeated per moment.
-    listable = lookup(sweep.spells, recommender.content.catalogue.select("movie_id"), "movie_id", "left_semi")
+    lasting = sweep.throughout(steady).withColumn("is_coming", F.lit(False))
+    spells = sweep.spells.select(lasting.columns).union(lasting).drop("user_id")
+    listable = materialize(lookup(spells, recommender.content.catalogue.select("movie_id"), "movie_id", "left_semi"))
     history = at_each_moment(listable.where("NOT is_coming")).withColumnRenamed("moment", "user_id")
     liked_later = at_each_moment(listable.where("is_coming")).groupBy(F.col("moment").alias("user_id"))
     hoped = materialize(liked_later.agg(F.collect_list("movie_id").alias("relevant")))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.ratings import PAIR, has_ids, is_valid
+from reelsift.operators.joins import lookup
 from reelsift.operators.ordering import latest_per_key, sums_before
 from reelsift.operators.sizing import task_count
 from reelsift.sources.workspace import materialize
@@ -33,6 +34,20 @@ def coming_spells(feed: DataFrame) -> DataFrame:
     return _leading_rows(_timed(feed), F.desc("ts"), _ALWAYS).toDF(*PAIR, "rating", "until", "since")
 
 
+def merge_moments(moments: DataFrame, feed: DataFrame) -> DataFrame:
+    """Move the `second` of each of the stored `moments` back to its user's first moment since their last update.
+
+    Nothing changes between the two, so the same spells cover them and need be repeated only once.
+    """
+    updates = _timed(feed).selectExpr("user_id", "ts AS second", "1 AS n_updates")
+    events = materialize(updates.union(moments.selectExpr("user_id", "second", "0")).distinct())
+    swept = sums_before(events, ["user_id", "second", F.desc("n_updates")], {"n_earlier": F.col("n_updates")})
+    when, lull = F.struct("user_id", "second").alias("when"), F.struct("user_id", "n_earlier").alias("lull")
+    probes = materialize(swept.where("n_updates = 0").select(when, lull))
+    firsts = lookup(probes, probes.groupBy("lull").agg(F.min("when.second").alias("second")), "lull").drop("lull")
+    return lookup(moments.select("*", when).drop("second"), materialize(firsts), "when").drop("when")
+
+
 @dataclass(frozen=True)
 class Sweep:
     """The distinct `moments`, numbered in `moment`, and the `spells` that cover those from `first` to `last`."""
@@ -57,6 +72,11 @@ class Sweep:
         numbered = swept.where(is_moment).select("user_id", "second", *amounts)
         return cls(numbered, materialize(covering.select("spell.*", "first", "last")))
 
+    def throughout(self, ratings: DataFrame) -> DataFrame:
+        """Ratings that never change as spells over all their user's moments, for which they need no sorting."""
+        spans = self.moments.groupBy("user_id").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
+        return lookup(ratings.select(*PAIR, "rating"), materialize(spans), "user_id", "inner")
+
 
 def at_each_moment(spells: DataFrame) -> DataFrame:
     """The `movie_id` and `rating` of the spells of a `Sweep`, once for each `moment` that they cover."""

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
 from reelsift import cli
 from reelsift.functions.ratings import PAIR
+from reelsift.models import hindsight
 from reelsift.models.bias import fit_biases
 from reelsift.models.recommender import Recommender
 from reelsift.models.training import BIASES_ONLY, trainer_for
@@ -75,3 +77,18 @@ def test_a_replayed_call_sees_only_what_came_before_it(spark, tmp_path):
     unasked = (0, 0, None, None)
     content = ("content", 4, 3, pytest.approx(1 / 3), pytest.approx(1 / 6))
     assert rows_of(report) == [("collaborative", *unasked), content, ("hybrid", *unasked)]
+
+
+def test_calls_between_two_updates_share_one_history(spark, tmp_path):
+    times = [datetime(1970, 1, 1, 0, 0, second) for second in range(40)]
+    tables = {
+        "movies": [movie(1, "A", "Drama"), movie(2, "B", "Drama"), movie(3, "C", "Comedy")],
+        "ratings": [(1, 1, 1, 4.0, 0)],
+        "rating_updates": [(1, 1, 2, 5.0, 20, 1)],
+        "requests": [(number, "recommend", 1, None, 1, "content", time) for number, time in enumerate(times)],
+    }
+    with mock.patch.object(hindsight, "fit_profiles", wraps=hindsight.fit_profiles) as fit:
+        replayed = studies.replay_request_log(spark, write_tables(tmp_path, tables))
+    expected = [(number, [2], 1, 1) if number <= 20 else (number, [3], 0, 0) for number in range(40)]
+    assert rows_of(replayed, "request_id", "movie_ids", "n_relevant", "n_hits") == expected
+    assert rows_of(fit.call_args.args[0], "movie_id") == [(1,), (1,), (2,)]
