@@ -8,8 +8,10 @@ import pytest
 from reelsift.models import training
 from reelsift.models.grids import fit_grid
 from reelsift.models.training import TrainingSettings
-from reelsift.plans import train
+from reelsift.operators.overlay import REMOVED, STEP, overlay
+from reelsift.plans import periodic, train
 from reelsift.sources.store import Version, scratch_version
+from reelsift.sources.workspace import materialize
 from tests.support import assert_same_table, rows_of
 
 ONCE = TrainingSettings(n_factors=6, passes=1)
@@ -66,3 +68,26 @@ def test_an_unsaved_model_gives_the_very_estimates_of_its_saved_copy(spark, rati
 def test_tuning_writes_only_the_users_of_the_best_model(spark, odd_data, user_tables):
     train.tune_factor_model(spark, odd_data, settings=ONCE, factor_counts=[2])
     assert user_tables() == 1
+
+
+def test_an_update_writes_the_new_users_once_and_only_if_accepted(spark, odd_data, user_tables):
+    accepted = periodic.update_factor_model(spark, odd_data, settings=ONCE, update_passes=1).first().accepted
+    assert user_tables() == 1 + accepted
+
+
+def test_rows_without_a_change_are_not_shuffled_however_many_changes_there_are(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    base = materialize(spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id AS value"))
+    marks = [f"id = 3 AS {REMOVED}", f"1L AS {STEP}"]
+    changes = materialize(spark.range(-1, 5).selectExpr("nullif(id, 0) AS key", "-7L AS value", *marks))
+    merged = overlay(base, changes, ["key"])
+    expected = dict.fromkeys([-1, None, 1, 2, 4], -7) | {key: key for key in range(5, 20_000)}
+    assert len(rows := merged.collect()) == len(expected) and dict(rows) == expected
+
+    def shuffled_rows(node):
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    assert 0 < shuffled_rows(merged._jdf.queryExecution().executedPlan()) < 100
