@@ -5,9 +5,9 @@ from unittest import mock
 
 import pytest
 
-from reelsift.models import training
+from reelsift.models import training, updating
 from reelsift.models.grids import fit_grid
-from reelsift.models.training import TrainingSettings
+from reelsift.models.training import TrainingSettings, fit_factors
 from reelsift.operators.overlay import REMOVED, STEP, overlay
 from reelsift.plans import periodic, train
 from reelsift.sources.store import Version, scratch_version
@@ -91,3 +91,20 @@ def test_rows_without_a_change_are_not_shuffled_however_many_changes_there_are(s
         return below + (written.get().value() if written.isDefined() else 0)
 
     assert 0 < shuffled_rows(merged._jdf.queryExecution().executedPlan()) < 100
+
+
+def test_many_users_are_refitted_without_joining_factors_to_their_ratings(spark, ratings, monkeypatch):
+    model = fit_factors(ratings.where("movie_id != 100 AND user_id < 1000"), ONCE, scratch_version(spark))
+    users = spark.range(0, 1_300, 2).toDF("user_id")
+    changed = ratings.where("user_id != 4").withColumn("rating", 6 - ratings.rating)
+
+    def refitted():
+        model.save(version := scratch_version(spark))
+        updating.refit_users(version, users, changed, ONCE)
+        return version.read("user_factors").toArrow()
+
+    joined = refitted()
+    assert set(joined["user_id"].to_pylist()) == {*range(1_000), *range(1_000, 1_200, 2)} - {4}
+    monkeypatch.setattr(updating, "MAX_JOINED_RATINGS", 100)
+    monkeypatch.setattr(updating, "fit_side", mock.Mock(side_effect=AssertionError))
+    assert_same_table(refitted(), joined, tolerance=1e-5)
