@@ -108,3 +108,8 @@ def test_many_users_are_refitted_without_joining_factors_to_their_ratings(spark,
     monkeypatch.setattr(updating, "MAX_JOINED_RATINGS", 100)
     monkeypatch.setattr(updating, "fit_side", mock.Mock(side_effect=AssertionError))
     assert_same_table(refitted(), joined, tolerance=1e-5)
+
+
+def test_a_backtest_writes_no_user_factors(spark, odd_data, user_tables):
+    assert train.backtest_factor_model(spark, odd_data, ONCE).collect()
+    assert user_tables() == 0
