@@ -39,11 +39,11 @@ def answer_calls(recommender: Recommender, requests: DataFrame) -> DataFrame:
     """
     handlers = {"recommend": _recommend, "similar": _similar, "predict": _predict, "explain": _explain}
     known = requests.where(F.col("kind").isin(*handlers)).select("request_id", "kind", "movie_id", *_QUESTION)
-    calls = materialize(known.distinct())
-    narrowed = recommender.narrowed_to(calls)
+    distinct = materialize(known.distinct())
+    calls = {kind: distinct.where(F.col("kind") == kind) for kind in handlers}
 
     def answer(kind: str) -> DataFrame:
-        own = handlers[kind](narrowed, calls.where(F.col("kind") == kind))
+        own = handlers[kind](recommender.narrowed_to(calls[kind]), calls[kind])
         parts = {
             name: F.coalesce(name, F.expr(blank)) if name in own.columns else F.expr(blank)
             for name, blank in _BLANK_ANSWER.items()

@@ -5,11 +5,12 @@ from unittest import mock
 
 import pytest
 
-from reelsift.models import training, updating
+from reelsift.models import serving, training, updating
 from reelsift.models.grids import fit_grid
 from reelsift.models.training import TrainingSettings, fit_factors
 from reelsift.operators.overlay import REMOVED, STEP, overlay
 from reelsift.plans import periodic, train
+from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import Version, scratch_version
 from reelsift.sources.workspace import materialize
 from tests.support import assert_same_table, rows_of
@@ -113,3 +114,13 @@ def test_many_users_are_refitted_without_joining_factors_to_their_ratings(spark,
 def test_a_backtest_writes_no_user_factors(spark, odd_data, user_tables):
     assert train.backtest_factor_model(spark, odd_data, ONCE).collect()
     assert user_tables() == 0
+
+
+def test_each_kind_of_call_joins_only_the_factors_of_its_own_users(spark, odd_data):
+    recommender = Inputs(spark, odd_data).recommender()
+    (first,), (second,), *_ = rows_of(recommender.factors.users, "user_id")
+    schema = "request_id bigint, kind string, user_id bigint, movie_id bigint, top_n int, method_name string"
+    calls = spark.createDataFrame([(1, "predict", first, 1, None, None), (2, "explain", second, 1, None, None)], schema)
+    with mock.patch.object(serving, "_predict", wraps=serving._predict) as predict:
+        serving.answer_calls(recommender, calls)
+    assert rows_of(predict.call_args.args[0].factors.users, "user_id") == [(first,)]
