@@ -124,3 +124,8 @@ def test_each_kind_of_call_joins_only_the_factors_of_its_own_users(spark, odd_da
     with mock.patch.object(serving, "_predict", wraps=serving._predict) as predict:
         serving.answer_calls(recommender, calls)
     assert rows_of(predict.call_args.args[0].factors.users, "user_id") == [(first,)]
+
+
+def test_comparing_methods_writes_no_user_factors(spark, odd_data, user_tables):
+    assert len(train.compare_fitted_methods(spark, odd_data, ONCE).collect()) == 3
+    assert user_tables() == 0
