@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from reelsift.models import serving, training, updating
+from reelsift.models.factors import FactorModel
 from reelsift.models.grids import fit_grid
 from reelsift.models.training import TrainingSettings, fit_factors
 from reelsift.operators.overlay import REMOVED, STEP, overlay
@@ -13,6 +14,7 @@ from reelsift.plans import periodic, train
 from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import Version, scratch_version
 from reelsift.sources.workspace import materialize
+from tests.datasets import write_tables
 from tests.support import assert_same_table, rows_of
 
 ONCE = TrainingSettings(n_factors=6, passes=1)
@@ -129,3 +131,11 @@ def test_each_kind_of_call_joins_only_the_factors_of_its_own_users(spark, odd_da
 def test_comparing_methods_writes_no_user_factors(spark, odd_data, user_tables):
     assert len(train.compare_fitted_methods(spark, odd_data, ONCE).collect()) == 3
     assert user_tables() == 0
+
+
+def test_the_hybrid_model_joins_only_the_factors_of_users_with_a_test_row(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"ratings": [(seq, seq // 2, seq % 7, 4.0, 1) for seq in range(200)]})
+    with mock.patch.object(FactorModel, "predict", autospec=True, side_effect=FactorModel.predict) as predict:
+        train.train_hybrid_model(spark, data_dir, settings=ONCE)
+    model, pairs = predict.call_args.args
+    assert set() < set(rows_of(model.users, "user_id")) <= set(rows_of(pairs, "user_id"))
