@@ -139,3 +139,18 @@ def test_the_hybrid_model_joins_only_the_factors_of_users_with_a_test_row(spark,
         train.train_hybrid_model(spark, data_dir, settings=ONCE)
     model, pairs = predict.call_args.args
     assert set() < set(rows_of(model.users, "user_id")) <= set(rows_of(pairs, "user_id"))
+
+
+@pytest.mark.usefixtures("many_lanes")
+@pytest.mark.parametrize("job", [train.recommend_from_fitted_model])
+def test_twelve_lanes_of_one_model_shuffle_two_terms_per_movie(spark, tmp_path, monkeypatch, job):
+    data_dir = write_tables(tmp_path, {"ratings": [(seq, seq // 4, seq % 4, 1.0 + seq % 5, 1) for seq in range(5_600)]})
+    solve, n_terms = training.solve_by_id, []
+
+    def count_and_solve(terms, *arguments):
+        n_terms.append(terms.count())
+        return solve(terms, *arguments)
+
+    monkeypatch.setattr(training, "solve_by_id", count_and_solve)
+    job(spark, data_dir, settings=ONCE)
+    assert n_terms == [2 * 4]
