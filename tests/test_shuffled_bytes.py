@@ -154,3 +154,8 @@ def test_twelve_lanes_of_one_model_shuffle_two_terms_per_movie(spark, tmp_path,
     monkeypatch.setattr(training, "solve_by_id", count_and_solve)
     job(spark, data_dir, settings=ONCE)
     assert n_terms == [2 * 4]
+
+
+def test_a_report_writes_no_user_factors(spark, odd_data, user_tables):
+    assert len(train.evaluation_report(spark, odd_data, settings=ONCE).collect()) == 5
+    assert user_tables() == 0
