@@ -142,7 +142,7 @@ def test_the_hybrid_model_joins_only_the_factors_of_users_with_a_test_row(spark,
 
 
 @pytest.mark.usefixtures("many_lanes")
-@pytest.mark.parametrize("job", [train.recommend_from_fitted_model])
+@pytest.mark.parametrize("job", [train.recommend_from_fitted_model, train.fit_factor_model])
 def test_twelve_lanes_of_one_model_shuffle_two_terms_per_movie(spark, tmp_path, monkeypatch, job):
     data_dir = write_tables(tmp_path, {"ratings": [(seq, seq // 4, seq % 4, 1.0 + seq % 5, 1) for seq in range(5_600)]})
     solve, n_terms = training.solve_by_id, []
