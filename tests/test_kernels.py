@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from reelsift.kernels import ridge
 from reelsift.kernels.blending import blend_pools
+from reelsift.kernels.pivot import spread_cells
 from reelsift.kernels.ranking import MovieIndex
 from reelsift.kernels.scores import clipped_products, rounded_cosines
 
@@ -90,3 +91,18 @@ def test_the_term_of_a_hot_id_does_not_grow_with_its_ratings():
         return terms.nbytes
 
     assert term_bytes(100_000) == term_bytes(10)
+
+
+def test_spread_rows_are_whole_and_their_empty_columns_take_no_room():
+    column_ids = [-(2**63), *range(0, 60_000, 3), 2**63 - 2, 2**63 - 1]
+    places = [[len(column_ids) - 1 - user % 2, 0, 1 + user * 70] for user in range(250)]
+    values = [[1.0 + user % 5, 2.5, 4.0] for user in range(250)]
+    movie_ids = [[column_ids[place] for place in own] for own in places]
+    sparse = pa.record_batch({"user_id": range(250), "movie_ids": movie_ids, "cell_values": values})
+    expected = np.zeros((250, len(column_ids)))
+    np.put_along_axis(expected, np.array(places), values, axis=1)
+
+    wide = pa.Table.from_batches(spread_cells([sparse], column_ids))
+    assert wide.column_names == ["user_id", *map(str, column_ids)]
+    assert np.array_equal(np.column_stack(wide.columns), np.column_stack([range(250), expected]))
+    assert wide.get_total_buffer_size() < expected.nbytes / 20

@@ -2,13 +2,14 @@
 
 import json
 import math
+from collections import Counter
 from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.operators import ordering
+from reelsift.operators import matrix, ordering
 from reelsift.operators.joins import lookup, prefilter, split_by_keys
 from reelsift.operators.ordering import number_rows, number_within_groups
 from reelsift.operators.splitting import mark_exact_split
@@ -61,6 +62,17 @@ def test_the_wide_matrix_has_a_column_for_each_of_very_many_movies(spark, tmp_pa
     assert sorted(cells) == rows_of(ratings)
 
 
+@pytest.mark.parametrize("n_users, n_movies", [(400, 50), (800, 100)])
+def test_a_task_of_the_wide_matrix_does_not_grow_with_the_matrix(spark, tmp_path, monkeypatch, n_users, n_movies):
+    monkeypatch.setattr(matrix, "CELLS_PER_TASK", 4_000, raising=False)
+    log = [(user_id, user_id, user_id % n_movies, 1.0 + user_id % 5, 0) for user_id in range(n_users)]
+    wide = prepare.user_movie_matrix_wide(spark, write_tables(tmp_path, {"ratings": log}))
+    rows = wide.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row["task"] for row in rows).values()) * n_movies <= 4_400
+    expected = [(user, *(rating * (n == movie) for n in range(n_movies))) for _, user, movie, rating, _ in log]
+    assert sorted(row[:-1] for row in rows) == expected
+
+
 def test_the_wide_matrix_of_no_ratings(spark, empty_data):
     wide = prepare.user_movie_matrix_wide(spark, empty_data)
     assert wide.columns == ["user_id"] and wide.isEmpty()
