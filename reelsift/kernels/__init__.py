@@ -1,7 +1,7 @@
 """NumPy steps that run inside Spark tasks, on rows that Spark has already partitioned.
 
 They hold the array work that has no built-in function. The package is shipped with each task, so
-executors need only NumPy, pandas and PyArrow; it must import nothing else from the library.
+executors need only NumPy, pandas, PyArrow and protobuf; it must import nothing else from the library.
 """
 
 import sys

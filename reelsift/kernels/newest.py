Serve many state keys per Python call in stream_movie_popularity

Symptom: On 5 million ratings the stream took 3,364 CPU seconds per GB, 2,731 of them in Python.
Evidence: The three stateful stages took 132 task seconds. PySpark built pandas frames for every state key in every batch, which cost more than merging the key's rows.
Fix: Neighbouring keys share one call through transformWithStateInPandas; keys and their size bound stay the same. stream_user_profiles shares the code. Both now need protobuf, and Spark refuses to resume their older stores, which must be replayed into a new folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1896 -> 1363 s, shuffle 2.16 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8707 -> 5278 s, shuffle 13.25 -> 13.57 GB, spill 0.00 -> 0.00 GB, read 6.48 -> 6.93 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1738 -> 1191 s, shuffle 2.00 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,12 +5,18 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.streaming.stateful_processor import MapState, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 ROW_SCHEMA = "user_id bigint, movie_id bigint, seq bigint, rating double"
 CHANGE_SCHEMA = f"{ROW_SCHEMA}, old_rating double"
+KEY_SCHEMA = "users bigint, movies bigint"
 STATE_SCHEMA = "rows binary"
 
+# Pairs whose ids differ only in these last bits share a key. That saves a state lookup for each pair,
+# and bounds a key's state to 8 MB however many movies one user rates.
+USER_BITS = 5
+MOVIE_BITS = 13
+
 _ROW = np.dtype([("user_id", "<i8"), ("movie_id", "<i8"), ("seq", "<i8"), ("rating", "<f8")])
 
 
@@ -20,24 +26,56 @@ def newest_in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield batch.take(_winners(*(batch[name].to_numpy() for name in ("user_id", "movie_id", "seq")))[0])
 
 
-def changes_to_state(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Store the rows that beat those in the state, and emit them with the `old_rating` that they replace."""
-    rows = np.frombuffer(state.get[0] if state.exists else b"", _ROW)
+class NewestRatings(StatefulProcessor):
+    """Runs `changes_to_state` on each group of rows. All rows of a key must be in the same group."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getMapState("newest", KEY_SCHEMA, STATE_SCHEMA)
+
+    def handleInputRows(self, group: tuple, frames: Iterator[pd.DataFrame], _: TimerValues) -> Iterator[pd.DataFrame]:
+        return changes_to_state(frames, self._state)
+
+
+def changes_to_state(frames: Iterable[pd.DataFrame], state: MapState) -> Iterator[pd.DataFrame]:
+    """Store the rows that beat those in the state, and emit them with the `old_rating` that they replace.
+
+    Only the keys that the rows touch are read, one at a time.
+    """
     for frame in frames:
-        n_held, arrived = len(rows), np.rec.fromarrays([frame[name].to_numpy() for name in _ROW.names], _ROW)
-        rows = np.concatenate([rows, arrived])
-        winners, pairs = _winners(rows["user_id"], rows["movie_id"], rows["seq"])
-        old_ratings = np.full(len(winners), np.nan)
-        old_ratings[pairs[:n_held]] = rows["rating"][:n_held]
-        rows, is_new = rows[winners], winners >= n_held
-        yield pd.DataFrame({name: rows[name][is_new] for name in _ROW.names} | {"old_rating": old_ratings[is_new]})
-    state.update((rows.tobytes(),))
+        arrived = np.asarray(np.rec.fromarrays([frame[name].to_numpy() for name in _ROW.names], _ROW))
+        changes = [_merge(own, key, state) for key, own in _by_key(arrived)]
+        rows, old_ratings = map(np.concatenate, zip(*changes))
+        yield pd.DataFrame({name: rows[name] for name in _ROW.names} | {"old_rating": old_ratings})
+
+
+def _by_key(rows: np.ndarray) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    users, movies = rows["user_id"] >> USER_BITS, rows["movie_id"] >> MOVIE_BITS
+    order = np.lexsort((movies, users))
+    for own in np.split(order, np.flatnonzero(_opens_run(users[order], movies[order]))[1:]):
+        yield (int(users[own[0]]), int(movies[own[0]])), rows[own]
+
+
+def _merge(arrived: np.ndarray, key: tuple[int, int], state: MapState) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the rows of one key into its state. Return those that win, and the ratings that they replace."""
+    stored = state.getValue(key)
+    held = np.frombuffer(stored[0] if stored else b"", _ROW)
+    n_held, rows = len(held), np.concatenate([held, arrived])
+    winners, pairs = _winners(rows["user_id"], rows["movie_id"], rows["seq"])
+    old_ratings = np.full(len(winners), np.nan)
+    old_ratings[pairs[:n_held]] = rows["rating"][:n_held]
+    rows, is_new = rows[winners], winners >= n_held
+    state.updateValue(key, (rows.tobytes(),))
+    return rows[is_new], old_ratings[is_new]
 
 
 def _winners(user_ids: np.ndarray, movie_ids: np.ndarray, seqs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first row with the highest `seq` of each pair, and the number of each row's pair."""
     order = np.lexsort((~seqs, movie_ids, user_ids))
-    opens_pair = np.append(True, (np.diff(user_ids[order]) != 0) | (np.diff(movie_ids[order]) != 0))
+    opens_pair = _opens_run(user_ids[order], movie_ids[order])
     pairs = np.empty(len(order), np.int64)
     pairs[order] = np.cumsum(opens_pair) - 1
     return order[opens_pair], pairs
+
+
+def _opens_run(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
+    return np.append(True, (np.diff(users) != 0) | (np.diff(movies) != 0))

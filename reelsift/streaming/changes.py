@@ -6,22 +6,22 @@ touches, so its cost does not grow with the history.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from reelsift.functions.ratings import has_ids
-from reelsift.kernels.newest import CHANGE_SCHEMA, ROW_SCHEMA, STATE_SCHEMA, changes_to_state, newest_in_batches
+from reelsift.kernels.newest import CHANGE_SCHEMA, MOVIE_BITS, ROW_SCHEMA, USER_BITS, NewestRatings, newest_in_batches
 from reelsift.operators.batches import map_batches
 
-# Pairs whose ids differ only in these last bits share a key. That saves a Python call for each pair,
-# and bounds a key's state to 8 MB however many movies one user rates.
-_USER_BITS = 5
-_MOVIE_BITS = 13
+# Handing a group of rows to Python and back costs several times as much as merging a key. So keys that differ
+# only in these last bits of their users share a group, and hashing bounds the number of groups if ids lie far apart.
+# State is stored under its group, so a stream cannot resume with other values.
+_GROUP_BITS = 4
+_MAX_GROUPS = 1 << 16
 
 
 def rating_changes(stream: DataFrame) -> DataFrame:
     """The rows that beat their pair's highest `seq` so far, each with the `old_rating` that it takes back."""
     rows = map_batches(stream.where(has_ids()).to(StructType.fromDDL(ROW_SCHEMA)), newest_in_batches, ROW_SCHEMA)
-    key = {"users": F.shiftright("user_id", _USER_BITS), "movies": F.shiftright("movie_id", _MOVIE_BITS)}
-    keyed, never = rows.withColumns(key).groupBy(*key), GroupStateTimeout.NoTimeout
-    return keyed.applyInPandasWithState(changes_to_state, CHANGE_SCHEMA, STATE_SCHEMA, "append", never)
+    neighbours = F.shiftright("user_id", USER_BITS + _GROUP_BITS), F.shiftright("movie_id", MOVIE_BITS)
+    groups = rows.withColumn("group", F.pmod(F.xxhash64(*neighbours), F.lit(_MAX_GROUPS))).groupBy("group")
+    return groups.transformWithStateInPandas(NewestRatings(), CHANGE_SCHEMA, outputMode="Append", timeMode="None")

@@ -1,6 +1,6 @@
 """Applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -21,12 +21,14 @@ def start_stream(
     apply: Callable[[DataFrame, Version], None],
     every: str | None = None,
     partitions: int | None = None,
+    tuning: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `apply(batch, version)` per micro-batch, `every` so often or else until the input is used up.
 
     All that a batch writes is published as one version together with the batch's number. After a
     stop Spark delivers the unfinished batch again, and it is applied only if it was not published.
     The first start fixes the number of `partitions` for good; the default is the session's.
+    `tuning` holds Spark settings for this stream alone; any that the session has set stay as they are.
     """
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
@@ -42,7 +44,8 @@ def start_stream(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
     # No row is ever too late, so state is never evicted. It belongs on disk and not on the heap.
-    settings = {_STATE_STORE: store.spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    defaults = {_STATE_STORE: _ROCKSDB, **(tuning or {})}
+    settings = {key: store.spark.conf.get(key, None) or value for key, value in defaults.items()}
     if partitions:
         settings["spark.sql.shuffle.partitions"] = str(partitions)
     with _while_starting(store.spark, settings):

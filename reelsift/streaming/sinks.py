@@ -5,7 +5,9 @@ do not depend on where the batches begin and end.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +30,20 @@ from reelsift.streaming.runner import start_stream
 _MAX_TS = 4_102_444_799
 _SECONDS_PER_DAY = 86_400
 
+# `rating_changes` sorts a batch by one number. Spark would pick a radix sort, which takes more memory for each row.
+_LEAN_SORT = {"spark.sql.sort.enableRadixSort": "false"}
+
 
 class Sink(ABC):
     """A stored result that a stream keeps current. Each needs a store of its own."""
 
+    tuning: ClassVar[Mapping[str, str]] = {}
+
     def start(
         self, stream: DataFrame, store: Store, every: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:
         """Start or resume the stream; `every` is a trigger interval such as "1 minute"."""
-        return start_stream(self.prepare(stream), store, self.apply, every, partitions)
+        return start_stream(self.prepare(stream), store, self.apply, every, partitions, self.tuning)
 
     def catch_up(self, stream: DataFrame, store: Store, partitions: int | None = None) -> DataFrame:
         """Apply all that has arrived since the last run, stop, and return the stored result."""
@@ -77,6 +84,8 @@ class CleanRatings(Sink):
 class Popularity(Sink):
     """Each movie's number of clean ratings and their mean, from log rows in any order."""
 
+    tuning = _LEAN_SORT
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rating_changes(stream)
 
@@ -93,6 +102,8 @@ class Profiles(Sink):
 
     catalogue: DataFrame
 
+    tuning = _LEAN_SORT
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rating_changes(stream)
 

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 from reelsift.operators.profiles import preferences
 from reelsift.sources.store import Store
 from reelsift.sources.tables import SCHEMAS
-from reelsift.streaming import jobs, jobs_sql, sinks
+from reelsift.streaming import changes, jobs, jobs_sql, sinks
+from tests.datasets import NAN
 from tests.support import assert_matches_sql, rows_of
 
 STREAMS = {
@@ -37,6 +38,15 @@ def stopping(batch_id, published):
     return mock.patch.object(Store, "publish", publish_and_stop)
 
 
+def deliver_to(sink, spark, folder, ratings):
+    """Stream further rows of the log into a sink. Return its stored rows and the progress of the last batch."""
+    inbox, store = str(folder / "inbox"), Store(spark, str(folder / "store"))
+    spark.createDataFrame(ratings, SCHEMAS["ratings"]).write.mode("append").parquet(inbox)
+    stream = sink.start(spark.readStream.schema(SCHEMAS["ratings"]).parquet(inbox), store)
+    stream.awaitTermination()
+    return rows_of(sink.result(store.latest())), stream.lastProgress
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_survives_stops_before_and_after_publishing(spark, odd_data, tmp_path, job):
     for published in (False, True):
@@ -82,3 +92,36 @@ def test_a_batch_reads_no_more_state_after_the_history_has_grown_tenfold(spark,
     assert 0 < state_bytes_read(spark.range(0, 10_000, 2), seq=4) < 1.01 * before
     mean = (5_000 * 4 + 5_000 * 1 + 90_000 * 3) / 100_000
     assert rows_of(sinks.Popularity().result(store.latest())) == [(movie, 100_000, mean) for movie in range(1, 6)]
+
+
+def test_one_python_call_serves_the_keys_of_512_neighbouring_users(spark, tmp_path, monkeypatch):
+    calls = tmp_path / "calls"
+
+    class Logging(changes.NewestRatings):
+        def handleInputRows(self, *arguments):
+            with calls.open("a") as log:
+                log.write(".")
+            return super().handleInputRows(*arguments)
+
+    monkeypatch.setattr(changes, "NewestRatings", Logging)
+    stored, _ = deliver_to(sinks.Popularity(), spark, tmp_path, [(user, user, 1, 4.0, 0) for user in range(2_048)])
+    assert stored == [(1, 2_048, 4.0)]
+    assert len(calls.read_text()) == 4
+
+
+def test_keys_that_share_a_group_keep_their_odd_rows_apart(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(changes, "_MAX_GROUPS", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    low, high = -(2**63), 2**63 - 1
+
+    def deliver(*rows):
+        return deliver_to(sinks.Popularity(), spark, tmp_path, [(*row, 0) for row in rows])[0]
+
+    # The extreme ids and the corrupt rows are made up for the test.
+    extreme = [(low, low, high, 1.0), (2, high, high, 2.0), (3, high - 1, high, 3.0), (4, -1, low, 4.0)]
+    unusable = [(5, None, 7, 3.0), (6, 7, None, 3.0), (7, 7, 7, NAN), (8, 39, 7, None)]
+    assert deliver() == []
+    assert deliver(*extreme, *unusable, *extreme) == [(low, 1, 4.0), (high, 3, 2.0)]
+    busy_pair = [(seq, 39, 7, 1.0 + seq % 5) for seq in range(10, 30)]
+    changed, withdrawn, late = (high, low, high, 4.0), (9, -1, low, 0.0), (1, 7, 7, 1.0)
+    assert deliver(*busy_pair, changed, withdrawn, late, *extreme) == [(7, 1, 5.0), (high, 3, 3.0)]
