@@ -39,18 +39,20 @@ def replay_calls(
     """
     valid = checked_recommend_calls(requests).where(F.col("status") == OK)
     calls = materialize(valid.withColumn("second", F.expr(_SECOND_BEFORE)))
+    # Five steps read the updates, and only those of users with a call matter.
+    feed = materialize(prefilter(feed.select(*PAIR, "ts", "seq", "rating"), calls.select("user_id")))
     calls = materialize(merge_moments(calls, feed))
     updated = feed.select(*(F.col(key).try_cast(ratings.schema[key].dataType) for key in PAIR))
-    parts = *split_by_keys(ratings, updated), feed
-    changing, steady, feed = (prefilter(rows, calls.select("user_id")) for rows in parts)
+    changing, steady = (prefilter(rows, calls.select("user_id")) for rows in split_by_keys(ratings, updated))
     standing = standing_spells(changing, feed).withColumn("is_coming", F.lit(False))
     coming = coming_spells(feed).where(is_liked(threshold=relevance)).withColumn("is_coming", F.lit(True))
     sweep = Sweep.of(calls, standing.unionByName(coming), counted=F.col("is_coming"))
 
     # Only catalogue movies shape or enter a list, so the catalogue bounds what is repeated per moment.
-    lasting = sweep.throughout(steady).withColumn("is_coming", F.lit(False))
-    spells = sweep.spells.select(lasting.columns).union(lasting).drop("user_id")
-    listable = materialize(lookup(spells, recommender.content.catalogue.select("movie_id"), "movie_id", "left_semi"))
+    titled = recommender.content.catalogue.select("movie_id")
+    steady, spells = (lookup(rows, titled, "movie_id", "left_semi") for rows in (steady, sweep.spells))
+    lasting = sweep.throughout(steady, most_per_user=titled.count()).withColumn("is_coming", F.lit(False))
+    listable = materialize(spells.select(lasting.columns).union(lasting).drop("user_id"))
     history = at_each_moment(listable.where("NOT is_coming")).withColumnRenamed("moment", "user_id")
     liked_later = at_each_moment(listable.where("is_coming")).groupBy(F.col("moment").alias("user_id"))
     hoped = materialize(liked_later.agg(F.collect_list("movie_id").alias("relevant")))

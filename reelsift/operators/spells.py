@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsift.functions.ratings import PAIR, has_ids, is_valid
-from reelsift.operators.joins import lookup
+from reelsift.operators.joins import ROWS_PER_SALT, lookup
 from reelsift.operators.ordering import latest_per_key, sums_before
 from reelsift.operators.sizing import task_count
 from reelsift.sources.workspace import materialize
@@ -69,13 +69,19 @@ class Sweep:
         swept = materialize(sums_before(events, ["user_id", "second", F.asc_nulls_last("spell")], amounts))
         span = F.min("moment").alias("first"), (F.max("moment") - 1).alias("last")
         covering = swept.where(~is_moment).groupBy("spell").agg(*span).where("first <= last")
-        numbered = swept.where(is_moment).select("user_id", "second", *amounts)
+        numbered = materialize(swept.where(is_moment).select("user_id", "second", *amounts))
         return cls(numbered, materialize(covering.select("spell.*", "first", "last")))
 
-    def throughout(self, ratings: DataFrame) -> DataFrame:
-        """Ratings that never change as spells over all their user's moments, for which they need no sorting."""
+    def throughout(self, ratings: DataFrame, most_per_user: int) -> DataFrame:
+        """Ratings that never change as spells over all their user's moments, for which they need no sorting.
+
+        No user has more than `most_per_user` of them. Only if that allows a hot key are they read twice, to find it.
+        """
         spans = self.moments.groupBy("user_id").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
-        return lookup(ratings.select(*PAIR, "rating"), materialize(spans), "user_id", "inner")
+        rows = ratings.select(*PAIR, "rating")
+        if most_per_user <= ROWS_PER_SALT:
+            return rows.join(spans, "user_id")
+        return lookup(rows, materialize(spans), "user_id", "inner")
 
 
 def at_each_moment(spells: DataFrame) -> DataFrame:

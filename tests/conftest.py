@@ -85,3 +85,4 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     monkeypatch.setattr(audiences, "MAX_SHARD_BYTES", 50_000)
     monkeypatch.setattr(audiences, "MAX_FAN_IN", 2)
     monkeypatch.setattr(spells, "MOMENTS_PER_PIECE", 3)
+    monkeypatch.setattr(spells, "ROWS_PER_SALT", 8)

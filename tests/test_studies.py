@@ -13,11 +13,12 @@ from reelsift.models.bias import fit_biases
 from reelsift.models.recommender import Recommender
 from reelsift.models.training import BIASES_ONLY, trainer_for
 from reelsift.operators import metrics
-from reelsift.plans import studies
+from reelsift.plans import studies, studies_sql
 from reelsift.plans.inputs import Inputs
+from reelsift.sources import workspace
 from reelsift.sources.store import Store, scratch_version
-from tests.datasets import USER_HEADER, movie, planted_ratings, write_tables
-from tests.support import assert_same_table, rows_of
+from tests.datasets import NAN, USER_HEADER, movie, planted_ratings, write_tables
+from tests.support import assert_same_table, duck, rows_of
 
 
 def test_each_model_leaves_out_the_movies_of_its_own_history(spark, odd_data):
@@ -92,3 +93,38 @@ def test_calls_between_two_updates_share_one_history(spark, tmp_path):
     expected = [(number, [2], 1, 1) if number <= 20 else (number, [3], 0, 0) for number in range(40)]
     assert rows_of(replayed, "request_id", "movie_ids", "n_relevant", "n_hits") == expected
     assert rows_of(fit.call_args.args[0], "movie_id") == [(1,), (1,), (2,)]
+
+
+@pytest.fixture(scope="module")
+def many_callers(tmp_path_factory):
+    """Half of 2,000 users make a call. The corrupt and the repeated rows are made up for the test."""
+    asked_at, users = datetime(1970, 1, 1, 0, 0, 20), range(2_000)
+    odd = [(None, 1, 4.0, 5), (0, None, 4.0, 5), (0, 2, 5.0, None), (2, 2, NAN, 5), (4, 0, None, 30), (6, 99, 5.0, 30)]
+    log = [*((user, user % 4, 1.0 + user % 5, 0) for user in users), *odd]
+    feed = [*((user, user % 3, 5.0 - user % 4, user % 40) for user in users[::3]), *odd]
+    calls = [(number, "recommend", user, None, 2, None, asked_at) for number, user in enumerate([None, *users[::2]])]
+    tables = {
+        "movies": [movie(0, "A", "Drama"), movie(1, "B", "Drama"), movie(2, "C", "Comedy"), movie(3, None, "War")],
+        "ratings": [(seq, *row) for seq, row in enumerate(log)],
+        "rating_updates": 2 * [(seq, *row, 1) for seq, row in enumerate(feed)],
+        "requests": 2 * calls,
+    }
+    return write_tables(tmp_path_factory.mktemp("callers"), tables)
+
+
+def test_a_replay_of_odd_rows_scans_the_feed_once_and_the_clean_ratings_thrice(spark, many_callers, configure):
+    # The catalogue can be broadcast, but a row for each caller cannot.
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    with mock.patch.object(workspace, "_write_and_read", wraps=workspace._write_and_read) as store:
+        replayed = studies.replay_request_log(spark, many_callers)
+    # On these tables DuckDB's optimizer gets the blends of users without a profile wrong.
+    unoptimized = duck(many_callers).execute("PRAGMA disable_optimizer")
+    assert_same_table(replayed.toArrow(), unoptimized.sql(studies_sql.REPLAYED_CALLS).to_arrow_table())
+
+    steps, folders = zip(*(call.args for call in store.call_args_list))
+    scanned = []
+    for step in steps:
+        scans = step._jdf.queryExecution().sparkPlan().collectLeaves()
+        scanned += [scans.apply(i).relation().location().rootPaths().head().toString() for i in range(scans.size())]
+    feed, clean_ratings = "rating_updates.parquet", folders[0]
+    assert [sum(path.endswith(table) for path in scanned) for table in (feed, clean_ratings)] == [1, 3]
