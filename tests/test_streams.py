@@ -1,12 +1,14 @@
 """Streams lose no row and count none twice, wherever they are stopped."""
 
 from contextlib import contextmanager
+from datetime import date
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelsift.operators.profiles import preferences
+from reelsift.plans.inputs import Inputs
 from reelsift.sources.store import Store
 from reelsift.sources.tables import SCHEMAS
 from reelsift.streaming import changes, jobs, jobs_sql, sinks
@@ -125,3 +127,19 @@ def test_keys_that_share_a_group_keep_their_odd_rows_apart(spark, tmp_path, monk
     busy_pair = [(seq, 39, 7, 1.0 + seq % 5) for seq in range(10, 30)]
     changed, withdrawn, late = (high, low, high, 4.0), (9, -1, low, 0.0), (1, 7, 7, 1.0)
     assert deliver(*busy_pair, changed, withdrawn, late, *extreme) == [(7, 1, 5.0), (high, 3, 3.0)]
+
+
+def test_daily_errors_look_each_usable_row_up_once_and_count_copies_once(spark, empty_data, tmp_path):
+    sink = sinks.DailyErrors(Inputs(spark, empty_data).stored_model())
+
+    def deliver(*rows):
+        stored, progress = deliver_to(sink, spark, tmp_path, [(seq, *row) for seq, row in enumerate(rows)])
+        return stored, progress.stateOperators[0].customMetrics["rocksdbGetCount"]
+
+    usable, first_day = [(user, 1, 4.5, 0) for user in range(100)], (date(1970, 1, 1), 100, 1.0, 1.0)
+    # The corrupt rows are made up for the test.
+    unusable = [(None, 1, 4.0, 0), (1, None, 4.0, 0), (1, 1, None, 0), (1, 1, NAN, 0), (1, 1, 4.0, None)]
+    assert deliver()[0] == []
+    assert deliver(*usable, *unusable) == ([first_day], 100)
+    rated_again = (0, 1, 1.5, 86_400)
+    assert deliver(*usable, rated_again, rated_again)[0] == [first_day, (date(1970, 1, 2), 1, 2.0, 2.0)]
